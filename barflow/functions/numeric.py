@@ -16,8 +16,8 @@ def finite(value: Column) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient, or null if the denominator is zero or the result overflows."""
-    return finite(F.try_divide(numerator, denominator))
+    """The quotient, or null if the denominator is zero."""
+    return F.try_divide(numerator, denominator)
 
 
 def relative_change(value: Column | str, base: Column | str) -> Column:

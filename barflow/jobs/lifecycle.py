@@ -31,10 +31,10 @@ from barflow.operators.registry import (
     reigning_champion,
     score_with,
 )
-from barflow.operators.sketches import feature_deciles
+from barflow.operators.sketches import decile_edges
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.schemas import MODELS, PREDICTION_KEY_COLUMNS, feature_columns
-from barflow.sources.workspace import cached, small_frame
+from barflow.sources.workspace import pinned, small_frame
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 _OUTCOME_COLUMNS = f"{PREDICTION_KEY_COLUMNS}, probability double, predicted_on date, target int"
@@ -106,15 +106,16 @@ class Lifecycle:
         champion = reigning_champion(registry)
 
         self._ingest(day, deliveries, dt.date.fromordinal(last_run) if last_run else None)
-        self._predict_and_settle(day, usable_models(registry, self.spec))
-        outcomes = self._recent(self.outcomes.read(), day)
-        health, max_psi = self._health(outcomes, day, champion), self._input_drift(day)
+        inputs = pinned(self._recent(self.inputs.read(), day, HISTORY_DAYS))
+        self._predict_and_settle(self._recent(inputs, day), day, usable_models(registry, self.spec))
+        outcomes = pinned(self._recent(self.outcomes.read(), day))
+        health, max_psi = self._health(outcomes, day, champion), self._input_drift(inputs, day)
 
         stages = decide_stages(outcomes.where("target IS NOT NULL"), registry)
         promotion = promotion_in(stages)
         registry = restaged(registry, stages)
         reason = self._retrain_reason(day, registry, health, max_psi)
-        retrained = self._retrain(day, registry) if reason else None
+        retrained = self._retrain(inputs, day, registry) if reason else None
         if retrained:
             registry.append(retrained)
         self.registry.upsert(small_frame(self.spark, registry, MODELS.schema), version)
@@ -149,12 +150,11 @@ class Lifecycle:
         revised = revised.withColumn("target", F.when(F.col("has_next"), F.col("target")))
         self.inputs.upsert(revised, version, remove_if=~all_present(self.spec.names))
 
-    def _predict_and_settle(self, day: dt.date, models: Sequence[Row]) -> None:
+    def _predict_and_settle(self, inputs: DataFrame, day: dt.date, models: Sequence[Row]) -> None:
         """Score the recent bars that a model has not scored, and attach the labels now known.
 
         A prediction is never revised, and no model scores a bar from before its registration.
         """
-        inputs = self._recent(self.inputs.read(), day)
         logged = self._recent(self.outcomes.read(), day)
         registered = F.create_map(
             *(F.lit(part) for m in models for part in (m.model_id, m.registered_at.date()))
@@ -182,12 +182,12 @@ class Lifecycle:
             share(champion_hit).alias("champion_accuracy"),
         ).first()
 
-    def _input_drift(self, day: dt.date) -> float | None:
+    def _input_drift(self, inputs: DataFrame, day: dt.date) -> float | None:
         """The highest stability index of any input, recent days against the baseline."""
         days = self.policy.window_days + self.policy.baseline_days
-        inputs, names = self._recent(self.inputs.read(), day, days), self.spec.names
+        inputs, names = self._recent(inputs, day, days), self.spec.names
         is_recent = F.col("date") > day - dt.timedelta(self.policy.window_days)
-        edges = feature_deciles(inputs.where(~is_recent), names)
+        edges = decile_edges(inputs.where(~is_recent), names)
         stability = population_stability(inputs, names, edges, F.when(is_recent, "recent"))
         return stability.agg(F.max("psi")).first()[0]
 
@@ -208,11 +208,9 @@ class Lifecycle:
             return "accuracy"
         return "drift" if max_psi is not None and max_psi > self.policy.max_psi else None
 
-    def _retrain(self, day: dt.date, registry: Sequence[Row]) -> Row | None:
+    def _retrain(self, inputs: DataFrame, day: dt.date, registry: Sequence[Row]) -> Row | None:
         """A new registry entry. It starts as a challenger unless there is nobody to challenge."""
-        known = self._recent(self.inputs.read(), day, HISTORY_DAYS).where("target IS NOT NULL")
-        with cached(known):
-            model = fit_logistic(known, self.spec.names, F.col("target"))
+        model = fit_logistic(inputs.where("target IS NOT NULL"), self.spec.names, F.col("target"))
         if model is None:
             return None
         intercept, weights = model.unscaled()

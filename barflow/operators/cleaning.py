@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, BAR_VALUES, SYMBOL
-from barflow.functions.numeric import all_of
 from barflow.functions.rolling import by_date, carry_forward
 from barflow.operators.conform import keep_symbols, normalize_date
 
@@ -26,7 +25,12 @@ def dated(deliveries: DataFrame) -> DataFrame:
 
 def last_delivered(name: str, order: str = "seq") -> Column:
     """Aggregate: the column's value in the latest delivery that has one."""
-    return F.max_by(name, F.when(F.isnotnull(name), F.col(order)))
+    return F.expr(f"max_by({name}, nvl2({name}, {order}, NULL))")
+
+
+def last_delivery_of(name: str) -> Column:
+    """Aggregate: ``<name>_seq``, the arrival number of that delivery."""
+    return F.expr(f"max(nvl2({name}, seq, NULL)) AS {name}_seq")
 
 
 def forward_fill(
@@ -79,35 +83,28 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     order and any number of times. A correction also reaches later bars that were filled from it.
     ``change`` is ``inserted``, ``updated``, or ``unchanged`` if only the sources moved on.
     """
-    sources = {name: f"{name}_seq" for name in BAR_VALUES}
     if "adj_close" not in deliveries.columns:
         deliveries = deliveries.withColumn("adj_close", F.lit(None).cast("double"))
-    incoming = dated(deliveries).select(
-        *BAR_KEY,
-        *BAR_VALUES,
-        *(F.when(F.isnotnull(name), F.col("seq")).alias(seq) for name, seq in sources.items()),
-        F.lit(False).alias("was_stored"),
-    )
-    known = keep_symbols(stored, incoming.select("symbol").distinct()).select(
-        *BAR_KEY, *BAR_VALUES, *sources.values(), F.lit(True).alias("was_stored")
-    )
+    incoming = collapse_days(deliveries, *map(last_delivery_of, BAR_VALUES))
+    known = keep_symbols(stored, deliveries.select("symbol").distinct())
+    kept = [*BAR_VALUES, *(f"{name}_seq" for name in BAR_VALUES)]
 
-    was_stored = F.col("was_stored")
-    tracked = (*BAR_VALUES, *sources.values())
-    days = known.unionByName(incoming).groupBy(*BAR_KEY)
-    merged = days.agg(
-        *(F.max_by(name, seq).alias(name) for name, seq in sources.items()),
-        *(F.max(seq).alias(seq) for seq in sources.values()),
-        *(F.max(F.when(was_stored, F.col(name))).alias(f"old_{name}") for name in tracked),
-        F.bool_or(was_stored).alias("was_stored"),
-    )
+    def side(bars: DataFrame, prefix: str) -> DataFrame:
+        return bars.selectExpr(*BAR_KEY, *(f"{n} AS {prefix}_{n}" for n in ("date", *kept)))
+
+    def newer(name: str) -> list[str]:
+        source = f"greatest(old_{name}_seq, new_{name}_seq)"
+        choices = f"WHEN new_{name}_seq THEN new_{name} WHEN old_{name}_seq THEN old_{name}"
+        return [f"CASE {source} {choices} END AS {name}", f"{source} AS {name}_seq"]
 
-    def kept(names: Sequence[str]) -> Column:
-        return all_of(F.equal_null(name, f"old_{name}") for name in names)
+    def same(names: Sequence[str]) -> Column:
+        return F.expr(" AND ".join(f"{name} <=> old_{name}" for name in names))
 
-    change = F.when(~was_stored, "inserted").when(kept(BAR_VALUES), "unchanged")
+    paired = side(known, "old").join(side(incoming, "new"), list(BAR_KEY), "full")
+    merged = paired.selectExpr("*", *(column for name in BAR_VALUES for column in newer(name)))
+    change = F.when(F.isnull("old_date"), "inserted").when(same(BAR_VALUES), "unchanged")
     return (
         forward_fill(merged)
-        .where(~(was_stored & kept(tracked)))
-        .select(*BAR_KEY, *tracked, change.otherwise("updated").alias("change"))
+        .where(~same(["date", *kept]))
+        .select(*BAR_KEY, *kept, change.otherwise("updated").alias("change"))
     )

@@ -14,7 +14,13 @@ from barflow.functions import checks
 from barflow.functions.bars import dated_within, direction
 from barflow.functions.numeric import named
 from barflow.functions.rolling import by_date
-from barflow.operators.cleaning import dated, forward_fill, last_delivered, value_columns
+from barflow.operators.cleaning import (
+    dated,
+    forward_fill,
+    last_delivered,
+    last_delivery_of,
+    value_columns,
+)
 from barflow.operators.conform import history_range, normalize_date
 from barflow.operators.long_series import BLOCK_ROWS, over_long_series
 
@@ -78,7 +84,7 @@ def filled_cells(deliveries: DataFrame) -> DataFrame:
         .agg(
             F.max("seq").alias("kept_seq"),
             *(last_delivered(name).alias(name) for name in values),
-            *(F.max(F.when(F.isnotnull(n), F.col("seq"))).alias(f"{n}_seq") for n in values),
+            *map(last_delivery_of, values),
         )
     )
     sources = {

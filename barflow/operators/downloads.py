@@ -3,6 +3,8 @@
 A download is one row with its text in ``body``. All work is per row, so nothing is shuffled.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from barflow.columns import BAR_KEY, BAR_VALUES
 from barflow.functions.text import parse_day, parse_number, parse_whole_number
 from barflow.operators.conform import REQUIRED_COLUMNS
 
-_LINE_BREAK = r"\r?\n"
+_FIRST_LINE = r"\A([^\n]*?)(?:\r?\n|\z)"
+# The field after %d commas on each line but the first, where it is not empty.
+_NTH_FIELD = r"\n(?:[^,\n]*+,){%d}(?!\r\n)([^,\n]+)"
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
@@ -31,21 +35,20 @@ def rejected_downloads(downloads: DataFrame) -> DataFrame:
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One typed bar per dated line of the usable downloads. Unreadable values become null."""
+    parsers = {"date": parse_day, **dict.fromkeys(BAR_VALUES, parse_number)}
+    parsers["volume"] = parse_whole_number
     usable = _inspect(downloads).where("status = 'ok'")
-    located = usable.withColumns({f"{name}_at": _position(name) for name in BAR_VALUES})
-    lines = located.drop("body", "header").select("*", F.posexplode("lines").alias("index", "line"))
-    split = lines.where("index > 0").withColumn("fields", F.split("line", ","))
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.col(f"{name}_at")).alias(name)
-
-    texts = split.select("file_id", "index", "symbol", *map(field, ("date", *BAR_VALUES)))
-    parsers = dict.fromkeys(BAR_VALUES, parse_number) | {"volume": parse_whole_number}
+    lines = (
+        usable.withColumns({f"{name}_at": _position(name) for name in parsers})
+        .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+        .where("index > 0")
+        .withColumn("fields", F.split("line", ","))
+    )
+    texts = lines.withColumns({name: F.get("fields", f"{name}_at") for name in parsers})
     return texts.where("date != ''").select(
         "file_id",
         (F.col("index") + 1).alias("line_no"),
         "symbol",
-        parse_day(F.col("date")).alias("date"),
         *(parse(F.col(name)).alias(name) for name, parse in parsers.items()),
     )
 
@@ -63,12 +66,17 @@ def _position(name: str) -> Column:
 
 def _inspect(downloads: DataFrame) -> DataFrame:
     text = F.coalesce("body", F.lit(""))
-    header = F.split(F.translate(F.lower(F.get("lines", 0)), " ", "_"), ",")
-    date_fields = F.transform(
-        F.slice("lines", 2, F.size("lines")),
-        lambda line: F.get(F.split(line, ","), F.col("date_at")),
-    )
+    first_line = F.regexp_extract(text, _FIRST_LINE, 1)
+    header = F.split(F.translate(first_line, f"{ascii_uppercase} ", f"{ascii_lowercase}_"), ",")
+
+    date_at = _position("date")
+    dates = F.regexp_extract_all(text, F.format_string(_NTH_FIELD, date_at))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
+    contents = {
+        "dates": F.when(date_at >= 0, dates).otherwise(F.array()),
+        "missing_columns": F.array_join(absent, ","),
+        "has_adj_close": F.array_contains("header", "adj_close"),
+    }
     status = (
         F.when(text == "", "empty")
         .when(F.col("missing_columns") != "", "missing_columns")
@@ -76,16 +84,5 @@ def _inspect(downloads: DataFrame) -> DataFrame:
         .when(F.exists("dates", lambda field: parse_day(field).isNull()), "bad_date")
         .otherwise("ok")
     )
-    return (
-        downloads.withColumn("lines", F.split(text, _LINE_BREAK))
-        .withColumn("header", header)
-        .withColumns({"date_at": _position("date"), "missing_columns": F.array_join(absent, ",")})
-        .withColumn("dates", F.filter(date_fields, lambda field: field != ""))
-        .withColumns(
-            {
-                "status": status,
-                "has_adj_close": F.array_contains("header", "adj_close"),
-                "dated_lines": F.size("dates").cast("bigint"),
-            }
-        )
-    )
+    inspected = downloads.withColumn("header", header).withColumns(contents)
+    return inspected.withColumns({"status": status, "dated_lines": F.size("dates").cast("bigint")})

@@ -21,9 +21,11 @@ _DECIMALS = 8
 
 
 def feature_values(matrix: DataFrame, features: Sequence[str], *kept: Column) -> DataFrame:
-    """The features in long form, cut to 8 decimals so that float noise cannot split a tie."""
-    wide = matrix.select(*kept, *features)
-    values = wide.unpivot(wide.columns[: len(kept)], list(features), "feature", "value")
+    """The features in long form, cut to 8 decimals so that float noise cannot split a tie.
+
+    ``feature`` is the position in ``features``, which is much cheaper to group by than the name.
+    """
+    values = matrix.select(*kept, F.posexplode(F.array(*features)).alias("feature", "value"))
     return values.withColumn("value", to_decimals(F.col("value"), _DECIMALS))
 
 
@@ -35,7 +37,8 @@ def feature_drift_psi(
     The bins are the baseline's exact deciles. ``matrix`` is read three times; store it first.
     """
     is_baseline = F.col("date") < baseline_end
-    edges = exact_quantiles(feature_values(matrix.where(is_baseline), features), _BINS)
+    deciles = exact_quantiles(feature_values(matrix.where(is_baseline), features), _BINS)
+    edges = deciles.groupBy("feature").agg(F.collect_list("edge").alias("edges"))
     months = population_stability(matrix, features, edges, F.when(~is_baseline, month_start()))
     return months.withColumnRenamed("period", "month_start")
 
@@ -45,21 +48,20 @@ def population_stability(
 ) -> DataFrame:
     """Per feature and ``period``, the stability index against the rows whose period is null.
 
-    ``edges`` holds nine rows of ``feature`` and ``edge`` for each feature.
+    ``edges`` has one row per feature: its position, ``feature``, and its nine bin ``edges``.
     """
-    # One row per feature, however large the matrix is.
-    per_feature = F.broadcast(edges.groupBy("feature").agg(F.collect_list("edge").alias("edges")))
     edges_below = F.expr(" + ".join(f"int(edges[{k}] < value)" for k in range(_BINS - 1)))
     bins = (
         feature_values(matrix, features, period.alias("period"))
-        .join(per_feature, "feature")
+        .join(F.broadcast(edges), "feature")
         .groupBy("feature", "period", edges_below.alias("bin"))
         .count()
     )
     periods = bins.groupBy("feature", "period").agg(
         F.sum("count").alias("row_count"), _bin_shares(_BINS, "count")
     )
-    return _against_first_period(periods, "feature", "period").where("period IS NOT NULL")
+    stability = _against_first_period(periods, "feature", "period").where("period IS NOT NULL")
+    return _name_features(stability, features)
 
 
 def feature_drift_ks(matrix: DataFrame, features: Sequence[str], split: dt.date) -> DataFrame:
@@ -74,7 +76,8 @@ def feature_drift_ks(matrix: DataFrame, features: Sequence[str], split: dt.date)
     ).select(F.explode(F.lit(list(features))).alias("feature"), "*")
     values = feature_values(matrix, features, is_baseline.alias("is_baseline"))
     gap, scale = F.col("gap"), F.col("scale")
-    return sides.join(widest_gaps(values, F.col("is_baseline")), "feature", "left").select(
+    gaps = _name_features(widest_gaps(values, F.col("is_baseline")), features)
+    return sides.join(gaps, "feature", "left").select(
         *sides.columns,
         (gap.cast("double") / scale.cast("double")).alias("ks_distance"),
         exceeds(gap, scale, KS_LIMIT).alias("drifted"),
@@ -96,6 +99,10 @@ def prediction_drift(standing: DataFrame) -> DataFrame:
     return _against_first_period(months, "model_id", "month_start")
 
 
+def _name_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("feature", F.lit(list(features))[F.col("feature")])
+
+
 def _bin_shares(bins: int, weight: str = "1") -> Column:
     """Aggregate: ``shares``, the share of rows in each bin; floored, to keep logarithms finite."""
     shares = (f"sum(if(bin = {k}, {weight}, 0)) / sum({weight})" for k in range(bins))

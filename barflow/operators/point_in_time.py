@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.cleaning import dated, last_delivered
+from barflow.operators.cleaning import dated, last_delivered, last_delivery_of
 
 # Executors get this module's functions with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +28,7 @@ def point_in_time_features(deliveries: DataFrame, bars: int = 20) -> DataFrame:
         .groupBy("symbol", "date", F.to_date("fetched_at").alias("run_day"))
         .agg(
             *(last_delivered(name).cast("double").alias(name) for name in _VALUES),
-            *(F.max(F.when(F.isnotnull(n), F.col("seq"))).alias(f"{n}_seq") for n in _VALUES),
+            *map(last_delivery_of, _VALUES),
         )
     )
     schema = (

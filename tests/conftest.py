@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from barflow.session import build_session
+from tests.market import hostile_market, write_market
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,18 @@ def tiny_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def market() -> dict[str, list[dict]]:
+    """The rows of a small market full of odd cases, by table."""
+    return hostile_market()
+
+
+@pytest.fixture(scope="session")
+def market_dir(market, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """That market as a data folder."""
+    return write_market(market, tmp_path_factory.mktemp("market"))
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

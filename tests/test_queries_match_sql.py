@@ -16,8 +16,10 @@ def statement_of(query) -> str | None:
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "market_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_dir, name):
-    expected = run_sql(statement_of(STATED[name]), data_dir)
+def test_query_matches_its_statement(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    expected = run_sql(statement_of(STATED[name]), folder)
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, data_dir), expected)
+    assert_same_rows(STATED[name](spark, folder), expected)
