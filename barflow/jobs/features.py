@@ -3,8 +3,8 @@
 import datetime as dt
 import json
 import logging
-from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +85,7 @@ def write_features(
     spark = labeled.sparkSession
     files.write_text(spark, f"{output_dir}/{NAMES_FILE}", "".join(f"{n}\n" for n in spec.names))
     files.write_text(spark, f"{output_dir}/{CONFIG_FILE}", json.dumps(spec.to_config(), indent=2))
-    _log_audit(audit.get, spec)
+    _log_audit(audit, spec)
     return stored
 
 
@@ -129,7 +129,12 @@ def publish_manifest(configs: DataFrame, output_dir: str) -> DataFrame:
     return write_table(feature_configs.feature_manifest(configs), f"{output_dir}/{MANIFEST_TABLE}")
 
 
-def _log_audit(observed: Mapping[str, int | None], spec: FeatureSpec) -> None:
+def _log_audit(audit: Observation, spec: FeatureSpec) -> None:
+    try:
+        observed = audit.get
+    except Py4JJavaError:
+        # Spark prunes an empty input together with its observation, and then fails to fetch it.
+        observed = {}
     first_values = ((feature, observed.get(feature.name)) for feature in spec.features)
     early = [f.name for f, index in first_values if index is not None and index < f.warmup]
     if early:

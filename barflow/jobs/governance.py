@@ -82,6 +82,12 @@ def registry_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/{REGISTRY_TABLE}", MODELS.schema, ["model_id"])
 
 
+def promotions_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The record of which model replaced which."""
+    path = f"{output_dir}/{PROMOTIONS_TABLE}"
+    return KeyedTable(spark, path, _PROMOTION_COLUMNS, ["promoted_id", "retired_id"])
+
+
 def restaged(registry: Sequence[Row], stages: Sequence[Row]) -> list[Row]:
     """The registry with the new stages that :func:`decide_stages` gave its models."""
     new_stage = {row.model_id: row.new_stage for row in stages}
@@ -118,7 +124,6 @@ def promote_best_challenger(
     promotion = promotion_in(stages)
     if promotion is not None:
         log.info("model %d replaces model %d", promotion.promoted_id, promotion.retired_id)
-        path, keys = f"{output_dir}/{PROMOTIONS_TABLE}", ["promoted_id", "retired_id"]
-        history = KeyedTable(spark, path, _PROMOTION_COLUMNS, keys)
-        history.upsert(small_frame(spark, [promotion], _PROMOTION_COLUMNS))
+        history = promotions_table(spark, output_dir)
+        history.upsert(small_frame(spark, [promotion], history.schema))
     return small_frame(spark, stages, _STAGE_COLUMNS)

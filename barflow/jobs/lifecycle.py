@@ -107,14 +107,14 @@ class Lifecycle:
 
         self._ingest(day, deliveries, dt.date.fromordinal(last_run) if last_run else None)
         inputs = pinned(self._recent(self.inputs.read(), day, HISTORY_DAYS))
-        self._predict_and_settle(self._recent(inputs, day), day, usable_models(registry, self.spec))
+        self._predict_and_settle(inputs, day, usable_models(registry, self.spec))
         outcomes = pinned(self._recent(self.outcomes.read(), day))
         health, max_psi = self._health(outcomes, day, champion), self._input_drift(inputs, day)
 
         stages = decide_stages(outcomes.where("target IS NOT NULL"), registry)
         promotion = promotion_in(stages)
         registry = restaged(registry, stages)
-        reason = self._retrain_reason(day, registry, health, max_psi)
+        reason = None if promotion else self._retrain_reason(day, registry, health, max_psi)
         retrained = self._retrain(inputs, day, registry) if reason else None
         if retrained:
             registry.append(retrained)
@@ -155,12 +155,12 @@ class Lifecycle:
 
         A prediction is never revised, and no model scores a bar from before its registration.
         """
-        logged = self._recent(self.outcomes.read(), day)
+        logged = self._recent(self.outcomes.read(), day, HISTORY_DAYS)
         registered = F.create_map(
             *(F.lit(part) for m in models for part in (m.model_id, m.registered_at.date()))
         ).cast("map<bigint, date>")
         fresh = (
-            score_with(inputs, models)
+            score_with(self._recent(inputs, day), models)
             .where(F.col("date") >= registered[F.col("model_id")])
             .join(logged, list(PREDICTION_KEY), "left_anti")
             .select(*PREDICTION_KEY, "probability", F.lit(day).alias("predicted_on"))

@@ -109,7 +109,8 @@ class KeyedTable:
             stamped = rows.select(*self.schema.names, stamp, removed.alias(_REMOVED))
             self._write(stamped, _folder_name(version, _CHANGES))
             if len(self._live_folders()) > self.snapshot_every:
-                self._write(self.read_versioned(), _folder_name(version, _SNAPSHOT))
+                snapshot = self.read_versioned().withColumn(_REMOVED, F.lit(False))
+                self._write(snapshot, _folder_name(version, _SNAPSHOT))
         return version
 
     def _write(self, rows: DataFrame, folder: str) -> None:

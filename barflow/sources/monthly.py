@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY
@@ -39,13 +39,11 @@ def replace_dates(rows: DataFrame, path: str, start: dt.date, end: dt.date) -> D
     first_month = start.replace(day=1)
     fresh = _with_month(rows.where(dated_within(start, end)))
     touched = read_like(fresh, path).where(dated_within(first_month, end, _MONTH))
-    merged = fresh.unionByName(touched.where(~dated_within(start, end)))
-
-    written = Observation()
-    replace_months(merged.observe(written, F.collect_set(_MONTH).alias("months")), path)
+    merged = pinned(fresh.unionByName(touched.where(~dated_within(start, end))))
+    replace_months(merged, path)
 
     # A dynamic overwrite leaves a month alone if no row is left for it.
-    refilled = set(written.get.get("months", ()))
+    refilled = {month for (month,) in merged.select(_MONTH).distinct().collect()}
     for month in _stored_months(rows.sparkSession, path):
         if first_month <= month < end and month not in refilled:
             write_table(rows.where("false"), f"{path}/{_MONTH}={month}")
