@@ -1,4 +1,4 @@
-"""Formulas that judge a stated ``probability`` against the ``target`` that came true."""
+"""Formulas that score a stated ``probability`` against the ``target`` that came true."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

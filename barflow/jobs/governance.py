@@ -65,7 +65,8 @@ def retrain_failing_symbols(
     rows = pinned(per_symbol.mark_training(history.drop("recent_calls"), is_training))
     fitted = pinned(per_symbol.fit_per_symbol(rows, spec))
 
-    holdout = per_symbol.score_per_symbol(rows.where("champion_hit IS NOT NULL"), fitted, spec.names)
+    recent = rows.where("champion_hit IS NOT NULL")
+    holdout = per_symbol.score_per_symbol(recent, fitted, spec.names)
     results = holdout.groupBy("symbol", "train_rows").agg(
         F.count("*").alias("holdout_rows"),
         F.count_if("champion_hit").alias("champion_hits"),

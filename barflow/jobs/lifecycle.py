@@ -82,7 +82,9 @@ class Lifecycle:
         self.inputs = KeyedTable(
             spark, f"{output_dir}/inputs", f"{feature_columns(spec)}, target int", BAR_KEY
         )
-        self.outcomes = KeyedTable(spark, f"{output_dir}/outcomes", _OUTCOME_COLUMNS, PREDICTION_KEY)
+        self.outcomes = KeyedTable(
+            spark, f"{output_dir}/outcomes", _OUTCOME_COLUMNS, PREDICTION_KEY
+        )
         self.registry = registry_table(spark, output_dir)
         self.run_log = KeyedTable(spark, f"{output_dir}/run_log", _LOG_COLUMNS, ["run_day"])
 

@@ -61,7 +61,8 @@ def train_per_symbol(
 
     Symbols with too little to learn from are listed in a table of their own.
     """
-    rows = pinned(per_symbol.mark_training(direction.examples(labeled, spec), settled_before(split)))
+    examples = direction.examples(labeled, spec)
+    rows = pinned(per_symbol.mark_training(examples, settled_before(split)))
     write_table(per_symbol.untrainable_symbols(rows), f"{output_dir}/{SKIPPED_TABLE}")
     models = write_table(
         per_symbol.fit_per_symbol(rows, spec), f"{output_dir}/{SYMBOL_MODELS_TABLE}"

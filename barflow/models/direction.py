@@ -1,4 +1,4 @@
-"""Direction models on all symbols pooled, and the walk-forward tests that judge them."""
+"""Direction models on all symbols pooled, and their walk-forward tests."""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -134,7 +134,7 @@ def feature_importance(model: LinearModel | None, test: DataFrame) -> DataFrame:
 
 
 def drift_by_classifier(matrix: DataFrame, features: Sequence[str], split: dt.date) -> DataFrame:
-    """Joint drift: the ROC AUC with which a classifier tells rows from ``split`` on from earlier."""
+    """Joint drift: how well a classifier separates the rows before and from ``split``."""
     is_current = (F.col("date") >= split).cast("int")
     rows = pinned(matrix.select(*features, is_current.alias("target")))
     model = fit_logistic(rows, features, F.col("target"))

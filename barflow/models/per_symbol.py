@@ -76,9 +76,9 @@ def fit_per_symbol(marked: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
         }
         return pa.Table.from_pylist([model])
 
-    training = marked.where("trainable AND is_training").select("symbol", "date", "target", *features)
-    models = training.groupBy("symbol").applyInArrow(fit, _MODEL_SCHEMA)
-    return models.withColumn("features", F.lit(features))
+    training = marked.where("trainable AND is_training")
+    histories = training.select("symbol", "date", "target", *features).groupBy("symbol")
+    return histories.applyInArrow(fit, _MODEL_SCHEMA).withColumn("features", F.lit(features))
 
 
 def score_per_symbol(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:

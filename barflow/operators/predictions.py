@@ -44,7 +44,7 @@ def scored_predictions(predictions: DataFrame, labeled: DataFrame, *carry: str)
 
 
 def prediction_outcomes(predictions: DataFrame, labeled: DataFrame, as_of: dt.date) -> DataFrame:
-    """Each standing prediction made before ``as_of``: a ``hit``, a ``miss`` or still ``pending``."""
+    """Each standing prediction made before ``as_of``: a ``hit``, a ``miss`` or ``pending``."""
     made = standing_predictions(predictions).where(F.col("predicted_at") < as_of)
     arrived = known_labels(labeled.where(F.col("stored_at") < as_of), "stored_at")
     status = F.when(F.isnull("target"), "pending").when(is_hit(), "hit").otherwise("miss")

@@ -91,7 +91,8 @@ def with_labels(bars: str) -> str:
 
 def with_features(bars: str) -> str:
     """``bars`` with the 22 default features."""
-    columns = [f"lag(daily_return, {k}) OVER ({BY_DATE}) AS return_lag_{k}" for k in (1, 2, 3, 5, 10)]
+    lags = (1, 2, 3, 5, 10)
+    columns = [f"lag(daily_return, {k}) OVER ({BY_DATE}) AS return_lag_{k}" for k in lags]
     for n in (5, 10, 20):
         price, volume = full_window("avg", "close", n), full_window("avg", "volume", n)
         columns += [

@@ -1,6 +1,14 @@
 """The exact queries of :mod:`barflow.plans.evaluation` in DuckDB's SQL."""
 
-from barflow.plans.common_sql import FEATURE_NAMES, LABELED, SCORED, STANDING, TODAY, each, full_window
+from barflow.plans.common_sql import (
+    FEATURE_NAMES,
+    LABELED,
+    SCORED,
+    STANDING,
+    TODAY,
+    each,
+    full_window,
+)
 from barflow.plans.features_sql import LATEST_FEATURES
 from barflow.spec import DEFAULT_SPEC
 

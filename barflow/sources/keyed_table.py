@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from barflow.functions.numeric import all_of
 from barflow.sources import files
 from barflow.sources.workspace import small_frame
+from barflow.sources.writers import writer_for
 
 VERSION = "table_version"
 _REMOVED = "removed"
@@ -117,7 +118,7 @@ class KeyedTable:
         if "date" in self.keys:
             # Parquet statistics then let a read of a few dates skip the others.
             rows = rows.sortWithinPartitions("date")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer_for(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY
 from barflow.functions.bars import dated_within, month_start
 from barflow.sources import files
-from barflow.sources.writers import read_like, write_table
+from barflow.sources.workspace import pinned
+from barflow.sources.writers import read_like, write_table, writer_for
 
 _MONTH = "month_start"
 
@@ -67,7 +68,7 @@ def _with_month(rows: DataFrame) -> DataFrame:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     # Rebalancing gives a small month one file and spreads a large one over many tasks.
-    return rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH)
+    return writer_for(rows.hint("rebalance", _MONTH)).partitionBy(_MONTH)
 
 
 def _stored_months(spark: SparkSession, path: str) -> list[dt.date]:

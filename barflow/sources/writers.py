@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from barflow.columns import SYMBOL
 from barflow.sources.readers import check_format, read_files
@@ -19,7 +19,7 @@ def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Overwrite the table at ``path`` with ``rows``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.partitionBy(*partition_by)
     if check_format(file_format) == "csv":
         writer.options(**_CSV_OPTIONS).csv(path)
@@ -39,6 +39,12 @@ def write_series(
     return write_table(bars.sortWithinPartitions(*keys, "date"), path, file_format)
 
 
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no Parquet dictionary for doubles, which hardly ever repeat."""
+    doubles = (name for name, data_type in rows.dtypes if data_type == "double")
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
+
+
 def read_like(rows: DataFrame, path: str) -> DataFrame:
     """The Parquet table at ``path``, with the columns and types of ``rows``."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -215,8 +215,8 @@ def _downloads(rng: random.Random) -> list[dict]:
         "date,open,high,low,close",
         "open, high,low,close,volume",
     ]
-    numbers = ["1.5", "-2", "100.0", "1e2", "2.5E-1", "15e-1", "0e9", "1e999", "9223372036854775807"]
-    junk = ["", "NaN", "inf", "n/a", " 1", "1.", ".5", "+1", "1d", "9223372036854775808", "١"]
+    numbers = ["1.5", "-2", "100.0", "1e2", "2.5E-1", "15e-1", "0e9", "1e999", str(2**63 - 1)]
+    junk = ["", "NaN", "inf", "n/a", " 1", "1.", ".5", "+1", "1d", str(2**63), "١"]
     days = ["2024-01-02", "2024-02-29 23:30:00-05:00", "2024-01-03T01", ""]
     bad_days = ["2023-02-29", "2024-1-02", " 2024-01-02", "total"]
 

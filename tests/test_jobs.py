@@ -39,7 +39,8 @@ def test_refresh_logs_its_findings_and_protects_earlier_tables(spark, market_dir
     for finding in ("missing values", "share their date", "negative values", "up"):
         assert finding in caplog.text
     assert spark.read.parquet(f"{out}/cleaned_bars").count() == labeled.count() + 2
-    assert all(row.dates_ordered for row in validate_labeled(spark, f"{out}/labeled_bars").collect())
+    report = validate_labeled(spark, f"{out}/labeled_bars")
+    assert [row.dates_ordered for row in report.collect()] == [True, True]
 
     before = files_in(out)
     for symbol, complaint in (("ABSENT", "no bars"), ("ONE", "two bars")):
@@ -80,7 +81,8 @@ def test_command_line_runs_a_single_series_csv_with_a_config(spark, tmp_path, ou
     source.write_text("\n".join(["Date,Open,High,Low,Close,Volume", *lines]))
 
     command = f"daily --source {source} --source-format csv --output-dir {out} --symbols ACME"
-    arguments = cli.build_parser().parse_args(f"{command} --as-of 2024-02-01 --spec {config}".split())
+    command += f" --as-of 2024-02-01 --spec {config}"
+    arguments = cli.build_parser().parse_args(command.split())
     with caplog.at_level(logging.INFO, "barflow"):
         matrix = cli.run_command(spark, arguments)
 
@@ -141,8 +143,9 @@ def test_a_promotion_is_stored_and_recorded_once(spark, market_dir, out):
     tables = load_all(spark, market_dir, PREDICTIONS, LABELED_BARS, MODELS)
     for _ in range(2):
         governance.promote_best_challenger(*tables, out)
-    stages = dict(governance.registry_table(spark, out).read().select("model_id", "stage").collect())
-    assert (len(stages), stages[2], stages[3], stages[4]) == (10, "retired", "champion", "challenger")
+    stored = sorted(governance.registry_table(spark, out).read().collect())
+    assert len(stored) == 10
+    assert [model.stage for model in stored[1:4]] == ["retired", "champion", "challenger"]
     (promotion,) = governance.promotions_table(spark, out).read().collect()
     assert (promotion.promoted_id, promotion.retired_id) == (3, 2)
 

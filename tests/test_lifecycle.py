@@ -1,6 +1,5 @@
 """The lifecycle replaces a bad champion with a model of its own, and survives being stopped."""
 
-import datetime as dt
 import random
 
 import pytest

@@ -201,9 +201,9 @@ def test_feature_importance(spark, folder, data_dir):
     if folder == data_dir:
         assert result[0].feature == "close_position_in_range"
     for row in result:
-        blanked = test.assign(**{row.feature: earlier[row.feature].mean()})
+        blanked = model(test.assign(**{row.feature: earlier[row.feature].mean()}))
         assert row.log_loss == pytest.approx(log_loss(test.target, model(test)), abs=1e-6)
-        assert row.log_loss_without == pytest.approx(log_loss(test.target, model(blanked)), abs=1e-6)
+        assert row.log_loss_without == pytest.approx(log_loss(test.target, blanked), abs=1e-6)
 
 
 def test_drift_classifier(spark, data_dir):

@@ -76,7 +76,8 @@ def test_a_correction_revises_and_removes_only_the_rows_it_reaches(spark, tmp_pa
         ]
         write_rows(rows, schemas.PROVIDER_BARS, tmp_path / "landing" / f"{name}.parquet")
         stream = read_stream(spark, str(tmp_path / "landing"), schemas.PROVIDER_BARS)
-        return {row.date.day: row.ma_2 for row in maintain_features(stream, out, spec=spec).collect()}
+        features = maintain_features(stream, out, spec=spec)
+        return {row.date.day: row.ma_2 for row in features.collect()}
 
     assert deliver("first", 0, {1: 2.0, 2: 4.0, 3: 6.0, 4: 8.0}) == {2: 3.0, 3: 5.0, 4: 7.0}
     assert deliver("correction", 10, {2: 0.0}) == {3: 3.0, 4: 7.0}
