@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs.features import MATRIX_TABLE, refresh_features
 from barflow.jobs.refresh import LABELED_TABLE, refresh_bars
-from barflow.jobs.validation import validate_labeled
+from barflow.jobs.validation import REPORT_TABLE, validate_labeled
 from barflow.operators.conform import Symbols
 from barflow.sources import files
-from barflow.sources.writers import write_table
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
-REPORT_TABLE = "validation_report"
-
 log = logging.getLogger(__name__)
 
 
@@ -54,8 +51,7 @@ def run_daily(
         return refresh_bars(spark, source, output_dir, symbols, as_of, source_format, output_format)
 
     def validate() -> DataFrame:
-        findings = validate_labeled(spark, labeled, as_of, output_format)
-        return write_table(findings, report, output_format)
+        return validate_labeled(spark, labeled, as_of, output_format, output_dir)
 
     skipped = stage(labeled, refresh, may_skip=run_id is not None)
     stage(report, validate, may_skip=skipped)

@@ -129,6 +129,15 @@ def publish_manifest(configs: DataFrame, output_dir: str) -> DataFrame:
     return write_table(feature_configs.feature_manifest(configs), f"{output_dir}/{MANIFEST_TABLE}")
 
 
+def compare_configs(labeled: DataFrame, configs: DataFrame) -> DataFrame:
+    """The feature values of every valid saved config. The others are logged and left out."""
+    rejected = feature_configs.rejected_configs(configs).groupBy("reason").count()
+    for reason, count in rejected.collect():
+        log.warning("left out %d configs: %s", count, reason)
+    planned = feature_configs.planned_features(feature_configs.feature_manifest(configs))
+    return feature_configs.features_by_config(labeled, planned)
+
+
 def _log_audit(audit: Observation, spec: FeatureSpec) -> None:
     try:
         observed = audit.get

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY, BAR_VALUES
 from barflow.functions.rolling import by_date
 from barflow.operators.cleaning import merge_deliveries
-from barflow.operators.conform import keep_symbols
+from barflow.operators.conform import Symbols, keep_symbols
 from barflow.operators.downloads import parse_downloads, rejected_downloads
 from barflow.sources.keyed_table import VERSION, KeyedTable
 from barflow.sources.schemas import BAR_COLUMNS
@@ -30,9 +30,11 @@ class MergedBars:
         schema = f"{BAR_COLUMNS}, {sources}, change string"
         self.table = KeyedTable(spark, f"{output_dir}/{MERGED_TABLE}", schema, BAR_KEY)
 
-    def merge(self, deliveries: DataFrame, version: int | None = None) -> int:
+    def merge(
+        self, deliveries: DataFrame, version: int | None = None, symbols: Symbols = None
+    ) -> int:
         """Make the table equal all deliveries so far cleaned together; returns the version."""
-        return self.table.upsert(merge_deliveries(self.table.read(), deliveries), version)
+        return self.table.upsert(merge_deliveries(self.table.read(), deliveries, symbols), version)
 
     def after(self, version: int) -> DataFrame:
         """All bars as a merge left them, with the ``change`` that it made to each."""

@@ -19,7 +19,7 @@ from barflow.jobs.governance import promotion_in, registry_table, restaged
 from barflow.jobs.ingest import MergedBars
 from barflow.jobs.serving import usable_models
 from barflow.models.linear import fit_logistic
-from barflow.operators.conform import HISTORY_DAYS, Symbols, keep_symbols
+from barflow.operators.conform import HISTORY_DAYS, Symbols
 from barflow.operators.contests import MIN_SHARED_ROWS, decide_stages
 from barflow.operators.drift import PSI_LIMIT, population_stability
 from barflow.operators.features import add_features
@@ -96,18 +96,17 @@ class Lifecycle:
         Each run catches up on all that was fetched since the last, so the first loads the whole
         history. ``models`` seeds the registry on that first run.
         """
-        deliveries = keep_symbols(deliveries, symbols)
         for day in sorted(days):
             if day.toordinal() >= self.run_log.next_version():
-                self._run_day(day, deliveries, models)
+                self._ingest(day, deliveries, symbols)
+                self._manage_models(day, models)
         return self.run_log.read()
 
-    def _run_day(self, day: dt.date, deliveries: DataFrame, seed_models: DataFrame) -> None:
+    def _manage_models(self, day: dt.date, seed_models: DataFrame) -> None:
         version, last_run = day.toordinal(), self.run_log.latest_version()
         registry = fetch_registry(self.registry.read(before=version) if last_run else seed_models)
         champion = reigning_champion(registry)
 
-        self._ingest(day, deliveries, dt.date.fromordinal(last_run) if last_run else None)
         inputs = pinned(self._recent(self.inputs.read(), day, HISTORY_DAYS))
         self._predict_and_settle(inputs, day, usable_models(registry, self.spec))
         outcomes = pinned(self._recent(self.outcomes.read(), day))
@@ -141,11 +140,13 @@ class Lifecycle:
         start = day - dt.timedelta(days or self.policy.window_days)
         return rows.where((F.col("date") > start) & (F.col("date") <= day))
 
-    def _ingest(self, day: dt.date, deliveries: DataFrame, last_run: dt.date | None) -> None:
+    def _ingest(self, day: dt.date, deliveries: DataFrame, symbols: Symbols) -> None:
         """Merge the new deliveries, and revise the features and labels that they affect."""
-        version, fetch_day = day.toordinal(), F.to_date("fetched_at")
-        arrived = deliveries.where(fetch_day <= day)
-        self.bars.merge(arrived.where(fetch_day > last_run) if last_run else arrived, version)
+        version, last_run = day.toordinal(), self.run_log.latest_version()
+        arrived = deliveries.where(F.to_date("fetched_at") <= day)
+        if last_run:
+            arrived = arrived.where(F.to_date("fetched_at") > dt.date.fromordinal(last_run))
+        self.bars.merge(arrived, version, symbols)
 
         series = self.bars.changed_series(version, lookback=self.spec.warmup, lookahead=1)
         revised = add_features(add_labels(series), self.spec).where("stale")

@@ -63,7 +63,7 @@ def train_per_symbol(
     """
     examples = direction.examples(labeled, spec)
     rows = pinned(per_symbol.mark_training(examples, settled_before(split)))
-    write_table(per_symbol.untrainable_symbols(rows), f"{output_dir}/{SKIPPED_TABLE}")
+    write_table(per_symbol.untrainable_symbols(labeled, rows), f"{output_dir}/{SKIPPED_TABLE}")
     models = write_table(
         per_symbol.fit_per_symbol(rows, spec), f"{output_dir}/{SYMBOL_MODELS_TABLE}"
     )

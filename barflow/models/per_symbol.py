@@ -41,9 +41,11 @@ def mark_training(rows: DataFrame, is_training: Column, minimum: int = MIN_TRAIN
     return counted.withColumn("trainable", trainable).drop("_ups")
 
 
-def untrainable_symbols(marked: DataFrame) -> DataFrame:
-    """The symbols of :func:`mark_training` that have too few rows or only one class."""
-    return marked.where("NOT trainable").select("symbol", "train_rows").distinct()
+def untrainable_symbols(labeled: DataFrame, marked: DataFrame) -> DataFrame:
+    """The symbols with too few training rows or only one class, down to those with no row."""
+    sizes = marked.select("symbol", "train_rows", "trainable").distinct()
+    symbols = labeled.select("symbol").distinct().join(sizes, "symbol", "left")
+    return symbols.where("trainable IS NOT TRUE").drop("trainable").fillna(0)
 
 
 def fit_per_symbol(marked: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

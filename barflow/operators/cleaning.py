@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, BAR_VALUES, SYMBOL
 from barflow.functions.rolling import by_date, carry_forward
-from barflow.operators.conform import keep_symbols, normalize_date
+from barflow.operators.conform import Symbols, keep_symbols, normalize_date
 
 
 def value_columns(bars: DataFrame) -> list[str]:
@@ -75,8 +75,8 @@ def clean_bars(deliveries: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame
     return forward_fill(collapse_days(deliveries, keys=keys), keys=keys)
 
 
-def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows to upsert so that cleaned bars also reflect ``deliveries``.
+def merge_deliveries(stored: DataFrame, deliveries: DataFrame, symbols: Symbols) -> DataFrame:
+    """The rows to upsert so that cleaned bars also reflect the ``deliveries`` of ``symbols``.
 
     Next to each value, a stored bar keeps the ``<column>_seq`` of the delivery it came from, or
     null if it was filled. That is all it takes to merge without the earlier deliveries, in any
@@ -85,7 +85,7 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     if "adj_close" not in deliveries.columns:
         deliveries = deliveries.withColumn("adj_close", F.lit(None).cast("double"))
-    incoming = collapse_days(deliveries, *map(last_delivery_of, BAR_VALUES))
+    incoming = keep_symbols(collapse_days(deliveries, *map(last_delivery_of, BAR_VALUES)), symbols)
     known = keep_symbols(stored, deliveries.select("symbol").distinct())
     kept = [*BAR_VALUES, *(f"{name}_seq" for name in BAR_VALUES)]
 

@@ -1,33 +1,81 @@
-"""Pairwise correlations, to find redundant inputs and inputs that leak the label."""
+"""Pairwise correlations, to find redundant inputs and inputs that leak the label.
 
-import math
-from collections.abc import Sequence
+Hundreds of ``corr`` aggregates outgrow code generation, and MLlib's matrix needs a cached table
+and three passes. Here each task reduces its rows to one matrix of co-moments in a single pass.
+"""
+
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from barflow.sources.workspace import cached, small_frame
+from barflow.sources.workspace import small_frame
 
-_SCHEMA = "variable_a string, variable_b string, row_count bigint, correlation double"
+_PAIR = ["variable_a", "variable_b"]
+_PAIR_COLUMNS = "variable_a string, variable_b string"
+_MOMENT_COLUMNS = "n bigint, mean_a double, mean_b double, aa double, bb double, ab double"
 
 
 def correlations(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of the named columns; null if either is constant."""
+    """Pearson's coefficient for every two of these non-null columns; null for a constant one."""
     names = sorted(variables)
-    with cached(rows.select(*names)) as numbers:
-        row_count = numbers.count()
-        matrix = None
-        if row_count > 1:
-            vectors = VectorAssembler(inputCols=names, outputCol="vector").transform(numbers)
-            matrix = Correlation.corr(vectors, "vector").first()[0]
-
-    def coefficient(a: int, b: int) -> float | None:
-        if matrix is None or math.isnan(matrix[a, b]):
-            return None
-        return min(max(float(matrix[a, b]), -1.0), 1.0)
-
-    pairs = combinations(range(len(names)), 2)
-    table = [(names[a], names[b], row_count, coefficient(a, b)) for a, b in pairs]
-    return small_frame(rows.sparkSession, table, _SCHEMA)
+    pair = Window.partitionBy(*_PAIR)
+
+    def overall_mean(side: str) -> Column:
+        return F.sum(F.col("n") * F.col(f"mean_{side}")).over(pair) / F.sum("n").over(pair)
+
+    def co_moment(x: str, y: str) -> Column:
+        """The spread within the partitions plus the spread between them."""
+        return F.expr(f"sum({x}{y} + n * offset_{x} * offset_{y})")
+
+    def varies(side: str) -> Column:
+        return F.expr(f"max({side}{side}) > 0 OR min(mean_{side}) < max(mean_{side})")
+
+    offsets = {f"offset_{side}": F.col(f"mean_{side}") - overall_mean(side) for side in "ab"}
+    pearson = F.try_divide(co_moment("a", "b"), F.sqrt(co_moment("a", "a") * co_moment("b", "b")))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
+    measured = (
+        _partition_moments(rows, names)
+        .withColumns(offsets)
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum("n").alias("row_count"),
+            F.when(varies("a") & varies("b"), clamped).alias("correlation"),
+        )
+    )
+    wanted = small_frame(rows.sparkSession, combinations(names, 2), _PAIR_COLUMNS)
+    return wanted.join(measured, _PAIR, "left").fillna(0, ["row_count"])
+
+
+def _partition_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    a, b = np.triu_indices(len(names), 1)
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Measuring from the first row keeps the sums small, and a constant column's exactly zero.
+        origin, count, sums, products = None, 0, 0, 0
+        for batch in filter(len, batches):
+            values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+            origin = values[0] if origin is None else origin
+            shifted = values - origin
+            count, sums = count + len(batch), sums + shifted.sum(axis=0)
+            products = products + shifted.T @ shifted
+        if count:
+            means, moments = origin + sums / count, products - np.outer(sums, sums) / count
+            yield pa.record_batch(
+                {
+                    "variable_a": np.take(names, a),
+                    "variable_b": np.take(names, b),
+                    "n": np.full(len(a), count),
+                    "mean_a": means[a],
+                    "mean_b": means[b],
+                    "aa": moments[a, a],
+                    "bb": moments[b, b],
+                    "ab": moments[a, b],
+                }
+            )
+
+    vectors = rows.select(F.array(*names).cast("array<double>").alias("values"))
+    return vectors.mapInArrow(reduce_partition, f"{_PAIR_COLUMNS}, {_MOMENT_COLUMNS}")

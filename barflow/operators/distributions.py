@@ -5,7 +5,7 @@ order-preserving buckets, which shrinks to a small histogram before any shuffle.
 shows which few buckets can hold the answer, and a second pass sorts only those.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from barflow.operators.long_series import BLOCK_ROWS, running_totals
 from barflow.sources.workspace import broadcast_if_small, pinned
 
 # Buckets per factor of e in magnitude, and the magnitude below which they stop getting narrower.
-# All doubles together then fall into fewer than 400,000 buckets.
-_RESOLUTION = 256
+# All doubles together then fall into fewer than 200,000 buckets.
+_RESOLUTION = 128
 _SMALLEST_SCALE = 1e-4
 
 
@@ -64,7 +64,7 @@ def widest_gaps(values: DataFrame, is_first: Column, block_rows: int = BLOCK_ROW
 def _bucket() -> Column:
     value = F.col("value")
     magnitude = F.log(F.abs(value) + _SMALLEST_SCALE) - F.log(F.lit(_SMALLEST_SCALE))
-    return F.floor(F.signum(value) * magnitude * _RESOLUTION).alias("bucket")
+    return F.floor(F.signum(value) * magnitude * _RESOLUTION).cast("int").alias("bucket")
 
 
 def _histogram(values: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
@@ -83,7 +83,7 @@ def _refine(
     values: DataFrame, counts: Mapping[str, Column], buckets: DataFrame, block_rows: int
 ) -> DataFrame:
     """The columns of the histogram for every distinct value inside the chosen ``buckets``."""
-    keys: Sequence[str] = ["feature", "bucket"]
+    keys = ["feature", "bucket"]
     chosen = pinned(
         buckets.select(
             *keys,

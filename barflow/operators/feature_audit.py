@@ -24,9 +24,7 @@ def is_complete(spec: FeatureSpec) -> Column:
 
 def first_value_indexes(spec: FeatureSpec) -> list[Column]:
     """Aggregates: for each feature, under its name, the lowest ``row_index`` that has a value."""
-    return [
-        F.expr(f"min(if({name} IS NULL, NULL, row_index)) AS {name}") for name in spec.names
-    ]
+    return [F.expr(f"min(nvl2({name}, row_index, NULL)) AS {name}") for name in spec.names]
 
 
 def warmup_audit(
@@ -57,6 +55,15 @@ def warmup_audit(
     )
 
 
+def leakage_verdicts(audit: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+    """Sum up a :func:`warmup_audit` per series: both tests, and the features that came early."""
+    early = F.sort_array(F.collect_list(F.when(~F.col("warmup_ok"), F.col("feature"))))
+    return audit.groupBy(*keys).agg(
+        *(F.bool_and(test).alias(test) for test in ("warmup_ok", "null_through_max_window")),
+        F.array_join(early, ",").alias("early_features"),
+    )
+
+
 def feature_summary(
     featured: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, keys: Sequence[str] = SYMBOL
 ) -> DataFrame:

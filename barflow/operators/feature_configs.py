@@ -58,18 +58,21 @@ def features_by_config(labeled: DataFrame, planned: Mapping[int, Sequence[Featur
     column_of = {feature: f"_feature_{index}" for index, feature in enumerate(distinct)}
     wide = compute_features(labeled, {c: f for f, c in column_of.items()}, by_date(labeled))
 
-    complete, cells = {}, []
+    complete, config_ids, names, values = {}, [], [], []
     for index, (config_id, features) in enumerate(planned.items()):
         flag = f"_complete_{index}"
         complete[flag] = all_present(column_of[feature] for feature in features)
-        cells += [f"{config_id}L, '{f.name}', if({flag}, {column_of[f]}, NULL)" for f in features]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (config_id, feature, feature_value)"
-    return (
-        wide.where(all_present(LABELED_VALUES))
-        .withColumns(complete)
-        .selectExpr(*BAR_KEY, stacked)
-        .where("feature_value IS NOT NULL")
-        .select("config_id", *BAR_KEY, "feature", "feature_value")
+        config_ids += [config_id] * len(features)
+        names += [feature.name for feature in features]
+        values += [F.expr(f"if({flag}, {column_of[feature]}, NULL)") for feature in features]
+
+    usable = wide.where(all_present(LABELED_VALUES)).withColumns(complete)
+    cells = usable.select(*BAR_KEY, F.posexplode(F.array(*values)).alias("cell", "feature_value"))
+    return cells.where("feature_value IS NOT NULL").select(
+        F.lit(config_ids)[F.col("cell")].cast("bigint").alias("config_id"),
+        *BAR_KEY,
+        F.lit(names)[F.col("cell")].alias("feature"),
+        "feature_value",
     )
 
 

@@ -13,12 +13,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.cleaning import dated, last_delivered, last_delivery_of
+from barflow.columns import BAR_KEY
+from barflow.functions.bars import month_start
+from barflow.functions.numeric import is_close
+from barflow.operators.cleaning import clean_bars, dated, last_delivered, last_delivery_of
+from barflow.operators.features import add_features
+from barflow.operators.labels import add_daily_return
+from barflow.spec import FeatureSpec
 
 # Executors get this module's functions with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VALUES = ("close", "volume")
+_FLOAT_NOISE = 1e-9
 
 
 def point_in_time_features(deliveries: DataFrame, bars: int = 20) -> DataFrame:
@@ -42,6 +49,30 @@ def point_in_time_features(deliveries: DataFrame, bars: int = 20) -> DataFrame:
     return versions.groupBy("symbol").applyInArrow(replay, schema)
 
 
+def training_serving_skew(deliveries: DataFrame, bars: int = 20) -> DataFrame:
+    """Per month and feature: in how many runs the value seen then was later revised, and how far.
+
+    Models learn from the corrected history but are served the uncorrected one.
+    """
+    names = ["close", "daily_return", f"ma_{bars}", f"volatility_{bars}", f"volume_ma_{bars}"]
+    spec = FeatureSpec([], [bars], [bars], [bars], range_features=False)
+    corrected = add_features(add_daily_return(clean_bars(deliveries)), spec)
+    final = corrected.select(*BAR_KEY, F.array(*names).alias("final"))
+    seen = point_in_time_features(deliveries, bars).select(
+        *BAR_KEY, month_start("run_day"), F.array(*names).alias("seen")
+    )
+    runs = seen.join(final, list(BAR_KEY)).withColumn("feature", F.lit(names))
+    cells = runs.select("month_start", F.inline(F.arrays_zip("feature", "seen", "final")))
+
+    then, now = F.col("seen"), F.col("final")
+    revised = ~(is_close(then, now, _FLOAT_NOISE, _FLOAT_NOISE) | then.eqNullSafe(now))
+    return cells.groupBy("month_start", "feature").agg(
+        F.count("*").alias("runs"),
+        F.count_if(revised).alias("revised_runs"),
+        F.max(F.when(revised, F.abs(then - now))).alias("largest_revision"),
+    )
+
+
 def _replay(series: pa.Table, bars: int) -> pa.Table:
     """The result rows of one symbol. Dates and run days are handled by their sorted position."""
     dates, date_of = np.unique(series["date"].to_numpy(), return_inverse=True)

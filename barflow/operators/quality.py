@@ -148,6 +148,37 @@ def date_order_breaks(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFram
     return breaks.select("seq", *keys, "date", "previous_seq", "previous_date", days_back)
 
 
+def calendar_gaps(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+    """The places where a series skips days on which other series have bars.
+
+    Returns and windows count rows, so each such gap silently stretches them over more time.
+    """
+    # One row per calendar day at most, so it may be numbered in one task and broadcast.
+    days = bars.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("days"))
+    calendar = days.select(F.posexplode("days").alias("day_no", "date"))
+    numbered = bars.select(*keys, "date").join(F.broadcast(calendar), "date")
+
+    window = by_date(numbered, keys)
+    steps = numbered.select(
+        *keys,
+        "date",
+        F.lag("date").over(window).alias("previous_date"),
+        (F.col("day_no") - F.lag("day_no").over(window) - 1).alias("missed_days"),
+    )
+    return steps.where("missed_days > 0")
+
+
+def label_delays(labeled: DataFrame, late_after_days: int = checks.MAX_AGE_DAYS) -> DataFrame:
+    """Per month, how many days labels took to arrive, which is how long evaluation must wait."""
+    wait = F.datediff(F.to_date("stored_at"), "date")
+    return labeled.groupBy(month_start()).agg(
+        F.count("*").alias("row_count"),
+        F.avg(wait).alias("mean_wait_days"),
+        F.max(wait).alias("max_wait_days"),
+        F.count_if(wait > late_after_days).alias("late_rows"),
+    )
+
+
 def suspect_bars(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
     """The bars with an impossible range, a negative value or no volume, with a flag for each."""
     flags = {

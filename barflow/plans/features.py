@@ -10,10 +10,10 @@ from barflow.columns import BAR_KEY
 from barflow.functions.bars import dated_within
 from barflow.jobs import features as jobs
 from barflow.jobs.daily import run_daily
-from barflow.operators import feature_audit, feature_configs, features, point_in_time, trades
+from barflow.operators import feature_audit, features, point_in_time, trades
 from barflow.operators.conform import tracked_symbols
 from barflow.plans.defaults import AS_OF, BACKFILL_START, FIRST_LOAD_END
-from barflow.sources.readers import load
+from barflow.sources.readers import load, load_all
 from barflow.sources.schemas import (
     FEATURE_CONFIGS,
     INSTRUMENTS,
@@ -100,6 +100,16 @@ def warmup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_audit.warmup_audit(features.add_features(load(spark, data_dir, LABELED_BARS)))
 
 
+def leakage_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warm-up audit as one verdict per series, naming the features that fail it."""
+    return feature_audit.leakage_verdicts(warmup_audit(spark, data_dir))
+
+
+def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the features of the complete rows, in model order, with nothing that looks ahead."""
+    return features.select_features(features.feature_matrix(load(spark, data_dir, LABELED_BARS)))
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the rows that feature generation keeps and why it loses the others."""
     return feature_audit.feature_summary(features.add_features(load(spark, data_dir, LABELED_BARS)))
@@ -115,9 +125,7 @@ def feature_manifest(
 
 def features_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature values that each valid saved config asks for."""
-    manifest = feature_configs.feature_manifest(load(spark, data_dir, FEATURE_CONFIGS))
-    planned = feature_configs.planned_features(manifest)
-    return feature_configs.features_by_config(load(spark, data_dir, LABELED_BARS), planned)
+    return jobs.compare_configs(*load_all(spark, data_dir, LABELED_BARS, FEATURE_CONFIGS))
 
 
 def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +143,10 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_in_time.point_in_time_features(load(spark, data_dir, PROVIDER_BARS))
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the features seen on the day differ from those of the corrected history."""
+    return point_in_time.training_serving_skew(load(spark, data_dir, PROVIDER_BARS))
+
+
 def _added_by(operator: Callable[[DataFrame], DataFrame], bars: DataFrame) -> DataFrame:
     return operator(bars).drop(*(name for name in bars.columns if name not in BAR_KEY))

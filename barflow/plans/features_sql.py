@@ -77,6 +77,16 @@ SELECT symbol, feature,
 FROM cells GROUP BY symbol, feature, expected_warmup
 """
 
+LEAKAGE_VERDICTS = f"""
+SELECT symbol, bool_and(audit.warmup_ok) AS warmup_ok,
+    bool_and(null_through_max_window) AS null_through_max_window,
+    coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (NOT audit.warmup_ok), '')
+        AS early_features
+FROM ({WARMUP_AUDIT}) audit GROUP BY symbol
+"""
+
+MODEL_INPUTS = f"SELECT symbol, date, {FEATURE_NAMES} FROM ({matrix()})"
+
 FEATURE_SUMMARY = f"""
 WITH judged AS (
     SELECT symbol, date, row_number() OVER ({BY_DATE}) AS place, m.target IS NOT NULL AS kept
@@ -209,3 +219,23 @@ SELECT symbol, run_day, bars_known, date, close, daily_return,
     {full_window("avg", "volume", 20, _BY_RUN)} AS volume_ma_20
 FROM histories QUALIFY date = max(date) OVER (PARTITION BY symbol, run_day)
 """
+
+_REVISABLE = ("close", "daily_return", "ma_20", "volatility_20", "volume_ma_20")
+
+TRAINING_SERVING_SKEW = f"""
+WITH cells AS (
+    SELECT CAST(date_trunc('month', run_day) AS DATE) AS month_start,
+        unnest([{each("'{0}'", _REVISABLE)}]) AS feature,
+        unnest([{each("s.{0}", _REVISABLE)}]) AS seen,
+        unnest([{each("c.{0}", _REVISABLE)}]) AS corrected
+    FROM ({POINT_IN_TIME_FEATURES}) s
+    JOIN ({with_features(with_returns(cleaned()))}) c USING (symbol, date)
+), compared AS (
+    SELECT *, abs(seen - corrected) AS revision,
+        (seen IS NULL) <> (corrected IS NULL) OR revision > 1e-9 * (1 + abs(corrected)) AS revised
+    FROM cells
+)
+SELECT month_start, feature, count(*) AS runs, count(*) FILTER (revised) AS revised_runs,
+    max(revision) FILTER (revised) AS largest_revision
+FROM compared GROUP BY ALL
+"""

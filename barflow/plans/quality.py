@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.functions import checks
 from barflow.jobs.validation import validate_labeled
 from barflow.operators import quality, sketches
 from barflow.plans.defaults import AS_OF
@@ -46,6 +47,23 @@ def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_mismatches(load(spark, data_dir, LABELED_BARS))
 
 
+def label_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: missing targets, and the misaligned returns at four fixed positions."""
+    spot_check = checks.label_alignment(checks.SPOT_CHECK_ROWS)
+    labeled = load(spark, data_dir, LABELED_BARS)
+    return quality.run_checks(labeled, checks.label_completeness(), spot_check)
+
+
+def label_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long labels took to arrive, by month."""
+    return quality.label_delays(load(spark, data_dir, LABELED_BARS))
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where a stored series lacks trading days."""
+    return quality.calendar_gaps(load(spark, data_dir, LABELED_BARS))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of up days by month and overall."""
     return quality.class_balance_by_month(load(spark, data_dir, LABELED_BARS))

@@ -106,6 +106,26 @@ SELECT symbol, date, row_index, next_day_return, expected_return, target, return
 FROM ({_ROWS}) WHERE has_next AND (return_wrong OR target_wrong)
 """
 
+LABEL_SPOT_CHECK = f"""
+SELECT symbol, count(*) - count(target) AS missing_target,
+    count(*) FILTER (has_next AND return_wrong AND row_index IN (0, 100, 250, 400)) AS misaligned
+FROM ({_ROWS}) GROUP BY symbol
+"""
+
+LABEL_DELAYS = """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS row_count,
+    avg(wait) AS mean_wait_days, max(wait) AS max_wait_days, count(*) FILTER (wait > 7) AS late_rows
+FROM (SELECT date, CAST(CAST(stored_at AS DATE) - date AS INT) AS wait FROM labeled_bars)
+GROUP BY ALL
+"""
+
+CALENDAR_GAPS = f"""
+SELECT symbol, date, previous_date, CAST(count(*) AS INT) AS missed_days
+FROM (SELECT symbol, date, lag(date) OVER ({BY_DATE}) AS previous_date FROM labeled_bars)
+JOIN (SELECT DISTINCT date AS day FROM labeled_bars) ON day > previous_date AND day < date
+GROUP BY ALL
+"""
+
 CLASS_BALANCE = f"""
 SELECT coalesce(month, 'all') AS period, count(*) AS row_count,
     count(*) FILTER (target = 0) AS down_days, count(*) FILTER (target = 1) AS up_days,

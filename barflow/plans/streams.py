@@ -5,7 +5,7 @@ Run again with the same ``output_dir``, they take in only the files that have la
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.sources.readers import load, read_stream
+from barflow.sources.readers import read_stream
 from barflow.sources.schemas import (
     LABELED_BARS,
     PREDICTIONS,
@@ -68,7 +68,7 @@ def stream_model_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each model's sliding four-week accuracy, kept current from the prediction log."""
-    logged, labeled = _stream(spark, data_dir, PREDICTIONS), load(spark, data_dir, LABELED_BARS)
+    logged, labeled = _stream(spark, data_dir, PREDICTIONS), LABELED_BARS.path(data_dir)
     return predictions.maintain_model_health(logged, labeled, output_folder(spark, output_dir))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from barflow.functions.text import parse_day, parse_whole_number
+from barflow.functions.text import parse_whole_number
 from barflow.operators.conform import nullify_non_finite, require_columns, standard_name
 from barflow.sources import files
 from barflow.sources.schemas import Table
@@ -116,9 +116,11 @@ def _is_read_as_text(field: StructField) -> bool:
 def _from_text(field: StructField) -> Column:
     """Parse what Spark's CSV reader would refuse or shift: ``100.0``, or a date with an offset."""
     text = F.col(f"`{field.name}`")
-    parse = parse_whole_number if isinstance(field.dataType, IntegralType) else parse_day
+    if isinstance(field.dataType, IntegralType):
+        plain = F.when(~text.contains("."), text.try_cast("bigint"))
+        parsed = F.coalesce(plain, parse_whole_number(text))
+    else:
+        parsed = text.try_cast("date")
     complaint = F.concat(F.lit(f"malformed {field.name} in CSV: "), text)
-    return F.coalesce(
-        parse(text).try_cast(field.dataType),
-        F.when(~text.rlike(_NO_VALUE), F.raise_error(complaint)),
-    )
+    malformed = F.when(~text.rlike(_NO_VALUE), F.raise_error(complaint))
+    return F.coalesce(parsed.try_cast(field.dataType), malformed)

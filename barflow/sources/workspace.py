@@ -69,7 +69,8 @@ def small_frame(
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
         return spark.createDataFrame([], schema).where("false")
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def broadcast_if_small(rows: DataFrame, bound: int = 500_000) -> DataFrame:

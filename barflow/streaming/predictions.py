@@ -10,7 +10,8 @@ from barflow.functions.scores import is_hit
 from barflow.operators.evaluation import HEALTH_WINDOW_WEEKS, sliding_health
 from barflow.operators.predictions import known_labels, standing_predictions
 from barflow.sources.keyed_table import KeyedTable
-from barflow.sources.schemas import PREDICTION_KEY_COLUMNS, PREDICTIONS
+from barflow.sources.readers import read_files
+from barflow.sources.schemas import LABELED_BARS, PREDICTION_KEY_COLUMNS, PREDICTIONS
 from barflow.streaming.runner import run_stream
 
 _LABEL_COLUMNS = "symbol string, date date, target int, seq bigint, stored_at timestamp_ntz"
@@ -57,11 +58,12 @@ def maintain_outcomes(
 
 
 def maintain_model_health(
-    predictions: DataFrame, labeled: DataFrame, output_dir: str, every: str | None = None
+    predictions: DataFrame, labeled_path: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Each model's sliding four-week metrics, from a prediction stream and a table of labels.
 
-    A batch recomputes the windows that hold its dates, and reads only the dates in those.
+    A batch recomputes the windows that hold its dates, and reads only the dates in those. The
+    labels are read afresh each time, so those windows also take in labels stored meanwhile.
     """
     spark = predictions.sparkSession
     standing = _standing_table(spark, output_dir)
@@ -75,7 +77,8 @@ def maintain_model_health(
         if first is None:
             return
         nearby = F.col("date").between(first - reach, last + reach)
-        scored = standing.read().join(known_labels(labeled), list(BAR_KEY)).where(nearby)
+        labels = known_labels(read_files(spark, labeled_path, LABELED_BARS.schema))
+        scored = standing.read().join(labels, list(BAR_KEY)).where(nearby)
         windows = sliding_health(scored).where(F.col("window_start").between(first - reach, last))
         health.upsert(windows, batch_id)
 

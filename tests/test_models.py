@@ -143,8 +143,8 @@ def test_per_symbol_models_hold_up_and_report_thin_symbols(spark, data_dir, out)
     assert auc(test.target, test.probability) > naive - 0.06
     assert spark.read.parquet(f"{out}/{jobs.SYMBOL_MODELS_TABLE}").count() == len(trained)
     skipped = {row.symbol for row in spark.read.parquet(f"{out}/{jobs.SKIPPED_TABLE}").collect()}
-    assert skipped >= set(rows.symbol) - set(trained.index)
-    assert not skipped & set(trained.index)
+    symbols = run_sql("SELECT DISTINCT symbol FROM labeled_bars", data_dir)["symbol"].to_pylist()
+    assert skipped == set(symbols) - set(trained.index)
 
 
 def test_a_symbol_model_ignores_other_symbols_and_test_labels(spark, market_dir, tmp_path):
