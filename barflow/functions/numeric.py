@@ -62,11 +62,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def total(terms: Iterable[Column]) -> Column:
-    """The sum of one or more expressions."""
-    return reduce(operator.add, terms)
-
-
 def null_count(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
     return F.expr(" + ".join(["0", *(f"int(`{name}` IS NULL)" for name in names)]))

@@ -216,12 +216,12 @@ class Lifecycle:
         model = fit_logistic(inputs.where("target IS NOT NULL"), self.spec.names, F.col("target"))
         if model is None:
             return None
-        intercept, weights = model.unscaled()
+        intercept, slopes = model.unscaled()
         return Row(
             model_id=max((entry.model_id for entry in registry), default=0) + 1,
             model_name=f"{_RETRAINED_PREFIX}{day}",
             stage=CHAMPION if reigning_champion(registry) is None else CHALLENGER,
             registered_at=dt.datetime.combine(day, dt.time.max),
             intercept=intercept,
-            weights=weights,
+            weights=list(zip(model.features, slopes)),
         )

@@ -1,14 +1,14 @@
 """Direction models on all symbols pooled, and their walk-forward tests."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from statistics import fmean
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY
@@ -24,6 +24,10 @@ from barflow.spec import DEFAULT_SPEC, FeatureSpec
 DRIFT_AUC_LIMIT = 0.55
 PENALTY_EXPONENTS = (-3, -2, -1, 0)
 
+_FOLD_MODEL_COLUMNS = (
+    "fold_start date, penalty double, train_rows bigint, intercept double, slopes array<double>"
+)
+
 
 def examples(labeled: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """The rows to learn from: complete features, a 0 or 1 target, and the next such row's date."""
@@ -71,19 +75,8 @@ def walk_forward_predictions(
     rows = pinned(select_features(usable, spec, "target", "next_date", "stored_at"))
     subsets = {fold: known_before(fold.start) for fold in folds}
     models = fit_logistic_grid(rows, spec.names, F.col("target"), subsets, [DEFAULT_PENALTY])
-
-    prediction = F.lit(None).cast("struct<fold_start date, train_rows bigint, probability double>")
-    for (fold, _), model in models.items():
-        fields = F.struct(
-            F.lit(fold.start).alias("fold_start"),
-            F.lit(model.train_rows).cast("bigint").alias("train_rows"),
-            model.probability().alias("probability"),
-        )
-        prediction = F.when(dated_within(*fold), fields).otherwise(prediction)
-    predicted = rows.select(*BAR_KEY, "target", F.inline(F.array(prediction)))
-    return predicted.where("fold_start IS NOT NULL").select(
-        *BAR_KEY, "fold_start", "train_rows", "target", "probability"
-    )
+    predicted = _predict_folds(rows, spec.names, models)
+    return predicted.select(*BAR_KEY, "fold_start", "train_rows", "target", "probability")
 
 
 def tune_penalty(
@@ -99,11 +92,10 @@ def tune_penalty(
     penalties = {exponent: 10.0**exponent for exponent in exponents}
     subsets = {fold: settled_before(fold.start) for fold in folds}
     models = fit_logistic_grid(rows, features, F.col("target"), subsets, list(penalties.values()))
-    tests = [(dated_within(*fold), model.score()) for (fold, _), model in models.items()]
+    tests = _predict_folds(rows, features, models).groupBy("penalty", "fold_start")
     fold_losses: dict[float, list[float]] = {penalty: [] for penalty in penalties.values()}
-    for (_, penalty), loss in zip(models, _mean_log_losses(rows, tests)):
-        if loss is not None:
-            fold_losses[penalty].append(loss)
+    for penalty, _, loss in tests.agg(F.avg(log_loss(F.col("probability")))).collect():
+        fold_losses[penalty].append(loss)
 
     means = {e: fmean(fold_losses[p]) for e, p in penalties.items() if fold_losses[p]}
     chosen = min(means, key=lambda exponent: (means[exponent], -exponent), default=None)
@@ -116,15 +108,9 @@ def tune_penalty(
 
 def feature_importance(model: LinearModel | None, test: DataFrame) -> DataFrame:
     """How much the test log loss rises when each feature is held at its training mean."""
-    ranking = []
-    if model is not None:
-        score, everywhere = F.col("score"), F.lit(True)
-        variants = [score, *(score - part for part in model.contributions().values())]
-        full, *without = _mean_log_losses(
-            test.withColumn("score", model.score()), [(everywhere, v) for v in variants]
-        )
-        if full is not None:
-            ranking = [(n, full, loss, loss - full) for n, loss in zip(model.features, without)]
+    losses = {} if model is None else _losses_without(model, test)
+    full = losses.pop(None, None)
+    ranking = [(feature, full, loss, loss - full) for feature, loss in losses.items()]
     ranking.sort(key=lambda row: (-row[-1], row[0]))
     return small_frame(
         test.sparkSession,
@@ -148,12 +134,27 @@ def drift_by_classifier(matrix: DataFrame, features: Sequence[str], split: dt.da
     )
 
 
-def _mean_log_losses(rows: DataFrame, tests: Sequence[tuple[Column, Column]]) -> list[float | None]:
-    """In one pass, the loss of each log-odds score on the rows that meet its condition."""
-    if not tests:
-        return []
-    scores = F.array(*(F.when(applies, score) for applies, score in tests))
-    scored = rows.select("target", F.posexplode(scores).alias("test", "score"))
-    losses = scored.where("score IS NOT NULL").groupBy("test")
-    found = dict(losses.agg(F.avg(log_loss(sigmoid(F.col("score"))))).collect())
-    return [found.get(number) for number in range(len(tests))]
+def _predict_folds(
+    rows: DataFrame, features: Sequence[str], models: Mapping[tuple[Fold, float], LinearModel]
+) -> DataFrame:
+    """Each row once for every model of the fold that holds its date, with ``probability``."""
+    fold_start = F.lit(None).cast("date")
+    for fold in sorted({fold for fold, _ in models}):
+        fold_start = F.when(dated_within(*fold), fold.start).otherwise(fold_start)
+    entries = [
+        (fold.start, penalty, model.train_rows, *model.unscaled())
+        for (fold, penalty), model in models.items()
+    ]
+    fitted = small_frame(rows.sparkSession, entries, _FOLD_MODEL_COLUMNS)
+    score = " + ".join(["intercept", *(f"slopes[{i}] * {name}" for i, name in enumerate(features))])
+    placed = rows.withColumn("fold_start", fold_start).join(F.broadcast(fitted), "fold_start")
+    return placed.withColumn("probability", sigmoid(F.expr(score)))
+
+
+def _losses_without(model: LinearModel, rows: DataFrame) -> dict[str | None, float]:
+    """In one pass, the log loss with each feature left out; under ``None``, with all of them in."""
+    parts = {None: F.lit(0.0)} | model.contributions()
+    left_out = F.posexplode(F.array(*parts.values())).alias("index", "part")
+    variants = rows.withColumn("score", model.score()).select("target", "score", left_out)
+    losses = variants.groupBy("index").agg(F.avg(log_loss(sigmoid(F.expr("score - part")))))
+    return {list(parts)[index]: loss for index, loss in losses.collect()}

@@ -65,11 +65,10 @@ class LinearModel:
         """A row's chance of class 1."""
         return sigmoid(self.score())
 
-    def unscaled(self) -> tuple[float, list[tuple[str, float]]]:
-        """The same model as an intercept and weights on raw features, as the registry holds it."""
+    def unscaled(self) -> tuple[float, list[float]]:
+        """The same model as an intercept and slopes on the raw features."""
         slopes = self.weights * self.scales
-        intercept = self.intercept - float(slopes @ self.means)
-        return intercept, list(zip(self.features, slopes.tolist()))
+        return self.intercept - float(slopes @ self.means), slopes.tolist()
 
     def _terms(self) -> list[str]:
         parts = zip(self.features, self.means.tolist(), (self.weights * self.scales).tolist())

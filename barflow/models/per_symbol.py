@@ -85,10 +85,12 @@ def fit_per_symbol(marked: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
 
 def score_per_symbol(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows whose symbol has a model, with that model's ``probability`` of a rise."""
-    terms = (
-        f"weights[{i}] * greatest(-{_MAX_DEVIATIONS}D, "
-        f"least({_MAX_DEVIATIONS}D, (`{name}` - means[{i}]) * scales[{i}]))"
-        for i, name in enumerate(features)
-    )
-    probability = sigmoid(F.expr(" + ".join(["intercept", *terms])))
+
+    def term(value: Column, index: Column) -> Column:
+        deviations = (value - F.col("means")[index]) * F.col("scales")[index]
+        clipped = F.greatest(F.least(deviations, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
+        return F.col("weights")[index] * clipped
+
+    terms = F.transform(F.array(*features), term)
+    probability = sigmoid(F.aggregate(terms, "intercept", lambda score, part: score + part))
     return rows.join(models, "symbol").select(*rows.columns, probability.alias("probability"))

@@ -22,10 +22,10 @@ from barflow.operators.cleaning import (
     value_columns,
 )
 from barflow.operators.conform import history_range, normalize_date
-from barflow.operators.long_series import BLOCK_ROWS, over_long_series
+from barflow.operators.long_series import TASK_ROWS, over_long_series
 
 
-def cleaning_diagnostics(deliveries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def cleaning_diagnostics(deliveries: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per symbol: missing cells, repeated days and late arrivals going in; negatives coming out."""
     deliveries = normalize_date(deliveries)
     values = value_columns(deliveries)
@@ -51,7 +51,7 @@ def cleaning_diagnostics(deliveries: DataFrame, block_rows: int = BLOCK_ROWS) ->
             *named(negative),
         )
     )
-    return counts.join(_order_breaks(deliveries, block_rows), "symbol", "left").select(
+    return counts.join(_order_breaks(deliveries, task_rows), "symbol", "left").select(
         "symbol",
         "input_rows",
         *missing,
@@ -62,7 +62,7 @@ def cleaning_diagnostics(deliveries: DataFrame, block_rows: int = BLOCK_ROWS) ->
     )
 
 
-def _order_breaks(deliveries: DataFrame, block_rows: int) -> DataFrame:
+def _order_breaks(deliveries: DataFrame, task_rows: int) -> DataFrame:
     """Per symbol, the deliveries dated before the one that arrived just ahead of them."""
 
     def add_previous_date(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -70,7 +70,7 @@ def _order_breaks(deliveries: DataFrame, block_rows: int) -> DataFrame:
 
     arrivals = dated(deliveries).select("symbol", "seq", "date")
     steps = over_long_series(
-        arrivals, SYMBOL, ["seq"], add_previous_date, lookback=1, block_rows=block_rows
+        arrivals, SYMBOL, ["seq"], add_previous_date, lookback=1, task_rows=task_rows
     )
     return steps.groupBy("symbol").agg(F.count_if(checks.steps_back()).alias("order_breaks"))
 

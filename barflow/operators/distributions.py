@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.numeric import named
 from barflow.functions.rolling import so_far
-from barflow.operators.long_series import BLOCK_ROWS, running_totals
+from barflow.operators.long_series import TASK_ROWS, running_totals
 from barflow.sources.workspace import broadcast_if_small, pinned
 
 # Buckets per factor of e in magnitude, and the magnitude below which they stop getting narrower.
@@ -21,7 +21,7 @@ _RESOLUTION = 128
 _SMALLEST_SCALE = 1e-4
 
 
-def exact_quantiles(values: DataFrame, parts: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def exact_quantiles(values: DataFrame, parts: int = 10, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per feature and ``k`` below ``parts``, the ``edge``: its value of rank ceil(k n / parts)."""
     counts = {"n": F.count("*")}
     ranks = F.expr(f"transform(sequence(1, {parts - 1}), k -> (k * n_total - 1) DIV {parts} + 1)")
@@ -30,14 +30,14 @@ def exact_quantiles(values: DataFrame, parts: int = 10, block_rows: int = BLOCK_
         return (rank > F.col("n_so_far") - F.col("n")) & (rank <= F.col("n_so_far"))
 
     buckets = _histogram(values, counts).where(F.exists(ranks, holds_rank))
-    levels = _refine(values, counts, buckets, block_rows).where(F.exists(ranks, holds_rank))
+    levels = _refine(values, counts, buckets, task_rows).where(F.exists(ranks, holds_rank))
     ranked = levels.select("*", F.posexplode(ranks).alias("index", "rank"))
     return ranked.where(holds_rank(F.col("rank"))).select(
         "feature", (F.col("index") + 1).alias("k"), F.col("value").alias("edge")
     )
 
 
-def widest_gaps(values: DataFrame, is_first: Column, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def widest_gaps(values: DataFrame, is_first: Column, task_rows: int = TASK_ROWS) -> DataFrame:
     """Per feature, the Kolmogorov-Smirnov distance between two sides, as ``gap`` over ``scale``.
 
     Both are whole numbers, so that thresholds can be compared exactly. A feature with an empty
@@ -55,7 +55,7 @@ def widest_gaps(values: DataFrame, is_first: Column, block_rows: int = BLOCK_ROW
     possible = F.greatest(gap(a, b - F.col("b")), gap(a - F.col("a"), b))
     histogram = _histogram(values, counts).where("a_total > 0 AND b_total > 0")
     buckets = histogram.withColumn("reached", reached).where(possible >= F.col("reached"))
-    levels = _refine(values, counts, buckets, block_rows)
+    levels = _refine(values, counts, buckets, task_rows)
     return levels.groupBy("feature").agg(
         F.max(gap(a, b)).alias("gap"), F.max(a_total * b_total).alias("scale")
     )
@@ -80,7 +80,7 @@ def _histogram(values: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
 
 
 def _refine(
-    values: DataFrame, counts: Mapping[str, Column], buckets: DataFrame, block_rows: int
+    values: DataFrame, counts: Mapping[str, Column], buckets: DataFrame, task_rows: int
 ) -> DataFrame:
     """The columns of the histogram for every distinct value inside the chosen ``buckets``."""
     keys = ["feature", "bucket"]
@@ -94,7 +94,7 @@ def _refine(
     )
     inside = values.select("*", _bucket()).join(broadcast_if_small(chosen), keys)
     levels = inside.groupBy(*chosen.drop("count").columns, "value").agg(*named(counts))
-    totals = running_totals(levels, keys, ["value"], list(counts), chosen, block_rows)
+    totals = running_totals(levels, keys, ["value"], list(counts), chosen, task_rows)
     return totals.withColumns(
         {f"{name}_so_far": F.expr(f"{name}_so_far + {name}_before") for name in counts}
     )

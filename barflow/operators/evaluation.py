@@ -22,7 +22,7 @@ from barflow.functions.scores import (
     squared_error,
     went_up,
 )
-from barflow.operators.long_series import BLOCK_ROWS, running_totals
+from barflow.operators.long_series import TASK_ROWS, running_totals
 from barflow.sources.workspace import pinned
 
 CALM_BELOW, NORMAL_BELOW = 0.015, 0.03
@@ -71,13 +71,13 @@ def rolling_metrics(scored: DataFrame, rows: int = 20) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def ranking_quality(scored: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each model's exact ROC AUC and average precision, from running counts instead of pairs."""
     levels = scored.groupBy("model_id", (-F.col("probability")).alias("doubt")).agg(
         F.count_if(went_up()).alias("ups"), F.count_if(~went_up()).alias("downs")
     )
     ranked = running_totals(
-        pinned(levels), ["model_id"], ["doubt"], ["ups", "downs"], block_rows=block_rows
+        pinned(levels), ["model_id"], ["doubt"], ["ups", "downs"], task_rows=task_rows
     )
     ups, ups_so_far = F.col("ups"), F.col("ups_so_far")
     pairs_won = F.sum(F.col("downs") * (ups_so_far - ups / 2))

@@ -15,6 +15,7 @@ from barflow.functions.bars import close_position_in_range, dated_within, high_l
 from barflow.functions.numeric import all_present, ratio, relative_change
 from barflow.functions.rolling import by_date, lagged, rolling_mean, rolling_std
 from barflow.operators.labels import add_daily_return
+from barflow.operators.long_series import TASK_ROWS, over_long_series
 from barflow.spec import DEFAULT_SPEC, Feature, FeatureSpec
 
 # The window statistic behind each kind of feature, and how the row's own value is set against it.
@@ -57,6 +58,22 @@ def add_features(
     return _add(bars, spec.features, keys)
 
 
+def add_features_in_blocks(
+    bars: DataFrame,
+    order: Sequence[str],
+    spec: FeatureSpec = DEFAULT_SPEC,
+    keys: Sequence[str] = SYMBOL,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """:func:`add_features` for bars finer than a day, whose series may be too long for one task."""
+    by_name = {feature.name: feature for feature in spec.features}
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return compute_features(rows, by_name, window)
+
+    return over_long_series(bars, keys, order, compute, spec.warmup, task_rows=task_rows)
+
+
 def add_lagged_returns(
     bars: DataFrame, lags: Sequence[int] = DEFAULT_SPEC.lags, keys: Sequence[str] = SYMBOL
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barflow.columns import SYMBOL
 from barflow.functions.numeric import ratio, relative_change
 from barflow.functions.rolling import carry_forward, rolling_mean, rolling_std
-from barflow.operators.long_series import BLOCK_ROWS, over_long_series
+from barflow.operators.long_series import TASK_ROWS, over_long_series
 
 TRADE_COLUMNS = ("trade_id", "symbol", "traded_at", "price", "shares")
 _TAPE_ORDER = ("traded_at", "trade_id")
@@ -37,7 +37,7 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     return roll_up(trades, F.to_date("traded_at").alias("date"))
 
 
-def intraday_features(trades: DataFrame, bars: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def intraday_features(trades: DataFrame, bars: int = 20, task_rows: int = TASK_ROWS) -> DataFrame:
     """One-minute bars with rolling features over the last ``bars`` of them, across days."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -46,11 +46,11 @@ def intraday_features(trades: DataFrame, bars: int = 20, block_rows: int = BLOCK
     lengths = priced_trades(trades).groupBy("symbol").agg(_most_minutes().alias("count"))
     minutes = roll_up(trades, _minute_start().alias("bar_start")).drop("trade_count")
     return over_long_series(
-        minutes, SYMBOL, ["bar_start"], compute, bars, lengths=lengths, block_rows=block_rows
+        minutes, SYMBOL, ["bar_start"], compute, bars, lengths=lengths, task_rows=task_rows
     )
 
 
-def trade_features(trades: DataFrame, count: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def trade_features(trades: DataFrame, count: int = 20, task_rows: int = TASK_ROWS) -> DataFrame:
     """Every trade with gaps filled forward and rolling features over the last ``count`` trades."""
     filled = ("price", "shares")
 
@@ -61,7 +61,7 @@ def trade_features(trades: DataFrame, count: int = 20, block_rows: int = BLOCK_R
     placed = trades.select(*TRADE_COLUMNS).where("symbol IS NOT NULL AND traded_at IS NOT NULL")
     lengths = placed.groupBy("symbol").count()
     featured = over_long_series(
-        placed.distinct(), SYMBOL, _TAPE_ORDER, compute, count, filled, lengths, block_rows
+        placed.distinct(), SYMBOL, _TAPE_ORDER, compute, count, filled, lengths, task_rows
     )
     return featured.drop(f"price_to_ma_{count}")
 

@@ -32,12 +32,6 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    """The smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def market() -> dict[str, list[dict]]:
     """The rows of a small market full of odd cases, by table."""

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators import distributions, long_series, trades
+from barflow.operators import distributions, features, long_series, trades
 from barflow.operators.deliveries import cleaning_diagnostics
 from barflow.operators.evaluation import ranking_quality
 from barflow.operators.predictions import scored_predictions
@@ -20,9 +20,9 @@ from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
-    ("operator", "table", "statement", "block_rows"),
+    ("operator", "table", "statement", "task_rows"),
     [
-        (trades.trade_features, TRADES, features_sql.TRADE_FEATURES, 15),
+        (trades.trade_features, TRADES, features_sql.TRADE_FEATURES, 50),
         (trades.trade_features, TRADES, features_sql.TRADE_FEATURES, 700),
         (trades.intraday_features, TRADES, features_sql.INTRADAY_FEATURES, 90),
         (cleaning_diagnostics, PROVIDER_BARS, bars_sql.CLEANING_DIAGNOSTICS, 100),
@@ -30,12 +30,18 @@ from tests.compare import assert_same_rows, run_sql
     ids=["blocks shorter than the window", "only the busy series", "minutes", "arrivals"],
 )
 def test_blocks_give_the_result_of_whole_series(
-    spark, market_dir, operator, table, statement, block_rows
+    spark, market_dir, operator, table, statement, task_rows
 ):
-    result = operator(load(spark, market_dir, table), block_rows=block_rows)
+    result = operator(load(spark, market_dir, table), task_rows=task_rows)
     assert_same_rows(result, run_sql(statement, market_dir))
 
 
+def test_all_features_are_exact_across_blocks(spark, market_dir):
+    labeled = load(spark, market_dir, LABELED_BARS)
+    in_blocks = features.add_features_in_blocks(labeled, ["date"], task_rows=200)
+    assert_same_rows(in_blocks, features.add_features(labeled))
+
+
 def test_auc_is_exact_across_blocks(spark, market_dir):
     scored = scored_predictions(*load_all(spark, market_dir, PREDICTIONS, LABELED_BARS))
     assert_same_rows(ranking_quality(scored, 200), run_sql(evaluation_sql.MODEL_AUC, market_dir))
@@ -47,7 +53,7 @@ def test_no_window_sees_much_more_than_a_block(spark):
     def add_place(part, window):
         return part.withColumn("place", F.row_number().over(window))
 
-    placed = long_series.over_long_series(rows, ["key"], ["id"], add_place, 5, block_rows=100)
+    placed = long_series.over_long_series(rows, ["key"], ["id"], add_place, 5, task_rows=100)
     count, longest = placed.agg(F.count("*"), F.max("place")).first()
     assert count == 3000
     assert longest < 200
@@ -56,7 +62,7 @@ def test_no_window_sees_much_more_than_a_block(spark):
 def test_too_many_long_series_to_broadcast_are_split_without_a_join(spark, monkeypatch):
     monkeypatch.setattr(long_series, "MAX_BROADCAST_KEYS", 1)
     rows = spark.range(90).selectExpr("id % 3 AS key", "id", "id AS n")
-    totals = long_series.running_totals(rows, ["key"], ["id"], ["n"], block_rows=10)
+    totals = long_series.running_totals(rows, ["key"], ["id"], ["n"], task_rows=10)
     expected = [total for key in range(3) for total in accumulate(range(key, 90, 3))]
     assert [row.n_so_far for row in sorted(totals.collect())] == expected
 
@@ -85,7 +91,7 @@ def test_quantiles_equal_those_of_a_full_sort(spark, samples):
         for feature, cells in enumerate(samples)
         for k in range(1, 10)
     ]
-    edges = distributions.exact_quantiles(long_form(spark, samples), block_rows=100)
+    edges = distributions.exact_quantiles(long_form(spark, samples), task_rows=100)
     assert sorted(edges.collect()) == expected
 
 

@@ -90,9 +90,9 @@ def test_batched_fit_agrees_with_mllib_and_ignores_a_constant(spark):
     own = fit_logistic(rows, ["a", "b", "c"], F.col("target"))
     vectors = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(rows)
     theirs = LogisticRegression(labelCol="target", regParam=0.01, tol=1e-12).fit(vectors)
-    intercept, weights = own.unscaled()
+    intercept, slopes = own.unscaled()
     assert intercept == pytest.approx(theirs.intercept, abs=1e-5)
-    assert [weight for _, weight in weights] == pytest.approx(list(theirs.coefficients), abs=1e-5)
+    assert slopes == pytest.approx(list(theirs.coefficients), abs=1e-5)
     assert fit_logistic(rows.where("target = 1"), ["a"], F.col("target")) is None
 
 
