@@ -1,5 +1,6 @@
 """Jobs that publish model inputs."""
 
+import dataclasses
 import datetime as dt
 import json
 import logging
@@ -31,6 +32,7 @@ from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 MATRIX_TABLE = "feature_matrix"
 NAMES_FILE, CONFIG_FILE = "feature_names.txt", "feature_config.json"
+MANIFEST_FILE = "feature_manifest.jsonl"
 INPUTS_TABLE, LATEST_TABLE = "model_inputs", "latest_features"
 MANIFEST_TABLE, REJECTED_CONFIGS_TABLE = "feature_manifest", "rejected_configs"
 
@@ -81,10 +83,7 @@ def write_features(
     )
     matrix = drop_incomplete(featured.select(*BAR_KEY, *LABELED_VALUES, *spec.names))
     stored = write_series(matrix, f"{output_dir}/{MATRIX_TABLE}", output_format)
-
-    spark = labeled.sparkSession
-    files.write_text(spark, f"{output_dir}/{NAMES_FILE}", "".join(f"{n}\n" for n in spec.names))
-    files.write_text(spark, f"{output_dir}/{CONFIG_FILE}", json.dumps(spec.to_config(), indent=2))
+    _describe_features(labeled.sparkSession, output_dir, spec)
     _log_audit(audit, spec)
     return stored
 
@@ -138,6 +137,20 @@ def compare_configs(labeled: DataFrame, configs: DataFrame) -> DataFrame:
     return feature_configs.features_by_config(labeled, planned)
 
 
+def _describe_features(spark: SparkSession, output_dir: str, spec: FeatureSpec) -> None:
+    manifest = (
+        {"ordinal": ordinal, "feature": f.name, "feature_group": f.group} | dataclasses.asdict(f)
+        for ordinal, f in enumerate(spec.features, start=1)
+    )
+    contents = {
+        NAMES_FILE: spec.names,
+        MANIFEST_FILE: map(json.dumps, manifest),
+        CONFIG_FILE: [json.dumps(spec.to_config(), indent=2)],
+    }
+    for name, lines in contents.items():
+        files.write_text(spark, f"{output_dir}/{name}", "".join(f"{line}\n" for line in lines))
+
+
 def _log_audit(audit: Observation, spec: FeatureSpec) -> None:
     try:
         observed = audit.get

@@ -28,6 +28,7 @@ from barflow.operators.registry import (
     CHALLENGER,
     CHAMPION,
     fetch_registry,
+    model_defect,
     reigning_champion,
     score_with,
 )
@@ -53,7 +54,7 @@ class Policy:
     """When retraining is justified.
 
     Attributes:
-        window_days: The recent period on which models and inputs are judged.
+        window_days: The recent period on which models and inputs are assessed.
         baseline_days: The period before it, against which inputs are compared.
         min_accuracy: The champion is failing at or below this.
         max_psi: An input has drifted above this stability index.
@@ -94,9 +95,11 @@ class Lifecycle:
         """Run the evenings of ``days`` that have not been run, and return the log of all days.
 
         Each run catches up on all that was fetched since the last, so the first loads the whole
-        history. ``models`` seeds the registry on that first run.
+        history. ``models`` seeds the registry on that first run. A day that was begun earlier is
+        finished first, whether or not it is among ``days``.
         """
-        for day in sorted(days):
+        begun = self.bars.table.latest_version()
+        for day in sorted([*days, dt.date.fromordinal(begun)] if begun else days):
             if day.toordinal() >= self.run_log.next_version():
                 self._ingest(day, deliveries, symbols)
                 self._manage_models(day, models)
@@ -107,7 +110,7 @@ class Lifecycle:
         registry = fetch_registry(self.registry.read(before=version) if last_run else seed_models)
         champion = reigning_champion(registry)
 
-        inputs = pinned(self._recent(self.inputs.read(), day, HISTORY_DAYS))
+        inputs = self._recent(self.inputs.read(), day, HISTORY_DAYS)
         self._predict_and_settle(inputs, day, usable_models(registry, self.spec))
         outcomes = pinned(self._recent(self.outcomes.read(), day))
         health, max_psi = self._health(outcomes, day, champion), self._input_drift(inputs, day)
@@ -204,23 +207,27 @@ class Lifecycle:
         )
         if on_trial:
             return None
-        if reigning_champion(registry) is None:
+        if not self._has_working_champion(registry):
             return "no_champion"
-        is_judged = health.champion_settled >= MIN_SHARED_ROWS
-        if is_judged and health.champion_accuracy <= self.policy.min_accuracy:
+        has_record = health.champion_settled >= MIN_SHARED_ROWS
+        if has_record and health.champion_accuracy <= self.policy.min_accuracy:
             return "accuracy"
         return "drift" if max_psi is not None and max_psi > self.policy.max_psi else None
 
+    def _has_working_champion(self, registry: Sequence[Row]) -> bool:
+        return any(m.stage == CHAMPION and not model_defect(m, self.spec.names) for m in registry)
+
     def _retrain(self, inputs: DataFrame, day: dt.date, registry: Sequence[Row]) -> Row | None:
         """A new registry entry. It starts as a challenger unless there is nobody to challenge."""
-        model = fit_logistic(inputs.where("target IS NOT NULL"), self.spec.names, F.col("target"))
+        labeled = pinned(inputs.where("target IS NOT NULL"))
+        model = fit_logistic(labeled, self.spec.names, F.col("target"))
         if model is None:
             return None
         intercept, slopes = model.unscaled()
         return Row(
             model_id=max((entry.model_id for entry in registry), default=0) + 1,
             model_name=f"{_RETRAINED_PREFIX}{day}",
-            stage=CHAMPION if reigning_champion(registry) is None else CHALLENGER,
+            stage=CHALLENGER if self._has_working_champion(registry) else CHAMPION,
             registered_at=dt.datetime.combine(day, dt.time.max),
             intercept=intercept,
             weights=list(zip(model.features, slopes)),

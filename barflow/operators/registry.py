@@ -66,7 +66,7 @@ def score_with(inputs: DataFrame, models: Sequence[Row]) -> DataFrame:
 
 def _score(model: Row) -> Column:
     terms = [f"({entry.weight!r}D) * `{entry.feature}`" for entry in model.weights]
-    return F.expr(" + ".join([f"({model.intercept!r}D)", *terms]))
+    return F.expr(" + ".join(["0D", *terms])) + model.intercept
 
 
 def _is_finite(number: float | None) -> bool:

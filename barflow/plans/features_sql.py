@@ -88,7 +88,7 @@ FROM ({WARMUP_AUDIT}) audit GROUP BY symbol
 MODEL_INPUTS = f"SELECT symbol, date, {FEATURE_NAMES} FROM ({matrix()})"
 
 FEATURE_SUMMARY = f"""
-WITH judged AS (
+WITH marked AS (
     SELECT symbol, date, row_number() OVER ({BY_DATE}) AS place, m.target IS NOT NULL AS kept
     FROM labeled_bars LEFT JOIN ({matrix()}) m USING (symbol, date)
 )
@@ -97,7 +97,7 @@ SELECT symbol, count(*) AS rows_in, count(*) FILTER (kept) AS rows_out,
     count(*) FILTER (NOT kept AND place > 20) AS other_dropped,
     min(date) FILTER (kept) AS first_date, max(date) FILTER (kept) AS last_date,
     22 AS feature_count
-FROM judged GROUP BY symbol
+FROM marked GROUP BY symbol
 """
 
 FEATURE_MANIFEST = r"""

@@ -16,6 +16,8 @@ _CSV_OPTIONS = {
     "escape": '"',
     "multiLine": True,
     "mode": "FAILFAST",
+    # Check every file's header, instead of assuming that all have the columns in the same order.
+    "enforceSchema": False,
     # Without this, a row with too few or too many fields passes when few columns are read.
     "columnPruning": False,
     # A code point that Unicode bars from text. With it, a bare empty field is null while a
@@ -84,14 +86,16 @@ def read_table(
 
 
 def read_stream(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int = 1000
+    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land at ``path``, oldest first, as a stream."""
+    """The Parquet files that land at ``path`` as a stream. A batch defaults to all new ones."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so one file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return nullify_non_finite(reader.parquet(path))
 
 

@@ -90,6 +90,8 @@ def test_command_line_runs_a_single_series_csv_with_a_config(spark, tmp_path, ou
     assert "9 rows in, 2 dropped, 7 out, with 4 features" in caplog.text
     assert Path(out, features.NAMES_FILE).read_text().split() == matrix.columns[-4:] == spec.names
     assert json.loads(Path(out, features.CONFIG_FILE).read_text()) == spec.to_config()
+    manifest = spark.read.json(f"{out}/{features.MANIFEST_FILE}").where("ordinal = 2").first()
+    assert (manifest.feature, manifest.parameter, manifest.input_column) == ("ma_3", 3, "close")
 
 
 def test_feature_job_warns_of_early_values_without_stopping(spark, market_dir, out, caplog):

@@ -29,14 +29,15 @@ def deliveries(spark):
     return small_frame(spark, rows, PROVIDER_BARS.schema)
 
 
+def fail(*_, **__):
+    raise OSError("lost the cluster")
+
+
 def test_a_failing_champion_is_replaced_despite_a_crash(spark, deliveries, out, monkeypatch):
     wrong_way = (1, "contrarian", "champion", evening(DAYS[10]), 0.0, [("return_lag_1", -9.0)])
     models = small_frame(spark, [wrong_way], MODELS.schema)
     lifecycle = Lifecycle(spark, out, SPEC, Policy(window_days=28, trial_days=60))
 
-    def fail(*_):
-        raise OSError("lost the cluster")
-
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(lifecycle.run_log, "upsert", fail)
         lifecycle.run(RUNS, deliveries, None, models)
@@ -56,9 +57,13 @@ def test_a_failing_champion_is_replaced_despite_a_crash(spark, deliveries, out,
     assert sorted(lifecycle.run(RUNS, deliveries, None, models).collect()) == [first, second]
 
 
-def test_an_empty_registry_gets_its_first_champion(spark, deliveries, out):
+def test_an_abandoned_day_is_finished_and_finds_a_champion(spark, deliveries, out, monkeypatch):
     lifecycle = Lifecycle(spark, out, SPEC)
     no_models = small_frame(spark, [], MODELS.schema)
-    (entry,) = lifecycle.run(RUNS[:1], deliveries, ["S1", "S2"], no_models).collect()
-    assert (entry.new_predictions, entry.retrain_reason) == (0, "no_champion")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(lifecycle.inputs, "upsert", fail)
+        lifecycle.run(RUNS[:1], deliveries, ["S1", "S2"], no_models)
+
+    (entry,) = lifecycle.run([], deliveries, ["S1", "S2"], no_models).collect()
+    assert (entry.run_day, entry.settled, entry.retrain_reason) == (RUNS[0], 0, "no_champion")
     assert lifecycle.registry.read().first().stage == "champion"

@@ -37,7 +37,7 @@ def test_settings_that_leak_or_cannot_work_are_rejected(settings):
         FeatureSpec(**settings)
 
 
-def test_saved_configs_are_judged_like_specs(spark):
+def test_saved_configs_are_validated_like_specs(spark):
     texts = dict(enumerate(config_texts()))
     configs = small_frame(spark, texts.items(), "config_id bigint, config string")
     reasons = {row.config_id: row.reason for row in rejected_configs(configs).collect()}
