@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY, BAR_VALUES
 from barflow.functions.rolling import by_date
 from barflow.operators.cleaning import merge_deliveries
-from barflow.operators.conform import Symbols, keep_symbols
+from barflow.operators.conform import Symbols
 from barflow.operators.downloads import parse_downloads, rejected_downloads
 from barflow.sources.keyed_table import VERSION, KeyedTable
+from barflow.sources.lookup import Lookup
 from barflow.sources.schemas import BAR_COLUMNS
 from barflow.sources.writers import write_table
 
@@ -34,7 +35,8 @@ class MergedBars:
         self, deliveries: DataFrame, version: int | None = None, symbols: Symbols = None
     ) -> int:
         """Make the table equal all deliveries so far cleaned together; returns the version."""
-        return self.table.upsert(merge_deliveries(self.table.read(), deliveries, symbols), version)
+        stored = self.table.matching(Lookup(deliveries, "symbol"))
+        return self.table.upsert(merge_deliveries(stored, deliveries, symbols), version)
 
     def after(self, version: int) -> DataFrame:
         """All bars as a merge left them, with the ``change`` that it made to each."""
@@ -49,7 +51,8 @@ class MergedBars:
         if one of those changed. Only stale rows need to be written again.
         """
         changed = F.col("change") != "unchanged"
-        symbols = self.table.written_by(version).where(changed).select("symbol").distinct()
-        bars = keep_symbols(self.after(version), symbols)
+        bars = self.after(version)
+        if self.table.latest_version(before=version) is not None:
+            bars = Lookup(self.table.written_by(version).where(changed), "symbol").within(bars)
         reach = by_date(bars).rowsBetween(-lookback, lookahead)
         return bars.withColumn("stale", F.bool_or(changed).over(reach)).drop("change")

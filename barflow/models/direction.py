@@ -147,6 +147,7 @@ def _predict_folds(
     ]
     fitted = small_frame(rows.sparkSession, entries, _FOLD_MODEL_COLUMNS)
     score = " + ".join(["intercept", *(f"slopes[{i}] * {name}" for i, name in enumerate(features))])
+    # One row per fold and penalty, so it is always small enough to broadcast.
     placed = rows.withColumn("fold_start", fold_start).join(F.broadcast(fitted), "fold_start")
     return placed.withColumn("probability", sigmoid(F.expr(score)))
 

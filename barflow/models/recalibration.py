@@ -45,6 +45,7 @@ def recalibration(scored: DataFrame) -> DataFrame:
 
 
 def _corrected(levels: DataFrame, fits: Coefficients) -> DataFrame:
+    """Add each model's line and the corrected ``score``. The number of models was checked."""
     rows = [(model, *fit.tolist()) for model, fit in fits.items()]
     lines = small_frame(levels.sparkSession, rows, "model_id long, intercept double, slope double")
     corrected = levels.join(F.broadcast(lines), "model_id")

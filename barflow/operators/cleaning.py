@@ -82,11 +82,11 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame, symbols: Symbols)
     null if it was filled. That is all it takes to merge without the earlier deliveries, in any
     order and any number of times. A correction also reaches later bars that were filled from it.
     ``change`` is ``inserted``, ``updated``, or ``unchanged`` if only the sources moved on.
+    ``stored`` need only hold the series of the delivered symbols.
     """
     if "adj_close" not in deliveries.columns:
         deliveries = deliveries.withColumn("adj_close", F.lit(None).cast("double"))
     incoming = keep_symbols(collapse_days(deliveries, *map(last_delivery_of, BAR_VALUES)), symbols)
-    known = keep_symbols(stored, deliveries.select("symbol").distinct())
     kept = [*BAR_VALUES, *(f"{name}_seq" for name in BAR_VALUES)]
 
     def side(bars: DataFrame, prefix: str) -> DataFrame:
@@ -100,7 +100,7 @@ def merge_deliveries(stored: DataFrame, deliveries: DataFrame, symbols: Symbols)
     def same(names: Sequence[str]) -> Column:
         return F.expr(" AND ".join(f"{name} <=> old_{name}" for name in names))
 
-    paired = side(known, "old").join(side(incoming, "new"), list(BAR_KEY), "full")
+    paired = side(stored, "old").join(side(incoming, "new"), list(BAR_KEY), "full")
     merged = paired.selectExpr("*", *(column for name in BAR_VALUES for column in newer(name)))
     change = F.when(F.isnull("old_date"), "inserted").when(same(BAR_VALUES), "unchanged")
     return (

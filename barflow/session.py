@@ -28,4 +28,6 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # Keeps the threads busy on tables of a few megabytes.
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
     return builder.config(map=dict(settings or {})).getOrCreate()

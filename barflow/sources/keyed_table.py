@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from barflow.functions.numeric import all_of
 from barflow.sources import files
+from barflow.sources.lookup import Lookup
 from barflow.sources.workspace import small_frame
 from barflow.sources.writers import writer_for
 
@@ -42,9 +43,9 @@ class KeyedTable:
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
 
-    def latest_version(self) -> int | None:
-        """The version of the last finished upsert, if there is one."""
-        folders = self._live_folders()
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The version of the last finished upsert, or of the last one ``before`` a version."""
+        folders = self._live_folders(before)
         return _version_of(folders[-1]) if folders else None
 
     def next_version(self) -> int:
@@ -75,17 +76,9 @@ class KeyedTable:
         rows = self._scan([_folder_name(version, _CHANGES)])
         return rows.where(~F.col(_REMOVED)).drop(VERSION, _REMOVED)
 
-    def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in all its columns, ``date`` among them.
-
-        The span of the wanted dates is looked up first, so that older files can be skipped.
-        """
-        stored = self.read(before)
-        if not self._live_folders(before):
-            return stored
-        first, last = wanted.agg(F.min("date"), F.max("date")).first()
-        in_span = stored.where(F.col("date").between(first, last))
-        return in_span.join(wanted.distinct(), wanted.columns, "left_semi").select(*stored.columns)
+    def matching(self, lookup: Lookup) -> DataFrame:
+        """The current rows that have one of the looked-up keys."""
+        return self.read() if self.latest_version() is None else lookup.within(self.read())
 
     def differing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that are new or differ from the stored row of their key."""

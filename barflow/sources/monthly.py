@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY
 from barflow.functions.bars import dated_within, month_start
 from barflow.sources import files
+from barflow.sources.lookup import Lookup
 from barflow.sources.workspace import pinned
 from barflow.sources.writers import read_like, write_table, writer_for
 
@@ -55,11 +56,10 @@ def read_days(path: str, wanted: DataFrame) -> DataFrame:
     """The stored rows, shaped like ``wanted``, that share a symbol and date with one of its own."""
     if not _stored_months(wanted.sparkSession, path):
         return wanted.where("false")
-    first, last = map(F.lit, wanted.agg(F.min("date"), F.max("date")).first())
-    months = F.col(_MONTH).between(F.trunc(first, "month"), last)
-    stored = read_like(_with_month(wanted), path).where(months & F.col("date").between(first, last))
-    days = wanted.select(*BAR_KEY).distinct()
-    return stored.join(days, list(BAR_KEY), "left_semi").select(*wanted.columns)
+    days = Lookup(wanted, *BAR_KEY)
+    first, last = days.span
+    in_span = F.col(_MONTH).between(F.trunc(first, "month"), last)
+    return days.within(read_like(_with_month(wanted), path).where(in_span)).drop(_MONTH)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

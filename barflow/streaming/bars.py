@@ -13,6 +13,7 @@ from barflow.operators.features import add_features
 from barflow.operators.labels import add_daily_return, label_bars
 from barflow.operators.trades import daily_bars, priced_trades
 from barflow.sources.keyed_table import KeyedTable
+from barflow.sources.lookup import Lookup
 from barflow.sources.monthly import append_by_month, read_days
 from barflow.sources.schemas import BAR_COLUMNS, LABEL_COLUMNS, feature_columns
 from barflow.sources.workspace import cached
@@ -54,7 +55,7 @@ def maintain_downloaded_bars(
     def apply(batch: DataFrame, batch_id: int) -> None:
         quarantine.upsert(rejected_downloads(batch), batch_id)
         with cached(newest_lines(parse_downloads(batch))) as lines:
-            rivals = bars.matching(lines.select(*BAR_KEY))
+            rivals = bars.matching(Lookup(lines, *BAR_KEY))
             bars.upsert(newest_lines(lines.unionByName(rivals)), batch_id)
 
     run_stream(downloads, apply, output_dir, every)

@@ -10,6 +10,7 @@ from barflow.functions.scores import is_hit
 from barflow.operators.evaluation import HEALTH_WINDOW_WEEKS, sliding_health
 from barflow.operators.predictions import known_labels, standing_predictions
 from barflow.sources.keyed_table import KeyedTable
+from barflow.sources.lookup import Lookup
 from barflow.sources.readers import read_files
 from barflow.sources.schemas import LABELED_BARS, PREDICTION_KEY_COLUMNS, PREDICTIONS
 from barflow.streaming.runner import run_stream
@@ -39,13 +40,15 @@ def maintain_outcomes(
     outcomes = KeyedTable(spark, f"{output_dir}/live_outcomes", _OUTCOME_COLUMNS, PREDICTION_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _merge_predictions(standing, batch.where("NOT is_label"), batch_id)
-        arrived = batch.where("is_label").select(*labels.schema.names)
-        rivals = labels.matching(arrived.select(*BAR_KEY))
-        labels.upsert(known_labels(arrived.unionByName(rivals), "seq", "stored_at"), batch_id)
-
-        touched = batch.select(*BAR_KEY)
-        matched = standing.matching(touched).join(labels.matching(touched), list(BAR_KEY))
+        # Both sides of every touched bar are written again, so this batch's writes are all that
+        # the join has to read.
+        touched = Lookup(batch, *BAR_KEY)
+        logged = _with_stored(batch.where("NOT is_label"), standing, touched)
+        standing.upsert(standing_predictions(logged), batch_id)
+        stored = _with_stored(batch.where("is_label"), labels, touched)
+        labels.upsert(known_labels(stored, "seq", "stored_at"), batch_id)
+
+        matched = standing.written_by(batch_id).join(labels.written_by(batch_id), list(BAR_KEY))
         verdicts = {"hit": is_hit(), "in_time": F.col("predicted_at") < F.col("stored_at")}
         outcomes.upsert(matched.withColumns(verdicts), batch_id)
 
@@ -72,7 +75,8 @@ def maintain_model_health(
     reach = dt.timedelta(weeks=HEALTH_WINDOW_WEEKS, days=-1)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _merge_predictions(standing, batch, batch_id)
+        logged = _with_stored(batch, standing, Lookup(batch, *PREDICTION_KEY))
+        standing.upsert(standing_predictions(logged), batch_id)
         first, last = standing.written_by(batch_id).agg(F.min("date"), F.max("date")).first()
         if first is None:
             return
@@ -91,7 +95,6 @@ def _standing_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, path, PREDICTIONS.schema, PREDICTION_KEY)
 
 
-def _merge_predictions(standing: KeyedTable, batch: DataFrame, batch_id: int) -> None:
-    arrived = batch.select(*standing.schema.names)
-    rivals = standing.matching(arrived.select(*PREDICTION_KEY))
-    standing.upsert(standing_predictions(arrived.unionByName(rivals)), batch_id)
+def _with_stored(arrived: DataFrame, table: KeyedTable, lookup: Lookup) -> DataFrame:
+    """The arrivals together with the stored rows that they compete with."""
+    return arrived.select(*table.schema.names).unionByName(table.matching(lookup))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from barflow import DEFAULT_SPEC
+from barflow.operators import sketches
 from barflow.plans import common_sql, drift, evaluation, quality
 from tests.compare import assert_same_rows, run_sql
 
@@ -56,6 +57,19 @@ def test_feed_health(spark, folder):
         assert_near_rank(row.delay_p99, delays, 0.99, 0.002)
 
 
+def test_sketches_keep_their_bounds_once_they_compress(spark):
+    count = 200_000
+    trades = spark.range(0, count, 1, 7).selectExpr(
+        "id AS trade_id",
+        "string(id % 40000) AS symbol",
+        "timestamp_ntz '2024-01-02' AS traded_at",
+        "traded_at + make_dt_interval(0, 0, 0, id) AS reported_at",
+    )
+    (day,) = sketches.feed_health(trades).collect()
+    assert day[1:4] == pytest.approx((count, count, 40_000), rel=0.05)
+    assert day[4:] == pytest.approx((0.5 * count, 0.99 * count), abs=0.001 * count)
+
+
 def test_bootstrap_interval(spark, folder):
     scored = run_sql(common_sql.SCORED, folder).to_pandas()
     intervals = evaluation.accuracy_interval(spark, folder).toArrow()

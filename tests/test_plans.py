@@ -24,7 +24,7 @@ SHUFFLES = {
     "feature_summary": 1,
     "features_by_config": 1,
     "dataset_profile": 1,
-    "feed_health_approx": 1,
+    "feed_health_approx": 2,
     "bars_from_trades": 2,
     "filled_cells": 2,
     "label_restatements": 2,
@@ -67,6 +67,11 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir):
     assert scan.endswith("struct<seq:bigint,symbol:string,date:date,daily_return:double>")
 
 
+def test_sketches_read_only_their_columns(spark, data_dir):
+    plan = plan_of(named_queries()["return_quantiles_approx"](spark, data_dir))
+    assert plan.strip().endswith("struct<date:date,daily_return:double>")
+
+
 @pytest.mark.parametrize("name", ["series_preview", "weakest_symbols"])
 def test_top_rows_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(named_queries()[name](spark, data_dir)))

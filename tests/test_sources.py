@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.sources import monthly, workspace
+from barflow.sources import lookup, monthly, workspace
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.readers import read_table
 from barflow.sources.schemas import PROVIDER_BARS
 from barflow.sources.workspace import small_frame
-from tests.frames import bars_of, jan
+from barflow.sources.writers import write_table
+from tests.frames import bars_of, column, jan, plan_of
 
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume,Dividends\r\n"
 PAIRS = "key int, value string"
@@ -77,6 +78,19 @@ def test_a_failed_upsert_is_invisible_and_a_finished_one_is_not_repeated(spark,
     assert table.read().collect() == [(1, "b")]
 
 
+def test_a_lookup_pushes_its_dates_and_few_symbols_into_the_scan(spark, out, monkeypatch):
+    stored = write_table(bars_of(spark, [1.0, 2.0, 3.0]).union(bars_of(spark, [4.0], "B")), out)
+    batch = small_frame(spark, [("A", jan(2)), ("A", jan(4))] * 2, "symbol string, date date")
+
+    found = lookup.Lookup(batch, "symbol", "date").within(stored)
+    assert "GreaterThanOrEqual(date,2024-01-02)" in plan_of(found)
+    assert "EqualTo(symbol,A)" in plan_of(lookup.Lookup(batch, "symbol").within(stored))
+    assert column(found, "close") == [1.0, 3.0]
+
+    monkeypatch.setattr(lookup, "MAX_LISTED_SYMBOLS", 0)
+    assert column(lookup.Lookup(batch, "symbol").within(stored), "close") == [1.0, 2.0, 3.0]
+
+
 def test_replacing_dates_touches_only_their_months(spark, out):
     def rows(value, *days):
         dated = [(dt.date(2024, *day), value) for day in days]
