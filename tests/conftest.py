@@ -2,10 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from barflow.plans.catalog import named_queries
 from barflow.session import build_session
 from tests.market import hostile_market, write_market
 
@@ -44,6 +48,32 @@ def market_dir(market, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_market(market, tmp_path_factory.mktemp("market"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_market({}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The query results for a module whose tests take a query ``name`` and a ``tables`` fixture.
+
+    On tables this small a query is mostly single-threaded planning, so several run at a time.
+    """
+
+    def run(name: str, folder: str) -> pa.Table:
+        return named_queries()[name](spark, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in map(itemgetter("name", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

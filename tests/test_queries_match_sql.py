@@ -18,8 +18,7 @@ STATED = {name: query for name, query in named_queries().items() if statement_of
 
 @pytest.mark.parametrize("tables", ["data_dir", "market_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(statement_of(STATED[name]), folder)
+def test_query_matches_its_statement(results, request, name, tables):
+    expected = run_sql(statement_of(STATED[name]), request.getfixturevalue(tables))
     assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, folder), expected)
+    assert_same_rows(results[name, tables].result(), expected)
