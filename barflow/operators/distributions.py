@@ -2,7 +2,8 @@
 
 Values come in long form, as ``feature`` and ``value``. A first pass counts them in narrow
 order-preserving buckets, which shrinks to a small histogram before any shuffle. The histogram
-shows which few buckets can hold the answer, and a second pass sorts only those.
+shows which few buckets can hold the answer, and a second pass sorts only those. At worst,
+as when two distributions hardly differ, all buckets are sorted, each in blocks of bounded size.
 """
 
 from collections.abc import Mapping
@@ -87,14 +88,13 @@ def _refine(
     chosen = pinned(
         buckets.select(
             *keys,
-            F.expr(" + ".join(counts)).alias("count"),
             *(F.expr(f"{name}_so_far - {name}").alias(f"{name}_before") for name in counts),
             *(f"{name}_total" for name in counts),
         )
     )
     inside = values.select("*", _bucket()).join(broadcast_if_small(chosen), keys)
-    levels = inside.groupBy(*chosen.drop("count").columns, "value").agg(*named(counts))
-    totals = running_totals(levels, keys, ["value"], list(counts), chosen, task_rows)
+    levels = pinned(inside.groupBy(*chosen.columns, "value").agg(*named(counts)))
+    totals = running_totals(levels, keys, ["value"], list(counts), task_rows)
     return totals.withColumns(
         {f"{name}_so_far": F.expr(f"{name}_so_far + {name}_before") for name in counts}
     )

@@ -76,9 +76,7 @@ def ranking_quality(scored: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     levels = scored.groupBy("model_id", (-F.col("probability")).alias("doubt")).agg(
         F.count_if(went_up()).alias("ups"), F.count_if(~went_up()).alias("downs")
     )
-    ranked = running_totals(
-        pinned(levels), ["model_id"], ["doubt"], ["ups", "downs"], task_rows=task_rows
-    )
+    ranked = running_totals(pinned(levels), ["model_id"], ["doubt"], ["ups", "downs"], task_rows)
     ups, ups_so_far = F.col("ups"), F.col("ups_so_far")
     pairs_won = F.sum(F.col("downs") * (ups_so_far - ups / 2))
     precision = ups_so_far / (ups_so_far + F.col("downs_so_far"))
@@ -220,8 +218,13 @@ def accuracy_interval(scored: DataFrame, resamples: int = 2500, seed: int = 0) -
         calendar["scored"].alias("scored_on"),
         calendar["hits"].alias("hits_on"),
     )
-    draws = models.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    draws = draws.withColumn("draw", F.explode(F.sequence(F.lit(1), "days")))
+    # The resamples are dealt out in batches, so that the few rows per model keep many tasks busy.
+    batches = models.withColumn("first", F.expr(f"explode(sequence(1, {resamples}, 100))"))
+    draws = (
+        batches.repartition(scored.sparkSession.sparkContext.defaultParallelism, "first")
+        .withColumn("resample", F.expr(f"explode(sequence(first, least(first + 99, {resamples})))"))
+        .withColumn("draw", F.expr("explode(sequence(1, days))"))
+    )
 
     summary = ["model_id", "scored", "days", "accuracy"]
     day = F.pmod(F.xxhash64(F.lit(seed), "resample", "draw"), "days")

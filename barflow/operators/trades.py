@@ -1,6 +1,6 @@
 """Bars and rolling features from the trade tape, where one symbol may dwarf all others."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.columns import SYMBOL
@@ -41,6 +41,7 @@ def intraday_features(trades: DataFrame, bars: int = 20, task_rows: int = TASK_R
     """One-minute bars with rolling features over the last ``bars`` of them, across days."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rows = rows.withColumn("_previous", F.lag("close").over(window))
         return _add_rolling(rows, window, "close", "volume", "bar_return", bars)
 
     lengths = priced_trades(trades).groupBy("symbol").agg(_most_minutes().alias("count"))
@@ -55,7 +56,10 @@ def trade_features(trades: DataFrame, count: int = 20, task_rows: int = TASK_ROW
     filled = ("price", "shares")
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        rows = rows.withColumns({name: carry_forward(name, window) for name in filled})
+        fills = {name: carry_forward(name, window) for name in filled}
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        previous = F.last("price", ignorenulls=True).over(earlier)
+        rows = rows.withColumns(fills | {"_previous": previous})
         return _add_rolling(rows, window, "price", "shares", "trade_return", count)
 
     placed = trades.select(*TRADE_COLUMNS).where("symbol IS NOT NULL AND traded_at IS NOT NULL")
@@ -80,9 +84,9 @@ def _most_minutes() -> Column:
 def _add_rolling(
     rows: DataFrame, window: WindowSpec, price: str, size: str, return_name: str, length: int
 ) -> DataFrame:
+    """Turn ``_previous``, the price one row earlier, into the return and the rolling features."""
     mean_price = f"ma_{length}"
-    returns = rows.withColumn("_previous", F.lag(price).over(window))
-    returns = returns.withColumn(return_name, relative_change(price, "_previous"))
+    returns = rows.withColumn(return_name, relative_change(price, "_previous"))
     statistics = {
         mean_price: rolling_mean(price, length, window),
         "_volatility": rolling_std(return_name, length, window),

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from barflow.functions.text import parse_whole_number
 from barflow.operators.conform import nullify_non_finite, require_columns, standard_name
 from barflow.sources import files
 from barflow.sources.schemas import Table
@@ -64,7 +63,8 @@ def read_table(
 
     Names may vary in case and spacing, extra columns are dropped, and an absent required column
     raises ``ValueError``. ``symbol`` names the series of a file that has no such column. Without
-    a ``seq`` column, the stored position of each row stands in for it.
+    a ``seq`` column, each row's position in its file stands in for it, so a series should then
+    lie in one file.
     """
     declared = {field.name: field.dataType for field in table.schema}
     found: dict[str, str] = {}
@@ -122,7 +122,8 @@ def _from_text(field: StructField) -> Column:
     text = F.col(f"`{field.name}`")
     if isinstance(field.dataType, IntegralType):
         plain = F.when(~text.contains("."), text.try_cast("bigint"))
-        parsed = F.coalesce(plain, parse_whole_number(text))
+        number = text.try_cast("decimal(38,18)")
+        parsed = F.coalesce(plain, F.when(number == F.floor(number), number.try_cast("bigint")))
     else:
         parsed = text.try_cast("date")
     complaint = F.concat(F.lit(f"malformed {field.name} in CSV: "), text)

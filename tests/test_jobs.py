@@ -5,6 +5,7 @@ import json
 import logging
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from barflow.sources.schemas import (
     PROVIDER_FILES,
 )
 from tests.compare import assert_same_rows, run_sql
-from tests.frames import jan, zigzag
+from tests.frames import column, jan, zigzag
 from tests.market import weekdays
 
 
@@ -94,6 +95,23 @@ def test_command_line_runs_a_single_series_csv_with_a_config(spark, tmp_path, ou
     assert (manifest.feature, manifest.parameter, manifest.input_column) == ("ma_3", 3, "close")
 
 
+def test_a_labeled_csv_written_by_pandas_is_validated_and_featured(spark, tmp_path, out):
+    table = pd.DataFrame({"date": weekdays(jan(2), 40), "close": zigzag(40), "volume": 100.0})
+    table = table.assign(open=100.0, high=200.0, low=50.0, daily_return=table.close.pct_change())
+    table["next_day_return"] = table.daily_return.shift(-1)
+    table["target"] = (table.next_day_return > 0).astype(int)
+    source = str(tmp_path / "labeled.csv")
+    table.head(39).to_csv(source, index=False)
+
+    report = validate_labeled(spark, source, AS_OF, "csv", symbol="ACME").first()
+    assert (report.row_count, report.missing_cells, report.misaligned) == (39, 1, 0)
+    assert (report.dates_ordered, report.fresh) == (True, False)
+
+    matrix = features.refresh_features(spark, source, out, source_format="csv", symbol="ACME")
+    expected = table.daily_return.rolling(20).std()[20:39]
+    assert column(matrix, "volatility_20") == pytest.approx(expected.tolist())
+
+
 def test_feature_job_warns_of_early_values_without_stopping(spark, market_dir, out, caplog):
     # In these tables even the first bar of a series has a stored return.
     assert features.refresh_features(spark, LABELED_BARS.path(market_dir), out).count() > 0
