@@ -62,13 +62,14 @@ def hostile_market(seed: int = 7) -> dict[str, list[dict]]:
     days |= {"ONE": calendar[-30:-29], "SHORT": calendar[200:222], "UNLISTED": calendar[:40]}
     history = [bar for symbol, dates in days.items() for bar in _walk(rng, symbol, dates)]
     labeled = _labeled(rng, history)
+    lost = {("busy", day) for day in (calendar[50], *calendar[214:218])}
     sectors = ["Energy ", "energy", "", None, "TÉLÉCOM", "ALL", " x", "idle"]
     listed = [*LONG_SERIES, "ONE", "SHORT", "NO DATA"]
     return {
         "trades": _trades(rng, history),
         "provider_bars": _deliveries(rng, history),
         "provider_files": _downloads(rng),
-        "labeled_bars": labeled,
+        "labeled_bars": [bar for bar in labeled if (bar["symbol"], bar["date"]) not in lost],
         "predictions": _predictions(rng, labeled),
         "instruments": [
             {"symbol": symbol, "sector": sector, "tracked": {"busy": None}.get(symbol, True)}
