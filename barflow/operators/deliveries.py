@@ -6,7 +6,7 @@ it looks along a series.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, OHLCV, SYMBOL
@@ -111,7 +111,7 @@ def filled_cells(deliveries: DataFrame) -> DataFrame:
 def duplicate_dates(deliveries: DataFrame) -> DataFrame:
     """The days delivered more than once: how often, in how many versions, and which one wins."""
 
-    def ends(first_seq: str, kept_seq: str, first_close: str, kept_close: str) -> list:
+    def ends(first_seq: str, kept_seq: str, first_close: str, kept_close: str) -> list[Column]:
         return [
             F.min(first_seq).alias("first_seq"),
             F.max(kept_seq).alias("kept_seq"),

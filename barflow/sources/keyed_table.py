@@ -24,7 +24,7 @@ class KeyedTable:
     complete, so it happens entirely or not at all. It carries a version number, such as a
     stream's batch id; repeating a finished version does nothing, which makes restarts safe.
     Every ``snapshot_every`` upserts the table is folded into a new snapshot to keep reads short.
-    Folders older than the last two snapshots are no longer read and may be expired.
+    Nothing is removed; :meth:`superseded_folders` lists what may be.
 
     Keys must not be null, and one job at a time may write.
     """
@@ -107,6 +107,13 @@ class KeyedTable:
                 self._write(snapshot, _folder_name(version, _SNAPSHOT))
         return version
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a read nor a replay of the last upsert needs any more."""
+        needed = self._live_folders(before=self.latest_version())
+        names = files.child_names(self.spark, self.path)
+        older = [name for name in names if needed and name < needed[0]]
+        return [f"{self.path}/{name}" for name in older if name.endswith((_CHANGES, _SNAPSHOT))]
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         if "date" in self.keys:
             # Parquet statistics then let a read of a few dates skip the others.

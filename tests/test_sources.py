@@ -65,6 +65,11 @@ def test_upserts_replace_remove_and_survive_snapshots(spark, out):
     assert dict(table.read(before=2).collect()) == history[2]
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
+    superseded = table.superseded_folders()
+    still_read = table.read().inputFiles() + table.read(before=4).inputFiles()
+    assert len(superseded) == 4
+    assert not any(folder in name for folder in superseded for name in still_read)
+
 
 def test_a_failed_upsert_is_invisible_and_a_finished_one_is_not_repeated(spark, out):
     table = KeyedTable(spark, out, PAIRS, ["key"])
