@@ -1,6 +1,8 @@
 """Parquet tables partitioned by month, so that a range of dates is read or replaced alone."""
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +38,17 @@ def replace_months(rows: DataFrame, path: str) -> DataFrame:
 def replace_dates(rows: DataFrame, path: str, start: dt.date, end: dt.date) -> DataFrame:
     """Make the table's dates in ``[start, end)`` equal those of ``rows``; returns the table.
 
-    Only the months that overlap the range are read or written.
+    Only the months that overlap the range are read or written. After a failure, repeat the call.
     """
-    first_month = start.replace(day=1)
     fresh = _with_month(rows.where(dated_within(start, end)))
-    touched = read_like(fresh, path).where(dated_within(first_month, end, _MONTH))
-    merged = pinned(fresh.unionByName(touched.where(~dated_within(start, end))))
-    replace_months(merged, path)
+    with _neighbors_kept(read_like(fresh, path), path, start, end) as neighbors:
+        merged = pinned(fresh.unionByName(neighbors))
+        replace_months(merged, path)
 
     # A dynamic overwrite leaves a month alone if no row is left for it.
     refilled = {month for (month,) in merged.select(_MONTH).distinct().collect()}
     for month in _stored_months(rows.sparkSession, path):
-        if first_month <= month < end and month not in refilled:
+        if start.replace(day=1) <= month < end and month not in refilled:
             write_table(rows.where("false"), f"{path}/{_MONTH}={month}")
     return read_like(fresh, path).drop(_MONTH)
 
@@ -62,6 +63,27 @@ def read_days(path: str, wanted: DataFrame) -> DataFrame:
     return days.within(read_like(_with_month(wanted), path).where(in_span)).drop(_MONTH)
 
 
+@contextmanager
+def _neighbors_kept(
+    table: DataFrame, path: str, start: dt.date, end: dt.date
+) -> Iterator[DataFrame]:
+    """The rows that share a month with the range but lie outside it, from a copy.
+
+    Spark drops a month before it moves the new one in, and these rows cannot be recomputed. So a
+    copy whose rewrite never finished is used again instead of what is left of the table.
+    """
+    if start.day == end.day == 1:
+        yield table.where("false")
+        return
+    spark, copy = table.sparkSession, f"{path}/_neighbors/{start}-{end}"
+    if files.exists(spark, f"{copy}/_SUCCESS") and not files.exists(spark, f"{copy}/_RESTORED"):
+        yield read_like(table, copy)
+    else:
+        in_months = dated_within(start.replace(day=1), end, _MONTH)
+        yield write_table(table.where(in_months & ~dated_within(start, end)), copy)
+    files.write_text(spark, f"{copy}/_RESTORED", "")
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.select("*", month_start())
 

@@ -117,6 +117,22 @@ def test_replacing_dates_touches_only_their_months(spark, out):
     assert monthly.replace_dates(rows("none"), out, jan(1), dt.date(2025, 1, 1)).count() == 0
 
 
+def test_a_replacement_that_dies_midway_loses_no_neighboring_day(spark, out, monkeypatch):
+    def die_with_the_month_gone(rows, path):
+        write_table(rows.drop("month_start").where("false"), f"{path}/month_start=2024-01-01")
+        raise OSError("lost the cluster")
+
+    monthly.write_by_month(bars_of(spark, [1.0, 2.0, 3.0]), out)
+    corrected = bars_of(spark, [7.0, 8.0, 9.0])
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(monthly, "replace_months", die_with_the_month_gone)
+        monthly.replace_dates(corrected, out, jan(3), jan(4))
+    assert column(monthly.replace_dates(corrected, out, jan(3), jan(4)), "close") == [1, 8, 3]
+
+    monthly.replace_dates(corrected, out, jan(4), jan(5))
+    assert column(monthly.replace_dates(corrected, out, jan(3), jan(4)), "close") == [1, 8, 9]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert workspace.output_folder(spark).startswith(folder)
