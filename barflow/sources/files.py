@@ -24,6 +24,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and folder that Spark would assume, for use outside the JVM."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a config, as one UTF-8 file."""
     store, location = _locate(spark, path)

@@ -75,6 +75,12 @@ def small_frame(
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
-def broadcast_if_small(rows: DataFrame, bound: int = 500_000) -> DataFrame:
-    """Mark narrow, already computed ``rows`` for broadcast if there are at most ``bound``."""
-    return F.broadcast(rows) if rows.count() <= bound else rows
+def broadcast_if_small(
+    rows: DataFrame, bound: int = 500_000, measured_by: DataFrame | None = None
+) -> DataFrame:
+    """Mark narrow, already computed ``rows`` for broadcast if there are at most ``bound``.
+
+    For rows that gather lists, ``measured_by`` is the table with a row for each list entry.
+    """
+    size = (rows if measured_by is None else measured_by).count()
+    return F.broadcast(rows) if size <= bound else rows
