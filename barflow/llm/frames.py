@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -91,9 +92,22 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def columns_of(records: Iterable[Sequence]) -> list[tuple]:
-    """The columns of a list of rows."""
-    return list(zip(*records, strict=True))
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 1024):
+            columns = batch.slice(start, 1024).columns
+            yield from zip(*(column.to_pylist() for column in columns), strict=True)
+
+
+def in_batches(records: Iterable[Sequence], rows: int = 4096) -> Iterator[list[tuple]]:
+    """The columns of every so many records."""
+    return (list(zip(*batch, strict=True)) for batch in batched(records, rows))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sum_of_lists(column: str, width: int) -> Column:
@@ -107,5 +121,8 @@ def spare_name() -> str:
 
 
 def _batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
-    arrays = [pa.array(values, field.type) for values, field in zip(columns, layout, strict=True)]
+    arrays = [
+        values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+        for values, kind in zip(columns, layout.types, strict=True)
+    ]
     return pa.RecordBatch.from_arrays(arrays, schema=layout)

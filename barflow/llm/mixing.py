@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import spare_name, stored
+from barflow.llm.frames import shuffle_partitions, spare_name, stored
 from barflow.sources.workspace import small_frame
 
 _COPIES_PER_CHUNK = 1024
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
     if (most or 0) > _COPIES_PER_CHUNK:
         # A tiny source with a large weight must not be multiplied in a single task.
         heavy = F.col(count) > _COPIES_PER_CHUNK
-        spread = chunks.where(heavy).repartition(_partitions(docs), "doc_id", chunk)
+        spread = chunks.where(heavy).repartition(shuffle_partitions(docs), "doc_id", chunk)
         chunks = chunks.where(~heavy).unionAll(spread)
     indexes = F.sequence(chunk, F.least(last, F.col(chunk) + _COPIES_PER_CHUNK - 1))
     copies = chunks.withColumn("copy_index", F.explode(indexes)).drop(chunk, count)
@@ -117,12 +117,8 @@ def _uniform(*inputs: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(1 << 53)
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _in_key_order(copies: DataFrame) -> DataFrame:
     """Keys are uniform, so equal ranges balance and the sampling pass of a sort is not needed."""
-    partitions = _partitions(copies)
+    partitions = shuffle_partitions(copies)
     ranged = copies.repartitionById(partitions, (F.col("shuffle_key") * partitions).cast("int"))
     return ranged.sortWithinPartitions("shuffle_key", "doc_id", "copy_index")

@@ -14,11 +14,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.decontamination import find_leaks
+from barflow.llm.frames import stored
 from barflow.llm.language import fit_language_model, identify_language
 from barflow.llm.mixing import mix_sources, source_rates
+from barflow.llm.near_duplicates import near_duplicate_classes
+from barflow.llm.neighbors import build_index, nearest_neighbors
+from barflow.llm.passages import remove_passages, repeated_passages
 from barflow.llm.secrets import SHAPE_KINDS, find_secrets, span_list
 from barflow.llm.tokens import count_tokens
 from barflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from barflow.llm.warc import read_archive, write_archive
+from barflow.sources.workspace import broadcast_if_small, output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -35,6 +42,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, source_rates(docs))
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that it repeats from an earlier one.
+
+    ``shares_passage`` also marks the documents that keep a passage because they had it first.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    passages = repeated_passages(docs)
+    sharing = passages.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    sharing = broadcast_if_small(stored(sharing)).withColumn("shares_passage", F.lit(True))
+    marked = docs.join(sharing, "doc_id", "left").fillna({"shares_passage": False})
+    return remove_passages(marked, passages)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that never saw the held-out quarter's labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -43,6 +63,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, and the evidence for the closest."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.get("leaks", 0)
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        *(closest[name].alias(name) for name in ("item_id", "overlap", "cosine", "answered")),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and tokens. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -66,6 +103,27 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive all pages as WARC, then look every URL up in the index and read its records."""
+    pages, folder = read_table(spark, data_dir, "pages"), output_folder(spark, output_dir)
+    write_archive(pages, folder)
+    return read_archive(pages.select("url"), folder).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors for every vector whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a model that never saw the held-out third."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
