@@ -51,6 +51,8 @@ _OPTIONS = {
     "symbol": {"help": "the name of the series, for a file without a symbol column"},
     "spec": {"type": _read_spec, "metavar": "FILE", "help": "a feature config in JSON"},
     "run_id": {"help": "repeat it on a restart to skip the stages that had finished"},
+    "every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "the most files in one batch; by default all"},
     "year": {"type": int, "help": "the year whose quarters are the folds"},
     "as_of": _day("the day to treat as today"),
     "start": _day("the first day"),

@@ -113,12 +113,16 @@ def label_completeness() -> Check:
 def label_alignment(positions: Sequence[int] | None = None) -> Check:
     """Rows whose stored next-day return does not follow from the closes.
 
-    All rows are checked unless ``positions`` picks some, counted from 0 in date order.
+    All rows are checked unless ``positions`` picks some, counted from 0 in date order. A series
+    may be too short for those, so ``checked_rows`` then says how many it has.
     """
-    checked = F.col("has_next")
-    if positions is not None:
-        checked &= F.col("row_index").isin(*positions)
-    return {"misaligned": F.count_if(checked & return_disagrees())}
+    if positions is None:
+        return {"misaligned": F.count_if(F.col("has_next") & return_disagrees())}
+    checked = F.col("has_next") & F.col("row_index").isin(*positions)
+    return {
+        "checked_rows": F.count_if(checked),
+        "misaligned": F.count_if(checked & return_disagrees()),
+    }
 
 
 def freshness(as_of: dt.date, max_age_days: int = MAX_AGE_DAYS) -> Check:

@@ -1,5 +1,6 @@
 """Arithmetic in which every undefined result is null, with ANSI mode on or off."""
 
+import json
 import math
 import operator
 from collections.abc import Iterable, Mapping
@@ -76,6 +77,11 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(["true", *(f"`{name}` IS NOT NULL" for name in names)]))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested value as a single literal, where ``lit`` would make an expression of each part."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     """Each expression aliased to its key, for ``select`` and ``agg``."""
     return [expression.alias(name) for name, expression in expressions.items()]

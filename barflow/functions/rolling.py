@@ -50,6 +50,21 @@ def rolling_std(value: Column | str, rows: int, window: WindowSpec) -> Column:
     return _over_full_frame(F.stddev_samp, value, rows, window)
 
 
+def list_mean(values: Column, count: int) -> Column:
+    """The mean of a list's first ``count`` values; null unless all of them exist."""
+    return F.aggregate(F.slice(values, 1, count), F.lit(0.0), lambda total, x: total + x) / count
+
+
+def list_std(values: Column, count: int) -> Column:
+    """The sample standard deviation of a list's first ``count`` values; null unless all exist."""
+    first = F.slice(values, 1, count)
+
+    def squares(total: Column) -> Column:
+        return F.aggregate(first, F.lit(0.0), lambda so_far, x: so_far + (x - total / count) ** 2)
+
+    return F.sqrt(F.aggregate(first, F.lit(0.0), lambda total, x: total + x, squares) / (count - 1))
+
+
 def _over_full_frame(
     aggregate: Callable[[Column], Column], value: Column | str, rows: int, window: WindowSpec
 ) -> Column:

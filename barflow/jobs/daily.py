@@ -5,12 +5,16 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barflow.jobs.features import MATRIX_TABLE, refresh_features
-from barflow.jobs.refresh import LABELED_TABLE, refresh_bars
+from barflow.jobs.features import MATRIX_TABLE, refresh_features, write_features
+from barflow.jobs.ingest import QUARANTINE_TABLE
+from barflow.jobs.refresh import LABELED_TABLE, refresh_bars, store_bars
 from barflow.jobs.validation import REPORT_TABLE, validate_labeled
 from barflow.operators.conform import Symbols
+from barflow.operators.downloads import line_order, parse_downloads, rejected_downloads
 from barflow.sources import files
+from barflow.sources.writers import write_table
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -58,3 +62,24 @@ def run_daily(
     matrix = refresh_features(spark, labeled, output_dir, spec, output_format, output_format)
     log.info("the feature matrix for %s is in %s/%s", as_of, output_dir, MATRIX_TABLE)
     return matrix
+
+
+def run_on_downloads(
+    downloads: DataFrame,
+    output_dir: str,
+    as_of: dt.date | None = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Go from downloads that are still text to the feature matrix, over all their dates.
+
+    Each bar names the ``file_id`` of its last line. If no bar can be labeled, ``ValueError`` is
+    raised before anything is written. Downloads stored as CSV or Parquet files of their own go
+    through :func:`run_daily` instead.
+    """
+    order = line_order(F.col("file_id"), F.col("line_no"))
+    lines = parse_downloads(downloads).withColumn("seq", order)
+    labeled = store_bars(lines, output_dir, carry=["file_id"])
+    write_table(rejected_downloads(downloads), f"{output_dir}/{QUARANTINE_TABLE}")
+    source = f"{output_dir}/{LABELED_TABLE}"
+    validate_labeled(downloads.sparkSession, source, as_of, output_dir=output_dir)
+    return write_features(labeled, output_dir, spec, carry=["file_id"])

@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 import json
 import logging
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, LABELED_VALUES
 from barflow.operators import feature_configs
-from barflow.operators.cleaning import clean_bars
+from barflow.operators.cleaning import clean_bars, dedupe_dates
+from barflow.operators.drift import drift_baseline
 from barflow.operators.feature_audit import add_row_index, first_value_indexes, is_complete
 from barflow.operators.features import (
     add_features,
@@ -27,10 +29,11 @@ from barflow.sources import files
 from barflow.sources.monthly import replace_dates, write_by_month
 from barflow.sources.readers import read_table
 from barflow.sources.schemas import LABELED_BARS, TRADES
+from barflow.sources.workspace import pinned
 from barflow.sources.writers import write_series, write_table
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
-MATRIX_TABLE = "feature_matrix"
+MATRIX_TABLE, BASELINE_TABLE = "feature_matrix", "drift_baseline"
 NAMES_FILE, CONFIG_FILE = "feature_names.txt", "feature_config.json"
 MANIFEST_FILE = "feature_manifest.jsonl"
 INPUTS_TABLE, LATEST_TABLE = "model_inputs", "latest_features"
@@ -69,10 +72,12 @@ def write_features(
     output_dir: str,
     spec: FeatureSpec = DEFAULT_SPEC,
     output_format: str = "parquet",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Overwrite the matrix of complete rows, its ordered feature names and the config behind it.
 
     The warm-up audit and the row counts are observed during the write, at no further pass.
+    ``carry`` names further columns of ``labeled`` to keep.
     """
     audit = Observation()
     featured = add_features(add_row_index(labeled), spec).observe(
@@ -81,7 +86,7 @@ def write_features(
         F.count_if(is_complete(spec)).alias("rows_out"),
         *first_value_indexes(spec),
     )
-    matrix = drop_incomplete(featured.select(*BAR_KEY, *LABELED_VALUES, *spec.names))
+    matrix = drop_incomplete(featured.select(*BAR_KEY, *carry, *LABELED_VALUES, *spec.names))
     stored = write_series(matrix, f"{output_dir}/{MATRIX_TABLE}", output_format)
     _describe_features(labeled.sparkSession, output_dir, spec)
     _log_audit(audit, spec)
@@ -122,6 +127,15 @@ def publish_latest_features(
     return write_table(current_inputs(deliveries, as_of, spec), f"{output_dir}/{LATEST_TABLE}")
 
 
+def publish_drift_baseline(
+    labeled: DataFrame, output_dir: str, end: dt.date, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Overwrite the distributions of the inputs before ``end``, against which drift is measured."""
+    matrix = feature_matrix(dedupe_dates(labeled.where(F.col("date") < end)), spec)
+    baseline = drift_baseline(pinned(matrix.select(*spec.names)), spec.names)
+    return write_table(baseline, f"{output_dir}/{BASELINE_TABLE}")
+
+
 def publish_manifest(configs: DataFrame, output_dir: str) -> DataFrame:
     """Set the invalid saved configs aside with a reason, and store the manifest of the others."""
     write_table(feature_configs.rejected_configs(configs), f"{output_dir}/{REJECTED_CONFIGS_TABLE}")

@@ -1,19 +1,18 @@
 """Jobs that act on evaluation results: retrain where the gate says so, and promote on merit."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.scores import is_hit
 from barflow.models import direction, per_symbol
 from barflow.operators.conform import keep_symbols
-from barflow.operators.contests import decide_stages
+from barflow.operators.contests import best_challenger, challenger_records, restaged
 from barflow.operators.folds import settled_before
 from barflow.operators.gates import retraining_gate
 from barflow.operators.predictions import scored_predictions
-from barflow.operators.registry import CHAMPION, RETIRED, fetch_registry, reigning_champion
+from barflow.operators.registry import CHAMPION, RETIRED, reigning_champion
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.schemas import MODELS
 from barflow.sources.workspace import pinned, small_frame
@@ -26,9 +25,6 @@ REGISTRY_TABLE, PROMOTIONS_TABLE = "model_registry", "promotions"
 
 MIN_HOLDOUT_LEAD = 3
 
-_STAGE_COLUMNS = (
-    "model_id bigint, old_stage string, new_stage string, shared_rows bigint, hit_lead bigint"
-)
 _PROMOTION_COLUMNS = "promoted_id bigint, retired_id bigint, shared_rows bigint, hit_lead bigint"
 
 log = logging.getLogger(__name__)
@@ -52,7 +48,7 @@ def retrain_failing_symbols(
     It learns from the days before the champion's recent ones, and is accepted and stored only if
     it clearly beats the champion on those recent days. Returns one row per trial.
     """
-    champion = reigning_champion(fetch_registry(models))
+    champion = reigning_champion(models)
     own_log = predictions.where(F.col("model_id") == champion)
     gate = retraining_gate(scored_predictions(own_log, labeled, "daily_return"))
     failing = gate.where(F.col("decision").startswith("retrain"))
@@ -86,26 +82,7 @@ def registry_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def promotions_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The record of which model replaced which."""
     path = f"{output_dir}/{PROMOTIONS_TABLE}"
-    return KeyedTable(spark, path, _PROMOTION_COLUMNS, ["promoted_id", "retired_id"])
-
-
-def restaged(registry: Sequence[Row], stages: Sequence[Row]) -> list[Row]:
-    """The registry with the new stages that :func:`decide_stages` gave its models."""
-    new_stage = {row.model_id: row.new_stage for row in stages}
-    return [Row(**model.asDict() | {"stage": new_stage[model.model_id]}) for model in registry]
-
-
-def promotion_in(stages: Sequence[Row]) -> Row | None:
-    """Who took over from whom, and on what evidence; ``None`` if the champion stays."""
-    moved = {row.new_stage: row for row in stages if row.new_stage != row.old_stage}
-    if not moved:
-        return None
-    return Row(
-        promoted_id=moved[CHAMPION].model_id,
-        retired_id=moved[RETIRED].model_id,
-        shared_rows=moved[CHAMPION].shared_rows,
-        hit_lead=moved[CHAMPION].hit_lead,
-    )
+    return KeyedTable(spark, path, _PROMOTION_COLUMNS, ["promoted_id"])
 
 
 def promote_best_challenger(
@@ -114,17 +91,33 @@ def promote_best_challenger(
     """Let the best challenger replace the champion if it has earned it; returns every stage.
 
     Both stage changes are one upsert of the stored registry, so it never shows two champions or
-    none. A promotion is recorded under the two models' ids, and so only once.
+    none, and a promotion is recorded once. If the stored registry has already retired the champion
+    of ``models``, those are out of date: the verdict on them is returned, but changes no stored
+    stage.
     """
-    spark = models.sparkSession
-    registry = fetch_registry(models)
-    stages = decide_stages(scored_predictions(predictions, labeled), registry)
-    new_registry = small_frame(spark, restaged(registry, stages), MODELS.schema)
-    registry_table(spark, output_dir).upsert(new_registry)
-
-    promotion = promotion_in(stages)
-    if promotion is not None:
-        log.info("model %d replaces model %d", promotion.promoted_id, promotion.retired_id)
-        history = promotions_table(spark, output_dir)
-        history.upsert(small_frame(spark, [promotion], history.schema))
-    return small_frame(spark, stages, _STAGE_COLUMNS)
+    spark, champion = models.sparkSession, reigning_champion(models)
+    records = pinned(challenger_records(scored_predictions(predictions, labeled), models, champion))
+    promotion, decided = best_challenger(records), models.withColumn("old_stage", F.col("stage"))
+    if promotion:
+        decided = restaged(decided, F.col("model_id") == champion, RETIRED)
+        decided = restaged(decided, F.col("model_id") == promotion.promoted_id, CHAMPION)
+
+    registry, history = registry_table(spark, output_dir), promotions_table(spark, output_dir)
+    stored = registry.read()
+    if not _has_stage(stored, champion, RETIRED):
+        registry.upsert(registry.differing(decided))
+    else:
+        log.warning("model %d has already been replaced; the stored stages stay", champion)
+        registry.upsert(models.join(stored, "model_id", "left_anti"))
+    if promotion and _has_stage(registry.read(), promotion.promoted_id, CHAMPION):
+        log.info("model %d replaces model %d", promotion.promoted_id, champion)
+        entry = small_frame(spark, [promotion], history.schema)
+        history.upsert(entry.join(history.read(), history.keys, "left_anti"))
+
+    return decided.join(records, F.col("model_id") == F.col("challenger_id"), "left").select(
+        "model_id", "old_stage", F.col("stage").alias("new_stage"), "shared_rows", "hit_lead"
+    )
+
+
+def _has_stage(models: DataFrame, model_id: int | None, stage: str) -> bool:
+    return not models.where((F.col("model_id") == model_id) & (F.col("stage") == stage)).isEmpty()

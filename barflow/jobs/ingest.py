@@ -3,56 +3,92 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.columns import BAR_KEY, BAR_VALUES
+from barflow.columns import BAR_KEY, BAR_VALUES, SYMBOL
 from barflow.functions.rolling import by_date
-from barflow.operators.cleaning import merge_deliveries
-from barflow.operators.conform import Symbols
-from barflow.operators.downloads import parse_downloads, rejected_downloads
+from barflow.operators.calendars import CALENDAR_COLUMNS, bars_before, extended_calendars
+from barflow.operators.cleaning import delivered_days, merge_days
+from barflow.operators.conform import Symbols, keep_symbols
+from barflow.operators.downloads import parse_accepted, rejected_downloads
 from barflow.sources.keyed_table import VERSION, KeyedTable
-from barflow.sources.lookup import Lookup
+from barflow.sources.lookup import LookupOnward
 from barflow.sources.schemas import BAR_COLUMNS
 from barflow.sources.writers import write_table
 
 PARSED_TABLE, QUARANTINE_TABLE = "downloaded_bars", "quarantined_downloads"
-MERGED_TABLE = "merged_bars"
+MERGED_TABLE, CALENDARS_TABLE = "merged_bars", "merged_bar_calendars"
 
 
 def ingest_downloads(downloads: DataFrame, output_dir: str) -> DataFrame:
     """Overwrite the table of typed bars from downloaded text, and quarantine unusable files."""
-    write_table(rejected_downloads(downloads), f"{output_dir}/{QUARANTINE_TABLE}")
-    return write_table(parse_downloads(downloads), f"{output_dir}/{PARSED_TABLE}")
+    rejected = write_table(rejected_downloads(downloads), f"{output_dir}/{QUARANTINE_TABLE}")
+    accepted = downloads.join(rejected.select("file_id"), "file_id", "left_anti")
+    return write_table(parse_accepted(accepted), f"{output_dir}/{PARSED_TABLE}")
 
 
 class MergedBars:
-    """Stored cleaned bars that take in new, late and corrected deliveries without a rewrite."""
+    """Stored cleaned bars that take in new, late and corrected deliveries without a rewrite.
+
+    Of each delivered symbol, a merge reads the bars from the earliest delivered date on, and just
+    as many earlier ones as are needed. So a new day costs the same however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         sources = ", ".join(f"{name}_seq bigint" for name in BAR_VALUES)
-        schema = f"{BAR_COLUMNS}, {sources}, change string"
+        schema = f"{BAR_COLUMNS}, {sources}, changed boolean"
         self.table = KeyedTable(spark, f"{output_dir}/{MERGED_TABLE}", schema, BAR_KEY)
+        # Most merges touch most symbols, so there is little to gain from keeping changes apart.
+        self.calendars = KeyedTable(
+            spark, f"{output_dir}/{CALENDARS_TABLE}", CALENDAR_COLUMNS, SYMBOL, snapshot_every=4
+        )
 
     def merge(
         self, deliveries: DataFrame, version: int | None = None, symbols: Symbols = None
     ) -> int:
         """Make the table equal all deliveries so far cleaned together; returns the version."""
-        stored = self.table.matching(Lookup(deliveries, "symbol"))
-        return self.table.upsert(merge_deliveries(stored, deliveries, symbols), version)
+        self._update_calendars()
+        incoming = keep_symbols(delivered_days(deliveries), symbols)
+        version = self.table.upsert(merge_days(self.reached_by(incoming, 1), incoming), version)
+        self._update_calendars()
+        return version
+
+    def reached_by(self, days: DataFrame, lookback: int, before: int | None = None) -> DataFrame:
+        """The stored bars that ``days`` can change, and ``lookback`` ``final`` ones before."""
+        if self.table.latest_version(before) is None:
+            return self.table.read_versioned(before).withColumn("final", F.lit(False))
+        firsts = days.groupBy("symbol").agg(F.min("date").alias("first_date"))
+        starts = firsts.join(self.calendars.read(), "symbol", "left").select(
+            *firsts.columns, bars_before(F.col("first_date"), lookback).alias("since")
+        )
+        lookup = LookupOnward(starts)
+        bars = lookup.within(self.table.read_versioned(before, lookup.span))
+        return bars.withColumn("final", F.col("date") < F.col("first_date")).drop("first_date")
 
-    def after(self, version: int) -> DataFrame:
-        """All bars as a merge left them, with the ``change`` that it made to each."""
-        change = F.when(F.col(VERSION) == version, F.col("change")).otherwise("unchanged")
-        bars = self.table.read_versioned(before=version + 1)
-        return bars.select(*BAR_KEY, *BAR_VALUES, change.alias("change"))
+    def compared_with(self, version: int) -> DataFrame:
+        """All bars, with their ``change`` since a merge: inserted, updated or unchanged."""
+        values = F.struct(*BAR_VALUES)
+        then = self.table.read(before=version + 1).select(*BAR_KEY, values.alias("then"))
+        change = F.when(F.isnull("then"), "inserted").when(values == F.col("then"), "unchanged")
+        bars = self.table.read().join(then, list(BAR_KEY), "left")
+        return bars.select(*BAR_KEY, *BAR_VALUES, change.otherwise("updated").alias("change"))
 
     def changed_series(self, version: int, lookback: int, lookahead: int) -> DataFrame:
-        """The bars of the symbols that a merge changed, for tables derived from them.
+        """The bars around those that a merge changed, for tables derived from them.
 
         A derived row that reads ``lookback`` earlier and ``lookahead`` later bars is ``stale``
-        if one of those changed. Only stale rows need to be written again.
+        if one of those changed. Only stale rows need to be written again, and only they are sure
+        to have all their neighbors here.
         """
-        changed = F.col("change") != "unchanged"
-        bars = self.after(version)
-        if self.table.latest_version(before=version) is not None:
-            bars = Lookup(self.table.written_by(version).where(changed), "symbol").within(bars)
-        reach = by_date(bars).rowsBetween(-lookback, lookahead)
-        return bars.withColumn("stale", F.bool_or(changed).over(reach)).drop("change")
+        bars = self.table.written_by(version).where("changed")
+        if self.table.latest_version(before=version) is None:
+            return bars.select(*BAR_KEY, *BAR_VALUES, F.lit(True).alias("stale"))
+        bars = self.reached_by(bars, lookback + lookahead, before=version + 1)
+        changed = (F.col(VERSION) == version) & F.col("changed")
+        stale = F.bool_or(changed).over(by_date(bars).rowsBetween(-lookback, lookahead))
+        return bars.select(*BAR_KEY, *BAR_VALUES, stale.alias("stale"))
+
+    def _update_calendars(self) -> None:
+        """Enter the days of the last merge, unless that has been done."""
+        version = self.table.latest_version()
+        if version != self.calendars.latest_version():
+            merged = self.table.written_by(version)
+            self.calendars.upsert(extended_calendars(self.calendars.read(), merged), version)

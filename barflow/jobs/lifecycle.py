@@ -1,12 +1,19 @@
-"""The whole model lifecycle, one day at a time: ingest, predict, settle, monitor, retrain, promote.
+"""The whole model lifecycle: ingest, predict, settle, monitor, retrain and promote.
 
-Every table is upserted under the day's number, and the run log is written last. After a failure
-the same day is run again: finished steps are skipped, and the others see the state they saw before.
+Every day, the serving models predict from the bars of that day as they were known on it, and labels
+are attached when they arrive. On review days the gates decide about retraining and promotion.
+
+Between two reviews the models do not change. So a run that has many days to catch up on replays
+them together, and stores just what a run on each of those days would have stored.
+
+Every table is upserted under the number of a step's last day, and the run log is written last.
+After a failure the step is run again: finished writes are skipped, and the others see the state
+that they saw before.
 """
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,54 +22,70 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY, PREDICTION_KEY
 from barflow.functions.numeric import all_present
 from barflow.functions.scores import is_hit, share
-from barflow.jobs.governance import promotion_in, registry_table, restaged
+from barflow.jobs.governance import promotions_table, registry_table
 from barflow.jobs.ingest import MergedBars
-from barflow.jobs.serving import usable_models
+from barflow.jobs.serving import REPLAY_COLUMNS, usable_models
 from barflow.models.linear import fit_logistic
-from barflow.operators.conform import HISTORY_DAYS, Symbols
-from barflow.operators.contests import MIN_SHARED_ROWS, decide_stages
-from barflow.operators.drift import PSI_LIMIT, population_stability
+from barflow.operators.conform import HISTORY_DAYS, Symbols, keep_symbols
+from barflow.operators.contests import (
+    MIN_SHARED_ROWS,
+    best_challenger,
+    challenger_records,
+    restaged,
+)
+from barflow.operators.drift import PSI_LIMIT, exact_edges, population_stability
 from barflow.operators.features import add_features
-from barflow.operators.labels import add_labels
+from barflow.operators.point_in_time import (
+    add_known_day,
+    add_settlement,
+    daily_versions,
+    served_inputs,
+    stored_versions,
+)
 from barflow.operators.registry import (
     CHALLENGER,
     CHAMPION,
-    fetch_registry,
-    model_defect,
+    RETIRED,
     reigning_champion,
     score_with,
+    serving_models,
 )
-from barflow.operators.sketches import decile_edges
 from barflow.sources.keyed_table import KeyedTable
-from barflow.sources.schemas import MODELS, PREDICTION_KEY_COLUMNS, feature_columns
-from barflow.sources.workspace import pinned, small_frame
+from barflow.sources.lookup import Lookup, Span
+from barflow.sources.schemas import MODELS, feature_columns
+from barflow.sources.workspace import cached, pinned, small_frame
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
-_OUTCOME_COLUMNS = f"{PREDICTION_KEY_COLUMNS}, probability double, predicted_on date, target int"
 _LOG_COLUMNS = (
     "run_day date, new_predictions bigint, settled bigint, pending bigint, champion_id bigint, "
-    "champion_accuracy double, max_psi double, retrain_reason string, retrained_id bigint, "
-    "promoted_id bigint"
+    "reviewed boolean, champion_accuracy double, max_psi double, retrain_reason string, "
+    "retrained_id bigint, promoted_id bigint"
 )
-_RETRAINED_PREFIX = "retrained-"
+_DAY = dt.timedelta(1)
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Policy:
-    """When retraining is justified.
+    """When models are reviewed, retrained and dismissed.
 
     Attributes:
+        review_days: The days from one review to the next; 1 for a daily review. Reviews fall on
+            fixed dates, and on Sundays if this is a number of weeks.
         window_days: The recent period on which models and inputs are assessed.
         baseline_days: The period before it, against which inputs are compared.
+        training_days: The recent period from which a new model learns.
         min_accuracy: The champion is failing at or below this.
         max_psi: An input has drifted above this stability index.
-        trial_days: How long a retrained model gets to prove itself before another is trained.
+        trial_days: How long a challenger gets to win before it is retired. While one is on
+            trial, no other is trained.
     """
 
+    review_days: int = 28
     window_days: int = 56
     baseline_days: int = 365
+    training_days: int = HISTORY_DAYS
     min_accuracy: float = 0.5
     max_psi: float = PSI_LIMIT
     trial_days: int = 28
@@ -83,152 +106,182 @@ class Lifecycle:
         self.inputs = KeyedTable(
             spark, f"{output_dir}/inputs", f"{feature_columns(spec)}, target int", BAR_KEY
         )
-        self.outcomes = KeyedTable(
-            spark, f"{output_dir}/outcomes", _OUTCOME_COLUMNS, PREDICTION_KEY
-        )
+        self.outcomes = KeyedTable(spark, f"{output_dir}/outcomes", REPLAY_COLUMNS, PREDICTION_KEY)
         self.registry = registry_table(spark, output_dir)
+        self.promotions = promotions_table(spark, output_dir)
         self.run_log = KeyedTable(spark, f"{output_dir}/run_log", _LOG_COLUMNS, ["run_day"])
 
     def run(
-        self, days: Iterable[dt.date], deliveries: DataFrame, symbols: Symbols, models: DataFrame
+        self,
+        start: dt.date,
+        end: dt.date,
+        deliveries: DataFrame,
+        symbols: Symbols,
+        models: DataFrame,
     ) -> DataFrame:
-        """Run the evenings of ``days`` that have not been run, and return the log of all days.
+        """Run the days of ``[start, end)`` that have not been run, and return the log of all days.
 
-        Each run catches up on all that was fetched since the last, so the first loads the whole
-        history. ``models`` seeds the registry on that first run. A day that was begun earlier is
-        finished first, whether or not it is among ``days``.
+        The first run loads the history before ``start`` without predicting it, and seeds the
+        registry from ``models``. Later runs go on from the last finished day. In the log,
+        ``settled`` and ``pending`` count all predictions so far.
         """
-        begun = self.bars.table.latest_version()
-        for day in sorted([*days, dt.date.fromordinal(begun)] if begun else days):
-            if day.toordinal() >= self.run_log.next_version():
-                self._ingest(day, deliveries, symbols)
-                self._manage_models(day, models)
+        if self.registry.latest_version() is None:
+            rival = (F.col("stage") == CHAMPION) & (F.col("model_id") != reigning_champion(models))
+            self.registry.upsert(restaged(models, rival, RETIRED))
+        days, begun = _days(start, end - _DAY), self.bars.table.latest_version()
+        stops = [dt.date.fromordinal(begun)] if begun else []
+        for last in (*stops, *filter(self._is_review_day, days), *days[-1:]):
+            if last.toordinal() >= self.run_log.next_version():
+                self._advance(start, last, keep_symbols(deliveries, symbols))
         return self.run_log.read()
 
-    def _manage_models(self, day: dt.date, seed_models: DataFrame) -> None:
-        version, last_run = day.toordinal(), self.run_log.latest_version()
-        registry = fetch_registry(self.registry.read(before=version) if last_run else seed_models)
-        champion = reigning_champion(registry)
-
-        inputs = self._recent(self.inputs.read(), day, HISTORY_DAYS)
-        self._predict_and_settle(inputs, day, usable_models(registry, self.spec))
-        outcomes = pinned(self._recent(self.outcomes.read(), day))
-        health, max_psi = self._health(outcomes, day, champion), self._input_drift(inputs, day)
-
-        stages = decide_stages(outcomes.where("target IS NOT NULL"), registry)
-        promotion = promotion_in(stages)
-        registry = restaged(registry, stages)
-        reason = None if promotion else self._retrain_reason(day, registry, health, max_psi)
-        retrained = self._retrain(inputs, day, registry) if reason else None
-        if retrained:
-            registry.append(retrained)
-        self.registry.upsert(small_frame(self.spark, registry, MODELS.schema), version)
-
-        entry = Row(
-            run_day=day,
-            new_predictions=health.new_predictions,
-            settled=health.settled,
-            pending=health.pending,
-            champion_id=champion,
-            champion_accuracy=health.champion_accuracy,
-            max_psi=max_psi,
-            retrain_reason=reason,
-            retrained_id=retrained.model_id if retrained else None,
-            promoted_id=promotion.promoted_id if promotion else None,
-        )
-        self.run_log.upsert(small_frame(self.spark, [entry], _LOG_COLUMNS), version)
-        log.info("finished %s", entry.asDict())
+    def _is_review_day(self, day: dt.date) -> bool:
+        return day.toordinal() % self.policy.review_days == 0
 
-    def _recent(self, rows: DataFrame, day: dt.date, days: int | None = None) -> DataFrame:
-        start = day - dt.timedelta(days or self.policy.window_days)
-        return rows.where((F.col("date") > start) & (F.col("date") <= day))
+    def _advance(self, start: dt.date, last: dt.date, deliveries: DataFrame) -> None:
+        version, log_so_far = last.toordinal(), self.run_log.read()
+        began, previous = log_so_far.agg(F.min("run_day"), F.max(F.struct("*"))).first()
+        first = previous.run_day + _DAY if previous else start
+        registry = self.registry.read(before=version)
+        champion, serving = reigning_champion(registry), usable_models(registry, self.spec)
 
-    def _ingest(self, day: dt.date, deliveries: DataFrame, symbols: Symbols) -> None:
-        """Merge the new deliveries, and revise the features and labels that they affect."""
-        version, last_run = day.toordinal(), self.run_log.latest_version()
-        arrived = deliveries.where(F.to_date("fetched_at") <= day)
-        if last_run:
-            arrived = arrived.where(F.to_date("fetched_at") > dt.date.fromordinal(last_run))
-        self.bars.merge(arrived, version, symbols)
+        arrived = add_known_day(deliveries, first if previous else None, last + _DAY)
+        self.bars.merge(arrived, version)
+        with cached(self._revised_inputs(arrived, version)) as revised:
+            self.inputs.upsert(revised, version, remove_if=~all_present(self.spec.names))
+            self._settle(self._predict(arrived, first, version, serving), revised, version)
 
+        entries = self._count_outcomes(first, last, previous)
+        if self._is_review_day(last):
+            entries[-1] |= self._review(last, began or start, registry, champion, serving)
+        columns = self.run_log.schema.names
+        rows = [[*map(({"champion_id": champion} | entry).get, columns)] for entry in entries]
+        self.run_log.upsert(small_frame(self.spark, rows, _LOG_COLUMNS), version)
+        log.info("finished %s", entries[-1])
+
+    def _revised_inputs(self, arrived: DataFrame, version: int) -> DataFrame:
+        """The features and labels that a merge affects, and the day a later bar first came."""
+        known = arrived.groupBy(*BAR_KEY).agg(F.min("known_on").alias("known_on"))
         series = self.bars.changed_series(version, lookback=self.spec.warmup, lookahead=1)
-        revised = add_features(add_labels(series), self.spec).where("stale")
-        revised = revised.withColumn("target", F.when(F.col("has_next"), F.col("target")))
-        self.inputs.upsert(revised, version, remove_if=~all_present(self.spec.names))
+        labeled = add_settlement(series.join(known, list(BAR_KEY), "left"))
+        revised = add_features(labeled, self.spec).where("stale")
+        return revised.withColumnRenamed("settled_on", "labeled_on")
 
-    def _predict_and_settle(self, inputs: DataFrame, day: dt.date, models: Sequence[Row]) -> None:
-        """Score the recent bars that a model has not scored, and attach the labels now known.
+    def _predict(
+        self, arrived: DataFrame, first: dt.date, version: int, models: Sequence[Row]
+    ) -> DataFrame:
+        """Score each bar that came on its own day, when its label cannot have been known."""
+        eve = F.lit(first - _DAY)
+        earlier = self.bars.reached_by(arrived, self.spec.warmup + 1, before=version)
+        versions = daily_versions(arrived, F.greatest("known_on", eve))
+        versions = pinned(versions.unionByName(stored_versions(earlier, eve)))
+        inputs = served_inputs(versions, self.spec)
+        since = [(m.model_id, max(first, m.registered_at.date())) for m in models]
+        serves_from = F.broadcast(small_frame(self.spark, since, "model_id bigint, since date"))
+        scored = score_with(inputs, models).join(serves_from, "model_id")
+        return scored.where("date >= since").drop("since")
 
-        A prediction is never revised, and no model scores a bar from before its registration.
-        """
-        logged = self._recent(self.outcomes.read(), day, HISTORY_DAYS)
-        registered = F.create_map(
-            *(F.lit(part) for m in models for part in (m.model_id, m.registered_at.date()))
-        ).cast("map<bigint, date>")
-        fresh = (
-            score_with(self._recent(inputs, day), models)
-            .where(F.col("date") >= registered[F.col("model_id")])
-            .join(logged, list(PREDICTION_KEY), "left_anti")
-            .select(*PREDICTION_KEY, "probability", F.lit(day).alias("predicted_on"))
-        )
-        predictions = logged.unionByName(fresh, allowMissingColumns=True)
-        settled = predictions.withColumnRenamed("target", "logged_target").join(
-            inputs.select(*BAR_KEY, "target"), list(BAR_KEY), "left"
+    def _settle(self, fresh: DataFrame, revised: DataFrame, version: int) -> None:
+        """Attach new and corrected labels to predictions of any age. No prediction is revised."""
+        logged = self.outcomes.matching(Lookup(revised, *BAR_KEY), before=version)
+        predictions = logged.drop("target").unionByName(fresh, allowMissingColumns=True)
+        settled = predictions.join(revised.select(*BAR_KEY, "labeled_on", "target"), list(BAR_KEY))
+        settled = settled.withColumn("settled_on", F.coalesce("settled_on", "labeled_on"))
+        self.outcomes.upsert(settled, version)
+
+    def _count_outcomes(self, first: dt.date, last: dt.date, previous: Row | None) -> list[dict]:
+        written = self.outcomes.written_by(last.toordinal())
+        events = written.unpivot([], ["date", "settled_on"], "event", "day")
+        tallies = events.where(F.col("day") >= first).groupBy("event", "day").count().collect()
+        counts = {(event, day): count for event, day, count in tallies}
+        settled, pending = (previous.settled, previous.pending) if previous else (0, 0)
+        entries = []
+        for day in _days(first, last):
+            made, closed = counts.get(("date", day), 0), counts.get(("settled_on", day), 0)
+            settled, pending = settled + closed, pending + made - closed
+            totals = {"new_predictions": made, "settled": settled, "pending": pending}
+            entries.append({"run_day": day, "reviewed": self._is_review_day(day)} | totals)
+        return entries
+
+    def _review(
+        self,
+        day: dt.date,
+        began: dt.date,
+        registry: DataFrame,
+        champion: int | None,
+        serving: Sequence[Row],
+    ) -> dict:
+        """Promote, retire and retrain in one upsert of the registry; returns what to log."""
+        recent = self.outcomes.read(span=_last_days(day, self.policy.window_days))
+        recent = recent.where("target IS NOT NULL")
+        own = recent.where(F.col("model_id") == champion)
+        record, accuracy = own.agg(F.count("*"), share(is_hit())).first()
+        max_psi = self._input_drift(day)
+        promotion = best_challenger(challenger_records(recent, registry, champion))
+
+        cutoff = day - dt.timedelta(self.policy.trial_days - 1)
+        trial_over = F.greatest(F.to_date("registered_at"), F.lit(began)) <= cutoff
+        on_trial = any(
+            m.stage == CHALLENGER and max(m.registered_at.date(), began) > cutoff for m in serving
         )
-        is_news = (F.col("predicted_on") == day) | ~F.equal_null("target", "logged_target")
-        self.outcomes.upsert(settled.where(is_news), day.toordinal())
-
-    def _health(self, outcomes: DataFrame, day: dt.date, champion: int | None) -> Row:
-        champion_hit = F.when(F.col("model_id") == champion, is_hit())
-        return outcomes.agg(
-            F.count_if(F.col("predicted_on") == day).alias("new_predictions"),
-            F.count("target").alias("settled"),
-            F.count_if(F.isnull("target")).alias("pending"),
-            F.count(champion_hit).alias("champion_settled"),
-            share(champion_hit).alias("champion_accuracy"),
-        ).first()
-
-    def _input_drift(self, inputs: DataFrame, day: dt.date) -> float | None:
+        reason = None
+        if not promotion and all(model.model_id != champion for model in serving):
+            reason = "no_champion"
+        elif not promotion and not on_trial:
+            failing = record >= MIN_SHARED_ROWS and accuracy <= self.policy.min_accuracy
+            drifting = max_psi is not None and max_psi > self.policy.max_psi
+            reason = "accuracy" if failing else "drift" if drifting else None
+        retrained = self._retrain(day, registry) if reason else None
+        if retrained and reason == "no_champion":
+            promotion = Row(promoted_id=retrained.model_id, retired_id=champion, shared=0, lead=0)
+
+        dismissed = (F.col("stage") == CHALLENGER) & trial_over
+        newcomer = small_frame(self.spark, [retrained] if retrained else [], MODELS.schema)
+        stages = restaged(serving_models(registry), dismissed, RETIRED).unionByName(newcomer)
+        if promotion:
+            stages = restaged(stages, F.col("stage") == CHAMPION, RETIRED)
+            stages = restaged(stages, F.col("model_id") == promotion.promoted_id, CHAMPION)
+            record_row = small_frame(self.spark, [promotion], self.promotions.schema)
+            self.promotions.upsert(record_row, day.toordinal())
+        self.registry.upsert(stages, day.toordinal())
+        return {
+            "champion_accuracy": accuracy,
+            "max_psi": max_psi,
+            "retrain_reason": reason,
+            "retrained_id": retrained and retrained.model_id,
+            "promoted_id": promotion and promotion.promoted_id,
+        }
+
+    def _input_drift(self, day: dt.date) -> float | None:
         """The highest stability index of any input, recent days against the baseline."""
-        days = self.policy.window_days + self.policy.baseline_days
-        inputs, names = self._recent(inputs, day, days), self.spec.names
+        days, names = self.policy.window_days + self.policy.baseline_days, self.spec.names
         is_recent = F.col("date") > day - dt.timedelta(self.policy.window_days)
-        edges = decile_edges(inputs.where(~is_recent), names)
-        stability = population_stability(inputs, names, edges, F.when(is_recent, "recent"))
-        return stability.agg(F.max("psi")).first()[0]
+        with cached(self.inputs.read(span=_last_days(day, days))) as inputs:
+            edges = exact_edges(inputs.where(~is_recent), names)
+            stability = population_stability(inputs, names, edges, F.when(is_recent, "recent"))
+            return stability.agg(F.max("psi")).first()[0]
 
-    def _retrain_reason(
-        self, day: dt.date, registry: Sequence[Row], health: Row, max_psi: float | None
-    ) -> str | None:
-        on_trial = any(
-            (model.model_name or "").startswith(_RETRAINED_PREFIX)
-            and (day - model.registered_at.date()).days < self.policy.trial_days
-            for model in registry
-        )
-        if on_trial:
-            return None
-        if not self._has_working_champion(registry):
-            return "no_champion"
-        has_record = health.champion_settled >= MIN_SHARED_ROWS
-        if has_record and health.champion_accuracy <= self.policy.min_accuracy:
-            return "accuracy"
-        return "drift" if max_psi is not None and max_psi > self.policy.max_psi else None
-
-    def _has_working_champion(self, registry: Sequence[Row]) -> bool:
-        return any(m.stage == CHAMPION and not model_defect(m, self.spec.names) for m in registry)
-
-    def _retrain(self, inputs: DataFrame, day: dt.date, registry: Sequence[Row]) -> Row | None:
-        """A new registry entry. It starts as a challenger unless there is nobody to challenge."""
-        labeled = pinned(inputs.where("target IS NOT NULL"))
+    def _retrain(self, day: dt.date, registry: DataFrame) -> Row | None:
+        """A new challenger that serves from the next day on."""
+        inputs = self.inputs.read(span=_last_days(day, self.policy.training_days))
+        labeled = pinned(inputs.where("target IS NOT NULL").hint("rebalance"))
         model = fit_logistic(labeled, self.spec.names, F.col("target"))
         if model is None:
             return None
         intercept, slopes = model.unscaled()
         return Row(
-            model_id=max((entry.model_id for entry in registry), default=0) + 1,
-            model_name=f"{_RETRAINED_PREFIX}{day}",
-            stage=CHALLENGER if self._has_working_champion(registry) else CHAMPION,
-            registered_at=dt.datetime.combine(day, dt.time.max),
+            model_id=(registry.agg(F.max("model_id")).first()[0] or 0) + 1,
+            model_name=f"retrained-{day}",
+            stage=CHALLENGER,
+            registered_at=dt.datetime.combine(day + _DAY, dt.time()),
             intercept=intercept,
             weights=list(zip(model.features, slopes)),
         )
+
+
+def _days(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(offset) for offset in range((last - first).days + 1)]
+
+
+def _last_days(day: dt.date, count: int) -> Span:
+    return day - dt.timedelta(count - 1), day

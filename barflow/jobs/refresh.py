@@ -62,10 +62,25 @@ def refresh_bars(
     leave nothing to learn from raises ``ValueError`` before it touches the earlier tables.
     """
     deliveries = _read_deliveries(spark, source, symbols, source_format)
+    in_range = deliveries.where(dated_within(*history_range(as_of or dt.date.today())))
+    return store_bars(in_range, output_dir, symbols, output_format)
+
+
+def store_bars(
+    deliveries: DataFrame,
+    output_dir: str,
+    symbols: Symbols = None,
+    output_format: str = "parquet",
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Overwrite the cleaned and the labeled table from all ``deliveries``; returns the labeled.
+
+    ``carry`` names further columns to keep from each day's last delivery.
+    """
     values = value_columns(deliveries)
     missing = checks.null_counts(values)
-    in_range = deliveries.where(dated_within(*history_range(as_of or dt.date.today())))
-    days = collapse_days(in_range, F.count("*").alias("deliveries"), *named(missing))
+    measures = {"deliveries": F.count("*")} | {name: F.max_by(name, "seq") for name in carry}
+    days = collapse_days(deliveries, *named(measures | missing))
 
     # Placed after the collapse, a shuffle join with the symbols meets no skew. If the symbols are
     # few enough to broadcast, the optimizer moves the join down to the scan.
@@ -73,8 +88,8 @@ def refresh_bars(
         findings = _inspect(bars, list(missing))
         _log_findings(findings)
         _require_usable(findings)
-        cleaned = bars.select(*BAR_KEY, *values)
-        labeled = drop_unlabeled(bars).select(*BAR_KEY, *values, *LABELS)
+        cleaned = bars.select(*BAR_KEY, *carry, *values)
+        labeled = drop_unlabeled(bars).select(*cleaned.columns, *LABELS)
         write_series(cleaned, f"{output_dir}/{CLEANED_TABLE}", output_format)
         return write_series(labeled, f"{output_dir}/{LABELED_TABLE}", output_format)
 

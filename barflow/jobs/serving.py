@@ -2,15 +2,24 @@
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from barflow.columns import PREDICTION_KEY
+from barflow.columns import BAR_KEY, PREDICTION_KEY, SYMBOL
 from barflow.jobs.features import current_inputs
+from barflow.operators.cleaning import collapse_days, forward_fill
+from barflow.operators.conform import Symbols, keep_symbols
 from barflow.operators.evaluation import monthly_scorecard
+from barflow.operators.gates import serving_snapshot
+from barflow.operators.point_in_time import (
+    add_known_day,
+    add_settlement,
+    daily_versions,
+    served_inputs,
+)
 from barflow.operators.predictions import is_valid, prediction_outcomes, scored_predictions
-from barflow.operators.registry import fetch_registry, model_defect, score_with, serving_models
+from barflow.operators.registry import model_defect, reigning_champion, score_with, serving_models
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.monthly import replace_months
 from barflow.sources.schemas import PREDICTION_KEY_COLUMNS
@@ -19,8 +28,10 @@ from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 PREDICTIONS_TABLE, SCORECARD_TABLE = "daily_predictions", "model_scorecard"
 OUTCOMES_TABLE, INVALID_TABLE = "prediction_outcomes", "invalid_predictions"
+REPLAY_TABLE, SNAPSHOT_TABLE = "replayed_predictions", "serving_snapshot"
 
 _PREDICTION_COLUMNS = f"{PREDICTION_KEY_COLUMNS}, probability double, predicted_class int"
+REPLAY_COLUMNS = f"{_PREDICTION_COLUMNS}, settled_on date, target int"
 _OUTCOME_COLUMNS = (
     f"{PREDICTION_KEY_COLUMNS}, prediction_id bigint, probability double, predicted_class int, "
     "target int, status string, wait_days int"
@@ -29,10 +40,10 @@ _OUTCOME_COLUMNS = (
 log = logging.getLogger(__name__)
 
 
-def usable_models(registry: Sequence[Row], spec: FeatureSpec) -> list[Row]:
+def usable_models(models: DataFrame, spec: FeatureSpec) -> list[Row]:
     """The champions and challengers that can score these features. The others are logged."""
     usable = []
-    for model in serving_models(registry):
+    for model in serving_models(models).collect():
         defect = model_defect(model, spec.names)
         if defect:
             log.warning("model %d (%s) cannot score: %s", model.model_id, model.model_name, defect)
@@ -48,14 +59,54 @@ def score_latest(
     as_of: dt.date,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Log every serving model's prediction for each symbol's newest bar; returns the whole log."""
+    """Log every serving model's prediction for each symbol's newest bar, and return those."""
     inputs = current_inputs(deliveries, as_of, spec).where("ready")
     path = f"{output_dir}/{PREDICTIONS_TABLE}"
     table = KeyedTable(deliveries.sparkSession, path, _PREDICTION_COLUMNS, PREDICTION_KEY)
-    table.upsert(score_with(inputs, usable_models(fetch_registry(models), spec)))
+    return table.written_by(table.upsert(score_with(inputs, usable_models(models, spec))))
+
+
+def replay_predictions(
+    deliveries: DataFrame,
+    models: DataFrame,
+    output_dir: str,
+    as_of: dt.date,
+    symbols: Symbols = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Store what the serving models would have predicted on each day before ``as_of``.
+
+    A bar is predicted on its own day from what was known then, or never. ``settled_on`` is the day
+    on which its label first existed, and ``target`` the label after all corrections so far.
+    """
+    known = add_known_day(deliveries, None, as_of)
+    versions = keep_symbols(daily_versions(known, F.col("known_on")), symbols)
+    days = keep_symbols(collapse_days(known, F.min("known_on").alias("known_on")), symbols)
+    labels = add_settlement(forward_fill(days)).select(*BAR_KEY, "settled_on", "target")
+    inputs = served_inputs(versions, spec).join(labels, list(BAR_KEY))
+    path = f"{output_dir}/{REPLAY_TABLE}"
+    table = KeyedTable(models.sparkSession, path, REPLAY_COLUMNS, PREDICTION_KEY)
+    table.replace(score_with(inputs, usable_models(models, spec), "settled_on", "target"))
     return table.read()
 
 
+def publish_snapshot(
+    predictions: DataFrame,
+    labeled: DataFrame,
+    models: DataFrame,
+    instruments: DataFrame,
+    output_dir: str,
+    as_of: dt.date,
+) -> DataFrame:
+    """Replace, all at once, the table of the champion's current prediction for every symbol."""
+    champion = reigning_champion(models)
+    outcomes = prediction_outcomes(predictions.where(F.col("model_id") == champion), labeled, as_of)
+    snapshot = serving_snapshot(outcomes, instruments, champion, as_of)
+    path = f"{output_dir}/{SNAPSHOT_TABLE}"
+    table = KeyedTable(models.sparkSession, path, snapshot.schema, SYMBOL)
+    return table.written_by(table.replace(snapshot))
+
+
 def settle_predictions(
     predictions: DataFrame, labeled: DataFrame, output_dir: str, as_of: dt.date
 ) -> DataFrame:

@@ -28,8 +28,8 @@ def train_logistic(
     labeled: DataFrame, output_dir: str, split: dt.date, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Fit a logistic regression before ``split``, store it, and score the rest as loaded again."""
-    training, test = direction.split_in_time(pinned(direction.examples(labeled, spec)), split)
-    model = fit_logistic(training, spec.names, F.col("target"))
+    training, test = direction.split_in_time(direction.examples(labeled, spec), split)
+    model = fit_logistic(pinned(training), spec.names, F.col("target"))
     if model is None:
         return _unscored(test)
     spark, path = labeled.sparkSession, f"{output_dir}/{LOGISTIC_MODEL}"

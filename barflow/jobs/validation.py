@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators.quality import schema_report, validation_report
-from barflow.sources.readers import read_table
+from barflow.sources.readers import read_table, stored_types
 from barflow.sources.schemas import LABELED_BARS
 from barflow.sources.writers import write_table
 
@@ -23,15 +23,16 @@ def validate_labeled(
     output_dir: str | None = None,
     symbol: str | None = None,
 ) -> DataFrame:
-    """Log the table's columns and types, and return its quality report, one row per series.
+    """Log the columns and types as stored, and return its quality report, one row per series.
 
     With ``output_dir``, both are also stored, in the format of the source. ``symbol`` names the
     series of a file that has no symbol column.
     """
     labeled = read_table(spark, source, LABELED_BARS, source_format, symbol)
-    log.info("columns of %s: %s", source, ", ".join(map(" ".join, labeled.dtypes)))
+    columns = stored_types(spark, source, source_format)
+    log.info("columns of %s: %s", source, ", ".join(map(" ".join, columns)))
     report = validation_report(labeled, as_of or dt.date.today())
     if output_dir is None:
         return report
-    write_table(schema_report(labeled), f"{output_dir}/{COLUMNS_TABLE}", source_format)
+    write_table(schema_report(spark, columns), f"{output_dir}/{COLUMNS_TABLE}", source_format)
     return write_table(report, f"{output_dir}/{REPORT_TABLE}", source_format)

@@ -1,22 +1,26 @@
 """Platt scaling: how over- or under-confident each model's logged probabilities are."""
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.scores import sigmoid, went_up
 from barflow.models.newton import Coefficients, minimize
-from barflow.operators.registry import MAX_MODELS
-from barflow.sources.workspace import collect_small, pinned, small_frame
+from barflow.sources.workspace import pinned, small_frame
 
 _LEAST_PROBABILITY = 1e-6
+_MODELS_AT_ONCE = 1000
 
 
 def recalibration(scored: DataFrame) -> DataFrame:
     """Per model, the slope and intercept that best correct its log-odds, and the loss saved.
 
     A slope below 1 means overconfidence. A unit ridge keeps the fit finite even for a model that
-    separates the classes perfectly. All models are fitted in the same aggregation passes.
+    separates the classes perfectly. A thousand models at a time share their aggregation passes.
     """
     stated = F.least(
         F.greatest("probability", F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY)
@@ -26,10 +30,14 @@ def recalibration(scored: DataFrame) -> DataFrame:
             F.count("*").alias("n"), F.count_if(went_up()).alias("ups")
         )
     )
-    models = collect_small(levels.select("model_id").distinct(), MAX_MODELS, "models in the log")
-    ridges = {model.model_id: np.ones(2) for model in models}
-    solved = minimize(lambda trials: _summed_terms(_corrected(levels, trials)), ridges)
+    models = (model for (model,) in levels.select("model_id").distinct().toLocalIterator())
+    reports = [_fit_and_report(levels, some) for some in batched(models, _MODELS_AT_ONCE)]
+    return reduce(DataFrame.unionAll, reports or [_fit_and_report(levels, ())])
 
+
+def _fit_and_report(levels: DataFrame, models: Sequence[int]) -> DataFrame:
+    ridges = dict.fromkeys(models, np.ones(2))
+    solved = minimize(lambda trials: _summed_terms(_corrected(levels, trials)), ridges)
     rows = F.sum("n")
     return (
         _corrected(levels, solved)
@@ -45,7 +53,7 @@ def recalibration(scored: DataFrame) -> DataFrame:
 
 
 def _corrected(levels: DataFrame, fits: Coefficients) -> DataFrame:
-    """Add each model's line and the corrected ``score``. The number of models was checked."""
+    """The rows of one batch of models, with each one's line and the corrected ``score``."""
     rows = [(model, *fit.tolist()) for model, fit in fits.items()]
     lines = small_frame(levels.sparkSession, rows, "model_id long, intercept double, slope double")
     corrected = levels.join(F.broadcast(lines), "model_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, BAR_VALUES, SYMBOL
 from barflow.functions.rolling import by_date, carry_forward
-from barflow.operators.conform import Symbols, keep_symbols, normalize_date
+from barflow.operators.conform import normalize_date
 
 
 def value_columns(bars: DataFrame) -> list[str]:
@@ -75,36 +75,39 @@ def clean_bars(deliveries: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame
     return forward_fill(collapse_days(deliveries, keys=keys), keys=keys)
 
 
-def merge_deliveries(stored: DataFrame, deliveries: DataFrame, symbols: Symbols) -> DataFrame:
-    """The rows to upsert so that cleaned bars also reflect the ``deliveries`` of ``symbols``.
+def delivered_days(deliveries: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
+    """Each day's last delivered values, with the ``<column>_seq`` of the delivery behind each."""
+    if "adj_close" not in deliveries.columns:
+        deliveries = deliveries.withColumn("adj_close", F.lit(None).cast("double"))
+    return collapse_days(deliveries, *map(last_delivery_of, BAR_VALUES), keys=keys)
+
+
+def merge_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows to upsert so that cleaned bars also reflect the ``incoming`` :func:`delivered_days`.
 
     Next to each value, a stored bar keeps the ``<column>_seq`` of the delivery it came from, or
     null if it was filled. That is all it takes to merge without the earlier deliveries, in any
     order and any number of times. A correction also reaches later bars that were filled from it.
-    ``change`` is ``inserted``, ``updated``, or ``unchanged`` if only the sources moved on.
-    ``stored`` need only hold the series of the delivered symbols.
+    A row is not ``changed`` if only its sources moved on.
+
+    ``stored`` need only hold each symbol's bars from its first incoming day on, and the one before
+    them, marked ``final``: that one is already filled, and fills the rest.
     """
-    if "adj_close" not in deliveries.columns:
-        deliveries = deliveries.withColumn("adj_close", F.lit(None).cast("double"))
-    incoming = keep_symbols(collapse_days(deliveries, *map(last_delivery_of, BAR_VALUES)), symbols)
     kept = [*BAR_VALUES, *(f"{name}_seq" for name in BAR_VALUES)]
 
-    def side(bars: DataFrame, prefix: str) -> DataFrame:
-        return bars.selectExpr(*BAR_KEY, *(f"{n} AS {prefix}_{n}" for n in ("date", *kept)))
+    def side(bars: DataFrame, prefix: str, *extra: str) -> DataFrame:
+        return bars.selectExpr(*BAR_KEY, *extra, *(f"{n} AS {prefix}_{n}" for n in ("date", *kept)))
 
     def newer(name: str) -> list[str]:
         source = f"greatest(old_{name}_seq, new_{name}_seq)"
-        choices = f"WHEN new_{name}_seq THEN new_{name} WHEN old_{name}_seq THEN old_{name}"
-        return [f"CASE {source} {choices} END AS {name}", f"{source} AS {name}_seq"]
+        value = f"""CASE WHEN new_{name}_seq = {source} THEN new_{name}
+            WHEN final OR old_{name}_seq IS NOT NULL THEN old_{name} END"""
+        return [f"{value} AS {name}", f"{source} AS {name}_seq"]
 
-    def same(names: Sequence[str]) -> Column:
-        return F.expr(" AND ".join(f"{name} <=> old_{name}" for name in names))
+    def differs(names: Sequence[str]) -> Column:
+        return ~F.expr(" AND ".join(f"{name} <=> old_{name}" for name in ("date", *names)))
 
-    paired = side(stored, "old").join(side(incoming, "new"), list(BAR_KEY), "full")
+    paired = side(stored, "old", "final").join(side(incoming, "new"), list(BAR_KEY), "full")
     merged = paired.selectExpr("*", *(column for name in BAR_VALUES for column in newer(name)))
-    change = F.when(F.isnull("old_date"), "inserted").when(same(BAR_VALUES), "unchanged")
-    return (
-        forward_fill(merged)
-        .where(~same(["date", *kept]))
-        .select(*BAR_KEY, *kept, change.otherwise("updated").alias("change"))
-    )
+    news = forward_fill(merged).where(differs(kept))
+    return news.select(*BAR_KEY, *kept, differs(BAR_VALUES).alias("changed"))

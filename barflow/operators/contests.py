@@ -1,23 +1,16 @@
 """Champion against challenger. Two models are only ever compared on rows that both predicted."""
 
-from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY
 from barflow.functions.bars import month_start
+from barflow.functions.numeric import named
 from barflow.functions.scores import is_hit, share, squared_error
-from barflow.operators.registry import (
-    CHALLENGER,
-    CHAMPION,
-    MAX_MODELS,
-    RETIRED,
-    ids_in_stage,
-    reigning_champion,
-)
-from barflow.sources.workspace import collect_small, small_frame
+from barflow.operators.registry import CHALLENGER, CHAMPION, serving_models
+from barflow.sources.workspace import broadcast_if_small
 
 # A challenger is promoted on this many shared rows, with a lead of at least this share of them.
 MIN_SHARED_ROWS = 100
@@ -28,71 +21,63 @@ MIN_SHARED_DAYS = 15
 MIN_MONTHLY_LEAD = 2
 
 
-def compare_models(
-    scored: DataFrame, champions: Sequence[int], challengers: Sequence[int]
-) -> DataFrame:
-    """Each challenger against each champion, with a verdict: too_few, promote or keep."""
+def compare_models(scored: DataFrame, models: DataFrame) -> DataFrame:
+    """Each challenger against each champion, with a verdict: too_few, promote or keep.
 
-    def side(role: str, ids: Sequence[int]) -> DataFrame:
-        return scored.where(F.col("model_id").isin(list(ids))).select(
-            *BAR_KEY,
-            F.col("model_id").alias(f"{role}_id"),
-            is_hit().alias(f"{role}_hit"),
-            squared_error().alias(f"{role}_error"),
+    The log is read once, and the models meet within the group of each bar.
+    """
+    roles, sides = serving_models(models).select("model_id", "stage"), (CHAMPION, CHALLENGER)
+
+    def pairs(groups: GroupedData, hit: Column, error: Column) -> DataFrame:
+        call = F.struct("model_id", hit.alias("hit"), error.alias("error"))
+        lists = {side: F.collect_list(F.when(F.col("stage") == side, call)) for side in sides}
+        calls = groups.agg(*named(lists)).withColumn(CHAMPION, F.explode(CHAMPION))
+        return calls.withColumn(CHALLENGER, F.explode(CHALLENGER))
+
+    bars = scored.join(broadcast_if_small(roles), "model_id").groupBy(*BAR_KEY)
+    # Each pair also gets a blank row, so that it is reported even if it shares no bar.
+    blanks = pairs(roles.groupBy(), F.lit(None), F.lit(None))
+    results = (
+        pairs(bars, is_hit(), squared_error())
+        .select(*sides)
+        .unionAll(blanks)
+        .groupBy(*(F.col(f"{side}.model_id").alias(f"{side}_id") for side in sides))
+        .agg(
+            F.count("champion.hit").alias("shared_rows"),
+            F.expr("count_if(champion.hit AND NOT challenger.hit) AS champion_only_hits"),
+            F.expr("count_if(challenger.hit AND NOT champion.hit) AS challenger_only_hits"),
+            *(share(F.col(f"{side}.hit")).alias(f"{side}_accuracy") for side in sides),
+            *(F.avg(f"{side}.error").alias(f"{side}_brier") for side in sides),
         )
-
-    pair = ["champion_id", "challenger_id"]
-    shared = side(CHAMPION, champions).join(side(CHALLENGER, challengers), list(BAR_KEY))
-    results = shared.groupBy(*pair).agg(
-        F.count("*").alias("shared_rows"),
-        F.expr("count_if(champion_hit AND NOT challenger_hit) AS champion_only_hits"),
-        F.expr("count_if(challenger_hit AND NOT champion_hit) AS challenger_only_hits"),
-        *(share(F.col(f"{role}_hit")).alias(f"{role}_accuracy") for role in (CHAMPION, CHALLENGER)),
-        *(F.avg(f"{role}_error").alias(f"{role}_brier") for role in (CHAMPION, CHALLENGER)),
-    )
-
-    contests = small_frame(
-        scored.sparkSession,
-        [(champion, challenger) for champion in champions for challenger in challengers],
-        "champion_id bigint, challenger_id bigint",
     )
-    rows, lead = F.col("shared_rows"), F.expr("challenger_only_hits - champion_only_hits")
+    rows = F.col("shared_rows")
     verdict = (
         F.when(rows < MIN_SHARED_ROWS, "too_few")
-        .when(lead * MIN_LEAD.denominator >= rows * MIN_LEAD.numerator, "promote")
+        .when(_lead() * MIN_LEAD.denominator >= rows * MIN_LEAD.numerator, "promote")
         .otherwise("keep")
     )
-    counts = ["shared_rows", "champion_only_hits", "challenger_only_hits"]
-    return contests.join(results, pair, "left").fillna(0, counts).withColumn("verdict", verdict)
+    return results.withColumn("verdict", verdict)
 
 
-def decide_stages(scored: DataFrame, registry: Sequence[Row]) -> list[Row]:
-    """Every model's old and new stage, and each challenger's record against the champion.
+def challenger_records(scored: DataFrame, models: DataFrame, champion: int | None) -> DataFrame:
+    """Each challenger's ``shared_rows``, ``hit_lead`` and ``verdict`` against this champion."""
+    rivals = models.where((F.col("stage") == CHALLENGER) | (F.col("model_id") == champion))
+    return compare_models(scored, rivals).select(
+        "challenger_id", "champion_id", "shared_rows", _lead().alias("hit_lead"), "verdict"
+    )
+
+
+def best_challenger(records: DataFrame) -> Row | None:
+    """The promotion that the records call for: the greatest lead per shared row, if it passes."""
+    lead_per_row = F.col("hit_lead").cast("decimal(18)") / F.col("shared_rows").cast("decimal(18)")
+    ranked = records.where("verdict = 'promote'").orderBy(lead_per_row.desc(), "challenger_id")
+    promotions = ranked.drop("verdict").toDF("promoted_id", "retired_id", "shared_rows", "hit_lead")
+    return promotions.first()
 
-    Of the challengers that earn promotion, the one with the greatest lead per shared row takes
-    over and the champion retires.
-    """
-    champion = reigning_champion(registry)
-    results = []
-    if champion is not None:
-        contests = compare_models(scored, [champion], ids_in_stage(registry, CHALLENGER))
-        results = collect_small(contests, MAX_MODELS, "challengers")
-    shared = {r.challenger_id: r.shared_rows for r in results}
-    lead = {r.challenger_id: r.challenger_only_hits - r.champion_only_hits for r in results}
-
-    passed = sorted(r.challenger_id for r in results if r.verdict == "promote")
-    winner = max(passed, key=lambda model: Fraction(lead[model], shared[model]), default=None)
-    changes = {} if winner is None else {winner: CHAMPION, champion: RETIRED}
-    return [
-        Row(
-            model_id=model.model_id,
-            old_stage=model.stage,
-            new_stage=changes.get(model.model_id, model.stage),
-            shared_rows=shared.get(model.model_id),
-            hit_lead=lead.get(model.model_id),
-        )
-        for model in registry
-    ]
+
+def restaged(models: DataFrame, condition: Column, stage: str) -> DataFrame:
+    """The models, with those that meet ``condition`` moved to ``stage``."""
+    return models.withColumn("stage", F.when(condition, stage).otherwise(F.col("stage")))
 
 
 def champion_history(scored: DataFrame) -> DataFrame:
@@ -131,6 +116,10 @@ def champion_history(scored: DataFrame) -> DataFrame:
     return outcomes.withColumn("replaced", F.col("incumbent_id") != F.col("winner_id"))
 
 
+def _lead() -> Column:
+    return F.col("challenger_only_hits") - F.col("champion_only_hits")
+
+
 def _monthly_winner(models: Column, incumbent_id: Column) -> Column:
     incumbent = F.get(F.filter(models, lambda model: model["model_id"] == incumbent_id), 0)
 

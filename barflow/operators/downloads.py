@@ -1,20 +1,26 @@
 """Check and parse downloads that are still CSV text, each with a header of its own.
 
-A download is one row with its text in ``body``. All work is per row, so nothing is shuffled.
+A download is one row with its text in ``body``. Texts are read in place and never shuffled.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from barflow.columns import BAR_KEY, BAR_VALUES
+from barflow.columns import BAR_KEY, BAR_VALUES, SYMBOL
 from barflow.functions.text import parse_day, parse_number, parse_whole_number
 from barflow.operators.conform import REQUIRED_COLUMNS
+from barflow.operators.long_series import over_long_series
+from barflow.sources.workspace import pinned
 
 _FIRST_LINE = r"\A([^\n]*?)(?:\r?\n|\z)"
 # The field after %d commas on each line but the first, where it is not empty.
 _NTH_FIELD = r"\n(?:[^,\n]*+,){%d}(?!\r\n)([^,\n]+)"
+_NO_VALUE = ("", "NaN", "n/a")
+_INTEGER = r"\A-?\d+\z"
+_FLOAT = r"\A-?(?:\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|inf)\z"
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
@@ -35,9 +41,14 @@ def rejected_downloads(downloads: DataFrame) -> DataFrame:
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One typed bar per dated line of the usable downloads. Unreadable values become null."""
+    return parse_accepted(audit_downloads(downloads).where("status = 'ok'"))
+
+
+def parse_accepted(downloads: DataFrame) -> DataFrame:
+    """:func:`parse_downloads` for downloads that have already passed the audit."""
     parsers = {"date": parse_day, **dict.fromkeys(BAR_VALUES, parse_number)}
     parsers["volume"] = parse_whole_number
-    usable = _inspect(downloads).where("status = 'ok'")
+    usable = downloads.withColumn("header", _header())
     lines = (
         usable.withColumns({f"{name}_at": _position(name) for name in parsers})
         .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
@@ -59,16 +70,74 @@ def newest_lines(bars: DataFrame) -> DataFrame:
     return bars.groupBy(*BAR_KEY).agg(F.max(line).alias("line")).select(*BAR_KEY, "line.*")
 
 
-def _position(name: str) -> Column:
+def line_order(file_id: Column, line_no: Column) -> Column:
+    """An arrival number for parsed bars: later downloads win, and within one the later line."""
+    return file_id.cast("decimal(19,0)") * (1 << 32) + line_no.cast("int")
+
+
+def schema_changes(downloads: DataFrame) -> DataFrame:
+    """Each column of each download with dated lines, against the symbol's previous such download.
+
+    ``change`` is ``first``, ``added``, ``dropped``, ``retyped`` or ``same``. A download shrinks to
+    the types of its columns before anything is shuffled.
+    """
+    lines = F.filter(F.split("body", r"\r?\n"), lambda _, index: index > 0)
+    fields = F.transform(lines, lambda line: F.split(line, ","))
+    headed = downloads.withColumn("header", _header()).withColumn("date_at", _position("date"))
+    dated = headed.withColumn("rows", F.filter(fields, lambda row: F.get(row, "date_at") != ""))
+    names = F.array_distinct("header")
+    types = F.when(F.size("rows") > 0, F.map_from_arrays(names, F.transform(names, _column_type)))
+    typed = pinned(dated.select("file_id", "symbol", types.alias("types"))).dropna(subset="types")
+
+    def add_previous(files: DataFrame, window: WindowSpec) -> DataFrame:
+        return files.withColumn("previous", F.lag("types").over(window))
+
+    name, now, then = map(F.col, ("column_name", "data_type", "previous_type"))
+    role = F.when(name.isin(*REQUIRED_COLUMNS), "required").when(name == "adj_close", "optional")
+    change = (
+        F.when(F.isnull("previous"), "first")
+        .when(then.isNull(), "added")
+        .when(now.isNull(), "dropped")
+        .when(now != then, "retyped")
+    )
+    either = F.array_union(F.map_keys("types"), F.map_keys(F.coalesce("previous", "types")))
+    paired = over_long_series(typed, SYMBOL, ["file_id"], add_previous, lookback=1)
+    columns = paired.withColumn("column_name", F.explode(either)).withColumns(
+        {"data_type": F.col("types")[name], "previous_type": F.col("previous")[name]}
+    )
+    role, change = role.otherwise("extra").alias("role"), change.otherwise("same").alias("change")
+    return columns.select("file_id", name, "symbol", role, now, then, change)
+
+
+def _column_type(name: Column) -> Column:
+    """The narrowest type that fits all of a column's values in ``rows``."""
+    position = _position(name)
+
+    def all_are(test: Callable[[Column], Column]) -> Column:
+        cells = F.transform("rows", lambda row: F.coalesce(F.get(row, position), F.lit("")))
+        return F.forall(cells, lambda cell: cell.isin(*_NO_VALUE) | test(cell))
+
+    return (
+        F.when(all_are(F.isnull), "empty")
+        .when(all_are(lambda cell: cell.rlike(_INTEGER)), "integer")
+        .when(all_are(lambda cell: cell.rlike(_FLOAT)), "float")
+        .when(all_are(lambda cell: parse_day(cell).isNotNull()), "date")
+        .otherwise("text")
+    )
+
+
+def _header() -> Column:
+    first_line = F.regexp_extract(F.coalesce("body", F.lit("")), _FIRST_LINE, 1)
+    return F.split(F.translate(first_line, f"{ascii_uppercase} ", f"{ascii_lowercase}_"), ",")
+
+
+def _position(name: Column | str) -> Column:
     """Where the header first names a column, from 0; -1 if it does not."""
     return (F.array_position("header", name) - 1).cast("int")
 
 
 def _inspect(downloads: DataFrame) -> DataFrame:
     text = F.coalesce("body", F.lit(""))
-    first_line = F.regexp_extract(text, _FIRST_LINE, 1)
-    header = F.split(F.translate(first_line, f"{ascii_uppercase} ", f"{ascii_lowercase}_"), ",")
-
     date_at = _position("date")
     dates = F.regexp_extract_all(text, F.format_string(_NTH_FIELD, date_at))
     absent = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
@@ -84,5 +153,5 @@ def _inspect(downloads: DataFrame) -> DataFrame:
         .when(F.exists("dates", lambda field: parse_day(field).isNull()), "bad_date")
         .otherwise("ok")
     )
-    inspected = downloads.withColumn("header", header).withColumns(contents)
+    inspected = downloads.withColumn("header", _header()).withColumns(contents)
     return inspected.withColumns({"status": status, "dated_lines": F.size("dates").cast("bigint")})

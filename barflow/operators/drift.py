@@ -11,6 +11,7 @@ from barflow.functions.bars import month_start
 from barflow.functions.numeric import exceeds, to_decimals
 from barflow.functions.scores import PROBABILITY_BINS, calls_up, probability_bin, share
 from barflow.operators.distributions import exact_quantiles, widest_gaps
+from barflow.sources.workspace import pinned
 
 PSI_LIMIT = 0.2
 KS_LIMIT = Fraction(1, 10)
@@ -37,33 +38,57 @@ def feature_drift_psi(
     The bins are the baseline's exact deciles. ``matrix`` is read three times; store it first.
     """
     is_baseline = F.col("date") < baseline_end
-    deciles = exact_quantiles(feature_values(matrix.where(is_baseline), features), _BINS)
-    edges = deciles.groupBy("feature").agg(F.collect_list("edge").alias("edges"))
+    edges = exact_edges(matrix.where(is_baseline), features)
     months = population_stability(matrix, features, edges, F.when(~is_baseline, month_start()))
     return months.withColumnRenamed("period", "month_start")
 
 
-def population_stability(
+def exact_edges(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per feature: its position, ``feature``, and its nine deciles as ``edges``."""
+    deciles = exact_quantiles(feature_values(matrix, features), _BINS)
+    return deciles.groupBy("feature").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+
+def bin_counts(
     matrix: DataFrame, features: Sequence[str], edges: DataFrame, period: Column
 ) -> DataFrame:
-    """Per feature and ``period``, the stability index against the rows whose period is null.
-
-    ``edges`` has one row per feature: its position, ``feature``, and its nine bin ``edges``.
-    """
+    """The ``count`` of rows per feature, ``period`` and ``bin`` between :func:`exact_edges`."""
     edges_below = F.expr(" + ".join(f"int(edges[{k}] < value)" for k in range(_BINS - 1)))
-    bins = (
+    return (
         feature_values(matrix, features, period.alias("period"))
         .join(F.broadcast(edges), "feature")
         .groupBy("feature", "period", edges_below.alias("bin"))
         .count()
     )
-    periods = bins.groupBy("feature", "period").agg(
-        F.sum("count").alias("row_count"), _bin_shares(_BINS, "count")
-    )
+
+
+def population_stability(
+    matrix: DataFrame, features: Sequence[str], edges: DataFrame, period: Column
+) -> DataFrame:
+    """Per feature and ``period``, the stability index against the rows whose period is null."""
+    periods = _period_shares(bin_counts(matrix, features, edges, period))
     stability = _against_first_period(periods, "feature", "period").where("period IS NOT NULL")
     return _name_features(stability, features)
 
 
+def drift_baseline(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: its position, its ``name``, its nine ``edges`` and the ten bins' ``shares``.
+
+    ``matrix`` is read three times; store it first.
+    """
+    edges = pinned(exact_edges(matrix, features))
+    shares = _period_shares(bin_counts(matrix, features, edges, F.lit("baseline")))
+    name = F.lit(list(features))[F.col("feature")].alias("name")
+    return edges.join(shares, "feature").select("feature", name, "edges", "shares")
+
+
+def stability_against(counts: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The stability index of each period's :func:`bin_counts` against a :func:`drift_baseline`."""
+    stored = baseline.select("feature", "name", F.col("shares").alias("baseline"))
+    stability = _add_stability(_period_shares(counts).join(F.broadcast(stored), "feature"))
+    return stability.withColumn("feature", F.col("name")).drop("name")
+
+
 def feature_drift_ks(matrix: DataFrame, features: Sequence[str], split: dt.date) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between the rows before and from ``split``.
 
@@ -109,13 +134,21 @@ def _bin_shares(bins: int, weight: str = "1") -> Column:
     return F.array(*(F.greatest(F.expr(s), F.lit(_LEAST_SHARE)) for s in shares)).alias("shares")
 
 
+def _period_shares(counts: DataFrame) -> DataFrame:
+    periods = counts.groupBy("feature", "period")
+    return periods.agg(F.sum("count").alias("row_count"), _bin_shares(_BINS, "count"))
+
+
 def _against_first_period(periods: DataFrame, key: str, period: str) -> DataFrame:
     """Replace ``shares`` by ``psi`` and ``drifted``. A null period sorts first."""
     baseline = F.first("shares").over(Window.partitionBy(key).orderBy(period))
+    return _add_stability(periods.withColumn("baseline", baseline))
+
+
+def _add_stability(periods: DataFrame) -> DataFrame:
     terms = F.zip_with("shares", "baseline", lambda now, then: (now - then) * F.log(now / then))
     return (
-        periods.withColumn("baseline", baseline)
-        .withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda psi, term: psi + term))
+        periods.withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda psi, term: psi + term))
         .withColumn("drifted", F.col("psi") > PSI_LIMIT)
         .drop("shares", "baseline")
     )

@@ -56,10 +56,10 @@ def warmup_audit(
 
 
 def leakage_verdicts(audit: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """Sum up a :func:`warmup_audit` per series: both tests, and the features that came early."""
+    """Sum up a :func:`warmup_audit` per series: its verdict, and the features that came early."""
     early = F.sort_array(F.collect_list(F.when(~F.col("warmup_ok"), F.col("feature"))))
     return audit.groupBy(*keys).agg(
-        *(F.bool_and(test).alias(test) for test in ("warmup_ok", "null_through_max_window")),
+        F.bool_and("warmup_ok").alias("warmup_ok"),
         F.array_join(early, ",").alias("early_features"),
     )
 

@@ -1,22 +1,25 @@
 """Work on a table of saved feature configs, each a JSON text in the ``config`` column."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, LABELED_VALUES, PRICES
-from barflow.functions.numeric import all_present, holds
+from barflow.functions.numeric import all_present, constant, holds
 from barflow.functions.rolling import by_date
 from barflow.operators.features import compute_features
-from barflow.sources.workspace import collect_small, small_frame
 from barflow.spec import RANGE_GROUP, RANGE_KINDS, SIZED_GROUPS, Feature, SizedGroup
 
-MAX_PLANNED_FEATURES = 10_000
-
+_FEATURES_PER_CHUNK = 80
 _PRICE_COLUMN = "moving_averages.price_col"
 _RANGE_SWITCH = f"{RANGE_GROUP}.enabled"
-_LONG_FORM = "config_id bigint, symbol string, date date, feature string, feature_value double"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_fault",
+}
 
 
 def rejected_configs(configs: DataFrame) -> DataFrame:
@@ -39,40 +42,48 @@ def feature_manifest(configs: DataFrame) -> DataFrame:
 
 
 def planned_features(manifest: DataFrame) -> dict[int, list[Feature]]:
-    """The features of each config in a manifest. They become columns, so their number is capped."""
+    """The features of each config in a manifest. Equal lists are fetched once and shared."""
+    entry = F.struct("ordinal", "kind", "parameter", "input_column")
+    lists = manifest.groupBy("config_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     planned: dict[int, list[Feature]] = {}
-    for row in sorted(collect_small(manifest, MAX_PLANNED_FEATURES, "features in all configs")):
-        feature = Feature(row.kind, row.parameter, row.input_column)
-        planned.setdefault(row.config_id, []).append(feature)
+    for entries, config_ids in lists.groupBy("entries").agg(F.collect_list("config_id")).collect():
+        planned |= dict.fromkeys(config_ids, [Feature(*entry[1:]) for entry in entries])
     return planned
 
 
 def features_by_config(labeled: DataFrame, planned: Mapping[int, Sequence[Feature]]) -> DataFrame:
     """Every config's feature values in long form, on the rows that are complete for that config.
 
-    All configs share one pass over the bars, and a feature that several ask for is computed once.
+    All configs share one shuffle and one sort of the bars, and a feature that several ask for is
+    computed once. Features are computed in chunks, so there may be any number of them.
     """
-    distinct = dict.fromkeys(feature for features in planned.values() for feature in features)
-    if not distinct:
-        return small_frame(labeled.sparkSession, [], _LONG_FORM)
-    column_of = {feature: f"_feature_{index}" for index, feature in enumerate(distinct)}
-    wide = compute_features(labeled, {c: f for f, c in column_of.items()}, by_date(labeled))
-
-    complete, config_ids, names, values = {}, [], [], []
-    for index, (config_id, features) in enumerate(planned.items()):
-        flag = f"_complete_{index}"
-        complete[flag] = all_present(column_of[feature] for feature in features)
-        config_ids += [config_id] * len(features)
-        names += [feature.name for feature in features]
-        values += [F.expr(f"if({flag}, {column_of[feature]}, NULL)") for feature in features]
-
-    usable = wide.where(all_present(LABELED_VALUES)).withColumns(complete)
-    cells = usable.select(*BAR_KEY, F.posexplode(F.array(*values)).alias("cell", "feature_value"))
-    return cells.where("feature_value IS NOT NULL").select(
-        F.lit(config_ids)[F.col("cell")].cast("bigint").alias("config_id"),
-        *BAR_KEY,
-        F.lit(names)[F.col("cell")].alias("feature"),
-        "feature_value",
+    askers: dict[tuple[Feature, ...], list[int]] = {}
+    for config_id, features in planned.items():
+        askers.setdefault(tuple(features), []).append(config_id)
+    slot_of = {feature: slot for slot, feature in enumerate(dict.fromkeys(chain(*askers)))}
+    rows = labeled.withColumn("values", F.array().cast("array<double>"))
+    for chunk in batched(slot_of, _FEATURES_PER_CHUNK):
+        columns = {f"_feature_{slot_of[feature]}": feature for feature in chunk}
+        rows = compute_features(rows, columns, by_date(rows))
+        rows = rows.withColumn("values", F.concat("values", F.array(*columns))).drop(*columns)
+
+    wishes = constant(
+        [{"ids": ids, "slots": [slot_of[f] for f in features]} for features, ids in askers.items()],
+        "array<struct<ids array<bigint>, slots array<int>>>",
+    )
+    names = constant([feature.name for feature in slot_of], "array<string>")
+    values, slot = F.col("values"), F.col("slot")
+    return (
+        rows.where(all_present(LABELED_VALUES))
+        .select(*BAR_KEY, "values", F.inline(wishes))
+        .where(F.forall("slots", lambda slot: values[slot].isNotNull()))
+        .withColumn("slot", F.explode("slots"))
+        .select(
+            F.explode("ids").alias("config_id"),
+            *BAR_KEY,
+            names[slot].alias("feature"),
+            values[slot].alias("feature_value"),
+        )
     )
 
 
@@ -85,8 +96,7 @@ def _review(configs: DataFrame) -> DataFrame:
     settings["price_column"] = _setting(_PRICE_COLUMN, "string", "STRING")
     settings["range_features"] = _setting(_RANGE_SWITCH, "boolean", "BOOLEAN")
 
-    is_object = F.schema_of_variant("document").startswith("OBJECT")
-    reason = F.when(~holds(is_object), "config must be a JSON object")
+    reason = F.when(F.isnull("document"), "config must be a JSON object")
     for group in SIZED_GROUPS:
         sizes, path = F.col(group.spec_field), _path(group)
         integers = holds(F.forall(sizes, F.isnotnull))
@@ -98,15 +108,23 @@ def _review(configs: DataFrame) -> DataFrame:
     is_price = holds(F.col("price_column").isin(*PRICES))
     reason = reason.when(~is_price, f"{_PRICE_COLUMN} must be one of {', '.join(PRICES)}")
     reason = reason.when(F.isnull("range_features"), f"{_RANGE_SWITCH} must be true or false")
-    parsed = configs.withColumn("document", _whole_json(F.col("config")))
+    parsed = configs.withColumn("document", _document(F.col("config")))
     return parsed.withColumns(settings).withColumn("reason", reason)
 
 
-def _whole_json(text: Column) -> Column:
-    # The parser stops after the first value. Inside a list, text left over becomes an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
-    ends_there = F.try_variant_get(listed, "$[1]", "string") == "end"
-    return F.when(ends_there, F.try_variant_get(listed, "$[0]", "variant"))
+def _document(text: Column) -> Column:
+    """The settings as written, or null unless the text is exactly one JSON object."""
+    sections: dict[str, list[str]] = {}
+    for path in (*map(_path, SIZED_GROUPS), _PRICE_COLUMN, _RANGE_SWITCH):
+        section, key = path.split(".")
+        sections.setdefault(section, []).append(f"{key} variant")
+    schema = ", ".join(f"{name} struct<{', '.join(keys)}>" for name, keys in sections.items())
+    # Parsers stop after the first value. Inside a list, text left over changes the list's length.
+    lists = (F.concat(F.lit("["), text, F.lit(end)) for end in ("]", ",0]"))
+    alone, followed = map(F.json_array_length, lists)
+    fault = F.from_json(text, "_fault string", _STRICT_JSON)["_fault"]
+    is_object = (alone == 1) & (followed == 2) & fault.isNull()
+    return F.when(is_object, F.from_json(text, schema, _STRICT_JSON))
 
 
 def _path(group: SizedGroup) -> str:
@@ -115,9 +133,9 @@ def _path(group: SizedGroup) -> str:
 
 def _setting(path: str, data_type: str, *json_types: str) -> Column:
     """A setting if it is written in one of ``json_types``; a cast alone would take "5" for 5."""
-    written_as = F.schema_of_variant(F.try_variant_get("document", f"$.{path}", "variant"))
-    value = F.try_variant_get("document", f"$.{path}", data_type)
-    return F.when(written_as.isin(*json_types), value)
+    written = F.col(f"document.{path}")
+    value = F.try_variant_get(written, "$", data_type)
+    return F.when(F.schema_of_variant(written).isin(*json_types), value)
 
 
 def _sized_entries(group: SizedGroup) -> Column:

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from barflow.columns import LABELED_VALUES, SYMBOL
 from barflow.functions.bars import close_position_in_range, dated_within, high_low_spread
 from barflow.functions.numeric import all_present, ratio, relative_change
-from barflow.functions.rolling import by_date, lagged, rolling_mean, rolling_std
+from barflow.functions.rolling import (
+    by_date,
+    lagged,
+    list_mean,
+    list_std,
+    rolling_mean,
+    rolling_std,
+)
 from barflow.operators.labels import add_daily_return
 from barflow.operators.long_series import TASK_ROWS, over_long_series
 from barflow.spec import DEFAULT_SPEC, Feature, FeatureSpec
@@ -27,6 +34,7 @@ _WINDOWED = {
     "volume_ma": (rolling_mean, None),
     "volume_ratio": (rolling_mean, ratio),
 }
+_ON_LISTS = {lagged: F.get, rolling_mean: list_mean, rolling_std: list_std}
 _PER_BAR = {
     "high_low_spread": high_low_spread,
     "close_position_in_range": close_position_in_range,
@@ -74,6 +82,28 @@ def add_features_in_blocks(
     return over_long_series(bars, keys, order, compute, spec.warmup, task_rows=task_rows)
 
 
+def add_features_from_lists(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """:func:`add_features` for rows that carry their own history, so that no window is needed.
+
+    Each ``<column>_list`` holds the row's value and at least ``spec.warmup`` earlier ones, newest
+    first. The plain columns and ``daily_return`` are added too.
+    """
+    change = "try_divide(get(close_list, {0}), get(close_list, {0} + 1)) - 1"
+    returns = map(change.format, range(spec.warmup + 1))
+    rows = rows.withColumn("daily_return_list", F.expr(f"array({', '.join(returns)})"))
+    lists = [name for name in rows.columns if name.endswith("_list")]
+    rows = rows.withColumns({name.removesuffix("_list"): F.col(name)[0] for name in lists})
+
+    def formula(feature: Feature) -> Column:
+        if feature.kind in _PER_BAR:
+            return _PER_BAR[feature.kind]()
+        statistic, compare = _WINDOWED[feature.kind]
+        value = _ON_LISTS[statistic](F.col(f"{feature.input_column}_list"), feature.parameter)
+        return compare(feature.input_column, value) if compare else value
+
+    return rows.withColumns({feature.name: formula(feature) for feature in spec.features})
+
+
 def add_lagged_returns(
     bars: DataFrame, lags: Sequence[int] = DEFAULT_SPEC.lags, keys: Sequence[str] = SYMBOL
 ) -> DataFrame:

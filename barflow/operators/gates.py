@@ -3,14 +3,16 @@
 Each follows one model's scored predictions for one symbol, of which there is one a day.
 """
 
+import datetime as dt
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.functions.checks import MAX_AGE_DAYS
 from barflow.functions.numeric import exceeds
 from barflow.functions.rolling import by_date
-from barflow.functions.scores import is_hit
+from barflow.functions.scores import is_hit, share
 
 RECENT_ROWS = 60
 ACCURACY_LOSS_LIMIT = Fraction(5, 100)
@@ -67,6 +69,41 @@ def retraining_gate(scored: DataFrame, recent_rows: int = RECENT_ROWS) -> DataFr
     )
 
 
+def serving_snapshot(
+    outcomes: DataFrame, instruments: DataFrame, champion: int | None, as_of: dt.date
+) -> DataFrame:
+    """Per predicted or tracked symbol: the champion's newest prediction and whether to trust it.
+
+    ``health`` is the first that applies of ``no_prediction``, ``stale``, ``unproven`` (too few
+    settled rows), ``degraded`` (no better than a coin) and ``trusted``.
+    """
+    pending, newest = F.col("status") == "pending", ("date", "probability", "predicted_class")
+    from_end = F.count_if(~pending).over(by_date(outcomes, descending=True))
+    marked = outcomes.withColumn("recent", ~pending & (from_end <= RECENT_ROWS))
+    records = marked.groupBy("symbol").agg(
+        *(F.max_by(name, "date").alias(name) for name in newest),
+        F.count_if(pending).alias("pending"),
+        F.count_if("recent").alias("recent_rows"),
+        share(F.when(F.col("recent"), F.col("status") == "hit")).alias("recent_accuracy"),
+    )
+    health = (
+        F.when(F.isnull("date"), "no_prediction")
+        .when(F.datediff(F.lit(as_of), "date") > MAX_AGE_DAYS, "stale")
+        .when(F.col("recent_rows") < RECENT_ROWS, "unproven")
+        .when(F.col("recent_accuracy") <= 0.5, "degraded")
+        .otherwise("trusted")
+    )
+    listed = records.join(instruments, "symbol", "full").where("tracked OR date IS NOT NULL")
+    return listed.fillna(0, ["pending", "recent_rows"]).select(
+        "symbol",
+        "issuer",
+        "sector",
+        F.lit(champion).cast("bigint").alias("champion_id"),
+        *records.columns[1:],
+        health.alias("health"),
+    )
+
+
 def degradation_alarms(scored: DataFrame, limit: int = ALARM_TALLY) -> DataFrame:
     """A cumulative-sum watch on misses, with one row per alarm.
 

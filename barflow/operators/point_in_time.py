@@ -1,52 +1,144 @@
 """Features as each day's run could have seen them, before later corrections and late bars.
 
 Every run sees its own version of the history. In SQL that takes a copy of the look-back window
-for each run, twenty times the input. Here Spark reduces the deliveries to one row per symbol,
-date and run day, which the calendar bounds, and each symbol's windows are looked up by position.
+for each run, twenty times the input. Here Spark reduces the deliveries to *versions*, one row per
+symbol, date and run day, and each run's window is looked up among them by position.
+
+A symbol that is downloaded over and over has as many versions as the square of the calendar. Its
+run days are cut into blocks, and each block starts from one standing version of every date.
 """
 
+import datetime as dt
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.columns import BAR_KEY
+from barflow.columns import BAR_KEY, BAR_VALUES
 from barflow.functions.bars import month_start
-from barflow.functions.numeric import is_close
-from barflow.operators.cleaning import clean_bars, dated, last_delivered, last_delivery_of
-from barflow.operators.features import add_features
-from barflow.operators.labels import add_daily_return
+from barflow.functions.numeric import all_present, is_close
+from barflow.functions.rolling import by_date
+from barflow.operators.cleaning import clean_bars, dated, delivered_days
+from barflow.operators.features import add_features, add_features_from_lists
+from barflow.operators.labels import add_daily_return, add_labels
+from barflow.sources.workspace import broadcast_if_small, pinned
 from barflow.spec import FeatureSpec
 
 # Executors get this module's functions with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VALUES = ("close", "volume")
+# A symbol with more rows than this is replayed in blocks of so many run days.
+TASK_ROWS = 50_000
+BLOCK_DAYS = 16
+
 _FLOAT_NOISE = 1e-9
 
 
-def point_in_time_features(deliveries: DataFrame, bars: int = 20) -> DataFrame:
-    """Per symbol and day of download: the newest bar then known and features over ``bars`` bars."""
-    versions = (
-        dated(deliveries)
-        .groupBy("symbol", "date", F.to_date("fetched_at").alias("run_day"))
-        .agg(
-            *(last_delivered(name).cast("double").alias(name) for name in _VALUES),
-            *map(last_delivery_of, _VALUES),
-        )
+def add_known_day(deliveries: DataFrame, start: dt.date | None, end: dt.date) -> DataFrame:
+    """The deliveries ``known_on`` a day in ``[start, end)``: the later of date and download."""
+    known = deliveries.where((F.col("date") < end) & (F.col("fetched_at") < end))
+    if start:
+        known = known.where((F.col("date") >= start) | (F.col("fetched_at") >= start))
+    return dated(known).withColumn("known_on", F.greatest("date", F.to_date("fetched_at")))
+
+
+def add_settlement(bars: DataFrame) -> DataFrame:
+    """Label bars, and add ``settled_on``, the earliest ``known_on`` of a later bar.
+
+    The ``target`` of a series' last bar is null.
+    """
+    later = by_date(bars, descending=True).rowsBetween(Window.unboundedPreceding, -1)
+    labeled = add_labels(bars.withColumn("settled_on", F.min("known_on").over(later)))
+    return labeled.withColumn("target", F.when(F.col("has_next"), F.col("target")))
+
+
+def daily_versions(deliveries: DataFrame, run_day: Column) -> DataFrame:
+    """What each ``run_day`` learned about each bar."""
+    return delivered_days(deliveries.withColumn("run_day", run_day), keys=("symbol", "run_day"))
+
+
+def stored_versions(bars: DataFrame, run_day: Column) -> DataFrame:
+    """Merged bars as the versions of one run day. Values that may be filled anew are left out."""
+    columns = []
+    for name in BAR_VALUES:
+        stands = F.isnotnull(name) & (F.col("final") | F.isnotnull(f"{name}_seq"))
+        columns.append(F.when(stands, F.col(name)).alias(name))
+        columns.append(F.when(stands, F.zeroifnull(f"{name}_seq")).alias(f"{name}_seq"))
+    return bars.select(*BAR_KEY, run_day.alias("run_day"), *columns)
+
+
+def in_run_blocks(
+    versions: DataFrame, sized_by: DataFrame, task_rows: int = TASK_ROWS, days: int = BLOCK_DAYS
+) -> DataFrame:
+    """Add ``block_start`` for the symbols with over ``task_rows`` rows in ``sized_by``.
+
+    A block holds the versions of its ``days``, and on its eve one for each date known by then.
+    """
+    long = sized_by.groupBy("symbol").agg(F.count("*").alias("rows"), F.max("run_day").alias("end"))
+    long = pinned(long.where(F.col("rows") > task_rows).drop("rows"))
+    if long.isEmpty():
+        return versions.withColumn("block_start", F.lit(None).cast("date"))
+    start = F.when(F.isnotnull("end"), F.date_sub("run_day", F.pmod(F.unix_date("run_day"), days)))
+    own = versions.join(broadcast_if_small(long), "symbol", "left").withColumn("block_start", start)
+
+    standing = {name: F.max_by(name, f"{name}_seq") for name in BAR_VALUES}
+    standing |= {f"{name}_seq": F.max(f"{name}_seq") for name in BAR_VALUES}
+    blocks = own.where("end IS NOT NULL").groupBy(*BAR_KEY, "end", "block_start")
+    so_far = Window.partitionBy(*BAR_KEY).orderBy("block_start")
+    after_block = blocks.agg(*(value.alias(name) for name, value in standing.items())).withColumns(
+        {name: value.over(so_far) for name, value in standing.items()}
+        | {"end": F.coalesce(F.lead("block_start").over(so_far), "end")}
     )
-    schema = (
-        "symbol string, run_day date, bars_known bigint, date date, close double, "
-        f"daily_return double, ma_{bars} double, volatility_{bars} double, volume_ma_{bars} double"
+    offsets = F.array_remove(F.sequence(F.lit(0), F.datediff("end", "block_start"), F.lit(days)), 0)
+    carried = after_block.withColumn("offset", F.explode(offsets)).withColumns(
+        {
+            "block_start": F.date_add("block_start", "offset"),
+            "run_day": F.date_add("block_start", F.col("offset") - 1),
+        }
     )
+    return own.unionByName(carried.drop("offset")).drop("end")
+
+
+def known_windows(blocks: DataFrame, names: Sequence[str], bars: int) -> DataFrame:
+    """Per symbol and run day: ``bars_known``, the newest ``date``, and a ``<name>_list`` per name.
+
+    A list holds the cleaned values of the newest ``bars`` bars, newest first, padded with nulls.
+    """
+    lists = "".join(f", {name}_list array<double>" for name in names)
+    schema = f"symbol string, block_start date, run_day date, bars_known bigint, date date{lists}"
 
     def replay(series: pa.Table) -> pa.Table:
-        return _replay(series, bars)
+        return _replay(series, names, bars)
+
+    needed = blocks.select(*BAR_KEY, "block_start", "run_day", *names, *(f"{n}_seq" for n in names))
+    runs = needed.groupBy("symbol", "block_start").applyInArrow(replay, schema)
+    return runs.where("block_start IS NULL OR run_day >= block_start").drop("block_start")
+
+
+def served_inputs(versions: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The complete model inputs of the bars that were known on their own day, as seen then."""
+    names = sorted({"high", "low", "close", "volume", spec.price_column})
+    windows = known_windows(in_run_blocks(versions, versions), names, spec.warmup + 1)
+    inputs = add_features_from_lists(windows.where("date = run_day"), spec)
+    return pinned(inputs.select(*BAR_KEY, *spec.names)).where(all_present(spec.names))
 
-    return versions.groupBy("symbol").applyInArrow(replay, schema)
+
+def point_in_time_features(deliveries: DataFrame, bars: int = 20, **block_sizes: int) -> DataFrame:
+    """Per symbol and day of download: the newest bar then known and features over ``bars`` bars.
+
+    ``block_sizes`` go to :func:`in_run_blocks`, and never change the result.
+    """
+    fetched = deliveries.withColumn("run_day", F.to_date("fetched_at"))
+    blocks = in_run_blocks(daily_versions(fetched, F.col("run_day")), fetched, **block_sizes)
+    spec = FeatureSpec([], [bars], [bars], [bars], range_features=False)
+    featured = add_features_from_lists(known_windows(blocks, ["close", "volume"], bars + 1), spec)
+    rolling = (f"{kind}_{bars}" for kind in ("ma", "volatility", "volume_ma"))
+    newest = ("date", "close", "daily_return")
+    return featured.select("symbol", "run_day", "bars_known", *newest, *rolling)
 
 
 def training_serving_skew(deliveries: DataFrame, bars: int = 20) -> DataFrame:
@@ -73,32 +165,26 @@ def training_serving_skew(deliveries: DataFrame, bars: int = 20) -> DataFrame:
     )
 
 
-def _replay(series: pa.Table, bars: int) -> pa.Table:
-    """The result rows of one symbol. Dates and run days are handled by their sorted position."""
+def _replay(series: pa.Table, names: Sequence[str], bars: int) -> pa.Table:
+    """The windows of one block. Dates and run days are handled by their sorted position."""
     dates, date_of = np.unique(series["date"].to_numpy(), return_inverse=True)
     runs, run_of = np.unique(series["run_day"].to_numpy(), return_inverse=True)
     first_run = np.full(len(dates), len(runs))
     np.minimum.at(first_run, date_of, run_of)
     known = np.cumsum(np.bincount(first_run, minlength=len(runs)))
-    windows = _newest_so_far(np.argsort(first_run, kind="stable"), bars + 1)[known - 1]
-
-    close, volume = (_values_as_of(series, name, date_of, run_of, windows) for name in _VALUES)
-    with np.errstate(all="ignore"):
-        returns = close[:, :-1] / close[:, 1:] - 1
-        numbers = {
-            "close": close[:, 0],
-            "daily_return": returns[:, 0],
-            f"ma_{bars}": close[:, :bars].mean(axis=1),
-            f"volatility_{bars}": returns.std(axis=1, ddof=1),
-            f"volume_ma_{bars}": volume[:, :bars].mean(axis=1),
-        }
+    windows = _newest_so_far(np.argsort(first_run, kind="stable"), bars)[known - 1]
+
+    def lists(name: str) -> pa.Array:
+        values = pa.array(_values_as_of(series, name, date_of, run_of, windows), from_pandas=True)
+        return pa.ListArray.from_arrays(np.arange(len(runs) + 1, dtype=np.int32) * bars, values)
+
     return pa.table(
         {
-            "symbol": pa.repeat(series["symbol"][0], len(runs)),
+            **{key: pa.repeat(series[key][0], len(runs)) for key in ("symbol", "block_start")},
             "run_day": runs,
             "bars_known": known,
             "date": dates[windows[:, 0]],
-            **{name: pa.array(x, mask=~np.isfinite(x)) for name, x in numbers.items()},
+            **{f"{name}_list": lists(name) for name in names},
         }
     )
 
@@ -137,4 +223,4 @@ def _values_as_of(
         visible = run <= cell // width
         seen[cell[visible]] = standing[found[visible]]
         cell, date = cell[~visible], date[~visible]
-    return seen.reshape(windows.shape)
+    return seen

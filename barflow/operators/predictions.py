@@ -40,12 +40,12 @@ def known_labels(labeled: DataFrame, *carry: str) -> DataFrame:
 
 def scored_predictions(predictions: DataFrame, labeled: DataFrame, *carry: str) -> DataFrame:
     """The standing predictions that have a label, with ``target`` and the bar's ``carry``."""
-    return standing_predictions(predictions).join(known_labels(labeled, *carry), list(BAR_KEY))
+    return _standing_by_bar(predictions).join(known_labels(labeled, *carry), list(BAR_KEY))
 
 
 def prediction_outcomes(predictions: DataFrame, labeled: DataFrame, as_of: dt.date) -> DataFrame:
     """Each standing prediction made before ``as_of``: a ``hit``, a ``miss`` or ``pending``."""
-    made = standing_predictions(predictions).where(F.col("predicted_at") < as_of)
+    made = _standing_by_bar(predictions).where(F.col("predicted_at") < as_of)
     arrived = known_labels(labeled.where(F.col("stored_at") < as_of), "stored_at")
     status = F.when(F.isnull("target"), "pending").when(is_hit(), "hit").otherwise("miss")
     return made.join(arrived, list(BAR_KEY), "left").select(
@@ -93,3 +93,18 @@ def log_health(predictions: DataFrame, labeled: DataFrame) -> DataFrame:
         .select(*days.columns, uncovered.alias("uncovered_bars"))
         .drop("covered")
     )
+
+
+def _standing_by_bar(predictions: DataFrame) -> DataFrame:
+    """:func:`standing_predictions`, partitioned by bar so that a join with bars needs no shuffle.
+
+    Repeats collapse before the one shuffle, and a bar then has about one entry for each model.
+    """
+    entry = F.struct("model_id", "prediction_id", "probability", "predicted_at")
+    bars = predictions.where(is_valid()).groupBy(*BAR_KEY)
+    logs = bars.agg(F.sort_array(F.collect_set(entry)).alias("log"))
+
+    def stands(entry: Column, index: Column) -> Column:
+        return ~entry["model_id"].eqNullSafe(F.get("log", index - 1)["model_id"])
+
+    return logs.select(*BAR_KEY, F.inline(F.filter("log", stands)))

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.columns import LABELED_VALUES, OHLCV, PRICES, SYMBOL
@@ -18,6 +18,7 @@ from barflow.functions.bars import (
 )
 from barflow.functions.numeric import any_of, holds, named, null_count
 from barflow.functions.rolling import by_date
+from barflow.operators.conform import standard_name
 from barflow.operators.feature_audit import add_row_index
 from barflow.operators.labels import add_next_close
 from barflow.sources.workspace import small_frame
@@ -89,14 +90,21 @@ def quality_verdicts(labeled: DataFrame, as_of: dt.date, keys: Sequence[str] = S
     return measures.select(*keys, F.inline(verdicts))
 
 
-def schema_report(rows: DataFrame) -> DataFrame:
-    """The name and type of each column. Reads no data."""
-    return small_frame(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
+def schema_report(spark: SparkSession, types: Sequence[tuple[str, str]]) -> DataFrame:
+    """The name and type of each column as a table."""
+    return small_frame(spark, types, "column_name string, data_type string")
 
 
-def dataset_profile(rows: DataFrame, columns: Sequence[str] = LABELED_VALUES) -> DataFrame:
-    """Type, missing values, signs, range, mean and spread of each column over the whole table."""
-    types = dict(rows.dtypes)
+def dataset_profile(
+    rows: DataFrame,
+    columns: Sequence[str] = LABELED_VALUES,
+    stored_types: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """Type, missing values, signs, range, mean and spread of each column over the whole table.
+
+    ``stored_types`` are those of the files, should the reader have converted them.
+    """
+    types = dict(rows.dtypes) | {standard_name(name): kind for name, kind in stored_types[::-1]}
 
     def profile(name: str) -> Column:
         return F.expr(
@@ -148,23 +156,37 @@ def date_order_breaks(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFram
     return breaks.select("seq", *keys, "date", "previous_seq", "previous_date", days_back)
 
 
-def calendar_gaps(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFrame:
-    """The places where a series skips days on which other series have bars.
+def calendar_gaps(
+    bars: DataFrame, keys: Sequence[str] = SYMBOL, min_share: float = 0.5
+) -> DataFrame:
+    """The places where a series skips trading days.
 
-    Returns and windows count rows, so each such gap silently stretches them over more time.
+    A trading day is one with bars for at least ``min_share`` of the series that have begun and
+    not yet ended, so a stray bar on a weekend makes none. Returns and windows count rows, so each
+    gap silently stretches them over more time.
     """
-    # One row per calendar day at most, so it may be numbered in one task and broadcast.
-    days = bars.select("date").distinct().agg(F.sort_array(F.collect_list("date")).alias("days"))
-    calendar = days.select(F.posexplode("days").alias("day_no", "date"))
-    numbered = bars.select(*keys, "date").join(F.broadcast(calendar), "date")
-
-    window = by_date(numbered, keys)
-    steps = numbered.select(
+    window = by_date(bars, keys)
+    steps = bars.select(
         *keys,
         "date",
         F.lag("date").over(window).alias("previous_date"),
-        (F.col("day_no") - F.lag("day_no").over(window) - 1).alias("missed_days"),
+        F.isnull(F.lead("date").over(window)).alias("is_last"),
     )
+    days = steps.groupBy("date").agg(
+        F.count_if(~F.equal_null("date", "previous_date")).alias("present"),
+        F.count_if(F.isnull("previous_date")).alias("begun"),
+        F.count_if("is_last").alias("ended"),
+    )
+    # One row per calendar day at most, so it may be numbered in one task and broadcast.
+    up_to_day = Window.orderBy("date")
+    active = F.sum(F.col("begun") - F.col("ended")).over(up_to_day) + F.col("ended")
+    days = days.withColumn("trading", (F.col("present") >= min_share * active).cast("int"))
+    calendar = days.select("date", "trading", F.sum("trading").over(up_to_day).alias("day_no"))
+
+    numbered = steps.join(F.broadcast(calendar), "date")
+    in_order = Window.partitionBy(*keys).orderBy("date", "previous_date")
+    missed = F.col("day_no") - F.col("trading") - F.lag("day_no").over(in_order)
+    steps = numbered.select(*keys, "date", "previous_date", missed.cast("int").alias("missed_days"))
     return steps.where("missed_days > 0")
 
 

@@ -1,38 +1,29 @@
-"""The model registry: a handful of linear models, each with a stage."""
+"""The model registry: linear models, each with a stage.
+
+Retired models pile up, so the registry stays a DataFrame. Only the models that serve are fetched.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, PREDICTION_KEY
+from barflow.functions.numeric import constant
 from barflow.functions.scores import sigmoid
-from barflow.sources.workspace import collect_small
 
 CHAMPION, CHALLENGER, RETIRED = "champion", "challenger", "retired"
-MAX_MODELS = 1000
-
-
-def fetch_registry(models: DataFrame) -> list[Row]:
-    """The registry's rows by ``model_id``. Their number is checked, since plans embed them."""
-    rows = collect_small(models, MAX_MODELS, "registered models")
-    return sorted(rows, key=lambda model: model.model_id)
-
 
-def ids_in_stage(registry: Sequence[Row], stage: str) -> list[int]:
-    """The ids of the models in one stage."""
-    return [model.model_id for model in registry if model.stage == stage]
 
-
-def reigning_champion(registry: Sequence[Row]) -> int | None:
+def reigning_champion(models: DataFrame) -> int | None:
     """The id of the champion; the highest, should several claim the stage."""
-    return max(ids_in_stage(registry, CHAMPION), default=None)
+    return models.where(F.col("stage") == CHAMPION).agg(F.max("model_id")).first()[0]
 
 
-def serving_models(registry: Sequence[Row]) -> list[Row]:
+def serving_models(models: DataFrame) -> DataFrame:
     """The champions and challengers."""
-    return [model for model in registry if model.stage in (CHAMPION, CHALLENGER)]
+    return models.where(F.col("stage").isin(CHAMPION, CHALLENGER))
 
 
 def model_defect(model: Row, features: Sequence[str]) -> str | None:
@@ -49,25 +40,31 @@ def model_defect(model: Row, features: Sequence[str]) -> str | None:
     return None
 
 
-def score_with(inputs: DataFrame, models: Sequence[Row]) -> DataFrame:
-    """Every model's prediction for every input row.
+def score_with(inputs: DataFrame, models: Sequence[Row], *carry: str) -> DataFrame:
+    """Every model's prediction for every input row, with the row's ``carry`` columns.
 
-    The weights become constants of the plan, so scoring needs neither a join nor a shuffle.
+    The weights become one constant of the plan, so scoring needs neither a join nor a shuffle,
+    and its code is the same size for any number of models.
     """
-    scores = F.array(*(F.struct(F.lit(m.model_id).cast("bigint"), _score(m)) for m in models))
-    typed = scores.cast("array<struct<model_id bigint, score double>>")
-    score = F.col("score")
-    return inputs.select(*BAR_KEY, F.inline(typed)).select(
+    features = sorted({entry.feature for model in models for entry in model.weights})
+    lines = [
+        {
+            "model_id": model.model_id,
+            "intercept": model.intercept,
+            "slopes": [sum(w for name, w in model.weights if name == f) for f in features],
+        }
+        for model in models
+    ]
+    table = constant(lines, "array<struct<model_id long, intercept double, slopes array<double>>>")
+    terms = (f"slopes[{index}] * `{name}`" for index, name in enumerate(features))
+    score = F.expr(" + ".join([*terms, "intercept"]))
+    return inputs.select(*BAR_KEY, *features, *carry, F.inline(table)).select(
         *PREDICTION_KEY,
         sigmoid(score).alias("probability"),
         (score >= 0).cast("int").alias("predicted_class"),
+        *carry,
     )
 
 
-def _score(model: Row) -> Column:
-    terms = [f"({entry.weight!r}D) * `{entry.feature}`" for entry in model.weights]
-    return F.expr(" + ".join(["0D", *terms])) + model.intercept
-
-
 def _is_finite(number: float | None) -> bool:
     return number is not None and math.isfinite(number)

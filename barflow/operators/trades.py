@@ -10,6 +10,9 @@ from barflow.operators.long_series import TASK_ROWS, over_long_series
 
 TRADE_COLUMNS = ("trade_id", "symbol", "traded_at", "price", "shares")
 _TAPE_ORDER = ("traded_at", "trade_id")
+_OPENING, _CLOSING = ("opened_at", "opened_by"), ("closed_at", "closed_by")
+# Neighboring ids share a salt, so that a bar with few trades stays in few parts.
+_SALTS, _IDS_PER_SALT_BITS = 64, 14
 
 
 def priced_trades(trades: DataFrame) -> DataFrame:
@@ -18,23 +21,59 @@ def priced_trades(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS).where(usable)
 
 
-def roll_up(trades: DataFrame, period: Column) -> DataFrame:
-    """One bar per symbol and value of ``period``. A trade reported twice counts once."""
-    tape_order = F.struct(*_TAPE_ORDER)
-    once = priced_trades(trades).distinct()
-    return once.groupBy("symbol", period).agg(
-        F.min_by("price", tape_order).alias("open"),
+def partial_bars(trades: DataFrame, period: str) -> DataFrame:
+    """Bars over parts of the :func:`priced_trades` of each symbol and value of a ``period`` column.
+
+    The tape is shuffled once, by bar and a salt from the trade's id. So a busy bar spreads over
+    many tasks, while the reports of one trade still meet and count once.
+    """
+    salt = F.pmod(F.shiftright("trade_id", _IDS_PER_SALT_BITS), F.lit(_SALTS))
+    part = Window.partitionBy("symbol", period, "_salt").orderBy(*_TAPE_ORDER)
+    ordered = trades.withColumn("_salt", salt).withColumns(
+        {"_place": F.row_number().over(part), "_previous": F.lag("trade_id").over(part)}
+    )
+    once = ordered.where("_place = 1 OR NOT trade_id <=> _previous")
+    parts = once.groupBy("symbol", period, "_salt").agg(
+        F.min_by("price", "_place").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", tape_order).alias("close"),
+        F.max_by("price", "_place").alias("close"),
         F.sum("shares").alias("volume"),
         F.count("*").alias("trade_count"),
+        *(F.min_by(name, "_place").alias(end) for name, end in zip(_TAPE_ORDER, _OPENING)),
+        *(F.max_by(name, "_place").alias(end) for name, end in zip(_TAPE_ORDER, _CLOSING)),
     )
+    return parts.drop("_salt")
+
+
+def merge_bars(parts: DataFrame, period: str) -> DataFrame:
+    """One partial bar for all of each bar's :func:`partial_bars`, which must share no trade."""
+    opening, closing = F.struct(*_OPENING, "open"), F.struct(*_CLOSING, "close")
+    return parts.groupBy("symbol", period).agg(
+        F.min(opening)["open"].alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max(closing)["close"].alias("close"),
+        *(F.sum(name).alias(name) for name in ("volume", "trade_count")),
+        *(F.min(opening)[name].alias(name) for name in _OPENING),
+        *(F.max(closing)[name].alias(name) for name in _CLOSING),
+    )
+
+
+def finished_bars(merged: DataFrame) -> DataFrame:
+    """The result of :func:`merge_bars` without the columns that only merging needs."""
+    return merged.drop(*_OPENING, *_CLOSING)
+
+
+def roll_up(trades: DataFrame, name: str, period: Column) -> DataFrame:
+    """One bar per symbol and value of ``period``. A trade reported twice counts once."""
+    placed = priced_trades(trades).withColumn(name, period)
+    return finished_bars(merge_bars(partial_bars(placed, name), name))
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One bar per symbol and calendar day of the trade, however late it was reported."""
-    return roll_up(trades, F.to_date("traded_at").alias("date"))
+    return roll_up(trades, "date", F.to_date("traded_at"))
 
 
 def intraday_features(trades: DataFrame, bars: int = 20, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -45,7 +84,7 @@ def intraday_features(trades: DataFrame, bars: int = 20, task_rows: int = TASK_R
         return _add_rolling(rows, window, "close", "volume", "bar_return", bars)
 
     lengths = priced_trades(trades).groupBy("symbol").agg(_most_minutes().alias("count"))
-    minutes = roll_up(trades, _minute_start().alias("bar_start")).drop("trade_count")
+    minutes = roll_up(trades, "bar_start", _minute_start()).drop("trade_count")
     return over_long_series(
         minutes, SYMBOL, ["bar_start"], compute, bars, lengths=lengths, task_rows=task_rows
     )

@@ -94,6 +94,38 @@ SELECT file_id, CAST(line_no AS INT) AS line_no, symbol, date, {each(_AS_DOUBLE,
 FROM texts
 """
 
+PROVIDER_SCHEMA_CHANGES = rf"""
+{_DOWNLOADS}, cells AS (
+    SELECT file_id, column_name, fields[list_position(header, column_name)] AS field,
+        CASE WHEN field NOT IN ('', 'NaN', 'n/a') THEN field END AS cell
+    FROM dated, unnest(list_distinct(header)) AS names(column_name)
+), typed AS (
+    SELECT file_id, column_name, CASE WHEN count(cell) = 0 THEN 'empty'
+        WHEN bool_and(regexp_full_match(cell, '-?\d+')) THEN 'integer'
+        WHEN bool_and(regexp_full_match(cell, '-?\d+(\.\d+)?([eE][+-]?\d+)?|-?inf')) THEN 'float'
+        WHEN count(cell) = count(*) FILTER (
+            strftime(try_cast(left(cell, 10) AS DATE), '%Y-%m-%d') = left(cell, 10)) THEN 'date'
+        ELSE 'text' END AS data_type
+    FROM cells GROUP BY ALL
+), used AS (
+    SELECT file_id, symbol, lag(file_id) OVER (PARTITION BY symbol ORDER BY file_id) AS previous_id
+    FROM audit WHERE dated_lines > 0
+), paired AS (
+    SELECT u.file_id, column_name, symbol, previous_id,
+        max(data_type) FILTER (t.file_id = u.file_id) AS data_type,
+        max(data_type) FILTER (t.file_id = previous_id) AS previous_type
+    FROM used u JOIN typed t ON t.file_id IN (u.file_id, previous_id) GROUP BY ALL
+)
+SELECT file_id, column_name, symbol,
+    CASE WHEN column_name IN ('date', {each("'{0}'", OHLCV)}) THEN 'required'
+        WHEN column_name = 'adj_close' THEN 'optional' ELSE 'extra' END AS role,
+    data_type, previous_type,
+    CASE WHEN previous_id IS NULL THEN 'first' WHEN previous_type IS NULL THEN 'added'
+        WHEN data_type IS NULL THEN 'dropped' WHEN data_type <> previous_type THEN 'retyped'
+        ELSE 'same' END AS change
+FROM paired
+"""
+
 LABELED_CSV_ROUND_TRIP = f"SELECT * EXCLUDE (stored_at) FROM ({LABELED})"
 
 CLEANING_DIAGNOSTICS = f"""

@@ -12,4 +12,6 @@ MID_YEAR = dt.date(REVIEW_YEAR, 7, 1)
 # Incremental jobs start from what had arrived before this day and then take in the rest.
 FIRST_LOAD_END = dt.date(REVIEW_YEAR, 12, 1)
 BACKFILL_START = dt.date(REVIEW_YEAR, 11, 1)
-LIFECYCLE_START = dt.date(REVIEW_YEAR, 12, 30)
+
+# The model lifecycle goes live for the last quarter, which leaves room for several trials.
+LIFECYCLE_START = dt.date(REVIEW_YEAR, 10, 1)

@@ -13,34 +13,46 @@ SELECT a.variable AS variable_a, b.variable AS variable_b, count(*) AS row_count
 FROM cells a JOIN cells b USING (symbol, date) WHERE a.variable < b.variable GROUP BY ALL
 """
 
-_CELLS = f"""
-SELECT date, feature, round(cell, 8) AS cell
-FROM ({matrix()}) UNPIVOT (cell FOR feature IN ({FEATURE_NAMES}))
-"""
 
-FEATURE_DRIFT_PSI = f"""
-WITH cells AS (
-    SELECT *, CASE WHEN date >= DATE '2024-01-01'
-        THEN CAST(date_trunc('month', date) AS DATE) END AS month_start
-    FROM ({_CELLS})
-), baseline AS (
-    SELECT feature, cell, row_number() OVER (PARTITION BY feature ORDER BY cell) AS place,
-        count(*) OVER (PARTITION BY feature) AS n
-    FROM cells WHERE month_start IS NULL
-), edges AS (
-    SELECT feature, list(cell) AS edges FROM baseline, range(1, 10) AS deciles(k)
-    WHERE place = ceil(k * n / 10) GROUP BY feature
-), shares AS (
-    SELECT feature, month_start, bin, count(*) AS row_count,
-        count(*) FILTER (len([edge FOR edge IN edges IF edge < cell]) = bin) / count(*) AS part
-    FROM cells JOIN edges USING (feature), range(10) AS bins(bin) GROUP BY ALL
-)
-SELECT feature, c.month_start, c.row_count, sum({stability_term("c.part", "b.part")}) AS psi,
-    psi > 0.2 AS drifted
-FROM shares c JOIN shares b USING (feature, bin)
-WHERE c.month_start IS NOT NULL AND b.month_start IS NULL
-GROUP BY feature, c.month_start, c.row_count
-"""
+def feature_cells(rows: str) -> str:
+    """The features of ``rows`` in long form, rounded."""
+    return f"""
+    SELECT date, feature, round(cell, 8) AS cell
+    FROM ({rows}) UNPIVOT (cell FOR feature IN ({FEATURE_NAMES}))
+    """
+
+
+def stability_by(unit: str, current: str) -> str:
+    """The stability index of the ``current`` cells of each month or week against the baseline."""
+    period = f"{unit}_start"
+    return f"""
+    WITH cells AS (
+        SELECT *, CAST(date_trunc('{unit}', date) AS DATE) AS {period} FROM ({current})
+        UNION ALL
+        SELECT *, NULL FROM ({feature_cells(matrix())}) WHERE date < DATE '2024-01-01'
+    ), baseline AS (
+        SELECT feature, cell, row_number() OVER (PARTITION BY feature ORDER BY cell) AS place,
+            count(*) OVER (PARTITION BY feature) AS n
+        FROM cells WHERE {period} IS NULL
+    ), edges AS (
+        SELECT feature, list(cell) AS edges FROM baseline, range(1, 10) AS deciles(k)
+        WHERE place = ceil(k * n / 10) GROUP BY feature
+    ), shares AS (
+        SELECT feature, {period}, bin, count(*) AS row_count,
+            count(*) FILTER (len([edge FOR edge IN edges IF edge < cell]) = bin) / count(*) AS part
+        FROM cells JOIN edges USING (feature), range(10) AS bins(bin) GROUP BY ALL
+    )
+    SELECT feature, c.{period}, c.row_count, sum({stability_term("c.part", "b.part")}) AS psi,
+        psi > 0.2 AS drifted
+    FROM shares c JOIN shares b USING (feature, bin)
+    WHERE c.{period} IS NOT NULL AND b.{period} IS NULL
+    GROUP BY feature, c.{period}, c.row_count
+    """
+
+
+_CELLS = feature_cells(matrix())
+
+FEATURE_DRIFT_PSI = stability_by("month", f"{_CELLS} WHERE date >= DATE '2024-01-01'")
 
 FEATURE_DRIFT_KS = f"""
 WITH counted AS (

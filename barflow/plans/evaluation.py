@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barflow.jobs import serving
 from barflow.models.recalibration import recalibration
 from barflow.operators import evaluation
+from barflow.operators.conform import tracked_symbols
 from barflow.operators.predictions import log_health, scored_predictions
 from barflow.plans.defaults import AS_OF
 from barflow.sources.readers import load, load_all
@@ -22,6 +23,23 @@ def daily_scoring(
     return serving.score_latest(delivered, models, output_folder(spark, output_dir), as_of)
 
 
+def prediction_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Store each serving model's track record, replayed from what was known on every day."""
+    delivered, models, instruments = load_all(spark, data_dir, PROVIDER_BARS, MODELS, INSTRUMENTS)
+    output_dir, tracked = output_folder(spark, output_dir), tracked_symbols(instruments)
+    return serving.replay_predictions(delivered, models, output_dir, as_of, tracked)
+
+
+def serving_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Publish each symbol's current champion prediction, its record and whether to trust it."""
+    tables = load_all(spark, data_dir, PREDICTIONS, LABELED_BARS, MODELS, INSTRUMENTS)
+    return serving.publish_snapshot(*tables, output_folder(spark, output_dir), as_of)
+
+
 def prediction_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
 ) -> DataFrame:

@@ -1,29 +1,72 @@
 """The exact queries of :mod:`barflow.plans.evaluation` in DuckDB's SQL."""
 
 from barflow.plans.common_sql import (
+    DELIVERIES,
     FEATURE_NAMES,
+    IS_TRACKED,
     LABELED,
     SCORED,
     STANDING,
     TODAY,
+    cleaned,
     each,
     full_window,
+    with_features,
+    with_labels,
+    with_returns,
 )
 from barflow.plans.features_sql import LATEST_FEATURES
 from barflow.spec import DEFAULT_SPEC
 
-DAILY_SCORING = f"""
-WITH inputs AS (
-    SELECT symbol, date, map([{each("'{0}'", DEFAULT_SPEC.names)}], [{FEATURE_NAMES}]) AS inputs
-    FROM ({LATEST_FEATURES}) WHERE ready
-), products AS (
-    SELECT *, [CASE WHEN isfinite(w.weight) THEN w.weight * inputs[w.feature] END FOR w IN weights]
-        AS terms, intercept + coalesce(list_sum(terms), 0) AS score
-    FROM models, inputs WHERE stage IN ('champion', 'challenger') AND isfinite(intercept)
+
+def _served(inputs: str) -> str:
+    """Each usable model's prediction for each row of ``inputs``."""
+    return f"""
+    WITH inputs AS (
+        SELECT symbol, date,
+            map([{each("'{0}'", DEFAULT_SPEC.names)}], [{FEATURE_NAMES}]) AS inputs
+        FROM ({inputs}) WHERE {each("{0} IS NOT NULL", DEFAULT_SPEC.names, " AND ")}
+    ), products AS (
+        SELECT *,
+            [CASE WHEN isfinite(w.weight) THEN w.weight * inputs[w.feature] END FOR w IN weights]
+                AS terms,
+            intercept + coalesce(list_sum(terms), 0) AS score
+        FROM models, inputs WHERE stage IN ('champion', 'challenger') AND isfinite(intercept)
+    )
+    SELECT model_id, symbol, date, 1 / (1 + exp(-score)) AS probability,
+        CAST(score >= 0 AS INT) AS predicted_class
+    FROM products WHERE list_count(terms) = len(weights)
+    """
+
+
+DAILY_SCORING = _served(LATEST_FEATURES)
+
+# Each run's view of a symbol is cleaned and featured as a series of its own.
+_VIEWS = """
+SELECT k.* REPLACE (run_no AS symbol) FROM known k JOIN runs r
+    ON k.symbol = r.symbol AND known_on <= r.date
+"""
+_RECENT = f"""
+SELECT * FROM ({cleaned(source=_VIEWS)})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) <= 21
+"""
+_SEEN = f"""
+SELECT f.* REPLACE (r.symbol AS symbol) FROM ({with_features(with_returns(_RECENT))}) f
+JOIN runs r ON f.symbol = run_no AND f.date = r.date
+"""
+
+PREDICTION_REPLAY = f"""
+WITH known AS (
+    SELECT *, greatest(date, CAST(fetched_at AS DATE)) AS known_on FROM ({DELIVERIES})
+    WHERE date IS NOT NULL AND {IS_TRACKED} AND known_on < {TODAY}
+), runs AS (
+    SELECT symbol, date, min(seq) AS run_no FROM known WHERE date = known_on GROUP BY ALL
 )
-SELECT model_id, symbol, date, 1 / (1 + exp(-score)) AS probability,
-    CAST(score >= 0 AS INT) AS predicted_class
-FROM products WHERE list_count(terms) = len(weights)
+SELECT p.*,
+    (SELECT min(known_on) FROM known k WHERE k.symbol = p.symbol AND k.date > p.date) AS settled_on,
+    target
+FROM ({_served(_SEEN)}) p
+LEFT JOIN ({with_labels(cleaned(source="SELECT * FROM known"))}) USING (symbol, date)
 """
 
 PREDICTION_OUTCOMES = f"""
@@ -38,6 +81,29 @@ FROM ({STANDING}) LEFT JOIN (
 WHERE predicted_at < {TODAY}
 """
 
+SERVING_SNAPSHOT = f"""
+WITH champion AS (SELECT max(model_id) AS champion_id FROM models WHERE stage = 'champion'),
+own AS (SELECT * FROM ({PREDICTION_OUTCOMES}), champion WHERE model_id = champion_id),
+newest AS (
+    SELECT symbol, date, probability, predicted_class,
+        count(*) FILTER (status = 'pending') OVER (PARTITION BY symbol) AS waiting
+    FROM own QUALIFY date = max(date) OVER (PARTITION BY symbol)
+), recent AS (
+    SELECT symbol, count(*) AS settled, avg(CAST(status = 'hit' AS INT)) AS recent_accuracy
+    FROM (
+        SELECT * FROM own WHERE status <> 'pending'
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) <= 60
+    ) GROUP BY symbol
+)
+SELECT symbol, issuer, sector, champion_id, date, probability, predicted_class,
+    coalesce(waiting, 0) AS pending, coalesce(settled, 0) AS recent_rows, recent_accuracy,
+    CASE WHEN date IS NULL THEN 'no_prediction' WHEN {TODAY} - date > 7 THEN 'stale'
+        WHEN recent_rows < 60 THEN 'unproven' WHEN recent_accuracy <= 0.5 THEN 'degraded'
+        ELSE 'trusted' END AS health
+FROM newest FULL JOIN instruments USING (symbol) LEFT JOIN recent USING (symbol), champion
+WHERE tracked OR date IS NOT NULL
+"""
+
 PREDICTION_LOG_HEALTH = f"""
 WITH logged AS (
     SELECT model_id, date, count(*) AS logged_rows,

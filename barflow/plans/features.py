@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY
 from barflow.functions.bars import dated_within
 from barflow.jobs import features as jobs
-from barflow.jobs.daily import run_daily
+from barflow.jobs.daily import run_daily, run_on_downloads
 from barflow.operators import feature_audit, features, point_in_time, trades
 from barflow.operators.conform import tracked_symbols
 from barflow.plans.defaults import AS_OF, BACKFILL_START, FIRST_LOAD_END
@@ -19,6 +19,7 @@ from barflow.sources.schemas import (
     INSTRUMENTS,
     LABELED_BARS,
     PROVIDER_BARS,
+    PROVIDER_FILES,
     TRADES,
 )
 from barflow.sources.workspace import output_folder
@@ -33,6 +34,14 @@ def daily_run(
     return run_daily(spark, source, output_folder(spark, output_dir), tracked, as_of)
 
 
+def files_to_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Parse, clean, label and validate the downloads, and build their feature matrix."""
+    downloads = load(spark, data_dir, PROVIDER_FILES)
+    return run_on_downloads(downloads, output_folder(spark, output_dir), as_of)
+
+
 def feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature matrix of the labeled table."""
     source = LABELED_BARS.path(data_dir)

@@ -1,7 +1,7 @@
 """The queries of :mod:`barflow.plans.features` in DuckDB's SQL."""
 
 from barflow.columns import LABELED_VALUES
-from barflow.plans.bars_sql import BARS_FROM_TRADES, DAILY_REFRESH
+from barflow.plans.bars_sql import BARS_FROM_TRADES, DAILY_REFRESH, PROVIDER_FILE_INGEST
 from barflow.plans.common_sql import (
     BY_DATE,
     DELIVERIES,
@@ -25,6 +25,14 @@ _WINDOWS = (5, 10, 20)
 
 DAILY_RUN = matrix(DAILY_REFRESH)
 
+_LINES = "SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS seq FROM parsed"
+
+FILES_TO_FEATURES = f"""
+WITH parsed AS ({PROVIDER_FILE_INGEST})
+SELECT * FROM (SELECT symbol, date, max(file_id) AS file_id FROM parsed GROUP BY ALL)
+JOIN ({matrix(with_labels(cleaned(source=_LINES)))}) USING (symbol, date)
+"""
+
 FEATURE_REFRESH = matrix()
 
 TRADES_TO_FEATURES = matrix(with_labels(BARS_FROM_TRADES))
@@ -79,7 +87,6 @@ FROM cells GROUP BY symbol, feature, expected_warmup
 
 LEAKAGE_VERDICTS = f"""
 SELECT symbol, bool_and(audit.warmup_ok) AS warmup_ok,
-    bool_and(null_through_max_window) AS null_through_max_window,
     coalesce(string_agg(feature, ',' ORDER BY feature) FILTER (NOT audit.warmup_ok), '')
         AS early_features
 FROM ({WARMUP_AUDIT}) audit GROUP BY symbol

@@ -9,7 +9,6 @@ from barflow.jobs.lifecycle import Lifecycle
 from barflow.operators import contests, gates
 from barflow.operators.conform import tracked_symbols
 from barflow.operators.predictions import scored_predictions
-from barflow.operators.registry import CHALLENGER, CHAMPION, fetch_registry, ids_in_stage
 from barflow.plans.defaults import AS_OF, LIFECYCLE_START
 from barflow.sources.readers import load, load_all
 from barflow.sources.schemas import INSTRUMENTS, LABELED_BARS, MODELS, PREDICTIONS, PROVIDER_BARS
@@ -37,9 +36,7 @@ def degradation_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every challenger against the champion, on the rows that both predicted."""
-    registry = fetch_registry(load(spark, data_dir, MODELS))
-    champions, challengers = ids_in_stage(registry, CHAMPION), ids_in_stage(registry, CHALLENGER)
-    return contests.compare_models(_scored(spark, data_dir), champions, challengers)
+    return contests.compare_models(_scored(spark, data_dir), load(spark, data_dir, MODELS))
 
 
 def model_promotion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,15 +57,13 @@ def model_lifecycle_run(
     start: dt.date = LIFECYCLE_START,
     end: dt.date = AS_OF,
 ) -> DataFrame:
-    """Run the lifecycle on every weekday in ``[start, end)``; one log row per day.
+    """Predict and settle every day of ``[start, end)``, reviewing the models every four weeks.
 
-    The first day loads all earlier history.
+    The result has one row per day. The history before ``start`` is loaded and learned from.
     """
     delivered, instruments, models = load_all(spark, data_dir, PROVIDER_BARS, INSTRUMENTS, MODELS)
-    days = (start + dt.timedelta(offset) for offset in range((end - start).days))
-    weekdays = [day for day in days if day.isoweekday() <= 5]
     lifecycle = Lifecycle(spark, output_folder(spark, output_dir))
-    return lifecycle.run(weekdays, delivered, tracked_symbols(instruments), models)
+    return lifecycle.run(start, end, delivered, tracked_symbols(instruments), models)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

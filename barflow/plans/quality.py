@@ -8,7 +8,7 @@ from barflow.functions import checks
 from barflow.jobs.validation import validate_labeled
 from barflow.operators import quality, sketches
 from barflow.plans.defaults import AS_OF
-from barflow.sources.readers import load
+from barflow.sources.readers import load, read_table, stored_types
 from barflow.sources.schemas import LABELED_BARS, TRADES
 
 
@@ -24,7 +24,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each numeric column over all symbols."""
-    return quality.dataset_profile(load(spark, data_dir, LABELED_BARS))
+    path = LABELED_BARS.path(data_dir)
+    labeled = read_table(spark, path, LABELED_BARS)
+    return quality.dataset_profile(labeled, stored_types=stored_types(spark, path))
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def label_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: missing targets, and the misaligned returns at four fixed positions."""
+    """Per series: missing targets, and how many of four fixed rows were checked and are off."""
     spot_check = checks.label_alignment(checks.SPOT_CHECK_ROWS)
     labeled = load(spark, data_dir, LABELED_BARS)
     return quality.run_checks(labeled, checks.label_completeness(), spot_check)

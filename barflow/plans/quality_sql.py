@@ -108,6 +108,7 @@ FROM ({_ROWS}) WHERE has_next AND (return_wrong OR target_wrong)
 
 LABEL_SPOT_CHECK = f"""
 SELECT symbol, count(*) - count(target) AS missing_target,
+    count(*) FILTER (has_next AND row_index IN (0, 100, 250, 400)) AS checked_rows,
     count(*) FILTER (has_next AND return_wrong AND row_index IN (0, 100, 250, 400)) AS misaligned
 FROM ({_ROWS}) GROUP BY symbol
 """
@@ -120,9 +121,17 @@ GROUP BY ALL
 """
 
 CALENDAR_GAPS = f"""
+WITH lives AS (
+    SELECT min(date) AS first_date, max(date) AS last_date FROM labeled_bars GROUP BY symbol
+), days AS (
+    SELECT date AS day, count(DISTINCT symbol) AS present FROM labeled_bars GROUP BY date
+), trading AS (
+    SELECT day FROM days JOIN lives ON day BETWEEN first_date AND last_date
+    GROUP BY day, present HAVING 2 * present >= count(*)
+)
 SELECT symbol, date, previous_date, CAST(count(*) AS INT) AS missed_days
 FROM (SELECT symbol, date, lag(date) OVER ({BY_DATE}) AS previous_date FROM labeled_bars)
-JOIN (SELECT DISTINCT date AS day FROM labeled_bars) ON day > previous_date AND day < date
+JOIN trading ON day > previous_date AND day < date
 GROUP BY ALL
 """
 

@@ -1,11 +1,17 @@
 """Queries that read the tables as streams, work off all that has arrived and return the result.
 
 Run again with the same ``output_dir``, they take in only the files that have landed since.
+``files_per_batch`` works a backlog off in several batches. With ``every``, such as ``"1 minute"``,
+a query keeps running and looks for new files that often.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.sources.readers import read_stream
+from barflow.jobs.features import publish_drift_baseline
+from barflow.plans.defaults import YEAR_START
+from barflow.sources.readers import load, read_stream
 from barflow.sources.schemas import (
     LABELED_BARS,
     PREDICTIONS,
@@ -19,58 +25,105 @@ from barflow.streaming import bars, predictions
 
 
 def stream_daily_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily bars kept current from the trade feed."""
-    trades = _stream(spark, data_dir, TRADES)
-    return bars.maintain_daily_bars(trades, output_folder(spark, output_dir))
+    trades = _stream(spark, data_dir, TRADES, files_per_batch)
+    return bars.maintain_daily_bars(trades, output_folder(spark, output_dir), every)
 
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The newest downloaded line of every symbol and day."""
-    downloads = _stream(spark, data_dir, PROVIDER_FILES)
-    return bars.maintain_downloaded_bars(downloads, output_folder(spark, output_dir))
+    downloads = _stream(spark, data_dir, PROVIDER_FILES, files_per_batch)
+    return bars.maintain_downloaded_bars(downloads, output_folder(spark, output_dir), every)
 
 
 def stream_labeled_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cleaned and labeled bars kept current from the deliveries."""
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS)
-    return bars.maintain_labeled_bars(deliveries, output_folder(spark, output_dir))
+    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    return bars.maintain_labeled_bars(deliveries, output_folder(spark, output_dir), every)
 
 
-def stream_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Model inputs kept current from the deliveries."""
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS)
-    return bars.maintain_features(deliveries, output_folder(spark, output_dir))
+    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    return bars.maintain_features(deliveries, output_folder(spark, output_dir), every)
+
+
+def stream_feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+    baseline_end: dt.date = YEAR_START,
+) -> DataFrame:
+    """Each model input's weekly drift from the stored baseline, kept current from deliveries."""
+    output_dir = output_folder(spark, output_dir)
+    baseline = publish_drift_baseline(load(spark, data_dir, LABELED_BARS), output_dir, baseline_end)
+    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    return bars.monitor_feature_drift(deliveries, baseline, output_dir, every)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running fault counts of the bar feed for each day of download."""
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS)
-    return bars.monitor_feed(deliveries, output_folder(spark, output_dir))
+    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    return bars.monitor_feed(deliveries, output_folder(spark, output_dir), every)
 
 
 def stream_prediction_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Predictions matched with their labels as both arrive."""
-    logged, labeled = _stream(spark, data_dir, PREDICTIONS), _stream(spark, data_dir, LABELED_BARS)
-    return predictions.maintain_outcomes(logged, labeled, output_folder(spark, output_dir))
+    logged = _stream(spark, data_dir, PREDICTIONS, files_per_batch)
+    labeled = _stream(spark, data_dir, LABELED_BARS, files_per_batch)
+    return predictions.maintain_outcomes(logged, labeled, output_folder(spark, output_dir), every)
 
 
 def stream_model_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each model's sliding four-week accuracy, kept current from the prediction log."""
-    logged, labeled = _stream(spark, data_dir, PREDICTIONS), LABELED_BARS.path(data_dir)
-    return predictions.maintain_model_health(logged, labeled, output_folder(spark, output_dir))
+    logged = _stream(spark, data_dir, PREDICTIONS, files_per_batch)
+    labeled, output_dir = LABELED_BARS.path(data_dir), output_folder(spark, output_dir)
+    return predictions.maintain_model_health(logged, labeled, output_dir, every)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return read_stream(spark, table.path(data_dir), table)
+def _stream(spark: SparkSession, data_dir: str, table: Table, files: int | None) -> DataFrame:
+    return read_stream(spark, table.path(data_dir), table, files)

@@ -12,6 +12,7 @@ from barflow.plans.common_sql import (
     with_labels,
     with_returns,
 )
+from barflow.plans.drift_sql import feature_cells, stability_by
 from barflow.spec import DEFAULT_SPEC
 
 STREAM_DAILY_BARS = BARS_FROM_TRADES
@@ -28,6 +29,8 @@ SELECT symbol, date, {FEATURE_NAMES} FROM ({with_features(with_returns(cleaned()
 WHERE {each("{0} IS NOT NULL", DEFAULT_SPEC.names, " AND ")}
 """
 
+STREAM_FEATURE_DRIFT = stability_by("week", feature_cells(STREAM_FEATURES))
+
 STREAM_QUALITY_MONITOR = f"""
 SELECT CAST(fetched_at AS DATE) AS fetch_day, count(*) AS row_count,
     count(*) - count(date) AS undated_rows,

@@ -24,6 +24,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever the file is written again."""
+    store, location = _locate(spark, path)
+    status = store.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and folder that Spark would assume, for use outside the JVM."""
     store, location = _locate(spark, path)

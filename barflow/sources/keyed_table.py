@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barflow.functions.bars import month_start
 from barflow.functions.numeric import all_of
 from barflow.sources import files
-from barflow.sources.lookup import Lookup
+from barflow.sources.lookup import ALL_DATES, Lookup, Span
+from barflow.sources.monthly import MONTH, stored_months
 from barflow.sources.workspace import small_frame
 from barflow.sources.writers import writer_for
 
@@ -23,9 +25,12 @@ class KeyedTable:
     An upsert writes only its own rows, into a new folder that counts once Spark has marked it
     complete, so it happens entirely or not at all. It carries a version number, such as a
     stream's batch id; repeating a finished version does nothing, which makes restarts safe.
-    Every ``snapshot_every`` upserts the table is folded into a new snapshot to keep reads short.
+    Every ``snapshot_every`` upserts the changes are folded into a new snapshot to keep reads short.
     Nothing is removed; :meth:`superseded_folders` lists what may be.
 
+    A table with ``date`` among its keys is partitioned by month. A read opens only the months of
+    its span, and a snapshot holds only the months that changed.
+
     Keys must not be null, and one job at a time may write.
     """
 
@@ -35,7 +40,7 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 50,
+        snapshot_every: int = 20,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -53,32 +58,31 @@ class KeyedTable:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before the upsert with version ``before``."""
-        return self.read_versioned(before).drop(VERSION)
+    def read(self, before: int | None = None, span: Span = ALL_DATES) -> DataFrame:
+        """The rows dated within ``span``: now, or as they stood before version ``before``."""
+        return self.read_versioned(before, span).drop(VERSION)
 
-    def read_versioned(self, before: int | None = None) -> DataFrame:
+    def read_versioned(self, before: int | None = None, span: Span = ALL_DATES) -> DataFrame:
         """Like :meth:`read`, with the version that last wrote each row in ``table_version``."""
-        folders = self._live_folders(before)
-        rows, changes = self._scan(folders[:1]), folders[1:]
-        if changes:
-            latest = self._scan(changes)
-            untouched = rows.join(latest, self.keys, "left_anti").select(*rows.columns)
-            if len(changes) > 1:
-                newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
-                latest = latest.withColumn("_age", F.row_number().over(newest_first))
-                latest = latest.where("_age = 1").drop("_age")
-            rows = untouched.unionByName(latest)
-        return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+        rows = self._newest(*self._live_parts(before, span))
+        rows = rows.where(~F.col(_REMOVED)).drop(_REMOVED)
+        return rows if span == ALL_DATES else rows.where(F.col("date").between(*span))
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one finished upsert inserted or replaced."""
         rows = self._scan([_folder_name(version, _CHANGES)])
         return rows.where(~F.col(_REMOVED)).drop(VERSION, _REMOVED)
 
-    def matching(self, lookup: Lookup) -> DataFrame:
-        """The current rows that have one of the looked-up keys."""
-        return self.read() if self.latest_version() is None else lookup.within(self.read())
+    def displaced_by(self, version: int) -> DataFrame:
+        """The rows that one finished upsert replaced or removed, as they were."""
+        touched = self._scan([_folder_name(version, _CHANGES)])
+        return self.matching(Lookup(touched, *self.keys), before=version)
+
+    def matching(self, lookup: Lookup, before: int | None = None) -> DataFrame:
+        """The rows that have one of the looked-up keys."""
+        if self.latest_version(before) is None:
+            return self.read(before)
+        return lookup.within(self.read(before, lookup.span))
 
     def differing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that are new or differ from the stored row of their key."""
@@ -103,44 +107,91 @@ class KeyedTable:
             stamped = rows.select(*self.schema.names, stamp, removed.alias(_REMOVED))
             self._write(stamped, _folder_name(version, _CHANGES))
             if len(self._live_folders()) > self.snapshot_every:
-                snapshot = self.read_versioned().withColumn(_REMOVED, F.lit(False))
-                self._write(snapshot, _folder_name(version, _SNAPSHOT))
+                base, changes = self._live_parts()
+                base = [part for part in base if _month_of(part) in set(map(_month_of, changes))]
+                self._write(self._newest(base, changes), _folder_name(version, _SNAPSHOT))
         return version
 
+    def replace(self, rows: DataFrame, where: Column | str = "true") -> int:
+        """In one upsert, make the stored rows that meet ``where`` equal ``rows``."""
+        marked = rows.select(*self.schema.names, F.lit(True).alias("_stays"))
+        both = marked.join(self.read().where(where).select(*self.keys), self.keys, "full")
+        return self.upsert(both, remove_if=F.isnull("_stays"))
+
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a replay of the last upsert needs any more."""
-        needed = self._live_folders(before=self.latest_version())
-        names = files.child_names(self.spark, self.path)
-        older = [name for name in names if needed and name < needed[0]]
-        return [f"{self.path}/{name}" for name in older if name.endswith((_CHANGES, _SNAPSHOT))]
+        latest = self.latest_version()
+        needed, (base, _) = self._live_folders(latest), self._live_parts(latest)
+        older = [name for name in self._folders() if needed and name < needed[0]]
+        parts = [part for name in older for part in self._parts(name) if part not in base]
+        return [f"{self.path}/{part}" for part in parts]
+
+    def _newest(self, base: Sequence[str], changes: Sequence[str]) -> DataFrame:
+        """The last row written for each key. Removals stay, so that an emptied month does too."""
+        rows = self._scan(base)
+        if not changes:
+            return rows
+        latest = self._scan(changes)
+        untouched = rows.join(latest, self.keys, "left_anti").select(*rows.columns)
+        if len(set(map(_month_of, changes))) < len(changes):
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
+            latest = latest.withColumn("_age", F.row_number().over(newest_first))
+            latest = latest.where("_age = 1").drop("_age")
+        return untouched.unionByName(latest)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        if "date" in self.keys:
-            # Parquet statistics then let a read of a few dates skip the others.
-            rows = rows.sortWithinPartitions("date")
+        partitions = [MONTH] if "date" in self.keys else []
+        if partitions:
+            # Parquet statistics then let a read of a few symbols skip the others.
+            rows = rows.select("*", month_start()).hint("rebalance", MONTH)
+            rows = rows.sortWithinPartitions(MONTH, "symbol", "date")
         writer = writer_for(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partitions)
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(VERSION, "long").add(_REMOVED, "boolean")
-        if not folders:
+        if not parts:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def _live_parts(
+        self, before: int | None = None, span: Span = ALL_DATES
+    ) -> tuple[list[str], list[str]]:
+        """Where each month was last written whole, and where it has been changed since."""
+        live = self._live_folders(before)
+        if not live:
+            return [], []
+        folders = self._folders()
+        snapshots = [name for name in folders if name.endswith(_SNAPSHOT) and name <= live[0]]
+        whole = [next(filter(self._is_finished, folders)), *filter(self._is_finished, snapshots)]
+        base = {_month_of(part): part for name in whole for part in self._parts(name, span)}
+        return list(base.values()), [part for name in live[1:] for part in self._parts(name, span)]
+
+    def _parts(self, folder: str, span: Span = ALL_DATES) -> list[str]:
+        if "date" not in self.keys:
+            return [folder]
+        months = stored_months(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{MONTH}={m}" for m in months if span[0].replace(day=1) <= m <= span[1]]
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The finished folders from the newest snapshot on, oldest first."""
         live = []
-        for name in reversed(files.child_names(self.spark, self.path)):
-            if not name.endswith((_CHANGES, _SNAPSHOT)):
-                continue
-            if before is not None and _version_of(name) >= before:
-                continue
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+        for name in reversed(self._folders()):
+            if (before is None or _version_of(name) < before) and self._is_finished(name):
                 live.append(name)
                 if name.endswith(_SNAPSHOT):
                     break
         return live[::-1]
 
+    def _folders(self) -> list[str]:
+        names = files.child_names(self.spark, self.path)
+        return [name for name in names if name.endswith((_CHANGES, _SNAPSHOT))]
+
+    def _is_finished(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
+
 
 def _folder_name(version: int, kind: str) -> str:
     return f"{version:012d}-{kind}"
@@ -148,3 +199,7 @@ def _folder_name(version: int, kind: str) -> str:
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _month_of(part: str) -> str:
+    return part.partition("/")[2]

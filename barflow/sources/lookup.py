@@ -1,41 +1,80 @@
-"""Fetch the few rows of a large stored table that an incremental batch touches."""
+"""Fetch the few rows of a large stored table that an incremental batch touches.
 
+A join alone would scan the whole table. So a lookup also names the span of its dates, which rules
+out whole months, and adds a plain filter with which Parquet skips what cannot match.
+"""
+
+import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_LISTED_SYMBOLS = 100
 
+Span = tuple[dt.date, dt.date]
+ALL_DATES: Span = (dt.date.min, dt.date.max)
+NO_DATES: Span = (dt.date.max, dt.date.min)
 
-class Lookup:
-    """The keys of a batch: a ``symbol``, and optionally a ``date`` and further columns.
 
-    A join alone would scan the whole table. So the span of the dates, and the symbols if they are
-    few, also become a plain filter, with which Parquet skips the files that cannot match.
-    """
+class Lookup:
+    """The keys of a batch: a ``symbol``, and optionally a ``date`` and further columns."""
 
     def __init__(self, batch: DataFrame, *keys: str) -> None:
-        self.wanted = batch.select(*keys)
+        self.wanted, self._is_dated = batch.select(*keys), "date" in keys
 
-    @cached_property
-    def span(self) -> tuple[Column, Column]:
+    @property
+    def span(self) -> Span:
         """The first and the last wanted date."""
-        first, last = self.wanted.agg(F.min("date"), F.max("date")).first()
-        return F.lit(first), F.lit(last)
+        if not self._is_dated:
+            return ALL_DATES
+        return (self._earliest[0].since, self._last_date) if self._earliest else NO_DATES
 
     def within(self, stored: DataFrame) -> DataFrame:
         """The rows of ``stored`` that have one of the wanted keys."""
-        candidates = stored.where(self._scan_filter)
-        found = candidates.join(self.wanted.distinct(), self.wanted.columns, "left_semi")
+        keys = self.wanted.distinct()
+        found = self.candidates(stored).join(keys, keys.columns, "left_semi")
         return found.select(*stored.columns)
 
+    def candidates(self, stored: DataFrame) -> DataFrame:
+        """At least the rows of each wanted symbol from its first wanted date on.
+
+        The symbols that reach back furthest are listed by name, so that a few late corrections do
+        not make the scan read that far back for all the others.
+        """
+        listed = self._earliest[:MAX_LISTED_SYMBOLS]
+        condition = F.lit(False)
+        if listed:
+            symbols = F.col("symbol").isin([row.symbol for row in listed])
+            condition = symbols & self._from(listed[0].since)
+        for first_unlisted in self._earliest[MAX_LISTED_SYMBOLS:]:
+            condition |= self._from(first_unlisted.since)
+        return stored.where(condition)
+
+    def _from(self, since: dt.date) -> Column:
+        return F.col("date") >= since if self._is_dated else F.lit(True)
+
     @cached_property
-    def _scan_filter(self) -> Column:
-        condition = F.lit(True)
-        if "date" in self.wanted.columns:
-            condition = F.col("date").between(*self.span)
-        symbols = self.wanted.select("symbol").distinct().take(MAX_LISTED_SYMBOLS + 1)
-        if len(symbols) <= MAX_LISTED_SYMBOLS:
-            condition &= F.col("symbol").isin([symbol for (symbol,) in symbols])
-        return condition
+    def _earliest(self) -> list[Row]:
+        date = F.col("date") if self._is_dated else F.lit(None)
+        firsts = self.wanted.groupBy("symbol").agg(F.min(date).alias("since"))
+        return firsts.orderBy("since").take(MAX_LISTED_SYMBOLS + 1)
+
+    @cached_property
+    def _last_date(self) -> dt.date:
+        return self.wanted.agg(F.max("date")).first()[0]
+
+
+class LookupOnward(Lookup):
+    """Each symbol's rows from its own ``since`` on. Other columns of ``starts`` are added."""
+
+    _last_date = dt.date.max
+
+    def __init__(self, starts: DataFrame) -> None:
+        super().__init__(starts.withColumnRenamed("since", "date"), "symbol", "date")
+        self.starts = starts
+
+    def within(self, stored: DataFrame) -> DataFrame:
+        """The rows of ``stored`` that are dated late enough."""
+        bounded = self.candidates(stored).join(self.starts, "symbol")
+        return bounded.where("date >= since").drop("since")

@@ -14,14 +14,14 @@ from barflow.sources.lookup import Lookup
 from barflow.sources.workspace import pinned
 from barflow.sources.writers import read_like, write_table, writer_for
 
-_MONTH = "month_start"
+MONTH = "month_start"
 
 
 def write_by_month(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the whole table with dated ``rows``, and return it."""
     monthly = _with_month(rows)
     _writer(monthly).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_like(monthly, path).drop(_MONTH)
+    return read_like(monthly, path).drop(MONTH)
 
 
 def append_by_month(rows: DataFrame, path: str) -> None:
@@ -46,21 +46,28 @@ def replace_dates(rows: DataFrame, path: str, start: dt.date, end: dt.date) -> D
         replace_months(merged, path)
 
     # A dynamic overwrite leaves a month alone if no row is left for it.
-    refilled = {month for (month,) in merged.select(_MONTH).distinct().collect()}
-    for month in _stored_months(rows.sparkSession, path):
+    refilled = {month for (month,) in merged.select(MONTH).distinct().collect()}
+    for month in stored_months(rows.sparkSession, path):
         if start.replace(day=1) <= month < end and month not in refilled:
-            write_table(rows.where("false"), f"{path}/{_MONTH}={month}")
-    return read_like(fresh, path).drop(_MONTH)
+            write_table(rows.where("false"), f"{path}/{MONTH}={month}")
+    return read_like(fresh, path).drop(MONTH)
 
 
 def read_days(path: str, wanted: DataFrame) -> DataFrame:
     """The stored rows, shaped like ``wanted``, that share a symbol and date with one of its own."""
-    if not _stored_months(wanted.sparkSession, path):
+    if not stored_months(wanted.sparkSession, path):
         return wanted.where("false")
     days = Lookup(wanted, *BAR_KEY)
     first, last = days.span
-    in_span = F.col(_MONTH).between(F.trunc(first, "month"), last)
-    return days.within(read_like(_with_month(wanted), path).where(in_span)).drop(_MONTH)
+    in_span = F.col(MONTH).between(first.replace(day=1), last)
+    return days.within(read_like(_with_month(wanted), path).where(in_span)).drop(MONTH)
+
+
+def stored_months(spark: SparkSession, path: str) -> list[dt.date]:
+    """The first day of every month that the table has a folder for."""
+    prefix = f"{MONTH}="
+    names = files.child_names(spark, path)
+    return [dt.date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
 
 
 @contextmanager
@@ -79,7 +86,7 @@ def _neighbors_kept(
     if files.exists(spark, f"{copy}/_SUCCESS") and not files.exists(spark, f"{copy}/_RESTORED"):
         yield read_like(table, copy)
     else:
-        in_months = dated_within(start.replace(day=1), end, _MONTH)
+        in_months = dated_within(start.replace(day=1), end, MONTH)
         yield write_table(table.where(in_months & ~dated_within(start, end)), copy)
     files.write_text(spark, f"{copy}/_RESTORED", "")
 
@@ -90,10 +97,4 @@ def _with_month(rows: DataFrame) -> DataFrame:
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     # Rebalancing gives a small month one file and spreads a large one over many tasks.
-    return writer_for(rows.hint("rebalance", _MONTH)).partitionBy(_MONTH)
-
-
-def _stored_months(spark: SparkSession, path: str) -> list[dt.date]:
-    prefix = f"{_MONTH}="
-    names = files.child_names(spark, path)
-    return [dt.date.fromisoformat(n.removeprefix(prefix)) for n in names if n.startswith(prefix)]
+    return writer_for(rows.hint("rebalance", MONTH)).partitionBy(MONTH)

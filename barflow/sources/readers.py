@@ -1,19 +1,25 @@
 """Batch and stream readers. All of them declare their types and turn NaN and infinity into null."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
+from barflow.columns import OHLCV
+from barflow.functions.numeric import all_of, holds
 from barflow.operators.conform import nullify_non_finite, require_columns, standard_name
+from barflow.operators.downloads import line_order
 from barflow.sources import files
 from barflow.sources.schemas import Table
+from barflow.sources.workspace import small_frame
 
-FORMATS = ("parquet", "csv")
+# "csv_lines" is CSV without line breaks inside fields, so that several tasks can share a file.
+FORMATS = ("parquet", "csv", "csv_lines")
 
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "mode": "FAILFAST",
     # Check every file's header, instead of assuming that all have the columns in the same order.
     "enforceSchema": False,
@@ -27,6 +33,7 @@ _CSV_OPTIONS = {
     "negativeInf": "-inf",
 }
 _NO_VALUE = r"(?i)\A([+-]?(inf|infinity|nan))?\z"
+_SCHEME = r"^[^/]*/+"
 
 
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -43,13 +50,12 @@ def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Files with exactly this schema. A malformed CSV row fails the job that reads it."""
-    if check_format(file_format) == "parquet":
-        return nullify_non_finite(spark.read.schema(schema).parquet(path))
-
-    parsed = {field.name: _from_text(field) for field in schema if _is_read_as_text(field)}
-    as_stored = [StructField(f.name, StringType()) if f.name in parsed else f for f in schema]
-    rows = spark.read.options(**_CSV_OPTIONS).schema(StructType(as_stored)).csv(path)
-    return nullify_non_finite(rows.withColumns(parsed))
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    stored = schema if file_format == "parquet" else as_text
+    rows = _reader(spark, file_format).schema(stored).load(path)
+    if stored != schema:
+        rows = rows.select(*(_converted(stored[f.name], f.dataType).alias(f.name) for f in schema))
+    return nullify_non_finite(rows)
 
 
 def read_table(
@@ -62,27 +68,36 @@ def read_table(
     """A table from another producer, with its columns standardized and checked.
 
     Names may vary in case and spacing, extra columns are dropped, and an absent required column
-    raises ``ValueError``. ``symbol`` names the series of a file that has no such column. Without
-    a ``seq`` column, each row's position in its file stands in for it, so a series should then
-    lie in one file.
+    raises ``ValueError``. A column stored in another type is converted, and a value that does not
+    fit fails the job. A second header line of tickers is skipped. ``symbol`` names the series of a
+    file that has no such column.
+
+    Without a ``seq`` column, rows arrived in the order of their ``file_id`` and ``line_no``. If
+    they lack those too, it is the order of their files' paths, in which 9 comes before 10, and
+    then of their place in the file.
     """
+    rows = _reader(spark, file_format).load(path)
+    found = {standard_name(field.name): field for field in reversed(rows.schema.fields)}
     declared = {field.name: field.dataType for field in table.schema}
-    found: dict[str, str] = {}
-    stored_fields = []
-    for field in _stored_fields(spark, path, file_format):
-        name = standard_name(field.name)
-        if name in declared and name not in found:
-            found[name] = field.name
-            field = StructField(field.name, declared[name])
-        stored_fields.append(field)
-
-    columns = {name: F.col(f"`{stored}`") for name, stored in found.items()}
-    columns.setdefault("seq", F.monotonically_increasing_id())
+    columns = {name: _converted(found[name], declared[name]) for name in found if name in declared}
     if symbol is not None:
         columns.setdefault("symbol", F.lit(symbol))
-    rows = read_files(spark, path, StructType(stored_fields), file_format)
+    if "seq" in declared and "seq" not in found:
+        if "file_id" in found and "line_no" in found:
+            columns["seq"] = line_order(_raw(found["file_id"]), _raw(found["line_no"]))
+        else:
+            rows, columns["seq"] = _numbered(rows, file_format), F.col("seq")
+    if file_format != "parquet" and found.keys() >= {"date", *OHLCV}:
+        rows = rows.where(~_names_ticker(*(_raw(found[name]) for name in ("date", *OHLCV))))
     rows = rows.select(*(columns[name].alias(name) for name in declared if name in columns))
-    return require_columns(rows, table.required)
+    return nullify_non_finite(require_columns(rows, table.required))
+
+
+def stored_types(
+    spark: SparkSession, path: str, file_format: str = "parquet"
+) -> list[tuple[str, str]]:
+    """Each column's name and type as a Parquet footer states them, or as all CSV rows suggest."""
+    return _reader(spark, file_format).option("inferSchema", True).load(path).dtypes
 
 
 def read_stream(
@@ -106,26 +121,57 @@ def check_format(file_format: str) -> str:
     return file_format
 
 
-def _stored_fields(spark: SparkSession, path: str, file_format: str) -> StructType:
-    """The columns according to one file's footer or header line."""
+def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
     if check_format(file_format) == "parquet":
-        return spark.read.parquet(path).schema
-    return spark.read.options(**_CSV_OPTIONS).csv(path).schema
+        return spark.read.format("parquet")
+    return spark.read.format("csv").options(**_CSV_OPTIONS, multiLine=file_format == "csv")
 
 
-def _is_read_as_text(field: StructField) -> bool:
-    return isinstance(field.dataType, IntegralType) or standard_name(field.name) == "date"
+def _raw(field: StructField) -> Column:
+    return F.col(f"`{field.name}`")
 
 
-def _from_text(field: StructField) -> Column:
-    """Parse what Spark's CSV reader would refuse or shift: ``100.0``, or a date with an offset."""
-    text = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, IntegralType):
+def _converted(field: StructField, wanted: DataType) -> Column:
+    """A stored column in its declared type: ``100.0`` is whole, and an offset moves no date."""
+    value = _raw(field)
+    if field.dataType == wanted:
+        return value
+    text = value.cast("string")
+    if isinstance(wanted, IntegralType):
         plain = F.when(~text.contains("."), text.try_cast("bigint"))
         number = text.try_cast("decimal(38,18)")
-        parsed = F.coalesce(plain, F.when(number == F.floor(number), number.try_cast("bigint")))
-    else:
-        parsed = text.try_cast("date")
-    complaint = F.concat(F.lit(f"malformed {field.name} in CSV: "), text)
+        value = F.coalesce(plain, F.when(number == F.floor(number), number.try_cast("bigint")))
+    elif standard_name(field.name) == "date":
+        value = text.try_cast("date")
+    complaint = F.concat(F.lit(f"malformed {field.name}: "), text)
     malformed = F.when(~text.rlike(_NO_VALUE), F.raise_error(complaint))
-    return F.coalesce(parsed.try_cast(field.dataType), malformed)
+    return F.coalesce(value.try_cast(wanted), malformed)
+
+
+def _names_ticker(date: Column, first: Column, *others: Column) -> Column:
+    """Whether a CSV line has no date and the same name in place of every value."""
+    repeats = all_of(other == first for other in others)
+    return holds((F.coalesce(date, F.lit("")) == "") & repeats & first.try_cast("double").isNull())
+
+
+def _numbered(rows: DataFrame, file_format: str) -> DataFrame:
+    """Add ``seq``: the file's rank in the high bits, and a rising position in it below them."""
+
+    def by_number(path: str) -> list[str | int]:
+        return [int(part) if n % 2 else part for n, part in enumerate(re.split(r"(\d+)", path))]
+
+    if file_format == "parquet":
+        position = F.col("_metadata.row_index")
+    else:
+        # A split has more bytes than rows, and only a file's last split shares its task.
+        position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
+    paths = sorted(sorted(re.sub(_SCHEME, "", path) for path in rows.inputFiles()), key=by_number)
+    if len(paths) < 2:
+        return rows.withColumn("seq", position)
+    # This is no larger than the listing that Spark already holds to plan the scan.
+    listing = small_frame(rows.sparkSession, enumerate(paths), "_rank long, _file string")
+    ranks = F.broadcast(listing)
+    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    ranked = rows.withColumns({"seq": position, "_file": file}).join(ranks, "_file", "left")
+    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("unlisted file "), "_file")))
+    return ranked.withColumn("seq", rank * (1 << 40) + F.col("seq"))

@@ -21,9 +21,9 @@ def write_table(
     """Overwrite the table at ``path`` with ``rows``."""
     writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.partitionBy(*partition_by)
-    if check_format(file_format) == "csv":
+    if check_format(file_format) != "parquet":
         writer.options(**_CSV_OPTIONS).csv(path)
-        return read_files(rows.sparkSession, path, rows.schema, "csv").select(*rows.columns)
+        return read_files(rows.sparkSession, path, rows.schema, file_format).select(*rows.columns)
     writer.parquet(path)
     return read_like(rows, path)
 

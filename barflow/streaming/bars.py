@@ -1,6 +1,6 @@
 """Keep bars, labels, features and fault counts current as market data arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, OHLCV
@@ -9,9 +9,10 @@ from barflow.functions.checks import MAX_AGE_DAYS
 from barflow.functions.numeric import all_present
 from barflow.jobs.ingest import QUARANTINE_TABLE, MergedBars
 from barflow.operators.downloads import newest_lines, parse_downloads, rejected_downloads
+from barflow.operators.drift import bin_counts, stability_against
 from barflow.operators.features import add_features
 from barflow.operators.labels import add_daily_return, label_bars
-from barflow.operators.trades import daily_bars, priced_trades
+from barflow.operators.trades import finished_bars, merge_bars, partial_bars, priced_trades
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.lookup import Lookup
 from barflow.sources.monthly import append_by_month, read_days
@@ -20,25 +21,35 @@ from barflow.sources.workspace import cached
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 from barflow.streaming.runner import run_stream
 
+_BIN_KEY, _DRIFT_KEY = ("feature", "period", "bin"), ("feature", "week_start")
+_BIN_COLUMNS = "feature int, period date, bin int, count bigint"
+_DRIFT_COLUMNS = "feature string, week_start date, row_count bigint, psi double, drifted boolean"
+
 
 def maintain_daily_bars(trades: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
     """Daily bars from a trade feed with repeated and late trades.
 
-    A repeat can only be told from a new trade by the trades seen before, so those are kept in a
-    journal. A batch rebuilds just the bars it touches, from their journaled trades and its own.
+    A repeat can only be told from a new trade by the ids seen before, so those are kept in a
+    journal. A batch rolls up just its new trades, and merges them into the stored bars.
     """
-    journal = f"{output_dir}/trade_journal"
-    path = f"{output_dir}/daily_bars"
-    bars = KeyedTable(trades.sparkSession, path, daily_bars(trades).schema, BAR_KEY)
+    journal, path = f"{output_dir}/trade_journal", f"{output_dir}/daily_bars"
+    priced = priced_trades(trades).withColumn("date", F.to_date("traded_at"))
+    bars = KeyedTable(trades.sparkSession, path, partial_bars(priced, "date").schema, BAR_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = priced_trades(batch).withColumn("date", F.to_date("traded_at"))
-        bars.upsert(daily_bars(arrived.unionByName(read_days(journal, arrived))), batch_id)
-        # A replayed batch journals its trades twice, which is harmless: each counts once.
-        append_by_month(arrived, journal)
+        entries = batch.select("trade_id", *BAR_KEY, F.lit(batch_id).cast("bigint").alias("batch"))
+        # Ids tend to rise, so their range lets the scan skip most of the journal.
+        lowest, highest = batch.agg(F.min("trade_id"), F.max("trade_id")).first()
+        earlier = (F.col("batch") < batch_id) & F.col("trade_id").between(lowest, highest)
+        new = batch.join(read_days(journal, entries).where(earlier), "trade_id", "left_anti")
+        with cached(partial_bars(new, "date")) as parts:
+            stored = bars.matching(Lookup(parts, *BAR_KEY))
+            bars.upsert(merge_bars(parts.unionByName(stored), "date"), batch_id)
+        # A replayed batch journals its ids twice, which is harmless.
+        append_by_month(entries, journal)
 
-    run_stream(trades, apply, output_dir, every)
-    return bars.read()
+    run_stream(priced, apply, output_dir, every)
+    return finished_bars(bars.read())
 
 
 def maintain_downloaded_bars(
@@ -87,18 +98,57 @@ def maintain_features(
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """The model inputs of every bar that has them all. A correction may revise or remove rows."""
+    live = _LiveFeatures(deliveries.sparkSession, output_dir, spec)
+    run_stream(deliveries, live.apply, output_dir, every)
+    return live.table.read()
+
+
+def monitor_feature_drift(
+    deliveries: DataFrame,
+    baseline: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    spec: FeatureSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Each model input's weekly stability index against a stored drift baseline.
+
+    The rows in each week's bins are kept as counts. A batch adds the feature rows that it writes
+    and takes out those that they displace, so it reads no others. The counts belong to the
+    baseline's edges; for new edges they are taken once from all stored rows.
+    """
     spark = deliveries.sparkSession
-    bars = MergedBars(spark, output_dir)
-    features = KeyedTable(spark, f"{output_dir}/live_features", feature_columns(spec), BAR_KEY)
+    live, edges = _LiveFeatures(spark, output_dir, spec), baseline.select("feature", "edges")
+    edition = edges.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
+    counts = KeyedTable(spark, f"{output_dir}/bins/{edition}", _BIN_COLUMNS, _BIN_KEY)
+    drift = KeyedTable(spark, f"{output_dir}/feature_drift", _DRIFT_COLUMNS, _DRIFT_KEY)
+
+    def weekly(rows: DataFrame) -> DataFrame:
+        return bin_counts(rows, spec.names, edges, F.trunc("date", "week"))
+
+    def catch_up() -> None:
+        version = live.table.latest_version()
+        counted = counts.latest_version()
+        if counted != version:
+            if counted == live.table.latest_version(before=version):
+                added = live.table.written_by(version)
+                gone = weekly(live.table.displaced_by(version))
+            else:
+                added, gone = live.table.read(), counts.read()
+            changes = weekly(added).unionAll(gone.withColumn("count", -F.col("count")))
+            bins = counts.read().unionAll(changes).groupBy(*counts.keys)
+            totals = counts.differing(bins.agg(F.sum("count").alias("count")))
+            counts.upsert(totals, version, remove_if=F.col("count") == 0)
+        weeks = stability_against(counts.read(), baseline)
+        drift.replace(weeks.withColumnRenamed("period", "week_start"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bars.merge(batch, batch_id)
-        series = bars.changed_series(batch_id, lookback=spec.warmup, lookahead=0)
-        revised = add_features(add_daily_return(series), spec).where("stale")
-        features.upsert(revised, batch_id, remove_if=~all_present(spec.names))
+        live.apply(batch, batch_id)
+        catch_up()
 
+    if live.table.latest_version() is not None:
+        catch_up()
     run_stream(deliveries, apply, output_dir, every)
-    return features.read()
+    return drift.read()
 
 
 def monitor_feed(deliveries: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
@@ -131,3 +181,18 @@ def feed_faults(deliveries: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
+
+
+class _LiveFeatures:
+    """Merged bars and the table of model inputs that follows them."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, spec: FeatureSpec) -> None:
+        self.bars, self.spec = MergedBars(spark, output_dir), spec
+        path = f"{output_dir}/live_features"
+        self.table = KeyedTable(spark, path, feature_columns(spec), BAR_KEY)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.bars.merge(batch, batch_id)
+        series = self.bars.changed_series(batch_id, lookback=self.spec.warmup, lookahead=0)
+        revised = add_features(add_daily_return(series), self.spec).where("stale")
+        self.table.upsert(revised, batch_id, remove_if=~all_present(self.spec.names))

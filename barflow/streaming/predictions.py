@@ -1,6 +1,7 @@
 """Keep prediction outcomes and model health current as predictions and labels arrive."""
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from barflow.columns import BAR_KEY, PREDICTION_KEY
 from barflow.functions.scores import is_hit
 from barflow.operators.evaluation import HEALTH_WINDOW_WEEKS, sliding_health
 from barflow.operators.predictions import known_labels, standing_predictions
+from barflow.sources import files
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.lookup import Lookup
 from barflow.sources.readers import read_files
 from barflow.sources.schemas import LABELED_BARS, PREDICTION_KEY_COLUMNS, PREDICTIONS
+from barflow.sources.workspace import small_frame
 from barflow.streaming.runner import run_stream
 
 _LABEL_COLUMNS = "symbol string, date date, target int, seq bigint, stored_at timestamp_ntz"
@@ -65,28 +68,46 @@ def maintain_model_health(
 ) -> DataFrame:
     """Each model's sliding four-week metrics, from a prediction stream and a table of labels.
 
-    A batch recomputes the windows that hold its dates, and reads only the dates in those. The
-    labels are read afresh each time, so those windows also take in labels stored meanwhile.
+    A batch recomputes the windows that hold its dates, and reads only the dates in those. So does
+    a file of labels that is new to the table, whether or not predictions arrive with it. If a file
+    of labels was rewritten or removed, all windows are recomputed.
     """
     spark = predictions.sparkSession
     standing = _standing_table(spark, output_dir)
     path = f"{output_dir}/model_health"
     health = KeyedTable(spark, path, _HEALTH_COLUMNS, ["model_id", "window_start"])
+    seen = KeyedTable(spark, f"{output_dir}/label_files", "file string, stamp string", ["file"])
     reach = dt.timedelta(weeks=HEALTH_WINDOW_WEEKS, days=-1)
 
+    def labeled() -> DataFrame:
+        return read_files(spark, labeled_path, LABELED_BARS.schema)
+
+    def recompute(touched: DataFrame) -> None:
+        first, last = touched.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            nearby = standing.read(span=(first - reach, last + reach))
+            affected = F.col("window_start").between(first - reach, last)
+            windows = sliding_health(nearby.join(known_labels(labeled()), list(BAR_KEY)))
+            health.replace(windows.where(affected), affected)
+
+    def take_in_labels() -> None:
+        stamps = {file: files.stamp(spark, file) for file in map(unquote, labeled().inputFiles())}
+        known = dict(seen.read().collect())
+        if stamps == known:
+            return
+        if known.items() - stamps.items():
+            recompute(standing.read())
+        elif standing.latest_version() is not None:
+            recompute(spark.read.schema(LABELED_BARS.schema).parquet(*stamps.keys() - known.keys()))
+        seen.replace(small_frame(spark, stamps.items(), seen.schema))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         logged = _with_stored(batch, standing, Lookup(batch, *PREDICTION_KEY))
         standing.upsert(standing_predictions(logged), batch_id)
-        first, last = standing.written_by(batch_id).agg(F.min("date"), F.max("date")).first()
-        if first is None:
-            return
-        nearby = F.col("date").between(first - reach, last + reach)
-        labels = known_labels(read_files(spark, labeled_path, LABELED_BARS.schema))
-        scored = standing.read().join(labels, list(BAR_KEY)).where(nearby)
-        windows = sliding_health(scored).where(F.col("window_start").between(first - reach, last))
-        health.upsert(windows, batch_id)
+        recompute(standing.written_by(batch_id))
 
-    run_stream(predictions, apply, output_dir, every)
+    take_in_labels()
+    run_stream(predictions, apply, output_dir, every, upkeep=take_in_labels)
     return health.read()
 
 

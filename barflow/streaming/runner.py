@@ -1,10 +1,12 @@
 """Start a stream, keeping its progress beside the tables that it writes."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 PROGRESS_FOLDER = "stream_progress"
+_UPKEEP_SECONDS = 60
 
 
 def run_stream(
@@ -13,20 +15,33 @@ def run_stream(
     output_dir: str,
     every: str | None = None,
     output_mode: str = "append",
+    upkeep: Callable[[], None] = lambda: None,
 ) -> None:
     """Feed each batch of ``rows`` to ``apply_batch``, resuming where the last run stopped.
 
     Batch ids double as table versions, so every stream needs an output folder of its own.
+    ``upkeep`` is for work that no batch may come to trigger. It is called between batches, about
+    once a minute, and when the stream ends.
     """
+    turn = threading.Lock()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with turn:
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(apply_batch)
+        rows.writeStream.foreachBatch(apply)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/{PROGRESS_FOLDER}")
         .trigger(**trigger)
         .start()
     )
     try:
-        query.awaitTermination()
+        ended = False
+        while not ended:
+            ended = query.awaitTermination(_UPKEEP_SECONDS)
+            with turn:
+                upkeep()
     finally:
         query.stop()
