@@ -233,12 +233,22 @@ def _downloads(rng: random.Random) -> list[dict]:
         lines = [header, *(line(header) for _ in range(rng.randrange(12)))]
         bodies.append(ending.join(lines) + rng.choice(["", ending]))
     fetched_at = evening(dt.date(2024, 3, 1))
+    files = [(rng.choice(LONG_SERIES), body) for body in bodies]
+    files += [(BUSY, _long_download(headers[0], seed)) for seed in range(3)]
     return [
-        {"file_id": n, "symbol": rng.choice(LONG_SERIES), "fetched_at": fetched_at, "body": body}
-        for n, body in enumerate(bodies)
+        {"file_id": n, "symbol": symbol, "fetched_at": fetched_at, "body": body}
+        for n, (symbol, body) in enumerate(files)
     ]
 
 
+def _long_download(header: str, seed: int) -> str:
+    """Days in any order, some of them twice, with a few empty fields."""
+    rng = random.Random(seed)
+    days = rng.choices(weekdays(dt.date(2024, 1, 2), 60), k=60)
+    fields = [*map(str, range(1, 30)), "", "n/a"]
+    return "\n".join([header, *(",".join([str(day), *rng.choices(fields, k=6)]) for day in days)])
+
+
 def _models() -> list[dict]:
     sound = [{"feature": name, "weight": -1e-7} for name in DEFAULT_SPEC.names]
     twice = [{"feature": "close_position_in_range", "weight": 1.5}] * 2

@@ -134,7 +134,8 @@ def test_merging_the_same_deliveries_again_writes_nothing(spark, market_dir, out
     bars.merge(deliveries)
     version = bars.merge(deliveries.where("seq > 500"))
     assert bars.table.written_by(version).count() == 0
-    assert_same_rows(bars.after(version).drop("change"), run_sql(bars_sql.CLEAN_BARS, market_dir))
+    unchanged = bars.compared_with(0).where("change = 'unchanged'").drop("change")
+    assert_same_rows(unchanged, run_sql(bars_sql.CLEAN_BARS, market_dir))
 
 
 def test_scoring_twice_logs_once_and_names_unusable_models(spark, market_dir, out, caplog):

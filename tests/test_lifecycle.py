@@ -1,69 +1,128 @@
-"""The lifecycle replaces a bad champion with a model of its own, and survives being stopped."""
+"""The lifecycle predicts without hindsight, replaces bad champions, and survives being stopped."""
 
+import datetime as dt
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from barflow import FeatureSpec
 from barflow.jobs.lifecycle import Lifecycle, Policy
+from barflow.plans import evaluation_sql
+from barflow.plans.governance import model_lifecycle_run
+from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.schemas import MODELS, PROVIDER_BARS
 from barflow.sources.workspace import small_frame
-from tests.frames import jan
+from tests.compare import assert_same_rows, run_sql
 from tests.market import evening, weekdays
 
 SPEC = FeatureSpec([1], [], [], [], range_features=False)
-DAYS = weekdays(jan(1), 60)
-RUNS = [DAYS[39], DAYS[59]]
+DAY = dt.timedelta(1)
+# The first day of a period between two reviews.
+START = dt.date(2024, 2, 5)
 
 
-@pytest.fixture(scope="module")
-def deliveries(spark):
-    """Ten made-up symbols whose price reverses every day, and so repeats the move before last."""
+def reversing(spark, days, symbols=10):
+    """Made-up symbols whose price reverses every day, and so repeats the move before last."""
     rng = random.Random(0)
     bars = [
         (f"S{symbol}", evening(day), 100.0 + (index + symbol) % 2 * 5 + rng.random())
-        for index, day in enumerate(DAYS)
-        for symbol in range(10)
+        for index, day in enumerate(days)
+        for symbol in range(symbols)
     ]
     rows = [(n, s, at, *[close] * 4, 1, close, at) for n, (s, at, close) in enumerate(bars)]
     return small_frame(spark, rows, PROVIDER_BARS.schema)
 
 
+def registry_of(spark, *models):
+    since = evening(START - 100 * DAY)
+    rows = [(n, None, stage, since, 0.0, [(f, -9.0)]) for n, (stage, f) in enumerate(models, 1)]
+    return small_frame(spark, rows, MODELS.schema)
+
+
+def stages_in(lifecycle):
+    return [model.stage for model in sorted(lifecycle.registry.read().collect())]
+
+
 def fail(*_, **__):
     raise OSError("lost the cluster")
 
 
-def test_a_failing_champion_is_replaced_despite_a_crash(spark, deliveries, out, monkeypatch):
-    wrong_way = (1, "contrarian", "champion", evening(DAYS[10]), 0.0, [("return_lag_1", -9.0)])
-    models = small_frame(spark, [wrong_way], MODELS.schema)
-    lifecycle = Lifecycle(spark, out, SPEC, Policy(window_days=28, trial_days=60))
-
+def test_a_failing_champion_is_replaced_despite_a_crash(spark, out, monkeypatch):
+    models = registry_of(spark, ("champion", "return_lag_1"), ("challenger", "return_lag_1"))
+    run = START, START + 56 * DAY, reversing(spark, weekdays(START - 28 * DAY, 70)), None, models
+    lifecycle = Lifecycle(spark, out, SPEC)
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(lifecycle.run_log, "upsert", fail)
-        lifecycle.run(RUNS, deliveries, None, models)
-    first, second = sorted(lifecycle.run(RUNS, deliveries, None, models).collect())
+        lifecycle.run(*run)
+    log = sorted(lifecycle.run(*run).collect())
 
-    assert (first.new_predictions, first.settled, first.pending) == (200, 190, 10)
-    assert (first.champion_accuracy, first.retrain_reason, first.retrained_id) == (0, "accuracy", 2)
-    assert first.promoted_id is None
-    assert (second.new_predictions, second.pending) == (400, 20)
-    assert (second.retrained_id, second.promoted_id) == (None, 2)
+    assert [day[1:4] for day in log[:2]] == [(20, 0, 20), (20, 20, 20)]
+    first, second = (day for day in log if day.reviewed)
+    assert (first.settled, first.pending, first.champion_accuracy) == (380, 20, 0)
+    assert (first.retrain_reason, first.retrained_id, first.promoted_id) == ("accuracy", 3, None)
+    assert (second.settled, second.retrained_id, second.promoted_id) == (780, None, 3)
+    assert stages_in(lifecycle) == ["retired", "retired", "champion"]
+    assert lifecycle.promotions.read().collect() == [(3, 1, 190, 190)]
 
-    stages = lifecycle.registry.read().select("model_id", "stage")
-    assert sorted(stages.collect()) == [(1, "retired"), (2, "champion")]
     outcomes = lifecycle.outcomes.read().collect()
-    assert len({row[:3] for row in outcomes}) == len(outcomes) == 600
-    assert {row.date for row in outcomes if row.target is None} == {RUNS[-1]}
-    assert sorted(lifecycle.run(RUNS, deliveries, None, models).collect()) == [first, second]
+    assert len({row[:3] for row in outcomes}) == len(outcomes) == 800
+    assert all(row.settled_on > row.date for row in outcomes if row.target is not None)
+    assert sorted(lifecycle.run(*run).collect()) == log
 
 
-def test_an_abandoned_day_is_finished_and_finds_a_champion(spark, deliveries, out, monkeypatch):
+def test_an_abandoned_step_is_finished_and_leaves_one_working_champion(spark, out, monkeypatch):
+    models = registry_of(spark, ("champion", "return_lag_1"), ("champion", "unknown"))
+    tables = reversing(spark, weekdays(START, 30)), ["S1", "S2"], models
     lifecycle = Lifecycle(spark, out, SPEC)
-    no_models = small_frame(spark, [], MODELS.schema)
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(lifecycle.inputs, "upsert", fail)
-        lifecycle.run(RUNS[:1], deliveries, ["S1", "S2"], no_models)
-
-    (entry,) = lifecycle.run([], deliveries, ["S1", "S2"], no_models).collect()
-    assert (entry.run_day, entry.settled, entry.retrain_reason) == (RUNS[0], 0, "no_champion")
-    assert lifecycle.registry.read().first().stage == "champion"
+        lifecycle.run(START, START + 28 * DAY, *tables)
+
+    review = max(lifecycle.run(START, START, *tables).collect())
+    assert (review.settled, review.retrain_reason, review.promoted_id) == (0, "no_champion", 3)
+    assert stages_in(lifecycle) == ["retired", "retired", "champion"]
+    assert lifecycle.promotions.read().first()[:2] == (3, 2)
+
+
+def test_a_prediction_stays_pending_for_years_and_then_settles(spark, out):
+    resumed = START + 800 * DAY
+    deliveries = reversing(spark, [*weekdays(START, 3), resumed], symbols=1)
+    lifecycle = Lifecycle(spark, out, SPEC, Policy(review_days=100_000))
+    models = registry_of(spark, ("champion", "return_lag_1"))
+    for end in (resumed, resumed + DAY):
+        log = lifecycle.run(START, end, deliveries, None, models)
+    assert [day[1:4] for day in sorted(log.collect())[-2:]] == [(0, 0, 1), (1, 1, 1)]
+    oldest = min(lifecycle.outcomes.read().collect())
+    assert (oldest.date, oldest.settled_on, oldest.target) == (START + 2 * DAY, resumed, 1)
+
+
+def test_a_stopped_run_on_real_rows_equals_an_unbroken_one(spark, data_dir, tmp_path, monkeypatch):
+    start, folders = dt.date(2024, 11, 11), [str(tmp_path / name) for name in ("whole", "stopped")]
+    crashes = {f"{folders[1]}/outcomes"}
+
+    def crash_once(table, *arguments, upsert=KeyedTable.upsert, **options):
+        version = upsert(table, *arguments, **options)
+        if table.path in crashes:
+            fail(crashes.remove(table.path))
+        return version
+
+    monkeypatch.setattr(KeyedTable, "upsert", crash_once)
+    with ThreadPoolExecutor() as pool:
+        unbroken = pool.submit(model_lifecycle_run, spark, data_dir, folders[0], start)
+        with pytest.raises(OSError):
+            model_lifecycle_run(spark, data_dir, folders[1], start, start + 9 * DAY)
+        assert_same_rows(model_lifecycle_run(spark, data_dir, folders[1], start), unbroken.result())
+
+    whole, stopped = (Lifecycle(spark, folder) for folder in folders)
+    assert stages_in(whole) == stages_in(stopped) and stages_in(whole).count("champion") == 1
+    outcomes = whole.outcomes.read()
+    assert_same_rows(outcomes, stopped.outcomes.read())
+    last = max(unbroken.result().collect())
+    assert last.pending == outcomes.where("target IS NULL").count() > 0
+
+    # Until the first review, the champion's record is the one that SQL replays without hindsight.
+    champion = min(unbroken.result().collect()).champion_id
+    early = f"model_id = {champion} AND date BETWEEN '{start}' AND '2024-12-08'"
+    replay = f"SELECT * FROM ({evaluation_sql.PREDICTION_REPLAY}) WHERE {early}"
+    assert_same_rows(outcomes.where(early), run_sql(replay, data_dir))

@@ -8,7 +8,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators import distributions, features, long_series, trades
+from barflow.columns import OHLCV
+from barflow.operators import distributions, features, long_series, point_in_time, trades
 from barflow.operators.deliveries import cleaning_diagnostics
 from barflow.operators.evaluation import ranking_quality
 from barflow.operators.predictions import scored_predictions
@@ -106,3 +107,22 @@ def test_ks_distance_equals_brute_force(spark, samples):
     gaps = distributions.widest_gaps(long_form(spark, samples), F.col("is_first"), 100).collect()
     found = {row.feature: Fraction(int(row.gap), int(row.scale)) for row in gaps}
     assert found == dict(enumerate(map(distance, samples[:-1])))
+
+
+def test_runs_replayed_in_blocks_see_the_same_history(spark, market_dir):
+    deliveries = load(spark, market_dir, PROVIDER_BARS)
+    seen = point_in_time.point_in_time_features(deliveries, task_rows=400, days=5)
+    assert_same_rows(seen, run_sql(features_sql.POINT_IN_TIME_FEATURES, market_dir))
+
+
+def test_a_symbol_downloaded_whole_every_day_is_replayed_in_bounded_groups(spark):
+    deliveries = spark.range(200 * 200).selectExpr(
+        "id AS seq",
+        "'HOT' AS symbol",
+        "date_from_unix_date(int(id % 200)) AS date",
+        "date_from_unix_date(int(id DIV 200)) AS day",
+        *(f"id AS {name}" for name in OHLCV),
+    )
+    versions = point_in_time.daily_versions(deliveries, F.col("day"))
+    blocks = point_in_time.in_run_blocks(versions, versions, task_rows=1000, days=4)
+    assert blocks.groupBy("symbol", "block_start").count().agg(F.max("count")).first() == (5 * 200,)

@@ -240,12 +240,25 @@ def test_gated_retraining(spark, folder, out):
         own, recent = rows[rows.symbol == symbol], calls[calls.symbol == symbol].tail(60)
         earlier, holdout = before(own, recent.date.min()), recent[recent.date.isin(own.date)]
         if len(earlier) >= 100 and earlier.target.nunique() == 2 and len(holdout):
-            expected.append((symbol, len(earlier), len(holdout), holdout.hit.sum()))
+            new_hits = hits_of_own_model(earlier, own[own.date.isin(holdout.date)])
+            expected.append((symbol, len(earlier), len(holdout), holdout.hit.sum(), new_hits))
 
     trials = governance.gated_retraining(spark, folder, out).collect()
     assert expected
-    assert sorted(row[:4] for row in trials) == sorted(expected)
+    assert sorted(row[:5] for row in trials) == sorted(expected)
     assert all(row.accepted == (row.new_hits >= row.champion_hits + 3) for row in trials)
     saved = spark.read.parquet(f"{out}/accepted_models").collect()
     assert {model.symbol for model in saved} == {row.symbol for row in trials if row.accepted}
     assert all(m.features == FEATURES and m.trained_from < m.trained_to for m in saved)
+
+
+def hits_of_own_model(earlier, test):
+    mean, spread = earlier[FEATURES].mean(), earlier[FEATURES].std()
+
+    def design(some):
+        return np.column_stack([np.ones(len(some)), ((some[FEATURES] - mean) / spread).clip(-3, 3)])
+
+    penalties = [0.3, *(10 if name.startswith(("ma_", "volume_ma_")) else 0.5 for name in FEATURES)]
+    ridge = len(earlier) * np.array(penalties)
+    weights = descend(design(earlier), earlier.target.to_numpy(), ridge)
+    return ((design(test) @ weights >= 0) == test.target).sum()

@@ -29,8 +29,9 @@ SHUFFLES = {
     "filled_cells": 2,
     "label_restatements": 2,
     "scan_bars": 2,
-    "rolling_evaluation": 4,
-    "degradation_alarms": 4,
+    "rolling_evaluation": 3,
+    "degradation_alarms": 3,
+    "champion_history": 4,
 }
 
 
@@ -56,6 +57,19 @@ def test_deliveries_shrink_to_days_before_one_sort_serves_all_windows(spark, dat
     assert "SortAggregate" not in plan
 
 
+def test_the_tape_is_shuffled_once_with_a_salt_and_then_only_its_partial_bars(spark, data_dir):
+    plan = plan_of(named_queries()["bars_from_trades"](spark, data_dir))
+    _, partial_bars, tape = plan.split("Exchange ")
+    assert re.match(r"hashpartitioning\(symbol#\d+, date#\d+, _salt#", tape)
+    assert re.search(r"HashAggregate\(keys=\[symbol#\d+, date#\d+, _salt#\d+L\]", partial_bars)
+
+
+def test_a_contest_reads_the_log_and_the_labels_once(at_scale, data_dir):
+    plan = plan_of(named_queries()["champion_challenger"](at_scale, data_dir))
+    assert [plan.count(f"ReadSchema: struct<{key}") for key in ("prediction_id", "seq")] == [1, 1]
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_all_features_share_one_window_operator(spark, data_dir):
     assert plan_of(named_queries()["model_inputs"](spark, data_dir)).count("Window ") == 1
 

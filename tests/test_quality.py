@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barflow.functions import checks
 from barflow.operators import quality
-from barflow.operators.feature_audit import add_row_index
+from barflow.operators.feature_audit import add_row_index, leakage_verdicts, warmup_audit
+from barflow.operators.features import add_features
 from barflow.operators.labels import label_bars
 from barflow.sources.workspace import small_frame
 from tests.frames import BARS, bars_of, column, deliveries_of, jan, zigzag
@@ -70,4 +71,25 @@ def test_ends_sorting_and_schema(spark):
     assert column(quality.first_bars(bars, 2), "date", "place") == [jan(2), jan(3)]
     assert column(quality.last_bars(bars, 2), "date", "place") == [jan(8), jan(5)]
     assert [row.close for row in quality.sort_bars(bars).collect()] == zigzag(5)
-    assert quality.schema_report(bars).collect()[-1] == ("volume", "bigint")
+    assert quality.schema_report(spark, bars.dtypes).collect()[-1] == ("volume", "bigint")
+
+
+def test_a_spot_check_says_how_many_rows_it_saw(spark):
+    spot_check = checks.label_alignment(checks.SPOT_CHECK_ROWS)
+    found = [check(label_bars(bars_of(spark, zigzag(count))), spot_check) for count in (2, 120)]
+    assert [(row.checked_rows, row.misaligned) for row in found] == [(0, 0), (2, 0)]
+
+
+def test_a_stray_saturday_is_no_trading_day(spark):
+    days = {"A": (4, 5, 8, 9), "B": (4, 5, 6, 9), "C": (4, 8, 9), "ENDED": (2, 3)}
+    rows = [(symbol, jan(day)) for symbol, own in days.items() for day in own]
+    gaps = quality.calendar_gaps(small_frame(spark, rows, "symbol string, date date"))
+    assert sorted(gaps.collect()) == [("B", jan(9), jan(6), 1), ("C", jan(8), jan(4), 1)]
+
+
+def test_a_leakage_verdict_names_the_early_feature(spark):
+    bars = bars_of(spark, zigzag(30)).union(bars_of(spark, zigzag(30), "B"))
+    featured = add_features(label_bars(bars))
+    peeking = featured.withColumn("ma_5", F.expr("if(symbol = 'B', close, ma_5)"))
+    verdicts = leakage_verdicts(warmup_audit(peeking))
+    assert sorted(verdicts.collect()) == [("A", True, ""), ("B", False, "ma_5")]

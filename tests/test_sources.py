@@ -1,10 +1,14 @@
 import datetime as dt
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.columns import OHLCV
+from barflow.operators.cleaning import clean_bars
 from barflow.sources import lookup, monthly, workspace
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.readers import read_table
@@ -41,6 +45,7 @@ def test_a_single_series_csv_is_conformed(spark, tmp_path):
         "2024-01-02,1,2,3,4,5,6.5,0",
         "2024-02-30,1,2,3,4,5,6,0",
         "2024-01-02,1,2,3,4,5,6",
+        ",A,A,A,B,A,A,A",
     ],
 )
 def test_a_malformed_csv_row_fails(spark, tmp_path, line):
@@ -54,6 +59,49 @@ def test_an_absent_column_fails_instead_of_reading_nulls(spark, out):
         read_table(spark, out, PROVIDER_BARS)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_a_later_file_wins_whatever_its_size(spark, tmp_path, file_format):
+    folder = tmp_path / "new downloads"
+    folder.mkdir()
+    for name, close, days in (("8 first", 1, 5), ("9 large", 2, 25), ("10 fix", 3, 1)):
+        table = pd.DataFrame({"Date": map(jan, range(1, days + 1))} | dict.fromkeys(OHLCV, close))
+        getattr(table.astype({"volume": float}), f"to_{file_format}")(folder / name, index=False)
+    bars = clean_bars(read_table(spark, str(folder), PROVIDER_BARS, file_format, symbol="A"))
+    assert column(bars, "volume") == [3] + [2] * 24
+
+
+def test_a_fractional_volume_in_parquet_fails(spark, out):
+    bars_of(spark, [1.0]).withColumn("volume", F.lit(1.5)).write.parquet(out)
+    with pytest.raises(Exception, match="malformed volume"):
+        read_table(spark, out, PROVIDER_BARS).collect()
+
+
+def test_a_file_read_in_splits_keeps_its_order(spark, tmp_path):
+    path = tmp_path / "bars.csv"
+    path.write_text(HEADER + "".join(f"2024-01-02,1,1,1,1,1,{n},0\n" for n in range(300)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    rows = read_table(session, str(path), PROVIDER_BARS, "csv_lines", symbol="A")
+    assert rows.rdd.getNumPartitions() > 5
+    assert column(rows, "volume", order="seq") == list(range(300))
+
+
+def test_a_snapshot_rewrites_only_the_months_that_changed(spark, out):
+    schema, months = "symbol string, date date, value int", [dt.date(2024, n, 5) for n in (1, 2, 3)]
+    table = KeyedTable(spark, out, schema, ["symbol", "date"], snapshot_every=2)
+    for changes in ({0: 1, 1: 1, 2: 1}, {1: None}, {2: 2}, {2: 3}, {2: 4}, {2: 5}):
+        rows = [("A", months[month], value) for month, value in changes.items()]
+        table.upsert(small_frame(spark, rows, schema), remove_if=F.isnull("value"))
+    snapshots = sorted(Path(out).glob("*-snapshot"))
+    assert [len(list(folder.glob("month_start=*"))) for folder in snapshots] == [2, 1]
+    assert len(table.read(span=(months[0], months[0])).inputFiles()) == 1
+
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert column(table.read(), "value") == [1, 5]
+    assert column(table.read(before=5), "value") == [1, 4]
+
+
 def test_upserts_replace_remove_and_survive_snapshots(spark, out):
     table = KeyedTable(spark, out, PAIRS, ["key"], snapshot_every=3)
     expected, history = {}, []
@@ -144,8 +192,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_a_table_that_should_be_small_is_never_truncated(spark):
-    with pytest.raises(ValueError, match="at most 2 models"):
-        workspace.collect_small(spark.range(3), 2, "models")

@@ -3,8 +3,11 @@ import json
 import pytest
 
 from barflow import DEFAULT_SPEC, FeatureSpec
+from barflow.jobs.features import compare_configs
 from barflow.operators.feature_configs import feature_manifest, planned_features, rejected_configs
+from barflow.operators.labels import label_bars
 from barflow.sources.workspace import small_frame
+from tests.frames import bars_of, zigzag
 from tests.market import config_texts
 
 
@@ -50,3 +53,20 @@ def test_saved_configs_are_validated_like_specs(spark):
         elif reasons[number] != "config must be a JSON object":
             with pytest.raises(ValueError, match=reasons[number].split()[0]):
                 FeatureSpec.from_config(json.loads(text))
+
+
+def test_only_one_whole_object_counts_and_other_keys_may_repeat(spark):
+    valid = config_texts()[0]
+    broken = [f'{valid}, "end"', f"{valid}]", f"[{valid}]", valid.replace('"', "'"), "null", "1"]
+    texts = [valid[:-1] + ', "note": 1, "note": {"a": 1, "a": 2}}', *broken]
+    configs = small_frame(spark, enumerate(texts), "config_id bigint, config string")
+    assert set(planned_features(feature_manifest(configs))) == {0}
+
+
+def test_many_configs_and_a_large_one_give_all_their_rows(spark):
+    large = FeatureSpec(list(range(100)), [], [], [], range_features=False)
+    texts = [json.dumps(spec.to_config()) for spec in [large] + [DEFAULT_SPEC] * 500]
+    configs = small_frame(spark, enumerate(texts), "config_id bigint, config string")
+    values = compare_configs(label_bars(bars_of(spark, zigzag(103))), configs)
+    counts = dict(values.groupBy("config_id").count().collect())
+    assert counts == {0: 2 * 100} | dict.fromkeys(range(1, 501), 82 * 22)

@@ -15,13 +15,14 @@ from barflow.sources.readers import read_stream
 from barflow.streaming.bars import maintain_features
 from barflow.streaming.runner import PROGRESS_FOLDER
 from tests.compare import assert_same_rows, run_sql
-from tests.market import write_rows
+from tests.market import write_market, write_rows
 
 STREAMED_TABLES = {
     "stream_daily_bars": [schemas.TRADES],
     "stream_file_ingest": [schemas.PROVIDER_FILES],
     "stream_labeled_bars": [schemas.PROVIDER_BARS],
     "stream_features": [schemas.PROVIDER_BARS],
+    "stream_feature_drift": [schemas.PROVIDER_BARS],
     "stream_quality_monitor": [schemas.PROVIDER_BARS],
     "stream_prediction_outcomes": [schemas.PREDICTIONS, schemas.LABELED_BARS],
     "stream_model_health": [schemas.PREDICTIONS],
@@ -82,3 +83,28 @@ def test_a_correction_revises_and_removes_only_the_rows_it_reaches(spark, tmp_pa
     assert deliver("first", 0, {1: 2.0, 2: 4.0, 3: 6.0, 4: 8.0}) == {2: 3.0, 3: 5.0, 4: 7.0}
     assert deliver("correction", 10, {2: 0.0}) == {3: 3.0, 4: 7.0}
     assert spark.read.parquet(str(max(Path(out, "live_features").iterdir()))).count() == 2
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, market, market_dir, tmp_path, out):
+    for part in range(3):
+        path = f"{schemas.TRADES.path(str(tmp_path))}/{part}.parquet"
+        write_rows(market["trades"][part::3], schemas.TRADES, path)
+    bars = streams.stream_daily_bars(spark, str(tmp_path), out, files_per_batch=1)
+    assert_same_rows(bars, run_sql(streams_sql.STREAM_DAILY_BARS, market_dir))
+    assert len(list(Path(out, PROGRESS_FOLDER, "commits").glob("[0-9]"))) == 3
+
+
+def test_health_takes_in_labels_that_come_without_predictions(spark, market, tmp_path, out):
+    folder = write_market({"predictions": market["predictions"]}, tmp_path / "landing")
+    labels = Path(schemas.LABELED_BARS.path(folder))
+    labels.unlink()
+
+    def check_after_landing(name, months):
+        rows = [row for row in market["labeled_bars"] if row["date"].month in months]
+        write_rows(rows, schemas.LABELED_BARS, labels / f"{name}.parquet")
+        health = streams.stream_model_health(spark, folder, out)
+        assert_same_rows(health, run_sql(streams_sql.STREAM_MODEL_HEALTH, folder))
+
+    check_after_landing("early", range(1, 8))
+    check_after_landing("late one", [8])
+    check_after_landing("early", [3])
