@@ -54,8 +54,8 @@ def fit_trees(
     model = BoostedTrees(float(np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))), [])
     margins = model.margins(inputs)
     for _ in range(trees):
-        probabilities = 1 / (1 + np.exp(-margins))
-        tree = _grow(bins, edges, labels - probabilities, probabilities * (1 - probabilities), depth)
+        chances = 1 / (1 + np.exp(-margins))
+        tree = _grow(bins, edges, labels - chances, chances * (1 - chances), depth)
         model.trees.append(tree._replace(leaves=rate * tree.leaves))
         margins += model.trees[-1].predict(inputs)
     return model

@@ -22,7 +22,10 @@ from barflow.llm.members import PLACE_TYPE, MemberReader, new_member_file
 from barflow.sources.files import full_uri
 
 _SHARDS = f"first_key string, last_key string, directory {PLACE_TYPE}"
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"  # host, port, path and query
+)
 _LAST_CHARACTER = chr(0x10FFFF)
 
 

@@ -142,7 +142,8 @@ def align(
         low, high = parts.pop()
         exact = [(match.start, match.start + match.count + tail) for match in chain[low:high]]
         source_span = chain[low].source_start, sum(chain[high - 1][1:]) + tail
-        passage = Passage(exact[0][0], exact[-1][1], *source_span, sum(edits[low : high - 1]), exact)
+        span = exact[0][0], exact[-1][1]
+        passage = Passage(*span, *source_span, sum(edits[low : high - 1]), exact)
         if passage.identity >= min_identity:
             yield passage
         else:

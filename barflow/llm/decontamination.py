@@ -115,13 +115,15 @@ def _blocks(
     for block in range(blocks):
         table = rows.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).distinct().toArrow()
         table = table.sort_by([(name, "ascending") for name in table.column_names])
-        ids, texts, answers = (column.combine_chunks() for column in table.columns)
-        usable = plain_words(texts).counts >= min_words
-        if usable.any():
-            parts = (plain_words(column.filter(usable)) for column in (texts, answers))
-            words, stated = (np.split(part.hashes, part.bounds[1:-1]) for part in parts)
-            ends = [a if len(a) else w[-_CLOSING_WORDS:] for w, a in zip(words, stated, strict=True)]
-            yield list(map(_Item, ids.filter(usable).to_pylist(), words, ends)), texts.filter(usable)
+        table = table.filter(plain_words(table["text"].combine_chunks()).counts >= min_words)
+        if table.num_rows:
+            ids, texts, answers = (column.combine_chunks() for column in table.columns)
+            split = (np.split(w.hashes, w.bounds[1:-1]) for w in map(plain_words, (texts, answers)))
+            items = [
+                _Item(item_id, words, answer if len(answer) else words[-_CLOSING_WORDS:])
+                for item_id, words, answer in zip(ids.to_pylist(), *split, strict=True)
+            ]
+            yield items, texts
 
 
 class _Searcher:

@@ -7,7 +7,7 @@ randomized SVD (Halko, Martinsson and Tropp, 2011) in which Spark computes every
 matrix. Only sums the size of the vocabulary leave the executors.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import bounds_of, list_array, matrix, ranges
+from barflow.llm.arrays import bounds_of, list_array, matrix
 from barflow.llm.frames import map_batches, sum_of_lists, text_slices, valid_text
 from barflow.llm.words import Words, plain_words
 
@@ -104,7 +104,9 @@ def fit_latent_space(
     return LatentSpace(vocabulary, (idf[:, None] * basis).astype(np.float32))
 
 
-def leading_eigenvectors(gram_times, size: int, rank: int, power_iterations: int) -> np.ndarray:
+def leading_eigenvectors(
+    gram_times: Callable[[np.ndarray], np.ndarray], size: int, rank: int, power_iterations: int
+) -> np.ndarray:
     """The leading right singular vectors of A, given a function that multiplies by AᵀA.
 
     The Nyström form reuses the last product, where the plain method would need a further pass.

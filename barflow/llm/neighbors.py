@@ -12,7 +12,7 @@ several shards, and a task holds one shard at a time while the queries stream pa
 import heapq
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -90,7 +90,7 @@ class MultiIndex:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector``, in doubles, of the rows with an id and a finite, non-zero vector."""
+    """``vec_id`` and ``vector`` (doubles) of the rows with an id and a finite, non-zero vector."""
     vector = F.col("embedding").cast("array<double>")
     # NaN sorts above infinity, and both extremes skip null components.
     low, high = F.array_min(vector), F.array_max(vector)
@@ -151,7 +151,8 @@ def nearest_neighbors(
         return small_frame(queries.sparkSession, [], _RESULT)
     queries = usable_vectors(queries).where(F.size("vector") == cells.dimension)
     queries = stored(queries.distinct())
-    depth = _depth_for(recall, index, *_sample(queries, max_calibration_queries, cells.dimension), k)
+    sample = _sample(queries, max_calibration_queries, cells.dimension)
+    depth = _depth_for(recall, index, *sample, k)
     bounds = bounds_of(cells.sizes)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -217,7 +218,7 @@ def _depth_for(
             ids, in_cells = np.asarray(batch["vec_id"]), np.asarray(batch["cell"])
             entries = ids, matrix(batch["vector"], cells.dimension), in_cells
             queries = zip(query_ids, vectors, strict=True)
-            yield _joined([_closest(*query, *entries, k) for query in queries])
+            yield _joined([_closest(*query, entries, k) for query in queries])
 
     truth = _best(map_batches(index.entries, exhaustive, _MATCHES), k).toArrow()
     depths = []
@@ -264,18 +265,22 @@ def _rerank(batches: Iterable[pa.RecordBatch], dimension: int, k: int) -> Iterat
             if not rows["is_query"][0].as_py():
                 parts.append((*columns, matrix(rows["cells"], 1).ravel()))
             elif parts:
-                parts, found = [_joined(parts)], []
-                ids, vectors, cells = parts[0]
-                for query_id, query, visited in zip(*columns, rows["cells"], strict=True):
-                    low, high = (np.searchsorted(cells, visited.values, s) for s in ("left", "right"))
-                    near = ranges(low, high - low)
-                    found.append(_closest(query_id, query, ids[near], vectors[near], cells[near], k))
+                parts = [_joined(parts)]
+                queries = zip(*columns, rows["cells"], strict=True)
+                found = [_closest(n, query, _within(parts[0], at), k) for n, query, at in queries]
                 yield _joined(found)
 
 
+def _within(entries: Sequence[np.ndarray], cells: pa.ListScalar) -> list[np.ndarray]:
+    low, high = (np.searchsorted(entries[2], cells.values, side) for side in ("left", "right"))
+    rows = ranges(low, high - low)
+    return [column[rows] for column in entries]
+
+
 def _closest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, cells: np.ndarray, k: int
+    query_id: int, query: np.ndarray, entries: Sequence[np.ndarray], k: int
 ) -> tuple[np.ndarray, ...]:
+    ids, vectors, cells = entries
     differences = vectors - query
     scores = np.sqrt(np.einsum("ij,ij->i", differences, differences))
     rows = np.flatnonzero(ids != query_id)

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 
-from barflow.llm.arrays import bounds_of, list_array, ranges, reduce_rows, scramble
+from barflow.llm.arrays import bounds_of, list_array, ranges, scramble
 from barflow.llm.frames import text_slices
 from barflow.llm.words import gram_hashes, spaced_words
 

@@ -65,12 +65,14 @@ class _Counter:
     def _count(self, texts: pa.Array, cut_before: bytes) -> np.ndarray:
         # SentencePiece puts a space before each input, so every piece is passed without its own.
         lead = " " if self.is_sentencepiece else ""
-        pieces, bounds = _cut(pc.binary_join_element_wise(lead, texts.fill_null(""), ""), cut_before)
+        texts = pc.binary_join_element_wise(lead, texts.fill_null(""), "")
+        pieces, bounds = _cut(texts, cut_before)
         coded = pieces.dictionary_encode()
         distinct = pc.utf8_slice_codeunits(coded.dictionary, len(lead))
         calls = balanced_slices(byte_lengths(distinct), _CALL_BYTES)
         lengths = chain.from_iterable(self._lengths(distinct[call].to_pylist()) for call in calls)
-        return reduce_rows(np.add, np.fromiter(lengths, np.int64)[np.asarray(coded.indices)], bounds)
+        by_piece = np.fromiter(lengths, np.int64)[np.asarray(coded.indices)]
+        return reduce_rows(np.add, by_piece, bounds)
 
     @cached_property
     def _lengths(self) -> Callable[[list[str]], Iterator[int]]:

@@ -81,8 +81,8 @@ def read_archive(urls: DataFrame, folder: str, *, prefix: bool = False) -> DataF
     """Every capture of these URLs, or with ``prefix`` of all URLs that start like them.
 
     The columns are ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page that a revisit
-    repeats), ``payload_digest`` (base32 SHA-1) and the full ``payload``, for revisits too. A payload
-    that does not match its record's digest fails the job.
+    repeats), ``payload_digest`` (base32 SHA-1) and the full ``payload``, for revisits too. A
+    payload that does not match its record's digest fails the job.
     """
     uri = full_uri(urls.sparkSession, f"{folder}/records")
 

@@ -45,7 +45,8 @@ def test_the_randomized_basis_is_nearly_as_good_as_the_exact_one():
     counts, size = vocabulary.passages(split)[0], len(vocabulary.hashes)
     dense = np.zeros((counts.n_rows, size))
     np.add.at(dense, counts[:2], 1)
-    basis = leading_eigenvectors(lambda b: counts.transposed(size).times(counts.times(b)), size, 9, 2)
+    by_term = counts.transposed(size)
+    basis = leading_eigenvectors(lambda block: by_term.times(counts.times(block)), size, 9, 2)
     exact = np.linalg.svd(dense, compute_uv=False)[:9]
     assert np.linalg.norm(dense @ basis, axis=0) == pytest.approx(exact, rel=0.03)
 
@@ -53,7 +54,8 @@ def test_the_randomized_basis_is_nearly_as_good_as_the_exact_one():
 def test_every_planted_item_is_found_and_nothing_else(spark):
     planted = {n: inside(n, item) for n, item in ITEMS.items()}
     reworded = {n: edited(ITEMS[n], range(0, 200, 5)) for n in range(10, 400, 20)}
-    texts = planted | {1000 + n: inside(n, [w.upper() + "," for w in t]) for n, t in reworded.items()}
+    shouted = {n: [f"{word.upper()}," for word in item] for n, item in reworded.items()}
+    texts = planted | {1000 + n: inside(n, item) for n, item in shouted.items()}
     texts[2007] = prose(1, 60_000) + " " + " ".join(ITEMS[7])
     clean = [*ODD_TEXTS, inside(2, sorted(ITEMS[30])), *(prose(n, 300) for n in range(500, 800))]
     rows = [(n, " ".join(item)) for n, item in ITEMS.items()]
@@ -61,13 +63,14 @@ def test_every_planted_item_is_found_and_nothing_else(spark):
     benchmark = small_frame(spark, rows, "item_id long, text string")
 
     docs = docs_of(spark, texts | dict(enumerate(clean, 5000))).withColumn("leaks", F.lit(1))
-    found = {n: [leak.item_id for leak in row.leaks] for n, row in by_id(find_leaks(docs, benchmark)).items()}
+    found = dict(find_leaks(docs, benchmark).select("doc_id", "leaks.item_id").collect())
     assert found == {n: [n % 1000] for n in texts} | {5000 + n: [] for n in range(len(clean))}
 
 
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     loose = {n: edited(ITEMS[n], range(0, 200, 2))[:-8] + ITEMS[n][-8:] for n in (8, 9)}
-    rows = [(8, " ".join(ITEMS[8]), "forty two"), (None, " ".join(ITEMS[9]) + " Answer: blue", None)]
+    stated = " ".join(ITEMS[9]) + " Answer: blue"
+    rows = [(8, " ".join(ITEMS[8]), "forty two"), (None, stated, None)]
     benchmark = small_frame(spark, rows, "item_id long, text string, answer string")
     endings = [(8, ["forty", "two"]), (8, ["two", "forty"]), (9, ["blue"]), (9, ["red"])]
     texts = [inside(n, loose[item] + ending) for n, (item, ending) in enumerate(endings)]

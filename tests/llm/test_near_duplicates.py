@@ -61,7 +61,8 @@ def test_one_row_of_each_class_stays_as_it_is(spark):
     rows = [(5, text), (5, text), (6, text + " more"), (None, text), (7, None), (8, None), (9, "x")]
     docs = docs_of(spark, rows).withColumn("kept", F.lit("own"))
     kept = drop_near_duplicates(docs).collect()
-    assert sorted(kept, key=str) == sorted(docs.where("doc_id <=> 6 = false").distinct().collect(), key=str)
+    assert len(kept) == 5
+    assert set(kept) == {(*row, "own") for row in rows if row[0] != 6}
 
 
 def test_minima_and_maxima_each_estimate_the_similarity():

@@ -28,7 +28,8 @@ def test_recall_holds_beyond_the_calibration_queries(spark, caplog):
     vectors += random.normal(0, 0.2, vectors.shape)
     vectors[:2000] = vectors[0]
     embeddings = small_frame(spark, enumerate(vectors.tolist()), SCHEMA).repartition(3)
-    index, queries = build_index(embeddings, max_training_rows=1500), embeddings.where("vec_id % 15 = 0")
+    index = build_index(embeddings, max_training_rows=1500)
+    queries = embeddings.where("vec_id % 15 = 0")
     with caplog.at_level("INFO", "barflow"):
         found = nearest_neighbors(index, queries, max_calibration_queries=100, shard_rows=300)
     depth, total = caplog.records[-1].args[:2]
@@ -49,7 +50,7 @@ def test_recall_holds_beyond_the_calibration_queries(spark, caplog):
 
 def test_unusable_vectors_take_no_part(spark):
     bad = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
-    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (None, [1.0, 1.0])]
+    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), *[(2, [1.0, -2.0])] * 2, (None, [1.0, 1.0])]
     embeddings = small_frame(spark, rows + list(enumerate(bad, 10)), SCHEMA)
     embeddings = embeddings.withColumns({"vector": F.lit("clashes"), "score": F.lit("clashes")})
     assert sorted(nearest_neighbors(build_index(embeddings), embeddings).collect()) == [

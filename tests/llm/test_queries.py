@@ -47,7 +47,8 @@ def result(spark, data_dir, no_rows):
 
 
 def joined(rows: pa.Table, data_dir, table):
-    return rows.to_pandas().merge(pq.read_table(f"{data_dir}/{table}.parquet").to_pandas(), on="doc_id")
+    other = pq.read_table(f"{data_dir}/{table}.parquet")
+    return rows.to_pandas().merge(other.to_pandas(), on="doc_id")
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -109,5 +110,6 @@ def test_recall_of_the_vector_search(result, data_dir):
         for query_id, query in zip(ids[ids % 100 == 0], vectors[ids % 100 == 0])
         for vec_id in ids[np.linalg.norm(vectors - query, axis=1).argsort()[1:11]]
     }
-    found = {(row["query_id"], row["vec_id"]) for row in result(queries.nearest_vectors).to_pylist()}
+    rows = result(queries.nearest_vectors).to_pylist()
+    found = {(row["query_id"], row["vec_id"]) for row in rows}
     assert len(found) == len(nearest) and len(found & nearest) >= 0.9 * len(nearest)

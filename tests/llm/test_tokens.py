@@ -12,8 +12,8 @@ from tokenizers.models import WordLevel
 from barflow.llm.tokens import count_tokens
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose
 
-PARTS = [*" " * 6, *"\n\n\t\r'.é語😀ß\u00a0\u2003\u3000\x85\x1c\u0301▁", "the", "s", "ll", "12", "ing"]
-PARTS += ["<|endoftext|>", "<s>"]
+PARTS = [*" " * 6, *"\n\n\t\r'.é語😀ß\u00a0\u2003\u3000\x85\x1c\u0301▁"]
+PARTS += ["the", "s", "ll", "12", "ing", "<|endoftext|>", "<s>"]
 FUZZ = ["".join(random.Random(seed).choices(PARTS, k=seed % 40)) for seed in range(1500)]
 TEXTS = [*ODD_TEXTS, *FUZZ, FUZZ[-1], prose(1, 30_000), prose(2, 500, "east")]
 

@@ -84,7 +84,7 @@ def test_an_archive_is_never_overwritten(spark, archive):
 
 
 def test_small_payloads_are_stored_each_time(spark, out):
-    pages = small_frame(spark, [(n, "a.org", html) for n, html in enumerate("é é e e".split())], PAGES)
+    pages = small_frame(spark, [(n, "a.org", html) for n, html in enumerate("ééee")], PAGES)
     write_archive(pages, out, min_revisit_bytes=2)
     assert [row.refers_to for row in sorted(read_archive(pages, out).collect())] == [1, *[None] * 3]
 
