@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` updated where that changes it."""
+    """Keep every document, with its secrets masked and ``n_chars`` updated if that changes it."""
     before = spare_name()
     masked = redact_secrets(docs.withColumn(before, F.length("text")))
     new_length = F.when(F.length("text") != F.col(before), F.length("text"))
