@@ -1,5 +1,6 @@
 """Gradient-boosted trees and isotonic calibration for a bounded table of dense features."""
 
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,21 @@ class Calibration(NamedTuple):
         return np.interp(margins, self.margins, self.probabilities)
 
 
+def fit_calibrated(
+    inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray, trees_per_fold: int = 25
+) -> tuple[BoostedTrees, Calibration]:
+    """The mean of the models fitted without each fold, calibrated on the rows each did not see."""
+    models, margins = [], np.zeros(len(labels))
+    for fold in np.unique(folds):
+        unseen = folds == fold
+        seen = unseen if unseen.all() else ~unseen
+        models.append(fit_trees(inputs[seen], labels[seen], trees=trees_per_fold))
+        margins[unseen] = models[-1].margins(inputs[unseen])
+    trees = [t._replace(leaves=t.leaves / len(models)) for model in models for t in model.trees]
+    prior = fmean(model.prior for model in models)
+    return BoostedTrees(prior, trees), fit_isotonic(margins, labels)
+
+
 def fit_trees(
     inputs: np.ndarray, labels: np.ndarray, *, trees: int = 60, depth: int = 3, rate: float = 0.2
 ) -> BoostedTrees:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.arrays import list_array, matrix, owners, reduce_rows
-from barflow.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
+from barflow.llm.boosting import BoostedTrees, Calibration, fit_calibrated
 from barflow.llm.frames import annotate, map_texts, stored, sum_of_lists
 from barflow.llm.toxicity_features import (
     FEATURES,
@@ -27,6 +27,8 @@ from barflow.llm.words import gram_hashes, spaced_words
 
 _FOLDS = 4
 _MIN_TERM_WEIGHT = 0.3
+# Using a term again is further evidence, but no single text can put a term into the lexicon.
+_USES_PER_TEXT = 3
 _FAMILY_WORDS = 12
 _COUNTING_BYTES = 4 << 20
 
@@ -51,9 +53,8 @@ def fit_toxicity_model(
 
     At most ``max_labels`` labels are used, chosen by a hash of the id, and the learned lexicon
     holds at most ``max_terms`` terms. Null ids and other labels are ignored, and an id labeled both
-    ways is toxic. Copies and near copies count about once. Three quarters of the examples fit the
-    trees and the rest calibrate them; if either part lacks a class, all do both. Without examples
-    every score is 0.
+    ways is toxic. Copies and near copies count about once. With examples of one class only, every
+    score is that class; with none, it is 0.
     """
     examples = stored(_examples(docs, labels, max_labels))
     *fold_lexicons, lexicon = _lexicons(examples, max_terms)
@@ -70,13 +71,7 @@ def fit_toxicity_model(
         return ToxicityModel(lexicon, BoostedTrees(0.0, []), Calibration(np.zeros(1), np.zeros(1)))
     table = table.sort_by([("family", "ascending"), ("toxic", "ascending")])
     inputs, toxic = matrix(table["inputs"], len(FEATURES)), np.asarray(table["toxic"], float)
-    calibrating = np.asarray(table["fold"]) == 0
-    boosting = ~calibrating
-    if any(len(np.unique(toxic[part])) < 2 for part in (boosting, calibrating)):
-        boosting = calibrating = slice(None)
-    trees = fit_trees(inputs[boosting], toxic[boosting])
-    calibration = fit_isotonic(trees.margins(inputs[calibrating]), toxic[calibrating])
-    return ToxicityModel(lexicon, trees, calibration)
+    return ToxicityModel(lexicon, *fit_calibrated(inputs, toxic, np.asarray(table["fold"])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -119,16 +114,17 @@ def _families(texts: pa.Array) -> list[np.ndarray]:
 def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """A lexicon learned without each fold, and last the one learned from all."""
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    counts = map_texts(examples, _term_counts, "term long, texts array<int>", _COUNTING_BYTES)
-    totals = counts.groupBy("term").agg(sum_of_lists("texts", 2 * _FOLDS))
+    counts = map_texts(examples, _term_counts, "term long, uses array<int>", _COUNTING_BYTES)
+    totals = counts.groupBy("term").agg(sum_of_lists("uses", 2 * _FOLDS))
 
     def weight(without: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != without]
-        clean, toxic = (sum(F.col("texts")[2 * fold + y] for fold in folds) for y in (0, 1))
+        clean, toxic = (sum(F.col("uses")[2 * fold + y] for fold in folds) for y in (0, 1))
         # The lower end of Wilson's interval for the term's precision, two deviations wide.
         spread = 2 * F.sqrt(F.try_divide(toxic * clean, toxic + clean) + 1)
         precision = (toxic + 2 - spread) / (toxic + clean + 4)
-        return F.coalesce(F.try_divide(precision - base_rate, F.lit(1 - base_rate)), F.lit(0.0))
+        lift = F.try_divide(precision - base_rate, F.lit(1 - base_rate))
+        return F.coalesce(F.when(toxic > _USES_PER_TEXT, lift), F.lit(0.0))
 
     weights = F.array(*map(weight, range(_FOLDS + 1)))
     table = (
@@ -146,12 +142,14 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
 
 
 def _term_counts(batch: pa.RecordBatch) -> tuple:
-    """For each term of a batch, the number of texts that hold it, by fold and label."""
+    """For each term of a batch, how often it is used, by fold and label."""
     words = undisguised_words(batch["text"])
     views = term_views(words)
     codes, terms = pd.factorize(np.concatenate(views))
-    pairs = pd.unique(codes * len(batch) + np.tile(owners(words.bounds), len(views)))
+    pairs = codes * len(batch) + np.tile(owners(words.bounds), len(views))
+    pairs, uses = np.unique(pairs, return_counts=True)
     term, text = np.divmod(pairs, len(batch))
     cells = (2 * np.asarray(batch["fold"]) + np.asarray(batch["toxic"]))[text]
-    counts = np.bincount(term * 2 * _FOLDS + cells, minlength=len(terms) * 2 * _FOLDS)
+    counted = np.minimum(uses, _USES_PER_TEXT)
+    counts = np.bincount(term * 2 * _FOLDS + cells, counted, len(terms) * 2 * _FOLDS)
     return terms.view(np.int64), list_array(counts.astype(np.int32).reshape(-1, 2 * _FOLDS))
