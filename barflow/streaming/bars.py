@@ -145,9 +145,11 @@ def monitor_feature_drift(
         live.apply(batch, batch_id)
         catch_up()
 
-    if live.table.latest_version() is not None:
-        catch_up()
+    earlier = live.table.latest_version()
     run_stream(deliveries, apply, output_dir, every)
+    if earlier is not None and earlier == live.table.latest_version():
+        # Nothing has arrived, but the baseline may be a new one.
+        catch_up()
     return drift.read()
 
 
