@@ -83,7 +83,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     texts = stored(texts.join(broadcast_if_small(ids), "doc_id").withColumn("text", valid_text()))
 
     aligned = stored(_aligned(leads, texts, margin, rule))
-    return stored(aligned.drop("exact").unionAll(_unexplained(hits, aligned, texts, rule)).distinct())
+    fuzzy = aligned.selectExpr("doc_id AS owner", "start AS low", "end AS high")
+    known = F.expr("doc_id = owner AND low <= start AND end <= high")
+    further = _unexplained(hits, aligned, texts, rule).join(fuzzy, known, "left_anti")
+    return stored(aligned.drop("exact").unionByName(further).distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -92,10 +95,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     Sources keep their copy. All other characters stay as they are, and so does a null text.
     """
     owner, spans, cut_text = spare_name(), spare_name(), spare_name()
-    listed = passages.groupBy(F.col("doc_id").alias(owner)).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans)
-    )
-    listed = broadcast_if_small(listed, measured_by=passages)
+    cuts = stored(_without_overlaps(passages))
+    listed = cuts.groupBy(F.col("doc_id").alias(owner))
+    listed = listed.agg(F.collect_list(F.struct("start", "end")).alias(spans))
+    listed = broadcast_if_small(listed, measured_by=cuts)
 
     def cut(texts: pa.Array, ranges_of: pa.Array) -> tuple[list, np.ndarray]:
         rows = np.flatnonzero(np.asarray(pc.and_(ranges_of.is_valid(), texts.is_valid())))
@@ -116,6 +119,15 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.withColumn("text", F.coalesce(cut_text, "text")).drop(owner, spans, cut_text)
 
 
+def _without_overlaps(passages: DataFrame) -> DataFrame:
+    """The word ranges that each document's passages cover together."""
+    order = Window.partitionBy("doc_id").orderBy("start")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") >= F.zeroifnull(reach), F.col("start"))
+    runs = passages.withColumn("opening", opening).withColumn("start", F.max("opening").over(order))
+    return runs.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
+
+
 def _minimizers(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
     words = spaced_words(batch["text"])
     kmers = gram_hashes(words.hashes, rule.seed_words)
@@ -159,7 +171,7 @@ def _held_earlier(seeds: DataFrame, with_position: bool = False) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    return seeds.join(broadcast_if_small(shared), "seed").where("doc_id > source_id").drop("seed")
+    return seeds.join(shared, "seed").where("doc_id > source_id").drop("seed")
 
 
 def _stretches(hits: DataFrame, keys: list[str], max_step: int) -> DataFrame:
@@ -203,7 +215,8 @@ def _excerpts(batch: pa.RecordBatch) -> tuple:
     filled = start < end
     spans = zip(words.starts[start[filled]], words.ends[end[filled] - 1], strict=True)
     offset, _, source_id, salt = batch["requests"].flatten().filter(filled).flatten()
-    return source_id, salt, batch["doc_id"].take(text[filled]), offset, [data[a:b] for a, b in spans]
+    excerpts = [data[low:high] for low, high in spans]
+    return source_id, salt, batch["doc_id"].take(text[filled]), offset, excerpts
 
 
 def _compare(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[tuple]:
@@ -214,7 +227,8 @@ def _compare(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[t
         keys = rows_of([batch.drop_columns("text")])
         for (source_id, doc_id, offset), sequence in zip(keys, sequences, strict=True):
             if doc_id is None:
-                anchors, runs = (KmerTable(sequence, n) for n in (rule.anchor_words, rule.min_words))
+                anchors = KmerTable(sequence, rule.anchor_words)
+                runs = KmerTable(sequence, rule.min_words)
                 continue
             for start, end, *rest, exact in _passages(sequence, anchors, runs, rule):
                 exact = [(offset + a, offset + b) for a, b in exact if b - a >= rule.min_words]
@@ -269,7 +283,12 @@ def _unexplained(
     seeds = stored(map_texts(texts.join(spans, "doc_id"), full_runs, _SEEDS))
     shift = F.col("source_position") - F.col("position")
     shared = _held_earlier(seeds, with_position=True).withColumn("shift", shift)
-    start, end = F.col("first"), F.col("last") + size
-    return _stretches(shared, ["source_id", "shift"], 1).select(
-        "doc_id", "source_id", start, end, start + F.col("shift"), end + F.col("shift"), F.lit(0)
+    return _stretches(shared, ["source_id", "shift"], 1).selectExpr(
+        "doc_id",
+        "source_id",
+        "first AS start",
+        f"last + {size} AS end",
+        "first + shift AS source_start",
+        f"last + {size} + shift AS source_end",
+        "0 AS edits",
     )
