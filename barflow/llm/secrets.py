@@ -76,8 +76,9 @@ class Scanner:
             for span in _values(pattern, text)
             if span[1] - span[0] >= shortest
         ]
-        known = {(secret.start, secret.end) for secret in found}
-        for span in sorted(set(_credential_values(text)) - known):
+        known_end = dict(sorted((secret.start, secret.end) for secret in found))
+        values = {span for span in _credential_values(text) if span[1] > known_end.get(span[0], 0)}
+        for span in sorted(values):
             secret = self._priced("weak", text, span)
             if secret.bits >= self.strong_bits:
                 found.append(secret._replace(kind="strong"))

@@ -63,6 +63,7 @@ def test_no_segmentation_is_cheaper(parts):
     [
         ("pwd=Dr4gon1987;", [("weak", "Dr4gon1987")]),
         ("My password is kT9#vq2$Lm8x.", [("strong", "kT9#vq2$Lm8x")]),
+        ("Use password=kT9vq2Lm8x.", [("assign", "kT9vq2Lm8x.")]),
         ("db://app:summer2019@host/x", [("weak", "summer2019")]),
         ('passphrase = "tiger on a zinc roof"', [("strong", "tiger on a zinc roof")]),
         ("run --password hunter77 now", [("weak", "hunter77")]),
