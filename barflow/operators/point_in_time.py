@@ -25,7 +25,8 @@ from barflow.functions.rolling import by_date
 from barflow.operators.cleaning import clean_bars, dated, delivered_days
 from barflow.operators.features import add_features, add_features_from_lists
 from barflow.operators.labels import add_daily_return, add_labels
-from barflow.sources.workspace import broadcast_if_small, pinned
+from barflow.operators.long_series import MAX_BROADCAST_KEYS
+from barflow.sources.workspace import pinned, small_frame
 from barflow.spec import FeatureSpec
 
 # Executors get this module's functions with the task, so they need no copy of the package.
@@ -79,11 +80,14 @@ def in_run_blocks(
     A block holds the versions of its ``days``, and on its eve one for each date known by then.
     """
     long = sized_by.groupBy("symbol").agg(F.count("*").alias("rows"), F.max("run_day").alias("end"))
-    long = pinned(long.where(F.col("rows") > task_rows).drop("rows"))
-    if long.isEmpty():
+    long = long.where(F.col("rows") > task_rows).drop("rows")
+    listed = long.take(MAX_BROADCAST_KEYS + 1)
+    if not listed:
         return versions.withColumn("block_start", F.lit(None).cast("date"))
+    if len(listed) <= MAX_BROADCAST_KEYS:
+        long = F.broadcast(small_frame(versions.sparkSession, listed, long.schema))
     start = F.when(F.isnotnull("end"), F.date_sub("run_day", F.pmod(F.unix_date("run_day"), days)))
-    own = versions.join(broadcast_if_small(long), "symbol", "left").withColumn("block_start", start)
+    own = versions.join(long, "symbol", "left").withColumn("block_start", start)
 
     standing = {name: F.max_by(name, f"{name}_seq") for name in BAR_VALUES}
     standing |= {f"{name}_seq": F.max(f"{name}_seq") for name in BAR_VALUES}
