@@ -127,7 +127,8 @@ def span_list(secrets: Column) -> Column:
 
 def _suspects(texts: pa.Array) -> list[str | None]:
     """The texts that may hold a secret, with None in place of the others."""
-    return pc.if_else(pc.match_substring_regex(texts, _CLUE), texts, None).to_pylist()
+    clues = pc.match_substring_regex(texts, _CLUE).to_pylist()
+    return [texts[row].as_py() if has_clue else None for row, has_clue in enumerate(clues)]
 
 
 def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:

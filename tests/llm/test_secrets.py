@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barflow.llm import guessing
+from barflow.llm.frames import BATCH_BYTES
 from barflow.llm.guessing import Guesser
+from barflow.llm.queries import read_table
 from barflow.llm.secrets import SHAPE_KINDS, Scanner, find_secrets, redact_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose
 
@@ -88,6 +90,13 @@ def test_known_shapes_equal_a_plain_scan(spark):
     assert {s.kind for row in found.values() for s in row.secrets} >= set(SHAPE_KINDS)
 
 
+def test_every_batch_of_a_large_partition_is_scanned_alike(spark, data_dir):
+    rows = find_secrets(read_table(spark, data_dir, "documents")).collect()
+    expected = [plain_scan(row.text) for row in rows]
+    assert sum(len(row.text) for row in rows) > 3 * BATCH_BYTES and any(expected[-200:])
+    assert [[secret[:3] for secret in row.secrets] for row in rows] == expected
+
+
 def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
     texts = dict(enumerate([f'é token = "{"3f" * 20}" and pwd=Zq7#kk2', *ODD_TEXTS]))
     redacted = dict(redact_secrets(docs_of(spark, texts)).collect())
