@@ -39,7 +39,7 @@ class LeakRule:
 
     rank: int = 96
     min_cosine: float = 0.3
-    min_weight: float = 0.35
+    min_weight: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
     min_item_words: int = 6

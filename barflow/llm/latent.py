@@ -23,6 +23,8 @@ from barflow.llm.frames import map_batches, sum_of_lists, text_slices, valid_tex
 from barflow.llm.words import Words, plain_words
 
 PASSAGE_WORDS = 32
+# Truncation keeps the common words whole and shrinks the rare ones, so those get a head start.
+_IDF_POWER = 2
 _OVERSAMPLING = 8
 _BENCHMARK_TO_CORPUS = 4.0
 _PRODUCT_BYTES = 1 << 20
@@ -93,12 +95,15 @@ def fit_latent_space(
     own_rows, _ = vocabulary.passages(benchmark)
     holders, n_passages = _passage_frequencies(texts, vocabulary)
     idf = np.log((n_passages + own_rows.n_rows + 1) / (holders + _holders(own_rows, n_terms)))
-    boost = max(1.0, _BENCHMARK_TO_CORPUS * (holders @ idf**2) / (idf[own_rows.columns] ** 2).sum())
+    idf **= _IDF_POWER
+    # Every passage of the benchmark gets the same mass, however short it is.
+    masses = own_rows.times(idf[:, None] ** 2)
+    boosts = max(masses.sum(), _BENCHMARK_TO_CORPUS * holders @ idf**2) / (masses * len(masses))
 
     def gram_times(block: np.ndarray) -> np.ndarray:
         weighted = (idf[:, None] * block).astype(np.float32)
-        own = own_rows.transposed(n_terms).times(own_rows.times(weighted))
-        return idf[:, None] * (boost * own + _corpus_product(texts, vocabulary, weighted))
+        own = own_rows.transposed(n_terms).times(boosts * own_rows.times(weighted))
+        return idf[:, None] * (own + _corpus_product(texts, vocabulary, weighted))
 
     basis = leading_eigenvectors(gram_times, n_terms, rank, power_iterations)
     return LatentSpace(vocabulary, (idf[:, None] * basis).astype(np.float32))
