@@ -66,7 +66,7 @@ class KeyedTable:
         """Like :meth:`read`, with the version that last wrote each row in ``table_version``."""
         rows = self._newest(*self._live_parts(before, span))
         rows = rows.where(~F.col(_REMOVED)).drop(_REMOVED)
-        return rows if span == ALL_DATES else rows.where(F.col("date").between(*span))
+        return rows if span == ALL_DATES else rows.where(F.col("date").between(*map(str, span)))
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one finished upsert inserted or replaced."""

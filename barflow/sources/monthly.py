@@ -59,7 +59,7 @@ def read_days(path: str, wanted: DataFrame) -> DataFrame:
         return wanted.where("false")
     days = Lookup(wanted, *BAR_KEY)
     first, last = days.span
-    in_span = F.col(MONTH).between(first.replace(day=1), last)
+    in_span = F.col(MONTH).between(str(first.replace(day=1)), str(last))
     return days.within(read_like(_with_month(wanted), path).where(in_span)).drop(MONTH)
 
 
