@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from barflow.plans.catalog import named_queries
 from barflow.session import build_session
+from barflow.sources.keyed_table import KeyedTable
 from tests.market import hostile_market, write_market
 
 
@@ -76,6 +78,50 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request, tmp_path_factory: pytest.TempPathFactory) -> dict[pytest.Item, Future]:
+    """Run a module's Spark tests several at a time, each with folders of its own.
+
+    Tests that patch globals or capture logs are left to run alone afterwards.
+    """
+    runs = {}
+    with ThreadPoolExecutor(5) as pool:
+        for item in (item for item in request.session.items if item.module is request.module):
+            names = inspect.signature(item.function).parameters.keys()
+            if "spark" in item.fixturenames and names.isdisjoint({"caplog", "monkeypatch"}):
+                folder = tmp_path_factory.mktemp("case")
+                own = {"tmp_path": folder, "out": str(folder / "out")}
+                own |= item.callspec.params if hasattr(item, "callspec") else {}
+                values = [own[n] if n in own else request.getfixturevalue(n) for n in names]
+                runs[item] = pool.submit(item.function, *values)
+    return runs
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that has already run side by side with others."""
+    if run := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem):
+        run.result()
+        return True
+    return None
+
+
+@pytest.fixture(scope="module")
+def crashes() -> Iterator[set[str]]:
+    """Add a folder to this set, and the next upsert under it fails right after its write."""
+    folders: set[str] = set()
+
+    def upsert_and_crash(table, *arguments, upsert=KeyedTable.upsert, **options):
+        version = upsert(table, *arguments, **options)
+        for folder in filter(table.path.startswith, folders.copy()):
+            folders.remove(folder)
+            raise OSError("lost the cluster")
+        return version
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(KeyedTable, "upsert", upsert_and_crash)
+        yield folders
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""

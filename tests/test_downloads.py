@@ -16,6 +16,8 @@ from barflow.sources.workspace import small_frame
 from tests.frames import bars_of, column, jan, zigzag
 from tests.market import evening, weekdays
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DAYS, CLOSES = weekdays(jan(2), 24), zigzag(24)
 HEADER = "Date,Open,High,Low,Close,Volume\n,ACME,ACME,ACME,ACME,ACME\n"
 BODY = HEADER + "".join(f"{day},1,999,0,{close},10.0\n" for day, close in zip(DAYS, CLOSES))

@@ -28,6 +28,8 @@ from tests.compare import assert_same_rows, run_sql
 from tests.frames import column, jan, zigzag
 from tests.market import weekdays
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def files_in(folder):
     return sorted(Path(folder).rglob("part-*"))

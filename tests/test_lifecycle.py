@@ -10,12 +10,13 @@ from barflow import FeatureSpec
 from barflow.jobs.lifecycle import Lifecycle, Policy
 from barflow.plans import evaluation_sql
 from barflow.plans.governance import model_lifecycle_run
-from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.schemas import MODELS, PROVIDER_BARS
 from barflow.sources.workspace import small_frame
 from tests.compare import assert_same_rows, run_sql
 from tests.market import evening, weekdays
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SPEC = FeatureSpec([1], [], [], [], range_features=False)
 DAY = dt.timedelta(1)
 # The first day of a period between two reviews.
@@ -44,17 +45,15 @@ def stages_in(lifecycle):
     return [model.stage for model in sorted(lifecycle.registry.read().collect())]
 
 
-def fail(*_, **__):
-    raise OSError("lost the cluster")
-
-
-def test_a_failing_champion_is_replaced_despite_a_crash(spark, out, monkeypatch):
+def test_a_failing_champion_is_replaced_despite_a_crash(spark, out, crashes):
     models = registry_of(spark, ("champion", "return_lag_1"), ("challenger", "return_lag_1"))
     run = START, START + 56 * DAY, reversing(spark, weekdays(START - 28 * DAY, 70)), None, models
     lifecycle = Lifecycle(spark, out, SPEC)
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(lifecycle.run_log, "upsert", fail)
-        lifecycle.run(*run)
+    # The first crash follows the seeding of the registry, and the second its first review.
+    for _ in range(2):
+        crashes.add(lifecycle.registry.path)
+        with pytest.raises(OSError):
+            lifecycle.run(*run)
     log = sorted(lifecycle.run(*run).collect())
 
     assert [day[1:4] for day in log[:2]] == [(20, 0, 20), (20, 20, 20)]
@@ -71,12 +70,12 @@ def test_a_failing_champion_is_replaced_despite_a_crash(spark, out, monkeypatch)
     assert sorted(lifecycle.run(*run).collect()) == log
 
 
-def test_an_abandoned_step_is_finished_and_leaves_one_working_champion(spark, out, monkeypatch):
+def test_an_abandoned_step_is_finished_and_leaves_one_working_champion(spark, out, crashes):
     models = registry_of(spark, ("champion", "return_lag_1"), ("champion", "unknown"))
     tables = reversing(spark, weekdays(START, 30)), ["S1", "S2"], models
     lifecycle = Lifecycle(spark, out, SPEC)
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(lifecycle.inputs, "upsert", fail)
+    crashes.add(lifecycle.bars.table.path)
+    with pytest.raises(OSError):
         lifecycle.run(START, START + 28 * DAY, *tables)
 
     review = max(lifecycle.run(START, START, *tables).collect())
@@ -97,17 +96,9 @@ def test_a_prediction_stays_pending_for_years_and_then_settles(spark, out):
     assert (oldest.date, oldest.settled_on, oldest.target) == (START + 2 * DAY, resumed, 1)
 
 
-def test_a_stopped_run_on_real_rows_equals_an_unbroken_one(spark, data_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_on_real_rows_equals_an_unbroken_one(spark, data_dir, tmp_path, crashes):
     start, folders = dt.date(2024, 11, 11), [str(tmp_path / name) for name in ("whole", "stopped")]
-    crashes = {f"{folders[1]}/outcomes"}
-
-    def crash_once(table, *arguments, upsert=KeyedTable.upsert, **options):
-        version = upsert(table, *arguments, **options)
-        if table.path in crashes:
-            fail(crashes.remove(table.path))
-        return version
-
-    monkeypatch.setattr(KeyedTable, "upsert", crash_once)
+    crashes.add(f"{folders[1]}/outcomes")
     with ThreadPoolExecutor() as pool:
         unbroken = pool.submit(model_lifecycle_run, spark, data_dir, folders[0], start)
         with pytest.raises(OSError):

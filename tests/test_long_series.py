@@ -19,6 +19,8 @@ from barflow.sources.schemas import LABELED_BARS, PREDICTIONS, PROVIDER_BARS, TR
 from barflow.sources.workspace import small_frame
 from tests.compare import assert_same_rows, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.mark.parametrize(
     ("operator", "table", "statement", "task_rows"),

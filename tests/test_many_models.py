@@ -6,6 +6,8 @@ from barflow.plans import evaluation, evaluation_sql, governance, governance_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.market import write_market
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.fixture(scope="module")
 def crowded(market, tmp_path_factory):

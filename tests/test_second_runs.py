@@ -10,6 +10,8 @@ from barflow.sources.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.market import write_market
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 EARLIER = dt.date(2024, 6, 5)
 
 

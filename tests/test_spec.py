@@ -10,6 +10,8 @@ from barflow.sources.workspace import small_frame
 from tests.frames import bars_of, zigzag
 from tests.market import config_texts
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def test_default_features_come_in_model_order():
     names = DEFAULT_SPEC.names

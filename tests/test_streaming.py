@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from barflow import FeatureSpec
 from barflow.plans import streams, streams_sql
 from barflow.sources import schemas
-from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.readers import read_stream
 from barflow.streaming.bars import maintain_features
 from barflow.streaming.runner import PROGRESS_FOLDER
 from tests.compare import assert_same_rows, run_sql
 from tests.market import write_market, write_rows
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 STREAMED_TABLES = {
     "stream_daily_bars": [schemas.TRADES],
     "stream_file_ingest": [schemas.PROVIDER_FILES],
@@ -31,7 +32,7 @@ STREAMED_TABLES = {
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_any_batching_and_restarts_give_the_same_table(
-    spark, market, market_dir, tmp_path, out, monkeypatch, name
+    spark, market, market_dir, tmp_path, out, crashes, name
 ):
     landing, tables = str(tmp_path / "landing"), STREAMED_TABLES[name]
     if schemas.LABELED_BARS not in tables:
@@ -45,17 +46,13 @@ def test_any_batching_and_restarts_give_the_same_table(
     def run():
         return getattr(streams, name)(spark, landing, out)
 
-    def crash_after(table, *arguments, upsert=KeyedTable.upsert, **options):
-        upsert(table, *arguments, **options)
-        raise OSError("lost the cluster")
-
     land(0)
     run()
 
     # One batch stops after its first write.
     land(1)
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(KeyedTable, "upsert", crash_after)
+    crashes.add(out)
+    with pytest.raises(StreamingQueryException):
         run()
     run()
 
