@@ -3,10 +3,10 @@
 The classes are those that comparing every pair in every bucket would give, but no pairs are made:
 
 1. Documents with the same set of shingles are represented by the first of them.
-2. The members of a bucket are compared with its first and its shortest member. That connects a
-   family of near copies, however large, in linear work.
-3. Where a bucket still holds several components, a count of shared shingles rules out the members
-   that cannot link across them, such as pages that only have boilerplate in common.
+2. Each document is compared with a pivot, the one that is first in most of its buckets. That
+   connects a family of near copies, however large, in linear work.
+3. Where a crowded bucket still holds several components, a count of shared shingles rules out the
+   members that cannot link across them, such as pages that only have boilerplate in common.
 4. Members that remain outside their bucket's largest component are compared with all the others.
 
 Every comparison is on the full sets, in blocks of bounded size. Nothing is capped or sampled.
@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import connected_components
@@ -27,6 +27,10 @@ from barflow.sources.workspace import broadcast_if_small
 BLOCK_SHINGLES = 500_000
 # What a row costs a block beside its shingles.
 _ROW_SHINGLES = 64
+_FAMILIES_PER_BLOCK = 16
+_CROWDED_BUCKET = 16
+# A seat lists at most one bucket for each band.
+_BROADCAST_SEATS = 100_000
 
 
 def near_duplicate_classes(
@@ -43,17 +47,21 @@ def near_duplicate_classes(
     schema = "n_shingles long, fingerprint binary, buckets array<long>"
     sets = _with_first_copy(stored(annotate(docs, similarity.sketch, schema).drop("text")))
     members = stored(_shared_buckets(sets.where(F.col("doc_id") == F.col("component"))))
-    candidates = stored(members.select("doc_id").distinct())
-    texts = stored(docs.join(broadcast_if_small(candidates), "doc_id").withColumn("text", valid_text()))
+    candidates = stored(_with_pivots(members))
+    texts = docs.join(broadcast_if_small(candidates.select("doc_id")), "doc_id")
+    texts = stored(texts.withColumn("text", valid_text()))
 
     def merges(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
         return connected_components(_links(hosts, visitors, texts, similarity, block_shingles))
 
-    around_pivots = merges(members.where("not is_first"), members.where("is_pivot"))
+    around_pivots = merges(
+        candidates.withColumn("bucket", F.explode("pivots")),
+        candidates.withColumn("bucket", F.col("doc_id")),
+    )
     members, sets = (_merged(rows, around_pivots) for rows in (members, sets))
     undecided = _undecided(members, texts, similarity)
     if not undecided.isEmpty():
-        sets = _merged(sets, merges(undecided, undecided.where("component != largest")))
+        sets = _merged(sets, merges(undecided, undecided.where("component != family")))
 
     component = F.coalesce("component", "doc_id")
     return sets.select(
@@ -94,7 +102,7 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """A row for each member of a bucket with several, marking the pivots."""
+    """A row for each member of a bucket with several, naming its first and its shortest."""
     entries = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = stored(
         entries.groupBy("bucket")
@@ -105,13 +113,23 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
         )
         .where("members > 1")
     )
-    is_first = F.col("doc_id") == F.col("first")
-    is_shortest = (F.col("doc_id") == F.col("shortest")) & (F.col("members") > 2)
-    return entries.join(broadcast_if_small(buckets), "bucket").select(
-        *entries.columns,
-        F.col("doc_id").alias("component"),
-        is_first.alias("is_first"),
-        (is_first | is_shortest).alias("is_pivot"),
+    members = entries.join(broadcast_if_small(buckets), "bucket")
+    return members.withColumn("component", F.col("doc_id"))
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """One row per member, with the ``pivots`` that it is compared with first.
+
+    In a crowded bucket the shortest member is one too. If boilerplate has made the crowd, that is
+    the member that every other resembles most.
+    """
+    likeliest = F.mode(F.nullif("first", "doc_id"), deterministic=True)
+    shortest = F.when(F.max("members") > _CROWDED_BUCKET, F.max_by("shortest", "members"))
+    return members.groupBy("doc_id", "component").agg(
+        F.max("n_shingles").alias("n_shingles"),
+        F.max("members").alias("members"),
+        likeliest.alias("family"),
+        F.array_compact(F.array(likeliest, shortest)).alias("pivots"),
     )
 
 
@@ -120,17 +138,17 @@ def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "component")).drop("node", "root")
 
 
-def _in_mixed_buckets(members: DataFrame, at_least: int) -> DataFrame:
-    """The members of buckets with several components, with the ``largest`` and the least size."""
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, of which the largest is the ``family``."""
     members = members.select("bucket", "doc_id", "n_shingles", "component")
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("members"), F.min("n_shingles").alias("least")
     )
-    mixed = (F.count("*") > 1) & (F.sum("members") >= at_least)
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "members").alias("largest"),
+        F.max_by("component", "members").alias("family"),
+        F.sum("members").alias("members"),
         F.min("least").alias("least"),
-        mixed.alias("mixed"),
+        (F.count("*") > 1).alias("mixed"),
     )
     return members.join(broadcast_if_small(stored(buckets.where("mixed"))), "bucket")
 
@@ -139,10 +157,12 @@ def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     """The bucket members that may still link two components after the pivots have had their turn.
 
     A link across components can only use shingles that occur in several components. A member with
-    too few of those to match even the smallest set of its bucket is out.
+    too few of those to match even the smallest set of its bucket is out. Small buckets are cheaper
+    to compare than to count, so all their members stay.
     """
-    mixed = stored(_in_mixed_buckets(members, at_least=3))
-    if mixed.isEmpty():
+    mixed = stored(_in_mixed_buckets(members))
+    crowded = F.col("members") > _CROWDED_BUCKET
+    if mixed.where(crowded).isEmpty():
         return mixed
 
     def explode(batch: pa.RecordBatch) -> tuple:
@@ -150,18 +170,18 @@ def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         repeats = (np.repeat(batch[name], np.diff(bounds)) for name in ("doc_id", "component"))
         return shingles.view(np.int64), *repeats
 
-    holders = texts.join(mixed.select("doc_id", "component").distinct(), "doc_id")
+    holders = texts.join(mixed.where(crowded).select("doc_id", "component").distinct(), "doc_id")
     shingles = map_texts(holders, explode, "shingle long, doc_id long, component long")
     crossing = stored(
         shingles.groupBy("shingle")
         .agg((F.min("component") != F.max("component")).alias("crosses"))
         .where("crosses")
     )
-    counts = stored(shingles.join(broadcast_if_small(crossing), "shingle").groupBy("doc_id").count())
+    counts = stored(shingles.join(crossing, "shingle").groupBy("doc_id").count())
     most = F.col("count")
     possible = similarity.reached(most, F.col("n_shingles"), F.greatest(most, "least"))
-    survivors = mixed.join(broadcast_if_small(counts), "doc_id").where(possible)
-    return stored(_in_mixed_buckets(survivors, at_least=2))
+    survivors = mixed.join(broadcast_if_small(counts), "doc_id", "left").where(~crowded | possible)
+    return stored(_in_mixed_buckets(survivors))
 
 
 def _links(
@@ -169,21 +189,24 @@ def _links(
 ) -> DataFrame:
     """Links between components, from comparing each visitor with the hosts of its buckets.
 
-    Hosts are dealt into blocks by their id, whatever their buckets, so a hot bucket spreads evenly
-    and a host's text is not sent once per band. A visitor goes to each block that has one of its
-    buckets. If that overfills the blocks, the visitors come in several shifts.
+    A host goes to one block, so its text is not sent once per band. Hosts of a ``family`` go to the
+    same, unless its ``members`` are so many that it is salted over several. A visitor goes to each
+    block that has one of its buckets. If that overfills the blocks, the visitors come in shifts.
     """
+    row_weight = F.col("n_shingles") + _ROW_SHINGLES
 
     def parts(rows: DataFrame) -> int:
-        weight = rows.agg(F.sum(F.col("n_shingles") + _ROW_SHINGLES)).first()[0]
-        return math.ceil((weight or 1) / limit)
+        return math.ceil((rows.agg(F.sum(row_weight)).first()[0] or 1) / limit)
 
-    def dealt(count: int, *salt: Column) -> Column:
+    def dealt(count: Column | int, *salt: Column) -> Column:
         return F.pmod(F.xxhash64("doc_id", *salt), F.lit(count))
 
     cores = hosts.sparkSession.sparkContext.defaultParallelism
     blocks = max(parts(hosts.select("doc_id", "n_shingles").distinct()), 4 * cores)
-    hosts = hosts.withColumns({"block": dealt(blocks), "visiting": F.lit(False)})
+    home = F.max(F.struct("members", "family")).over(Window.partitionBy("doc_id"))
+    salts = F.ceil(home["members"] * row_weight * _FAMILIES_PER_BLOCK / limit)
+    block = F.pmod(F.xxhash64(home["family"], dealt(salts)), F.lit(blocks))
+    hosts = hosts.withColumns({"block": block, "visiting": F.lit(False)})
     visits = hosts.select("bucket", "block").distinct().join(visitors, "bucket")
     seats = stored(
         hosts.unionByName(visits.withColumn("visiting", F.lit(True)))
@@ -198,5 +221,6 @@ def _links(
     def compare(block: pa.Table) -> pa.Table:
         return similarity.spanning_links(block)
 
-    tiles = seats.join(texts, "doc_id").withColumn("shift", F.explode(own_shifts))
+    seated = texts.join(broadcast_if_small(seats, _BROADCAST_SEATS), "doc_id")
+    tiles = seated.withColumn("shift", F.explode(own_shifts))
     return tiles.groupBy("block", "shift").applyInArrow(compare, "a long, b long")
