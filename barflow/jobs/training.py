@@ -13,7 +13,7 @@ from barflow.functions.scores import calls_up, is_hit, log_loss, share
 from barflow.models import direction, per_symbol
 from barflow.models.linear import LinearModel, fit_logistic
 from barflow.operators.folds import Fold, settled_before
-from barflow.sources.workspace import pinned
+from barflow.sources.workspace import cached, pinned
 from barflow.sources.writers import write_table
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -28,8 +28,9 @@ def train_logistic(
     labeled: DataFrame, output_dir: str, split: dt.date, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """Fit a logistic regression before ``split``, store it, and score the rest as loaded again."""
-    training, test = direction.split_in_time(direction.examples(labeled, spec), split)
-    model = fit_logistic(pinned(training), spec.names, F.col("target"))
+    training, test = direction.split_in_time(pinned(direction.examples(labeled, spec)), split)
+    with cached(training.select(*spec.names, "target")) as rows:
+        model = fit_logistic(rows, spec.names, F.col("target"))
     if model is None:
         return _unscored(test)
     spark, path = labeled.sparkSession, f"{output_dir}/{LOGISTIC_MODEL}"
