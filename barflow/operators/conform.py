@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_VALUES, OHLCV, SYMBOL
 from barflow.functions.bars import dated_within
 from barflow.functions.numeric import finite
+from barflow.operators.joins import lookup_join
 
 REQUIRED_COLUMNS = ("date", *OHLCV)
 HISTORY_DAYS = 730
@@ -82,6 +83,13 @@ def keep_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
 
 
 def select_bars(deliveries: DataFrame, symbols: Symbols, start: dt.date, end: dt.date) -> DataFrame:
-    """The deliveries of some symbols for ``[start, end)``, in standard columns but not cleaned."""
-    in_range = select_ohlcv(deliveries).where(dated_within(start, end))
-    return keep_symbols(normalize_date(in_range), symbols)
+    """The deliveries of some symbols for ``[start, end)``, in standard columns but not cleaned.
+
+    One symbol may be delivered over and over, so a join with a large symbol table is salted.
+    """
+    bars = normalize_date(select_ohlcv(deliveries).where(dated_within(start, end)))
+    if not isinstance(symbols, DataFrame):
+        return keep_symbols(bars, symbols)
+    listed = symbols.select("symbol")
+    kept = lookup_join(bars, listed, "symbol", "left_semi", spread_by=bars.columns)
+    return kept.select(*bars.columns)

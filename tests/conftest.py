@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from operator import itemgetter
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from barflow.operators import joins
 from barflow.plans.catalog import named_queries
 from barflow.session import build_session
 from barflow.sources.keyed_table import KeyedTable
@@ -122,6 +123,17 @@ def crashes() -> Iterator[set[str]]:
         yield folders
 
 
+@pytest.fixture(scope="session")
+def salt_every_join() -> Callable[[pytest.MonkeyPatch], None]:
+    """Call this, and the test's later lookups run as if their tables were huge and skewed."""
+
+    def lower_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+
+    return lower_limits
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     """An output folder that does not exist yet."""
