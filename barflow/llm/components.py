@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.frames import stored
-from barflow.sources.workspace import broadcast_if_small
+from barflow.operators.joins import lookup_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,14 +13,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     In every step a node takes its smallest neighbor as its parent. The link to that parent moves to
     the grandparent, and any other link moves to the parents of both its ends. Paths halve until
     only stars are left (Liu and Tarjan, 2019), and the number of links never grows. Parents come
-    from an aggregate that combines within tasks, so no task gathers the links of a hub.
+    from an aggregate that combines within tasks, and the joins salt a hub, so no task gathers its
+    links.
     """
     edges = stored(links.where(F.col("a") != F.col("b")).select(*_ends("a", "b")))
     moved = not edges.isEmpty()
     while moved:
         parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        parents = broadcast_if_small(parents)
-        above = edges.join(parents, "node").join(parents.toDF("root", "next"), "root", "left")
+        next_up, hubs = parents.toDF("root", "next"), edges.groupBy("root").count()
+        above = lookup_join(edges, parents, "node", spread_by=["root"])
+        above = lookup_join(above, next_up, "root", "left", spread_by=["node"], sizes=hubs)
         near = F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("next", "root")
         moves = (near != F.col("node")) | (far != F.col("root"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from barflow.llm.components import connected_components
 from barflow.llm.frames import annotate, map_texts, spare_name, stored, valid_text
 from barflow.llm.shingles import Similarity
+from barflow.operators.joins import lookup_join, salted_join
 from barflow.sources.workspace import broadcast_if_small
 
 BLOCK_SHINGLES = 500_000
@@ -92,12 +93,12 @@ def _with_first_copy(sketches: DataFrame) -> DataFrame:
     """Add ``component``: the smallest id with the same set, or null if the row cannot link."""
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     copies = stored(
-        sketches.where(linkable)
-        .groupBy("fingerprint")
+        sketches.groupBy("fingerprint")
         .agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    marked = sketches.join(broadcast_if_small(copies), "fingerprint", "left")
+    sizes = copies.select("fingerprint", "copies")
+    marked = lookup_join(sketches, copies, "fingerprint", "left", spread_by=["doc_id"], sizes=sizes)
     return marked.withColumn("component", F.when(linkable, F.coalesce("first_copy", "doc_id")))
 
 
@@ -113,8 +114,12 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
         )
         .where("members > 1")
     )
-    members = entries.join(broadcast_if_small(buckets), "bucket")
-    return members.withColumn("component", F.col("doc_id"))
+    return _in_buckets(entries, buckets).withColumn("component", F.col("doc_id"))
+
+
+def _in_buckets(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    sizes = buckets.select("bucket", "members")
+    return lookup_join(entries, buckets, "bucket", spread_by=["doc_id"], sizes=sizes)
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
@@ -134,8 +139,9 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    joined = rows.join(broadcast_if_small(merges), F.col("component") == F.col("node"), "left")
-    return joined.withColumn("component", F.coalesce("root", "component")).drop("node", "root")
+    roots = merges.withColumnRenamed("node", "component")
+    joined = lookup_join(rows, roots, "component", "left", spread_by=["doc_id"])
+    return joined.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         F.min("least").alias("least"),
         (F.count("*") > 1).alias("mixed"),
     )
-    return members.join(broadcast_if_small(stored(buckets.where("mixed"))), "bucket")
+    return _in_buckets(members, stored(buckets.where("mixed")))
 
 
 def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -174,10 +180,12 @@ def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     shingles = map_texts(holders, explode, "shingle long, doc_id long, component long")
     crossing = stored(
         shingles.groupBy("shingle")
-        .agg((F.min("component") != F.max("component")).alias("crosses"))
+        .agg((F.min("component") != F.max("component")).alias("crosses"), F.count("*").alias("n"))
         .where("crosses")
+        .drop("crosses")
     )
-    counts = stored(shingles.join(crossing, "shingle").groupBy("doc_id").count())
+    crossed = salted_join(shingles, crossing, "shingle", spread_by=["doc_id"], sizes=crossing)
+    counts = stored(crossed.groupBy("doc_id").count())
     most = F.col("count")
     possible = similarity.reached(most, F.col("n_shingles"), F.greatest(most, "least"))
     survivors = mixed.join(broadcast_if_small(counts), "doc_id", "left").where(~crowded | possible)

@@ -32,6 +32,7 @@ from barflow.llm.frames import (
     valid_text,
 )
 from barflow.llm.words import Words, gram_hashes, spaced_words
+from barflow.operators.joins import lookup_join, salted_join
 from barflow.sources.workspace import broadcast_if_small
 
 _EXCERPTS_PER_GROUP = 128
@@ -169,9 +170,10 @@ def _held_earlier(seeds: DataFrame, with_position: bool = False) -> DataFrame:
         seeds.groupBy("seed")
         .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("holders"), *details)
         .where("holders > 1")
-        .drop("holders")
     )
-    return seeds.join(shared, "seed").where("doc_id > source_id").drop("seed")
+    sizes, sources = shared.select("seed", "holders"), shared.drop("holders")
+    held = salted_join(seeds, sources, "seed", spread_by=["doc_id", "position"], sizes=sizes)
+    return held.where("doc_id > source_id").drop("seed")
 
 
 def _stretches(hits: DataFrame, keys: list[str], max_step: int) -> DataFrame:
@@ -186,18 +188,19 @@ def _stretches(hits: DataFrame, keys: list[str], max_step: int) -> DataFrame:
 def _aligned(leads: DataFrame, texts: DataFrame, margin: int, rule: PassageRule) -> DataFrame:
     """The passages around the leads. A source with many is copied to several salted groups."""
     groups = leads.groupBy("source_id").agg(F.ceil(F.count("*") / _EXCERPTS_PER_GROUP).alias("n"))
-    groups = broadcast_if_small(stored(groups))
+    groups = stored(groups)
     request = F.struct(
         F.greatest(F.col("first") - margin, F.lit(0)).alias("start"),
         (F.col("last") + margin).alias("end"),
         "source_id",
         F.pmod(F.xxhash64("doc_id"), "n").alias("salt"),
     )
-    requests = leads.join(groups, "source_id").groupBy("doc_id")
+    requests = lookup_join(leads, groups, "source_id", spread_by=["doc_id"]).groupBy("doc_id")
     requests = requests.agg(F.collect_list(request).alias("requests"))
     schema = "source_id long, salt long, doc_id long, offset int, text string"
     excerpts = map_texts(texts.join(requests, "doc_id"), _excerpts, schema)
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(groups, "source_id")
+    sources = texts.withColumnRenamed("doc_id", "source_id")
+    sources = sources.join(broadcast_if_small(groups), "source_id")
     salts = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("salt")
     # A source has no doc_id here, so it sorts before its excerpts.
     meetings = (

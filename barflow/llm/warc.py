@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from barflow.llm.capture_index import look_up, write_index
 from barflow.llm.frames import in_batches, map_batches, rows_of, shuffle_partitions, stored
 from barflow.llm.members import PLACE_TYPE, MemberReader, new_member_file
+from barflow.operators.joins import lookup_join
 from barflow.sources.files import exists, full_uri
-from barflow.sources.workspace import broadcast_if_small
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
@@ -119,14 +119,14 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
     )
+    original = F.max(F.when(F.length("payload") >= min_bytes, F.col("page_id")))
     repeated = stored(
-        pages.where(F.length("payload") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
+        pages.groupBy("digest")
+        .agg(original.alias("refers_to"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .drop("copies")
     )
-    marked = pages.join(broadcast_if_small(repeated), "digest", "left")
+    sizes, originals = repeated.drop("refers_to"), repeated.drop("copies")
+    marked = lookup_join(pages, originals, "digest", "left", spread_by=["page_id"], sizes=sizes)
     return marked.withColumn("refers_to", F.nullif("refers_to", "page_id"))
 
 
@@ -136,11 +136,11 @@ def _index_entries(captures: DataFrame) -> DataFrame:
 
     responses, revisits = captures.where("not is_revisit"), captures.where("is_revisit")
     originals = stored(
-        responses.join(revisits.select("digest").distinct(), "digest")
-        .groupBy("digest")
+        responses.groupBy("digest")
         .agg(F.min("record").alias("original"))
+        .join(revisits.select("digest").distinct(), "digest")
     )
-    resolved = revisits.join(broadcast_if_small(originals), "digest")
+    resolved = lookup_join(revisits, originals, "digest", spread_by=["record"])
     return responses.select("url", entry("record")).unionAll(
         resolved.select("url", entry("record", "original"))
     )
