@@ -43,15 +43,22 @@ _PROSE = (
 _CLUE = rf"(?i:{_PASSWORD}|{_KEY}|bearer|authorization)|AKIA|[0-9a-f]{{32}}|://[^ /]*@"
 _TEMPLATE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|<.*>|\[.*\]|%.*[%s]|[\w.]+[(\[]")
 
-_FINDINGS = "array<struct<kind string, start long, end long, bits double, patterns string>>"
+_FINDINGS = (
+    "array<struct<kind string, start long, end long, value_start long, bits double,"
+    " patterns string>>"
+)
 
 
 class Secret(NamedTuple):
-    """The code points ``[start, end)`` of a text, with what it costs to guess them and how."""
+    """The code points ``[start, end)`` of a text, with what it costs to guess its value and how.
+
+    The value runs from ``value_start`` to the end. Only an assignment has something before it.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
     bits: float
     patterns: str
 
@@ -71,12 +78,12 @@ class Scanner:
     def scan(self, text: str) -> list[Secret]:
         """The secrets of one text, by start and then in the order of the kinds."""
         found = [
-            self._priced(kind, text, span)
+            self._priced(kind, text, match.span(1))._replace(start=match.start())
             for kind, pattern, shortest in _SHAPES
-            for span in _values(pattern, text)
-            if span[1] - span[0] >= shortest
+            for match in re.finditer(pattern, text, re.ASCII)
+            if len(match[1]) >= shortest
         ]
-        known_end = dict(sorted((secret.start, secret.end) for secret in found))
+        known_end = dict(sorted((secret.value_start, secret.end) for secret in found))
         values = {span for span in _credential_values(text) if span[1] > known_end.get(span[0], 0)}
         for span in sorted(values):
             secret = self._priced("weak", text, span)
@@ -88,15 +95,15 @@ class Scanner:
 
     def _priced(self, kind: str, text: str, span: tuple[int, int]) -> Secret:
         bits, segments = self.guesser.cheapest(text[slice(*span)])
-        return Secret(kind, *span, bits, "+".join(segment.pattern for segment in segments))
+        return Secret(kind, *span, span[0], bits, "+".join(segment.pattern for segment in segments))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     """Add ``secrets``, the list of every :class:`Secret` in the text; empty without a text.
 
     The kinds "assign", "access" and "hex" go by shape alone. Each is searched leftmost without
-    overlap, and spans of different kinds may overlap. The span of an assignment is its value. The
-    kinds "weak" and "strong" are further values in credential contexts, chosen by ``scanner``.
+    overlap, and spans of different kinds may overlap. The span of an assignment starts at its name.
+    The kinds "weak" and "strong" are further values in credential contexts, chosen by ``scanner``.
     """
     scanner = scanner or Scanner()
 
@@ -109,7 +116,7 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, scanner: Scanner | None = None, mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """Put one ``mask`` in place of each stretch of secrets. Other texts, null too, stay as is."""
+    """Put one ``mask`` in place of each stretch of secret values. All else, null too, stays."""
     scanner, redacted = scanner or Scanner(), spare_name()
 
     def redact(texts: pa.Array) -> list[list]:
@@ -131,13 +138,10 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     return [texts[row].as_py() if has_clue else None for row, has_clue in enumerate(clues)]
 
 
-def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
-    return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
-
-
 def _credential_values(text: str) -> Iterator[tuple[int, int]]:
     for pattern in _STATED + _PROSE:
-        for start, end in _values(pattern, text):
+        for match in re.finditer(pattern, text, re.ASCII):
+            start, end = match.span(match.lastindex)
             value = text[start:end]
             may_be_prose = pattern in _PROSE or text.endswith(": ", 0, start)
             is_word = value.isalpha() and (value.islower() or value.istitle())
@@ -147,8 +151,8 @@ def _credential_values(text: str) -> Iterator[tuple[int, int]]:
 
 def _masked(text: str, secrets: list[Secret], mask: str) -> str:
     parts, done = [], 0
-    for secret in secrets:
-        if secret.start > done or not parts:
-            parts += text[done : secret.start], mask
-        done = max(done, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start > done or not parts:
+            parts += text[done:start], mask
+        done = max(done, end)
     return "".join([*parts, text[done:]])

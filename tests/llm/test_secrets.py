@@ -20,10 +20,10 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 
 def plain_scan(text):
-    spans = [("assign", *m.span(2), 8) for m in re.finditer(ASSIGNMENT, text, re.I | re.A)]
-    spans += [("access", *m.span(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
-    spans += [("hex", *m.span(), 32) for m in re.finditer("[0-9a-f]+", text)]
-    return sorted((s[:3] for s in spans if s[2] - s[1] >= s[3]), key=lambda span: span[1])
+    found = [("assign", m) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 8]
+    found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(((kind, *m.span()) for kind, m in found), key=lambda span: span[1])
 
 
 @pytest.mark.parametrize(
@@ -65,7 +65,7 @@ def test_no_segmentation_is_cheaper(parts):
     [
         ("pwd=Dr4gon1987;", [("weak", "Dr4gon1987")]),
         ("My password is kT9#vq2$Lm8x.", [("strong", "kT9#vq2$Lm8x")]),
-        ("Use password=kT9vq2Lm8x.", [("assign", "kT9vq2Lm8x.")]),
+        ("Use password=kT9vq2Lm8x.", [("assign", "password=kT9vq2Lm8x.")]),
         ("db://app:summer2019@host/x", [("weak", "summer2019")]),
         ('passphrase = "tiger on a zinc roof"', [("strong", "tiger on a zinc roof")]),
         ("run --password hunter77 now", [("weak", "hunter77")]),
@@ -102,3 +102,9 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
     redacted = dict(redact_secrets(docs_of(spark, texts)).collect())
     assert redacted == texts | {0: 'é token = "[REDACTED]" and pwd=[REDACTED]'}
     assert Scanner().scan(redacted[0]) == []
+
+
+def test_only_the_value_of_an_assignment_is_priced():
+    (secret,) = Scanner().scan('é Secret: "Dr4gon1987"')
+    assert (secret.start, secret.value_start, secret.end) == (2, 11, 21)
+    assert (secret.bits, secret.patterns) == (Guesser().cheapest("Dr4gon1987")[0], "word+date")
