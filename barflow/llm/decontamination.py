@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from barflow.llm.arrays import bounds_of, owners, ranges
 from barflow.llm.frames import annotate, spare_name, valid_text
 from barflow.llm.latent import PASSAGE_WORDS, LatentSpace, SparseRows, fit_latent_space
-from barflow.llm.words import plain_words
+from barflow.llm.words import gram_hashes, plain_words
 
 _LEAKS = "array<struct<overlap double, item_id long, cosine double, answered boolean>>"
 _STATED_ANSWER = r"(?is)\banswer\s*:\s*(.+)$"
 _CLOSING_WORDS = 3
+_LONG_ITEM_WORDS = 4 * PASSAGE_WORDS
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -33,8 +34,9 @@ class LeakRule:
     A window is a candidate if its cosine with a passage of the item, in ``rank`` dimensions,
     reaches ``min_cosine``, and it carries the share ``min_weight`` of that passage. It leaks the
     item if the share ``min_overlap`` of the item's words occur around it in order. If the answer is
-    there too, ``min_overlap_with_answer`` is enough. Items under ``min_item_words`` could come from
-    anywhere and are ignored.
+    there too, ``min_overlap_with_answer`` is enough. So is an excerpt of ``min_excerpt_words`` in a
+    row, however long the item. Items under ``min_item_words`` could come from anywhere and are
+    ignored.
     """
 
     rank: int = 96
@@ -42,6 +44,7 @@ class LeakRule:
     min_weight: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
+    min_excerpt_words: int = 50
     min_item_words: int = 6
 
 
@@ -150,12 +153,18 @@ class _Searcher:
         # A window is two passages in a row, so it can hold any passage of an item whole.
         following = np.roll(passages, -1, axis=0)
         following[bounds[1:][np.diff(bounds) > 0] - 1] = 0
-        text_of, best = owners(bounds), [{} for _ in range(len(texts))]
+        text_of, best, checked = owners(bounds), [{} for _ in range(len(texts))], set()
         for window, passage, cosine in self._candidates(passages + following):
             text, item = text_of[window], self.item_of[passage]
             sequence = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            leak = self._check(sequence, (window - bounds[text]) * PASSAGE_WORDS, passage, cosine)
-            if leak:
+            start, size = (window - bounds[text]) * PASSAGE_WORDS, len(self.items[item].words)
+            if size > _LONG_ITEM_WORDS:
+                # A long item is costly to compare, and all its passages point to the same copy.
+                copy = text, item, 8 * (start - self.offsets[passage]) // size
+                if copy in checked or not self._holds_passage(sequence, start, passage):
+                    continue
+                checked.add(copy)
+            if leak := self._check(sequence, start, passage, cosine):
                 best[text][item] = max(leak, best[text].get(item, leak))
         return [[list(leaks.values()) for leaks in best]]
 
@@ -169,13 +178,26 @@ class _Searcher:
             columns = start + rows[near], passages[near], np.minimum(cosines[near], 1)
             yield from zip(*(column.tolist() for column in columns), strict=True)
 
+    def _holds_passage(self, sequence: np.ndarray, start: int, passage: int) -> bool:
+        words = self.items[self.item_of[passage]].words[self.offsets[passage] :][:PASSAGE_WORDS]
+        region = sequence[max(start - PASSAGE_WORDS // 2, 0) : start + PASSAGE_WORDS * 5 // 2]
+        shared = common_subsequence_length(words.tolist(), region.tolist())
+        return shared / len(words) >= min(self.rule.min_overlap, self.rule.min_overlap_with_answer)
+
     def _check(self, sequence: np.ndarray, start: int, passage: int, cosine: float) -> Leak | None:
         item, before = self.items[self.item_of[passage]], int(self.offsets[passage])
         after = max(len(item.words) - before - PASSAGE_WORDS, 0) + len(item.answer)
         # Room for the rest of the item, even if rewording has made it half as long again.
         low, high = start - before * 3 // 2, start + 2 * PASSAGE_WORDS + after * 3 // 2
         region = sequence[max(low, 0) : high]
-        overlap = common_subsequence_length(item.words.tolist(), region.tolist()) / len(item.words)
-        answered = item.answer.tobytes() in region.tobytes()
+        shared = common_subsequence_length(*sorted((item.words.tolist(), region.tolist()), key=len))
+        overlap, answered = shared / len(item.words), item.answer.tobytes() in region.tobytes()
         needed = self.rule.min_overlap_with_answer if answered else self.rule.min_overlap
-        return Leak(overlap, item.item_id, cosine, answered) if overlap >= needed else None
+        run = self.rule.min_excerpt_words
+        if overlap >= needed or (shared >= run and _share_a_run(item.words, region, run)):
+            return Leak(overlap, item.item_id, cosine, answered)
+        return None
+
+
+def _share_a_run(a: np.ndarray, b: np.ndarray, words: int) -> bool:
+    return np.isin(gram_hashes(a, words), gram_hashes(b, words)).any()

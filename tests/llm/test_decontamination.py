@@ -81,6 +81,21 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert kept == [(1, texts[1], "own"), (3, texts[3], "own"), (4, None, "own")]
 
 
+def test_a_long_item_leaks_whole_reworded_and_through_any_excerpt(spark):
+    item = words(77, 8000)
+    rows = [(n, " ".join(ITEMS[n])) for n in range(50)] + [(77, " ".join(item))]
+    benchmark = small_frame(spark, rows, "item_id long, text string")
+    leaked = [item, edited(item, range(0, 8000, 5)), item[-50:]]
+    leaked += [item[start : start + 50] for start in range(0, 7950, 131)]
+    clean = [item[300:340], item[300:360][::-1], *[[]] * 100]
+    docs = docs_of(spark, ((n, inside(500 + n, part)) for n, part in enumerate(leaked + clean)))
+    found = by_id(find_leaks(docs, benchmark))
+    assert [[leak.item_id for leak in found[n].leaks] for n in sorted(found)] == (
+        [[77]] * len(leaked) + [[]] * len(clean)
+    )
+    assert [found[n].leaks[0].overlap for n in (0, 1)] == pytest.approx([1, 0.8], abs=0.01)
+
+
 def test_a_benchmark_in_several_blocks_loses_no_item(spark):
     items = {n: " ".join(ITEMS[n]) for n in range(5, 15)}
     benchmark = small_frame(spark, items.items(), "item_id long, text string")
