@@ -9,7 +9,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 # Placeholders, then words that passwords are often made of; the likeliest come first.
@@ -52,6 +52,7 @@ _DATES = [
 ]
 _REPEATS = (re.compile(r"(.{1,16}?)\1+"), re.compile(r"(.{2,16})\1+"))
 _SHORTEST_WALK = 4
+_PIECE_CHARACTERS = 5040  # a multiple of most periods, so that a long repeat gives equal pieces
 _JOINT_BITS = 1.0  # for not knowing which pattern comes next
 
 
@@ -72,6 +73,20 @@ class Guesser:
         self._ranks = {word.translate(_PLAIN): rank for rank, word in reversed(ranked) if word}
         self._prefixes = {word[:n] for word in self._ranks for n in range(1, len(word) + 1)}
 
+    def price(self, value: str) -> tuple[float, str]:
+        """The cost of ``value`` and its patterns, joined by "+".
+
+        A value of many thousand characters, such as a hex dump, is segmented piece by piece, so
+        that the table in memory stays small. Equal pieces in a row cost as a repeat does.
+        """
+        starts = range(0, len(value), _PIECE_CHARACTERS)
+        total, patterns = 0.0, []
+        for piece, copies in groupby(value[start : start + _PIECE_CHARACTERS] for start in starts):
+            bits, segments = self.cheapest(piece)
+            total += bits + math.log2(sum(1 for _ in copies))
+            patterns += (segment.pattern for segment in segments)
+        return total, "+".join(patterns)
+
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
         """The lowest cost of ``value`` and the segments that give it, in linear time."""
         ending_at = defaultdict(list)

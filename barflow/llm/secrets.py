@@ -94,8 +94,7 @@ class Scanner:
         return sorted(found, key=lambda secret: secret.start)
 
     def _priced(self, kind: str, text: str, span: tuple[int, int]) -> Secret:
-        bits, segments = self.guesser.cheapest(text[slice(*span)])
-        return Secret(kind, *span, span[0], bits, "+".join(segment.pattern for segment in segments))
+        return Secret(kind, *span, span[0], *self.guesser.price(text[slice(*span)]))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -60,6 +61,16 @@ def test_no_segmentation_is_cheaper(parts):
     assert "".join(value[segment.start : segment.end] for segment in segments) == value
 
 
+def test_a_huge_value_is_priced_whole_in_little_memory():
+    value, guesser = "a" * 5_000_000, Guesser()
+    tracemalloc.start()
+    bits, _ = guesser.price(value)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(value) and bits < 64
+    assert guesser.price(value + "kT9#vq2$Lm8x")[0] > bits + 40
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
