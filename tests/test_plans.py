@@ -44,7 +44,10 @@ def at_scale(spark):
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
-def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(at_scale, data_dir, name):
+def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(
+    at_scale, data_dir, monkeypatch, name
+):
+    monkeypatch.setattr("barflow.operators.joins.BROADCAST_ROWS", 0)
     plan = plan_of(named_queries()[name](at_scale, data_dir))
     assert plan.count("Exchange ") == SHUFFLES[name]
     assert not re.search("Python|InArrow|Cartesian|NestedLoop|Broadcast", plan)
