@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.frames import shuffle_partitions, spare_name, stored
+from barflow.operators.joins import salted_join
 from barflow.sources.workspace import small_frame
 
 _COPIES_PER_CHUNK = 1024
@@ -65,17 +66,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
     total_bytes, most = tables.agg(F.sum(row_bytes), F.max(F.col("low") + F.size("cdf"))).first()
     tables = tables.select(F.struct("*").alias(table))
     if (total_bytes or 0) <= _BROADCAST_BYTES:
-        tables = F.broadcast(tables)
+        joined = docs.join(F.broadcast(tables), F.col("source").eqNullSafe(F.col(table)["source"]))
+    else:
+        joined = _with_hot_sources_split(docs, tables, table)
 
     identity = [F.lit(seed), F.col("doc_id"), F.when(F.isnull("doc_id"), F.col("text"))]
     draw = _uniform(F.lit("count"), *identity)
     inverse = F.col(table)["low"] + F.size(F.filter(F.col(table)["cdf"], lambda p: p <= draw))
-    counted = (
-        docs.join(tables, F.col("source").eqNullSafe(F.col(table)["source"]))
-        .withColumn(count, inverse)
-        .drop(table)
-        .where(F.col(count) > 0)
-    )
+    counted = joined.withColumn(count, inverse).drop(table).where(F.col(count) > 0)
     last = F.col(count) - 1
     chunks = counted.withColumn(
         chunk, F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK)))
@@ -91,6 +89,18 @@ def mix_sources(docs: DataFrame, rates: DataFrame, *, seed: int = 0) -> DataFram
     return _in_key_order(copies.withColumn("shuffle_key", key))
 
 
+def _with_hot_sources_split(docs: DataFrame, tables: DataFrame, table: str) -> DataFrame:
+    """Add each source's ``table`` when there are too many to broadcast, such as one per host."""
+    # Inside a list a null source equals itself, and inside a struct no column's name can clash.
+    packed = docs.select(
+        F.array("source").alias("key"),
+        F.xxhash64("doc_id", "text").alias("identity"),
+        F.struct("*").alias("doc"),
+    )
+    keyed = tables.withColumn("key", F.array(F.col(table)["source"]))
+    return salted_join(packed, keyed, "key", spread_by=["identity"]).select("doc.*", table)
+
+
 def _poisson_tables(rates: DataFrame) -> DataFrame:
     """Each source's distribution function ``cdf`` at the counts ``low``, ``low + 1`` and so on.
 

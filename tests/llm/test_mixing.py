@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.llm import mixing
 from barflow.llm.mixing import mix_sources, source_rates
 from barflow.sources.workspace import small_frame
 from tests.frames import plan_of
@@ -74,6 +75,21 @@ def test_odd_rows_and_clashing_columns(spark):
     assert set(Counter(row.copy_index for row in mix if row.doc_id == 1).values()) == {2}
 
 
+def test_sources_too_many_to_broadcast_are_salted_into_the_same_mix(
+    docs, monkeypatch, salt_every_join
+):
+    docs = docs.withColumns(dict.fromkeys(["key", "doc", "_salt", "a.b"], F.lit("own")))
+    rates = source_rates(docs)
+    broadcast = mix_sources(docs, rates)
+    monkeypatch.setattr(mixing, "_BROADCAST_BYTES", 0)
+    salt_every_join(monkeypatch)
+    salted = mix_sources(docs, rates)
+    assert "_hot_key" in plan_of(salted)
+    assert salted.columns == broadcast.columns
+    assert salted.collect() == broadcast.collect()
+    assert mix_sources(docs.where("false"), rates).isEmpty()
+
+
 def test_impossible_targets_are_refused(docs):
     with pytest.raises(ValueError, match="weights"):
         source_rates(docs, {"hot": -1})
