@@ -6,7 +6,8 @@ by their exact distance. How many are enough depends on the data, so it is measu
 force for every search.
 
 Entries are cut into shards of equal size in the order of their cells. A crowded cell simply spans
-several shards, and a task holds one shard at a time while the queries stream past it.
+several shards, and a task holds one shard at a time while the queries stream past it. A query
+carries only the last cell of its traversal, from which each shard works out the ones before it.
 """
 
 import heapq
@@ -15,27 +16,22 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import (
-    bounds_of,
-    equal_runs,
-    list_array,
-    matrix,
-    ranges,
-    reduce_rows,
-    scramble,
-)
+from barflow.llm.arrays import bounds_of, equal_runs, matrix, ranges, reduce_rows, scramble
 from barflow.llm.frames import map_batches, shuffle_partitions, stored
 from barflow.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
 
 _MAX_CENTROIDS = 1024
+_SHARD_BYTES = 32 << 20
+_ROWS_AT_ONCE = 4096
 _MATCHES = "query_id long, vec_id long, score double, cell int"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -60,7 +56,7 @@ class Cells:
     def nearest_first(self, vector: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each filled cell by rising distance, with the number of entries that come before it."""
         left, right = (distances[0] for distances in self._half_distances(vector[None]))
-        rows, columns = (np.argsort(left) * len(right)).tolist(), np.argsort(right).tolist()
+        rows, columns = (_order(left) * len(right)).tolist(), _order(right).tolist()
         left, right = np.sort(left).tolist(), np.sort(right).tolist()
         heap, sizes, seen = [(left[0] + right[0], 0, 0)], self._size_list, 0
         while heap:
@@ -73,6 +69,15 @@ class Cells:
             if j + 1 < len(right):
                 heapq.heappush(heap, (left[i] + right[j + 1], i, j + 1))
 
+    def reached(self, vector: np.ndarray, cells: np.ndarray, last: int) -> np.ndarray:
+        """Which of ``cells`` come no later than ``last`` in :meth:`nearest_first`."""
+        left, right = (distances[0] for distances in self._half_distances(vector[None]))
+        rows, columns = np.divmod(np.append(cells, last), len(right))
+        sums = left[rows] + right[columns]
+        # The heap breaks ties by the ranks of the two centroids.
+        ranks = _order(_order(left))[rows] * len(right) + _order(_order(right))[columns]
+        return np.where(sums == sums[-1], ranks <= ranks[-1], sums < sums[-1])[:-1]
+
     def _half_distances(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         return map(_centroid_distances, _halves(vectors), self.codebooks)
 
@@ -138,13 +143,16 @@ def nearest_neighbors(
     *,
     recall: float = 0.97,
     max_calibration_queries: int = 256,
-    shard_rows: int = 4096,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest entries found for each usable row of ``queries``, other than its own id.
 
     The columns are ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and
     ``score``, the exact Euclidean distance. Every query visits as many entries as it takes to find
     the share ``recall`` of the true neighbors of a sample of the queries.
+
+    A query is sent once to each shard that it visits, so by default a shard is a whole task's share
+    of the entries, up to 32 MB. ``shard_rows`` never changes the result.
     """
     cells = index.cells
     if cells is None:
@@ -153,31 +161,32 @@ def nearest_neighbors(
     queries = stored(queries.distinct())
     sample = _sample(queries, max_calibration_queries, cells.dimension)
     depth = _depth_for(recall, index, *sample, k)
-    bounds = bounds_of(cells.sizes)
+    bounds, tasks = bounds_of(cells.sizes), shuffle_partitions(queries)
+    even_share = max(math.ceil(bounds[-1] / tasks), _ROWS_AT_ONCE)
+    shard_rows = shard_rows or min(even_share, math.ceil(_SHARD_BYTES / (8 * cells.dimension)))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             cell = np.asarray(batch["cell"])
             draw = (scramble(np.asarray(batch["vec_id"]).view(np.uint64)) >> 1).view(np.int64)
             shards = (bounds[cell] + draw % cells.sizes[cell]) // shard_rows
-            yield shards, [False] * len(batch), *batch.columns[:2], list_array(cell[:, None])
+            yield shards, [False] * len(batch), *batch.columns
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row, vector in enumerate(matrix(batch["vector"], cells.dimension)):
-                shards, visited = _visits(cells, vector, depth, bounds, shard_rows)
+                shards, last = _visits(cells, vector, depth, bounds, shard_rows)
                 copies = batch.take(np.full(len(shards), row))
-                yield shards, [True] * len(shards), *copies.columns, visited
+                yield shards, [True] * len(shards), *copies.columns, [last] * len(shards)
 
-    schema = "shard long, is_query boolean, vec_id long, vector array<double>, cells array<int>"
-    tasks = shuffle_partitions(queries)
+    schema = "shard long, is_query boolean, vec_id long, vector array<double>, cell int"
     meetings = (
         map_batches(index.entries, place, schema)
         .unionAll(map_batches(queries.repartition(tasks), route, schema))
         .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
-        .sortWithinPartitions("shard", "is_query", F.col("cells")[0])
+        .sortWithinPartitions("shard", "is_query", "cell")
     )
-    matches = map_batches(meetings, lambda b: _rerank(b, cells.dimension, k), _MATCHES)
+    matches = map_batches(meetings, lambda b: _rerank(b, cells, k), _MATCHES)
     return _best(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -185,6 +194,10 @@ def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, 2, axis=1)
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    return np.argsort(values, kind="stable")
+
+
 def _centroid_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length, which changes no order."""
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
@@ -240,41 +253,49 @@ def _depth_for(
 
 def _visits(
     cells: Cells, vector: np.ndarray, depth: int, bounds: np.ndarray, shard_rows: int
-) -> tuple[np.ndarray, pa.Array]:
-    """The shards that a query goes to, and its cells in each."""
-    visited = []
-    for cell, before in cells.nearest_first(vector):
-        if before >= depth:
-            break
-        visited.append(cell)
-    visited = np.sort(visited)
+) -> tuple[np.ndarray, int]:
+    """The shards that a query goes to, and the last cell that it visits."""
+    steps = takewhile(lambda step: step[1] < depth, cells.nearest_first(vector))
+    visited = np.array([cell for cell, _ in steps])
     first, last = bounds[visited] // shard_rows, (bounds[visited + 1] - 1) // shard_rows
-    shards, counts = np.unique(ranges(first, last - first + 1), return_counts=True)
-    return shards, list_array(np.repeat(visited, last - first + 1), bounds_of(counts))
+    return np.unique(ranges(first, last - first + 1)), int(visited[-1])
 
 
-def _rerank(batches: Iterable[pa.RecordBatch], dimension: int, k: int) -> Iterator[list]:
+def _rerank(batches: Iterable[pa.RecordBatch], cells: Cells, k: int) -> Iterator[list]:
     """Each shard's entries arrive in the order of their cells, followed by its queries."""
-    shard, parts = None, []
+    number, parts, shard = None, [], None
     for batch in batches:
         for run in equal_runs(2 * np.asarray(batch["shard"]) + np.asarray(batch["is_query"])):
             rows = batch[run]
-            if rows["shard"][0] != shard:
-                shard, parts = rows["shard"][0], []
-            columns = np.asarray(rows["vec_id"]), matrix(rows["vector"], dimension)
+            if rows["shard"][0] != number:
+                number, parts, shard = rows["shard"][0], [], None
+            vectors = matrix(rows["vector"], cells.dimension)
+            columns = np.asarray(rows["vec_id"]), vectors, np.asarray(rows["cell"])
             if not rows["is_query"][0].as_py():
-                parts.append((*columns, matrix(rows["cells"], 1).ravel()))
-            elif parts:
-                parts = [_joined(parts)]
-                queries = zip(*columns, rows["cells"], strict=True)
-                found = [_closest(n, query, _within(parts[0], at), k) for n, query, at in queries]
-                yield _joined(found)
-
-
-def _within(entries: Sequence[np.ndarray], cells: pa.ListScalar) -> list[np.ndarray]:
-    low, high = (np.searchsorted(entries[2], cells.values, side) for side in ("left", "right"))
-    rows = ranges(low, high - low)
-    return [column[rows] for column in entries]
+                parts.append(columns)
+                continue
+            if parts:
+                parts, shard = [], _Shard(cells, _joined(parts))
+            if shard:
+                queries = zip(*columns, strict=True)
+                yield _joined([found for query in queries for found in shard.search(*query, k)])
+
+
+class _Shard:
+    """The ids, vectors and cells of some entries, in the order of the cells."""
+
+    def __init__(self, cells: Cells, entries: Sequence[np.ndarray]):
+        self.cells, self.entries = cells, entries
+        self.filled, self.sizes = np.unique(entries[2], return_counts=True)
+        self.starts = bounds_of(self.sizes)[:-1]
+
+    def search(self, query_id: int, query: np.ndarray, last: int, k: int) -> Iterator[tuple]:
+        """The ``k`` closest of every so many entries in the query's cells up to ``last``."""
+        visited = self.cells.reached(query, self.filled, last)
+        rows = ranges(self.starts[visited], self.sizes[visited])
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            part = rows[start : start + _ROWS_AT_ONCE]
+            yield _closest(query_id, query, [column[part] for column in self.entries], k)
 
 
 def _closest(

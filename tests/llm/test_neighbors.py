@@ -22,6 +22,25 @@ def test_cells_come_in_the_order_of_their_summed_distance():
     assert list(Cells((left, right), sizes).nearest_first(query)) == expected
 
 
+def test_the_last_cell_tells_all_cells_before_it_even_among_ties():
+    grid = np.arange(-2.0, 3.0)[:, None]
+    cells, query = Cells((grid, grid[:4]), np.ones(20, int)), np.zeros(2)
+    order = [cell for cell, _ in cells.nearest_first(query)]
+    for count, last in enumerate(order, 1):
+        reached = cells.reached(query, np.arange(20), last)
+        assert np.flatnonzero(reached).tolist() == sorted(order[:count])
+
+
+def test_the_size_of_a_shard_changes_no_result(spark):
+    vectors = np.random.default_rng(1).integers(-2, 3, (12_000, 40)).astype(float)
+    embeddings = small_frame(spark, enumerate(vectors.tolist()), SCHEMA).repartition(3)
+    index, queries = build_index(embeddings), embeddings.where("vec_id % 400 = 0")
+    small, whole = (
+        sorted(nearest_neighbors(index, queries, shard_rows=n).collect()) for n in (50, 12_000)
+    )
+    assert len(whole) == 300 and small == whole
+
+
 def test_recall_holds_beyond_the_calibration_queries(spark, caplog):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(40, 9))[random.integers(40, size=6000)]
