@@ -1,8 +1,9 @@
 """Find benchmark items in documents, copied or paraphrased.
 
 Windows of every document are compared by cosine with the benchmark's passages in a latent semantic
-space. A candidate is then checked on the words themselves: by its longest common subsequence with
-the item, and by whether it gives the item's answer.
+space. A window that shares a run of words with an item is a candidate whatever its cosine, so no
+copy depends on that space. A candidate is then checked on the words themselves: by its longest
+common subsequence with the item, and by whether it gives the item's answer.
 """
 
 import math
@@ -11,20 +12,22 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import bounds_of, owners, ranges
+from barflow.llm.arrays import balanced_slices, bounds_of, owners, ranges
 from barflow.llm.frames import annotate, spare_name, valid_text
 from barflow.llm.latent import PASSAGE_WORDS, LatentSpace, SparseRows, fit_latent_space
-from barflow.llm.words import gram_hashes, plain_words
+from barflow.llm.words import Words, gram_hashes, plain_words
 
 _LEAKS = "array<struct<overlap double, item_id long, cosine double, answered boolean>>"
 _STATED_ANSWER = r"(?is)\banswer\s*:\s*(.+)$"
 _CLOSING_WORDS = 3
 _LONG_ITEM_WORDS = 4 * PASSAGE_WORDS
 _SCORES_AT_ONCE = 1 << 20
+_RUN_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,8 @@ class LeakRule:
     """What counts as a benchmark item in a document.
 
     A window is a candidate if its cosine with a passage of the item, in ``rank`` dimensions,
-    reaches ``min_cosine``, and it carries the share ``min_weight`` of that passage. It leaks the
+    reaches ``min_cosine``, and it carries the share ``min_weight`` of that passage. So is any
+    window that shares eight words in a row with the item, or all of a shorter one. It leaks the
     item if the share ``min_overlap`` of the item's words occur around it in order. If the answer is
     there too, ``min_overlap_with_answer`` is enough. So is an excerpt of ``min_excerpt_words`` in a
     row, however long the item. Items under ``min_item_words`` could come from anywhere and are
@@ -64,7 +68,7 @@ class _Item(NamedTuple):
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 2 << 20
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 1 << 17
 ) -> DataFrame:
     """Add ``leaks``: a :class:`Leak` for each item in the text, by falling overlap.
 
@@ -74,6 +78,7 @@ def find_leaks(
     and for an empty benchmark. Items without a text are ignored, and repeated items count once.
 
     The benchmark is held in memory in blocks of about ``block_bytes``, each with its own space.
+    A space tells only so many passages apart, so larger blocks need a higher ``rule.rank``.
     """
     found, column = spare_name(), spare_name()
     result = docs.withColumn(found, F.array().cast(_LEAKS))
@@ -129,6 +134,34 @@ def _blocks(
             yield items, texts
 
 
+class _RunIndex:
+    """Where each run of ``size`` words first stands in each of some items."""
+
+    def __init__(self, items: dict[int, np.ndarray], size: int):
+        runs = [np.unique(gram_hashes(words, size), return_index=True) for words in items.values()]
+        hashes, offsets = map(np.concatenate, zip(*runs, strict=True))
+        order = np.argsort(hashes, kind="stable")
+        distinct, counts = np.unique(hashes, return_counts=True)
+        self.size, self.hashes, self.bounds = size, pd.Index(distinct), bounds_of(counts)
+        self.items = np.repeat(list(items), [len(own) for own, _ in runs])[order]
+        self.offsets = offsets[order]
+
+    def find(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """The text, place, item and offset of one shared run for each way that the two line up."""
+        slots = self.hashes.get_indexer(gram_hashes(words.hashes, self.size))
+        places = np.flatnonzero(slots >= 0)
+        places = places[words.text_of(places) == words.text_of(places + self.size - 1)]
+        firsts = self.bounds[slots[places]]
+        counts = self.bounds[slots[places] + 1] - firsts
+        for part in balanced_slices(counts, _SCORES_AT_ONCE):
+            entries = ranges(firsts[part], counts[part])
+            place = np.repeat(places[part], counts[part])
+            text, item, offset = words.text_of(place), self.items[entries], self.offsets[entries]
+            _, kept = np.unique([text, item, place - offset], axis=1, return_index=True)
+            columns = text, place - words.bounds[text], item, offset
+            yield from zip(*(column[kept].tolist() for column in columns), strict=True)
+
+
 class _Searcher:
     """One block of items, cut into passages and placed in their space."""
 
@@ -136,16 +169,22 @@ class _Searcher:
         self.items, self.space, self.rule = items, space, rule
         sizes = np.array([len(item.words) for item in items])
         counts = -(-sizes // PASSAGE_WORDS)
-        self.item_of = owners(bounds_of(counts))
+        self.first_passages = bounds_of(counts)
+        self.item_of = owners(self.first_passages)
         # An item's last passage is moved back to end with it, so that none is a mere stub.
         lengths = np.minimum(sizes, PASSAGE_WORDS)[self.item_of]
         self.offsets = np.minimum(ranges(0, counts) * PASSAGE_WORDS, sizes[self.item_of] - lengths)
         terms = np.searchsorted(space.vocabulary.hashes, np.concatenate([i.words for i in items]))
         terms = terms[ranges(bounds_of(sizes)[self.item_of] + self.offsets, lengths)]
-        passages = SparseRows(owners(bounds_of(lengths)), terms, len(lengths))
+        passages = SparseRows(owners(bounds_of(lengths)), terms, len(lengths)).binary()
         vectors = passages.times(space.term_vectors)
         norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-9))
         self.directions, self.least = vectors / norms[:, None], norms * np.float32(rule.min_weight)
+        run_sizes = np.minimum(sizes, min(_RUN_WORDS, rule.min_excerpt_words))
+        self.runs = [
+            _RunIndex({n: items[n].words for n in np.flatnonzero(run_sizes == size)}, size)
+            for size in np.unique(run_sizes).tolist()
+        ]
 
     def search(self, texts: pa.Array) -> list[list[list[Leak]]]:
         words = plain_words(texts)
@@ -154,7 +193,8 @@ class _Searcher:
         following = np.roll(passages, -1, axis=0)
         following[bounds[1:][np.diff(bounds) > 0] - 1] = 0
         text_of, best, checked = owners(bounds), [{} for _ in range(len(texts))], set()
-        for window, passage, cosine in self._candidates(passages + following):
+        windows = passages + following
+        for window, passage, cosine in self._candidates(windows):
             text, item = text_of[window], self.item_of[passage]
             sequence = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             start, size = (window - bounds[text]) * PASSAGE_WORDS, len(self.items[item].words)
@@ -166,8 +206,24 @@ class _Searcher:
                 checked.add(copy)
             if leak := self._check(sequence, start, passage, cosine):
                 best[text][item] = max(leak, best[text].get(item, leak))
+        for text, window, passage in self._sharing_a_run(words):
+            item, vector = self.item_of[passage], windows[bounds[text] + window]
+            cosine = float(vector @ self.directions[passage] / max(np.linalg.norm(vector), 1e-9))
+            sequence = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            if leak := self._check(sequence, window * PASSAGE_WORDS, passage, min(cosine, 1.0)):
+                best[text][item] = max(leak, best[text].get(item, leak))
         return [[list(leaks.values()) for leaks in best]]
 
+    def _sharing_a_run(self, words: Words) -> set[tuple[int, int, int]]:
+        """Each text, window of it and passage that a shared run of words brings together."""
+        found = set()
+        for index in self.runs:
+            for text, place, item, offset in index.find(words):
+                passage = int(self.first_passages[item]) + offset // PASSAGE_WORDS
+                start = max(place - offset + int(self.offsets[passage]), 0)
+                found.add((text, start // PASSAGE_WORDS, passage))
+        return found
+
     def _candidates(self, windows: np.ndarray) -> Iterator[tuple[int, int, float]]:
         step = max(1, _SCORES_AT_ONCE // len(self.directions))
         for start in range(0, len(windows), step):

@@ -52,6 +52,12 @@ class SparseRows(NamedTuple):
         order = np.sort((self.columns << 32) | self.rows)
         return SparseRows(order >> 32, order & 0xFFFFFFFF, n_columns)
 
+    def binary(self) -> "SparseRows":
+        """Every count lowered to one, so that a repeated word cannot outweigh its neighbors."""
+        cells = np.sort((self.rows << 32) | self.columns)
+        cells = cells[np.diff(cells, prepend=-1) != 0]
+        return SparseRows(cells >> 32, cells & 0xFFFFFFFF, self.n_rows)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -74,7 +80,7 @@ class Vocabulary:
 
 
 class LatentSpace(NamedTuple):
-    """A vector for each term, with its IDF multiplied in; a passage is the sum of its terms."""
+    """A vector for each term, with its IDF multiplied in; a passage sums its distinct terms."""
 
     vocabulary: Vocabulary
     term_vectors: np.ndarray
@@ -82,7 +88,7 @@ class LatentSpace(NamedTuple):
     def embed(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The vector of every passage, and their bounds by text."""
         counts, bounds = self.vocabulary.passages(words)
-        return counts.times(self.term_vectors), bounds
+        return counts.binary().times(self.term_vectors), bounds
 
 
 def fit_latent_space(

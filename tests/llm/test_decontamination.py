@@ -103,3 +103,16 @@ def test_a_benchmark_in_several_blocks_loses_no_item(spark):
     found = by_id(find_leaks(docs, benchmark, LeakRule(rank=8), block_bytes=1500))
     assert sorted(leak.item_id for leak in found[1].leaks) == list(items)
     assert found[2].leaks == []
+
+
+def test_no_copy_is_lost_to_a_large_benchmark_a_hot_item_or_loud_neighbors(spark):
+    items = {n: words(20_000 + n, 6 + n % 15) for n in range(1500)}
+    rows = [(n, " ".join(item)) for n, item in items.items()]
+    benchmark = small_frame(spark, rows, "item_id long, text string")
+    held = [*range(100), *[9] * 200]
+    # Made-up junk for the test: a rare word of another item, over and over.
+    junk = [[max(items[n + 1000], key=len)] * 40 for n in range(len(held))]
+    texts = [inside(n, junk[n] + items[item] + junk[n], 20) for n, item in enumerate(held)]
+    found = by_id(find_leaks(docs_of(spark, enumerate(texts)), benchmark))
+    whole = {n: [leak.item_id for leak in found[n].leaks if leak.overlap == 1] for n in found}
+    assert [n for n, item in enumerate(held) if item not in whole[n]] == []
