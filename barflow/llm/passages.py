@@ -1,8 +1,9 @@
 """Find and remove passages that documents repeat from earlier ones, word for word or with edits.
 
-Seeds are the minimizers among a text's k-mers. Each seed is joined to the first document that
-holds it, so a passage in a million documents makes a million comparisons and not their square.
-Around the shared seeds, an excerpt is chained and aligned against that source.
+Every k-mer of a text is a seed, since evenly spread edits leave a passage only a few of them. Each
+seed is joined to the first document that holds it, so a passage in a million documents makes a
+million comparisons and not their square. Where two seeds near each other point to the same source,
+an excerpt is chained and aligned against it.
 
 A passage that is pieced together from shorter, older ones points to their holders instead of its
 own. So wherever shared seeds lie densely and no alignment explains them, every run of the minimum
@@ -48,24 +49,35 @@ class PassageRule:
     """What counts as a repeated passage. Words lie between white space; A-Z counts as a-z.
 
     A passage has at least ``min_words``, agrees with its source in the share ``min_identity`` of
-    them, and never differs for more than ``max_gap`` words in a row. One k-mer of ``seed_words`` in
-    every ``seed_window`` is a seed, so by default any 19 unchanged words lead to a comparison.
-    Chains are built from all shared k-mers of ``anchor_words``.
+    them, and never differs for more than ``max_gap`` words in a row. It is chained from shared
+    k-mers of ``anchor_words``, and begins and ends with one.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 20
     gap_cost: float = 0.1
-    seed_words: int = 8
-    seed_window: int = 12
     anchor_words: int = 4
 
     def __post_init__(self) -> None:
-        if not 0 < self.anchor_words <= self.seed_words or self.seed_window < 1:
-            raise ValueError("sizes must be positive, and anchors no longer than seeds")
-        if self.min_words < self.seed_words + self.seed_window - 1:
-            raise ValueError("min_words must span a whole window of seeds")
+        if not 0 < self.anchor_words <= self.min_words:
+            raise ValueError("sizes must be positive, and anchors no longer than passages")
+
+    @property
+    def margin(self) -> int:
+        """How many words on either side of a seed are compared."""
+        return self.min_words + self.max_gap
+
+    @property
+    def min_source_words(self) -> int:
+        """The length of the shortest source, which a passage lengthens with every edit."""
+        return int(self.min_words * self.min_identity)
+
+    @property
+    def min_seeds(self) -> int:
+        """The k-mers that a passage keeps even if each edit spoils as many as it can."""
+        spoiled = self.anchor_words * self.min_words * (1 - self.min_identity)
+        return self.min_words - self.anchor_words + 1 - round(spoiled)
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -77,17 +89,16 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     document, and repeats within a document do not count.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    hits = stored(_held_earlier(map_texts(texts, lambda b: _minimizers(b, rule), _SEEDS)))
-    margin = rule.min_words + rule.max_gap
-    leads = stored(_stretches(hits, ["source_id"], 2 * margin))
-    ids = stored(leads.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
+    seeds = _first_holders(map_texts(texts, lambda b: _kmers(b, rule.anchor_words), _SEEDS))
+    seeds = stored(_dense(seeds, rule.min_source_words, rule))
+    ids = stored(seeds.select("doc_id").distinct())
     texts = stored(texts.join(broadcast_if_small(ids), "doc_id").withColumn("text", valid_text()))
 
-    aligned = stored(_aligned(leads, texts, margin, rule))
-    fuzzy = aligned.selectExpr("doc_id AS owner", "start AS low", "end AS high")
-    known = F.expr("doc_id = owner AND low <= start AND end <= high")
-    further = _unexplained(hits, aligned, texts, rule).join(fuzzy, known, "left_anti")
-    return stored(aligned.drop("exact").unionByName(further).distinct())
+    hits = seeds.where("doc_id > source_id")
+    leads = stored(_stretches(hits, ["source_id"], 2 * rule.margin).where("last > first"))
+    aligned = stored(_aligned(leads, texts, rule))
+    found = _extended(aligned.drop("exact"), _unexplained(hits, aligned, texts, rule))
+    return found
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -129,23 +140,16 @@ def _without_overlaps(passages: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
 
 
-def _minimizers(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
-    words = spaced_words(batch["text"])
-    kmers = gram_hashes(words.hashes, rule.seed_words)
-    windows = words.gram_starts(rule.seed_words + rule.seed_window - 1)
-    # A k-mer is the minimum of some window if it equals the largest minimum of those around it.
-    minima = np.zeros(len(kmers) + rule.seed_window - 1, np.uint64)
-    minima[windows + rule.seed_window - 1] = _sliding(np.minimum, kmers, rule.seed_window)[windows]
-    chosen = np.flatnonzero(_sliding(np.maximum, minima, rule.seed_window) == kmers)
-    return _seed_rows(batch, words, kmers, chosen)
+def _extended(found: DataFrame, further: DataFrame) -> DataFrame:
+    """The passages ``found``, and those of ``further`` that lie within none of them."""
+    spans = found.selectExpr("doc_id AS owner", "start AS low", "end AS high")
+    within = F.expr("doc_id = owner AND low <= start AND end <= high")
+    return stored(found.unionByName(further.join(spans, within, "left_anti")).distinct())
 
 
-def _sliding(function: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
-    width = 1
-    while width < size:
-        step = min(width, size - width)
-        values, width = function(values[:-step], values[step:]), width + step
-    return values
+def _kmers(batch: pa.RecordBatch, size: int) -> tuple:
+    words = spaced_words(batch["text"])
+    return _seed_rows(batch, words, gram_hashes(words.hashes, size), words.gram_starts(size))
 
 
 def _seed_rows(batch: pa.RecordBatch, words: Words, kmers: np.ndarray, chosen: np.ndarray) -> tuple:
@@ -163,17 +167,49 @@ def _word_ranges(words: Words, lists: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return text, start, end
 
 
-def _held_earlier(seeds: DataFrame, with_position: bool = False) -> DataFrame:
-    """The seeds that a smaller id holds too, with the smallest as ``source_id``."""
+def _first_holders(seeds: DataFrame, with_position: bool = False) -> DataFrame:
+    """The seeds that several documents hold, with the smallest id as ``source_id``."""
     details = [F.min_by("position", "doc_id").alias("source_position")] * with_position
-    shared = stored(
-        seeds.groupBy("seed")
-        .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("holders"), *details)
-        .where("holders > 1")
-    )
+    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    shared = seeds.groupBy("seed").agg(*ids, F.count("*").alias("holders"), *details)
+    shared = stored(shared.where("source_id < last_id").drop("last_id"))
     sizes, sources = shared.select("seed", "holders"), shared.drop("holders")
-    held = salted_join(seeds, sources, "seed", spread_by=["doc_id", "position"], sizes=sizes)
-    return held.where("doc_id > source_id").drop("seed")
+    return salted_join(seeds, sources, "seed", spread_by=["doc_id", "position"], sizes=sizes)
+
+
+def _dense(seeds: DataFrame, span: int, rule: PassageRule) -> DataFrame:
+    """The seeds that are many and close enough to be chained over ``span`` words."""
+
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_documents(batches):
+            ids = np.asarray(batch["doc_id"])
+            origins = np.cumsum(np.append(False, ids[1:] != ids[:-1])) << 32
+            places = origins + np.asarray(batch["position"])
+            yield batch.filter(_chainable(places, span, rule))
+
+    ordered = seeds.repartition("doc_id").sortWithinPartitions("doc_id", "position")
+    return ordered.mapInArrow(select, ordered.schema)
+
+
+def _chainable(places: np.ndarray, span: int, rule: PassageRule) -> np.ndarray:
+    step = rule.max_gap + rule.anchor_words
+    firsts = np.flatnonzero(np.diff(places, prepend=-step - 1) > step)
+    counts = np.diff(firsts, append=len(places))
+    lengths = places[firsts + counts - 1] - places[firsts] + rule.anchor_words
+    return np.repeat((lengths >= span) & (counts >= rule.min_seeds), counts)
+
+
+def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in the order of ``doc_id``, batched anew so that no document is split."""
+    waiting = []
+    for batch in filter(len, batches):
+        ids = np.asarray(batch["doc_id"])
+        if last := int(np.searchsorted(ids, ids[-1])):
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _stretches(hits: DataFrame, keys: list[str], max_step: int) -> DataFrame:
@@ -185,18 +221,19 @@ def _stretches(hits: DataFrame, keys: list[str], max_step: int) -> DataFrame:
     return runs.groupBy("doc_id", *keys, "first").agg(F.max("position").alias("last"))
 
 
-def _aligned(leads: DataFrame, texts: DataFrame, margin: int, rule: PassageRule) -> DataFrame:
+def _aligned(leads: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The passages around the leads. A source with many is copied to several salted groups."""
     groups = leads.groupBy("source_id").agg(F.ceil(F.count("*") / _EXCERPTS_PER_GROUP).alias("n"))
     groups = stored(groups)
     request = F.struct(
-        F.greatest(F.col("first") - margin, F.lit(0)).alias("start"),
-        (F.col("last") + margin).alias("end"),
+        F.greatest(F.col("first") - rule.margin, F.lit(0)).alias("start"),
+        (F.col("last") + rule.margin).alias("end"),
         "source_id",
         F.pmod(F.xxhash64("doc_id"), "n").alias("salt"),
     )
     requests = lookup_join(leads, groups, "source_id", spread_by=["doc_id"]).groupBy("doc_id")
     requests = requests.agg(F.collect_list(request).alias("requests"))
+    requests = broadcast_if_small(requests, measured_by=leads)
     schema = "source_id long, salt long, doc_id long, offset int, text string"
     excerpts = map_texts(texts.join(requests, "doc_id"), _excerpts, schema)
     sources = texts.withColumnRenamed("doc_id", "source_id")
@@ -223,15 +260,17 @@ def _excerpts(batch: pa.RecordBatch) -> tuple:
 
 
 def _compare(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[tuple]:
-    anchors = runs = None
+    loaded = anchors = runs = None
     for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"])):
         words = spaced_words(batch["text"])
         sequences = np.split(words.hashes, words.bounds[1:-1])
         keys = rows_of([batch.drop_columns("text")])
         for (source_id, doc_id, offset), sequence in zip(keys, sequences, strict=True):
             if doc_id is None:
-                anchors = KmerTable(sequence, rule.anchor_words)
+                loaded, anchors = source_id, KmerTable(sequence, rule.anchor_words)
                 runs = KmerTable(sequence, rule.min_words)
+            # A source without dense seeds can hold no passage, so its text is not sent.
+            if doc_id is None or source_id != loaded:
                 continue
             for start, end, *rest, exact in _passages(sequence, anchors, runs, rule):
                 exact = [(offset + a, offset + b) for a, b in exact if b - a >= rule.min_words]
@@ -242,6 +281,8 @@ def _passages(
     words: np.ndarray, anchors: KmerTable, runs: KmerTable, rule: PassageRule
 ) -> list[Passage]:
     matches, ambiguous = anchors.matches(words)
+    if sum(match.count for match in matches) < rule.min_seeds:
+        return []
     found = [
         passage
         for chain in chains(matches, anchors.size, rule.gap_cost)
@@ -261,11 +302,12 @@ def _unexplained(
     hits: DataFrame, aligned: DataFrame, texts: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The exact repeats among densely shared seeds that no aligned passage covers exactly."""
-    slack, size = rule.seed_window - 1, rule.min_words
-    dense = _stretches(hits, [], rule.seed_window).select(
+    # The first holder of just one seed of a run gets no lead, and lacks that hit itself.
+    slack, size = 1, rule.min_words
+    dense = _stretches(hits, [], 1 + slack).select(
         "doc_id",
         (F.col("first") - slack).alias("start"),
-        (F.col("last") + rule.seed_words + slack).alias("end"),
+        (F.col("last") + rule.anchor_words + slack).alias("end"),
         F.lit(True).alias("dense"),
     )
     known = aligned.select("doc_id", F.inline("exact"), F.lit(False))
@@ -285,8 +327,8 @@ def _unexplained(
 
     seeds = stored(map_texts(texts.join(spans, "doc_id"), full_runs, _SEEDS))
     shift = F.col("source_position") - F.col("position")
-    shared = _held_earlier(seeds, with_position=True).withColumn("shift", shift)
-    return _stretches(shared, ["source_id", "shift"], 1).selectExpr(
+    shared = _first_holders(seeds, with_position=True).where("doc_id > source_id")
+    return _stretches(shared.withColumn("shift", shift), ["source_id", "shift"], 1).selectExpr(
         "doc_id",
         "source_id",
         "first AS start",

@@ -105,3 +105,13 @@ def test_the_tree_finds_the_chain_that_quadratic_search_finds(seed):
     score = sum(m.count + 3 for m in first) + sum(map(step, first, first[1:]))
     assert score == pytest.approx(max(best.values()))
     assert sorted(sum(others, first)) == matches
+
+
+def test_evenly_edited_passages_are_found_down_to_the_least_identity(spark):
+    texts, expected = {}, []
+    cases = [(size, step) for size in (50, 60, 75, 100) for step in (5, 6, 7, 8, 9, 10, 12)]
+    for n, (size, step) in enumerate(cases):
+        original, places = words(700 + n, size), range(4, size - 4, step)
+        texts[n], texts[100 + n] = framed(n, original), framed(100 + n, edited(original, places))
+        expected.append((100 + n, n, 9, 9 + size, 9, 9 + size, len(places)))
+    assert sorted(repeated_passages(docs_of(spark, texts)).collect()) == expected
