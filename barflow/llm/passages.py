@@ -7,7 +7,9 @@ an excerpt is chained and aligned against it.
 
 A passage that is pieced together from shorter, older ones points to their holders instead of its
 own. So wherever shared seeds lie densely and no alignment explains them, every run of the minimum
-length is joined as well. With that no exact repeat of that length is missed.
+length is joined as well. With that no exact repeat of that length is missed. For edited repeats,
+those stretches are seeded again among themselves and aligned with the next holders of their seeds,
+until none is left.
 """
 
 from collections.abc import Iterable, Iterator
@@ -37,6 +39,7 @@ from barflow.operators.joins import lookup_join, salted_join
 from barflow.sources.workspace import broadcast_if_small
 
 _EXCERPTS_PER_GROUP = 128
+_PARTNER_GROWTH = 4
 _SEEDS = "doc_id long, seed long, position int"
 _PASSAGES = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int,"
@@ -98,7 +101,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     leads = stored(_stretches(hits, ["source_id"], 2 * rule.margin).where("last > first"))
     aligned = stored(_aligned(leads, texts, rule))
     found = _extended(aligned.drop("exact"), _unexplained(hits, aligned, texts, rule))
-    return found
+    return _with_later_holders(found, seeds.drop("source_id"), texts, rule)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -177,18 +180,58 @@ def _first_holders(seeds: DataFrame, with_position: bool = False) -> DataFrame:
     return salted_join(seeds, sources, "seed", spread_by=["doc_id", "position"], sizes=sizes)
 
 
-def _dense(seeds: DataFrame, span: int, rule: PassageRule) -> DataFrame:
-    """The seeds that are many and close enough to be chained over ``span`` words."""
+def _with_later_holders(
+    found: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Add the passages that the dense stretches outside ``found`` share with each other.
+
+    Each pass aligns them with the first holders of their seeds, which then give those seeds up. Two
+    stretches that have not met keep all the seeds that they share. Every pass takes more holders
+    than the last, so the passes grow with the logarithm of a seed's holders.
+    """
+    partners, by_age = 1, Window.partitionBy("seed").orderBy("doc_id")
+    while True:
+        seeds = stored(_dense(seeds, rule.min_source_words, rule, found))
+        firsts = seeds.withColumn("rank", F.dense_rank().over(by_age)).where(f"rank <= {partners}")
+        firsts = firsts.groupBy("seed").agg(F.collect_set("doc_id").alias("sources"))
+        hits = salted_join(seeds, firsts, "seed", spread_by=["doc_id", "position"])
+        hits = stored(hits.where("doc_id > array_min(sources)"))
+        leads = _dense(hits, rule.min_words, rule, found)
+        leads = leads.withColumn("source_id", F.explode("sources")).where("doc_id > source_id")
+        leads = stored(_stretches(leads, ["source_id"], 2 * rule.margin))
+        if leads.isEmpty():
+            return found
+        found = _extended(found, _aligned(leads, texts, rule).drop("exact"))
+        seeds = hits.where("doc_id > array_max(sources)").drop("sources")
+        partners *= _PARTNER_GROWTH
+
+
+def _dense(
+    seeds: DataFrame, span: int, rule: PassageRule, found: DataFrame | None = None
+) -> DataFrame:
+    """The seeds that are many and close enough to be chained over ``span`` words.
+
+    Within the passages ``found``, only those stay that are near such a seed outside of them.
+    """
 
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_documents(batches):
-            ids = np.asarray(batch["doc_id"])
+            ids, positions, ends = (np.asarray(batch[n]) for n in ("doc_id", "position", "end"))
             origins = np.cumsum(np.append(False, ids[1:] != ids[:-1])) << 32
-            places = origins + np.asarray(batch["position"])
-            yield batch.filter(_chainable(places, span, rule))
-
-    ordered = seeds.repartition("doc_id").sortWithinPartitions("doc_id", "position")
-    return ordered.mapInArrow(select, ordered.schema)
+            places, reach = origins + positions, np.maximum.accumulate(origins + ends)
+            rows = np.flatnonzero(ends == 0)
+            rows = rows[_chainable(places[rows], span, rule)]
+            places = places[rows]
+            outside = places[places + rule.anchor_words > reach[rows]]
+            low, high = np.searchsorted(outside, [places - rule.margin, places + rule.margin + 1])
+            yield batch.take(rows[low < high])
+
+    marked = seeds.withColumn("end", F.lit(0))
+    if found is not None:
+        spans = found.selectExpr("doc_id", "start AS position", "end")
+        marked = marked.unionByName(spans, allowMissingColumns=True)
+    ordered = marked.repartition("doc_id").sortWithinPartitions("doc_id", "position", F.desc("end"))
+    return ordered.mapInArrow(select, ordered.schema).drop("end")
 
 
 def _chainable(places: np.ndarray, span: int, rule: PassageRule) -> np.ndarray:

@@ -115,3 +115,11 @@ def test_evenly_edited_passages_are_found_down_to_the_least_identity(spark):
         texts[n], texts[100 + n] = framed(n, original), framed(100 + n, edited(original, places))
         expected.append((100 + n, n, 9, 9 + size, 9, 9 + size, len(places)))
     assert sorted(repeated_passages(docs_of(spark, texts)).collect()) == expected
+
+
+def test_an_edited_passage_is_found_behind_older_holders_of_all_its_seeds(spark):
+    parts = [MOSAIC[:45], MOSAIC[15:], edited(MOSAIC, range(22, 38))] * 4
+    texts = {n: framed(n, part) for n, part in enumerate(parts)}
+    texts |= {50: framed(50, MOSAIC), 51: framed(51, edited(MOSAIC, [30], "other"))}
+    found = repeated_passages(docs_of(spark, texts)).where("doc_id >= 50")
+    assert found.collect() == [(51, 50, 9, 69, 9, 69, 1)]
