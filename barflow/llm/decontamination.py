@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import balanced_slices, bounds_of, owners, ranges
+from barflow.llm.arrays import balanced_slices, bounds_of, owners, ranges, reduce_rows
 from barflow.llm.frames import annotate, spare_name, valid_text
 from barflow.llm.latent import PASSAGE_WORDS, LatentSpace, SparseRows, fit_latent_space
-from barflow.llm.words import Words, gram_hashes, plain_words
+from barflow.llm.words import Words, gram_hashes, words_or_characters
 
 _LEAKS = "array<struct<overlap double, item_id long, cosine double, answered boolean>>"
 _STATED_ANSWER = r"(?is)\banswer\s*:\s*(.+)$"
@@ -39,8 +39,9 @@ class LeakRule:
     window that shares eight words in a row with the item, or all of a shorter one. It leaks the
     item if the share ``min_overlap`` of the item's words occur around it in order. If the answer is
     there too, ``min_overlap_with_answer`` is enough. So is an excerpt of ``min_excerpt_words`` in a
-    row, however long the item. Items under ``min_item_words`` could come from anywhere and are
-    ignored.
+    row, however long the item. An item under ``min_item_words`` leaks only whole and word for
+    word. If it is also under ``min_item_bytes`` of letters and digits in UTF-8, it could come from
+    anywhere and is ignored.
     """
 
     rank: int = 96
@@ -48,8 +49,9 @@ class LeakRule:
     min_weight: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.45
-    min_excerpt_words: int = 50
+    min_excerpt_words: int = 13
     min_item_words: int = 6
+    min_item_bytes: int = 15
 
 
 class Leak(NamedTuple):
@@ -74,16 +76,17 @@ def find_leaks(
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where there is no answer,
     whatever follows "Answer:" in the text is taken for it, or else the item's last three words.
-    Words are runs of letters and digits, in lower case. The list is empty for a null or empty text
-    and for an empty benchmark. Items without a text are ignored, and repeated items count once.
+    Words are runs of letters and digits, in lower case; in scripts without spaces each character is
+    one. The list is empty for a null or empty text and for an empty benchmark. Items without a text
+    are ignored, and repeated items count once.
 
     The benchmark is held in memory in blocks of about ``block_bytes``, each with its own space.
     A space tells only so many passages apart, so larger blocks need a higher ``rule.rank``.
     """
     found, column = spare_name(), spare_name()
     result = docs.withColumn(found, F.array().cast(_LEAKS))
-    for items, texts in _blocks(benchmark, rule.min_item_words, block_bytes):
-        space = fit_latent_space(docs, plain_words(texts), rule.rank)
+    for items, texts in _blocks(benchmark, rule, block_bytes):
+        space = fit_latent_space(docs, words_or_characters(texts), rule.rank)
         result = annotate(result, _Searcher(items, space, rule).search, f"{column} {_LEAKS}")
         result = result.withColumn(found, F.concat(found, column)).drop(column)
     return result.withColumn("leaks", F.sort_array(found, asc=False)).drop(found)
@@ -111,7 +114,7 @@ def common_subsequence_length(a: Sequence, b: Sequence) -> int:
 
 
 def _blocks(
-    benchmark: DataFrame, min_words: int, block_bytes: int
+    benchmark: DataFrame, rule: LeakRule, block_bytes: int
 ) -> Iterator[tuple[list[_Item], pa.Array]]:
     answer = F.regexp_extract(valid_text(), _STATED_ANSWER, 1)
     if "answer" in benchmark.columns:
@@ -123,10 +126,13 @@ def _blocks(
     for block in range(blocks):
         table = rows.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).distinct().toArrow()
         table = table.sort_by([(name, "ascending") for name in table.column_names])
-        table = table.filter(plain_words(table["text"].combine_chunks()).counts >= min_words)
+        own = words_or_characters(table["text"].combine_chunks())
+        letters = reduce_rows(np.add, own.ends - own.starts, own.bounds)
+        table = table.filter((own.counts >= rule.min_item_words) | (letters >= rule.min_item_bytes))
         if table.num_rows:
             ids, texts, answers = (column.combine_chunks() for column in table.columns)
-            split = (np.split(w.hashes, w.bounds[1:-1]) for w in map(plain_words, (texts, answers)))
+            both = map(words_or_characters, (texts, answers))
+            split = (np.split(w.hashes, w.bounds[1:-1]) for w in both)
             items = [
                 _Item(item_id, words, answer if len(answer) else words[-_CLOSING_WORDS:])
                 for item_id, words, answer in zip(ids.to_pylist(), *split, strict=True)
@@ -187,7 +193,7 @@ class _Searcher:
         ]
 
     def search(self, texts: pa.Array) -> list[list[list[Leak]]]:
-        words = plain_words(texts)
+        words = words_or_characters(texts)
         passages, bounds = self.space.embed(words)
         # A window is two passages in a row, so it can hold any passage of an item whole.
         following = np.roll(passages, -1, axis=0)
@@ -250,6 +256,8 @@ class _Searcher:
         overlap, answered = shared / len(item.words), item.answer.tobytes() in region.tobytes()
         needed = self.rule.min_overlap_with_answer if answered else self.rule.min_overlap
         run = self.rule.min_excerpt_words
+        if len(item.words) < self.rule.min_item_words:
+            needed, run = math.inf, len(item.words)
         if overlap >= needed or (shared >= run and _share_a_run(item.words, region, run)):
             return Leak(overlap, item.item_id, cosine, answered)
         return None

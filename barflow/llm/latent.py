@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.arrays import bounds_of, list_array, matrix
 from barflow.llm.frames import map_batches, sum_of_lists, text_slices, valid_text
-from barflow.llm.words import Words, plain_words
+from barflow.llm.words import Words, words_or_characters
 
 PASSAGE_WORDS = 32
 # Truncation keeps the common words whole and shrinks the rare ones, so those get a head start.
@@ -135,7 +135,7 @@ def leading_eigenvectors(
 def _counts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[SparseRows]:
     for texts in (batch["text"] for batch in batches):
         for rows in text_slices(texts, _PRODUCT_BYTES):
-            yield vocabulary.passages(plain_words(texts[rows]))[0]
+            yield vocabulary.passages(words_or_characters(texts[rows]))[0]
 
 
 def _holders(counts: SparseRows, n_terms: int) -> np.ndarray:

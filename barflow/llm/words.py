@@ -18,6 +18,12 @@ _AT_WHITE_SPACE = bytes.maketrans(
     b"\t\n\v\f\r" + string.ascii_uppercase.encode(), b" " * 5 + string.ascii_lowercase.encode()
 )
 _AT_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
+# Thai and Lao, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = (
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+_WIDE_SIGNS = "[\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,11 @@ def plain_words(texts: pa.Array, respell: bytes | None = None) -> Words:
     return _split(codes, bounds)
 
 
+def words_or_characters(texts: pa.Array) -> Words:
+    """The :func:`plain_words`, with each character of a script without spaces as a word."""
+    return plain_words(pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_SIGNS}", r" \1 "))
+
+
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of every ``size`` consecutive words, built by doubling."""
     if len(hashes) < size:

@@ -87,7 +87,8 @@ def test_a_long_item_leaks_whole_reworded_and_through_any_excerpt(spark):
     benchmark = small_frame(spark, rows, "item_id long, text string")
     leaked = [item, edited(item, range(0, 8000, 5)), item[-50:]]
     leaked += [item[start : start + 50] for start in range(0, 7950, 131)]
-    clean = [item[300:340], item[300:360][::-1], *[[]] * 100]
+    leaked += [item[300:340], *(item[start : start + 13] for start in range(5, 7980, 997))]
+    clean = [item[300:310], item[300:360][::-1], *[[]] * 100]
     docs = docs_of(spark, ((n, inside(500 + n, part)) for n, part in enumerate(leaked + clean)))
     found = by_id(find_leaks(docs, benchmark))
     assert [[leak.item_id for leak in found[n].leaks] for n in sorted(found)] == (
@@ -116,3 +117,22 @@ def test_no_copy_is_lost_to_a_large_benchmark_a_hot_item_or_loud_neighbors(spark
     found = by_id(find_leaks(docs_of(spark, enumerate(texts)), benchmark))
     whole = {n: [leak.item_id for leak in found[n].leaks if leak.overlap == 1] for n in found}
     assert [n for n, item in enumerate(held) if item not in whole[n]] == []
+
+
+def test_excerpts_short_items_and_unspaced_items_leak(spark):
+    long, short = words(88, 59), "Who discovered radioactive polonium?"
+    chinese, japanese = "河边有三座桥，哪一座最古老？", "川にかかる橋はいくつありますか。"
+    items = [" ".join(long), short, chinese, japanese, "Why not?"]
+    benchmark = small_frame(spark, enumerate(items), "item_id long, text string")
+    cases = [
+        (long[:30], [0]),
+        (long[25:38], [0]),
+        ([short], [1]),
+        ([f"老师问{chinese.replace('，', ', ')}没人知道"], [2]),
+        ([f"では{japanese}"], [3]),
+        (["who first discovered how radioactive polonium is"], []),
+        (["河边有很多树。", "Why not?"], []),
+    ]
+    docs = docs_of(spark, ((n, inside(n, part)) for n, (part, _) in enumerate(cases)))
+    found = dict(find_leaks(docs, benchmark).select("doc_id", "leaks.item_id").collect())
+    assert found == {n: expected for n, (_, expected) in enumerate(cases)}
