@@ -1,6 +1,7 @@
 """Find and redact secrets: known shapes, and credential values that are not trivial to guess."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -42,6 +43,9 @@ _PROSE = (
 # Every text with a match of the patterns above has one of these; RE2 rules out the rest.
 _CLUE = rf"(?i:{_PASSWORD}|{_KEY}|bearer|authorization)|AKIA|[0-9a-f]{{32}}|://[^ /]*@"
 _TEMPLATE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|<.*>|\[.*\]|%.*[%s]|[\w.]+[(\[]")
+# The letters of an ordinary word that a pattern may cover: propERTY, coMMiTTEE, inCORRECT.
+_BY_CHANCE = {"keyboard": 5, "repeat": 6, "word": 8}
+_LONGEST_WORD = 64
 
 _FINDINGS = (
     "array<struct<kind string, start long, end long, value_start long, bits double,"
@@ -84,7 +88,8 @@ class Scanner:
             if len(match[1]) >= shortest
         ]
         known_end = dict(sorted((secret.value_start, secret.end) for secret in found))
-        values = {span for span in _credential_values(text) if span[1] > known_end.get(span[0], 0)}
+        spans = _credential_values(text, self.guesser)
+        values = {span for span in spans if span[1] > known_end.get(span[0], 0)}
         for span in sorted(values):
             secret = self._priced("weak", text, span)
             if secret.bits >= self.strong_bits:
@@ -137,17 +142,26 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     return [texts[row].as_py() if has_clue else None for row, has_clue in enumerate(clues)]
 
 
-def _credential_values(text: str) -> Iterator[tuple[int, int]]:
+def _credential_values(text: str, guesser: Guesser) -> Iterator[tuple[int, int]]:
     for pattern in _STATED + _PROSE:
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(match.lastindex)
             value = text[start:end]
             may_be_prose = pattern in _PROSE or text.endswith(": ", 0, start)
-            is_word = value.isalpha() and (value.islower() or value.istitle())
-            if not _TEMPLATE.fullmatch(value) and not (may_be_prose and is_word):
+            if not _TEMPLATE.fullmatch(value) and not (may_be_prose and _is_word(value, guesser)):
                 yield start, end
 
 
+def _is_word(value: str, guesser: Guesser) -> bool:
+    """Whether a value is spelled like a word and shows no more password patterns than words do."""
+    if not (value.isalpha() and (value.islower() or value.istitle())) or len(value) > _LONGEST_WORD:
+        return False
+    covered = Counter()
+    for segment in guesser.cheapest(value)[1]:
+        covered[segment.pattern] += segment.end - segment.start
+    return covered["brute"] > 0 and all(covered[name] <= most for name, most in _BY_CHANCE.items())
+
+
 def _masked(text: str, secrets: list[Secret], mask: str) -> str:
     parts, done = [], 0
     for start, end in sorted((secret.value_start, secret.end) for secret in secrets):

@@ -81,6 +81,13 @@ def test_a_huge_value_is_priced_whole_in_little_memory():
         ('passphrase = "tiger on a zinc roof"', [("strong", "tiger on a zinc roof")]),
         ("run --password hunter77 now", [("weak", "hunter77")]),
         ("The password is incorrect. The passphrase: patience. A bearer of news.", []),
+        ("password: qwerty", [("weak", "qwerty")]),
+        ("pwd: qwertyuiop", [("weak", "qwertyuiop")]),
+        ("passphrase: correcthorsebatterystaple", [("weak", "correcthorsebatterystaple")]),
+        ("The password is Qwertyk.", [("weak", "Qwertyk")]),
+        ("pwd: zokzokzok", [("weak", "zokzokzok")]),
+        ("pwd: dragonzincmonkey", [("weak", "dragonzincmonkey")]),
+        ("The token is missing. The secret is property. The password is required.", []),
         ("pwd=none pwd=**** pwd=${DB_PASS} pwd=<yours> pwd=changeme", []),
     ],
 )
