@@ -53,7 +53,7 @@ from barflow.operators.registry import (
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.lookup import Lookup, Span
 from barflow.sources.schemas import MODELS, feature_columns
-from barflow.sources.workspace import cached, pinned, small_frame
+from barflow.sources.workspace import broadcast_if_small, cached, pinned, small_frame
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 _LOG_COLUMNS = (
@@ -177,8 +177,8 @@ class Lifecycle:
         versions = pinned(versions.unionByName(stored_versions(earlier, eve)))
         inputs = served_inputs(versions, self.spec)
         since = [(m.model_id, max(first, m.registered_at.date())) for m in models]
-        serves_from = F.broadcast(small_frame(self.spark, since, "model_id bigint, since date"))
-        scored = score_with(inputs, models).join(serves_from, "model_id")
+        serves_from = small_frame(self.spark, since, "model_id bigint, since date")
+        scored = score_with(inputs, models).join(broadcast_if_small(serves_from), "model_id")
         return scored.where("date >= since").drop("since")
 
     def _settle(self, fresh: DataFrame, revised: DataFrame, version: int) -> None:
@@ -212,6 +212,7 @@ class Lifecycle:
         serving: Sequence[Row],
     ) -> dict:
         """Promote, retire and retrain in one upsert of the registry; returns what to log."""
+        serving = [model for model in serving if model.registered_at.date() <= day]
         recent = self.outcomes.read(span=_last_days(day, self.policy.window_days))
         recent = recent.where("target IS NOT NULL")
         own = recent.where(F.col("model_id") == champion)

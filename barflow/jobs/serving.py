@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, PREDICTION_KEY, SYMBOL
 from barflow.jobs.features import current_inputs
-from barflow.operators.cleaning import collapse_days, forward_fill
+from barflow.operators.cleaning import collapse_days, dedupe_dates, forward_fill
 from barflow.operators.conform import Symbols, keep_symbols
 from barflow.operators.evaluation import monthly_scorecard
 from barflow.operators.gates import serving_snapshot
@@ -100,7 +100,8 @@ def publish_snapshot(
 ) -> DataFrame:
     """Replace, all at once, the table of the champion's current prediction for every symbol."""
     champion = reigning_champion(models)
-    outcomes = prediction_outcomes(predictions.where(F.col("model_id") == champion), labeled, as_of)
+    own = predictions.where(F.col("model_id") == champion)
+    outcomes = prediction_outcomes(own, dedupe_dates(labeled), as_of)
     snapshot = serving_snapshot(outcomes, instruments, champion, as_of)
     path = f"{output_dir}/{SNAPSHOT_TABLE}"
     table = KeyedTable(models.sparkSession, path, snapshot.schema, SYMBOL)

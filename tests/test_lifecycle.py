@@ -109,6 +109,7 @@ def test_a_stopped_run_on_real_rows_equals_an_unbroken_one(spark, data_dir, tmp_
     assert stages_in(whole) == stages_in(stopped) and stages_in(whole).count("champion") == 1
     outcomes = whole.outcomes.read()
     assert_same_rows(outcomes, stopped.outcomes.read())
+    assert any(day.retrained_id for day in unbroken.result().collect())
     last = max(unbroken.result().collect())
     assert last.pending == outcomes.where("target IS NULL").count() > 0
 
@@ -117,3 +118,15 @@ def test_a_stopped_run_on_real_rows_equals_an_unbroken_one(spark, data_dir, tmp_
     early = f"model_id = {champion} AND date BETWEEN '{start}' AND '2024-12-08'"
     replay = f"SELECT * FROM ({evaluation_sql.PREDICTION_REPLAY}) WHERE {early}"
     assert_same_rows(outcomes.where(early), run_sql(replay, data_dir))
+
+
+def test_a_model_registered_after_a_review_changes_nothing_in_it(spark, tmp_path):
+    models = registry_of(spark, ("champion", "return_lag_1"))
+    later = (0, None, "challenger", evening(START + 40 * DAY), 0.0, [("return_lag_1", 1.0)])
+    run = START, START + 28 * DAY, reversing(spark, weekdays(START - 28 * DAY, 45)), None
+    registries = models, models.union(small_frame(spark, [later], MODELS.schema))
+    alone, joined = (
+        sorted(Lifecycle(spark, str(tmp_path / str(n)), SPEC).run(*run, registry).collect())
+        for n, registry in enumerate(registries)
+    )
+    assert joined == alone and joined[-1].retrain_reason == "accuracy"
