@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, LABELS
 from barflow.functions import checks
-from barflow.functions.bars import dated_within
 from barflow.functions.numeric import named
 from barflow.operators.cleaning import collapse_days, forward_fill, value_columns
 from barflow.operators.conform import (
@@ -20,10 +19,12 @@ from barflow.operators.conform import (
     select_bars,
 )
 from barflow.operators.labels import add_labels, drop_unlabeled
-from barflow.sources.readers import read_table
+from barflow.sources.buckets import default_buckets
+from barflow.sources.readers import Dates, read_table
 from barflow.sources.schemas import PROVIDER_BARS
+from barflow.sources.staging import staged
 from barflow.sources.workspace import cached
-from barflow.sources.writers import write_series
+from barflow.sources.writers import read_like, write_series
 
 CLEANED_TABLE, LABELED_TABLE = "cleaned_bars", "labeled_bars"
 
@@ -40,11 +41,20 @@ def scan_bars(
 ) -> DataFrame:
     """The deliveries for ``[start, end)``, by default the two years before today.
 
-    Raises ``ValueError`` if a required column is absent or no row is found.
+    Raises ``ValueError`` if any file lacks a required column or no row is found.
     """
     default_start, end = history_range(end or dt.date.today())
-    deliveries = _read_deliveries(spark, source, symbols, source_format)
-    return require_rows(select_bars(deliveries, symbols, start or default_start, end), "bars")
+    dates = start or default_start, end
+    deliveries = read_deliveries(spark, source, symbols, dates, source_format)
+    return require_rows(select_bars(deliveries, symbols, *dates), "bars")
+
+
+def read_deliveries(
+    spark: SparkSession, source: str, symbols: Symbols, dates: Dates, source_format: str
+) -> DataFrame:
+    """The deliveries for some dates. If only one symbol is wanted, files need not name it."""
+    single = min(symbols) if isinstance(symbols, Collection) and len(symbols) == 1 else None
+    return read_table(spark, source, PROVIDER_BARS, source_format, single, dates)
 
 
 def refresh_bars(
@@ -55,15 +65,16 @@ def refresh_bars(
     as_of: dt.date | None = None,
     source_format: str = "parquet",
     output_format: str = "parquet",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Clean and label the two years before ``as_of``, and return the labeled table as stored.
 
     Rewriting the whole period is what picks up late and corrected bars. A refresh that would
     leave nothing to learn from raises ``ValueError`` before it touches the earlier tables.
     """
-    deliveries = _read_deliveries(spark, source, symbols, source_format)
-    in_range = deliveries.where(dated_within(*history_range(as_of or dt.date.today())))
-    return store_bars(in_range, output_dir, symbols, output_format)
+    dates = history_range(as_of or dt.date.today())
+    deliveries = read_deliveries(spark, source, symbols, dates, source_format)
+    return store_bars(deliveries, output_dir, symbols, output_format, buckets=buckets)
 
 
 def store_bars(
@@ -72,11 +83,16 @@ def store_bars(
     symbols: Symbols = None,
     output_format: str = "parquet",
     carry: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Overwrite the cleaned and the labeled table from all ``deliveries``; returns the labeled.
+    """Replace the cleaned and the labeled table together; returns the labeled.
 
-    ``carry`` names further columns to keep from each day's last delivery.
+    ``carry`` names further columns to keep from each day's last delivery. Parquet tables are
+    written in ``buckets`` by symbol, by default one per shuffle partition, so that validation and
+    feature generation need no shuffle. 0 writes plain files and leaves the catalog alone.
     """
+    spark = deliveries.sparkSession
+    buckets = default_buckets(spark) if buckets is None else buckets
     values = value_columns(deliveries)
     missing = checks.null_counts(values)
     measures = {"deliveries": F.count("*")} | {name: F.max_by(name, "seq") for name in carry}
@@ -84,20 +100,18 @@ def store_bars(
 
     # Placed after the collapse, a shuffle join with the symbols meets no skew. If the symbols are
     # few enough to broadcast, the optimizer moves the join down to the scan.
-    with cached(add_labels(forward_fill(keep_symbols(days, symbols)))) as bars:
+    days = keep_symbols(days, symbols)
+    if buckets and output_format == "parquet":
+        days = days.repartition(buckets, "symbol")
+    with cached(add_labels(forward_fill(days))) as bars, staged(spark, output_dir) as folder:
         findings = _inspect(bars, list(missing))
         _log_findings(findings)
         _require_usable(findings)
         cleaned = bars.select(*BAR_KEY, *carry, *values)
         labeled = drop_unlabeled(bars).select(*cleaned.columns, *LABELS)
-        write_series(cleaned, f"{output_dir}/{CLEANED_TABLE}", output_format)
-        return write_series(labeled, f"{output_dir}/{LABELED_TABLE}", output_format)
-
-
-def _read_deliveries(spark: SparkSession, path: str, symbols: Symbols, form: str) -> DataFrame:
-    # A file that holds a single symbol need not name it.
-    is_single = isinstance(symbols, Collection) and len(symbols) == 1
-    return read_table(spark, path, PROVIDER_BARS, form, min(symbols) if is_single else None)
+        write_series(cleaned, f"{folder}/{CLEANED_TABLE}", output_format, buckets=buckets)
+        write_series(labeled, f"{folder}/{LABELED_TABLE}", output_format, buckets=buckets)
+    return read_like(labeled, f"{output_dir}/{LABELED_TABLE}", output_format)
 
 
 def _inspect(bars: DataFrame, missing_counts: Sequence[str]) -> Row:

@@ -5,10 +5,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators.quality import schema_report, validation_report
-from barflow.sources.readers import read_table, stored_types
+from barflow.operators.quality import validation_report
+from barflow.operators.schema_census import schema_report
+from barflow.sources.census import FileCensus
+from barflow.sources.readers import expecting, read_checked, stored_types
 from barflow.sources.schemas import LABELED_BARS
-from barflow.sources.writers import write_table
+from barflow.sources.staging import staged
+from barflow.sources.writers import read_like, write_table
 
 REPORT_TABLE, COLUMNS_TABLE = "validation_report", "validated_columns"
 
@@ -23,16 +26,20 @@ def validate_labeled(
     output_dir: str | None = None,
     symbol: str | None = None,
 ) -> DataFrame:
-    """Log the columns and types as stored, and return its quality report, one row per series.
+    """Log the columns and types of all files, and return the quality report, one row per series.
 
-    With ``output_dir``, both are also stored, in the format of the source. ``symbol`` names the
-    series of a file that has no symbol column.
+    With ``output_dir``, both are also stored, in the format of the source, and each column and
+    type with the number of files that have it. ``symbol`` names the series of a file that has no
+    symbol column.
     """
-    labeled = read_table(spark, source, LABELED_BARS, source_format, symbol)
-    columns = stored_types(spark, source, source_format)
-    log.info("columns of %s: %s", source, ", ".join(map(" ".join, columns)))
+    census = FileCensus(spark, source, source_format)
+    labeled = read_checked(census, LABELED_BARS, symbol)
+    log.info("columns of %s: %s", source, ", ".join(map(" ".join, stored_types(census))))
     report = validation_report(labeled, as_of or dt.date.today())
     if output_dir is None:
         return report
-    write_table(schema_report(spark, columns), f"{output_dir}/{COLUMNS_TABLE}", source_format)
-    return write_table(report, f"{output_dir}/{REPORT_TABLE}", source_format)
+    columns = schema_report(census, expecting(LABELED_BARS, symbol).required)
+    with staged(spark, output_dir) as folder:
+        write_table(columns, f"{folder}/{COLUMNS_TABLE}", source_format)
+        write_table(report, f"{folder}/{REPORT_TABLE}", source_format)
+    return read_like(report, f"{output_dir}/{REPORT_TABLE}", source_format)

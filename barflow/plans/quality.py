@@ -8,7 +8,8 @@ from barflow.functions import checks
 from barflow.jobs.validation import validate_labeled
 from barflow.operators import quality, sketches
 from barflow.plans.defaults import AS_OF
-from barflow.sources.readers import load, read_table, stored_types
+from barflow.sources.census import FileCensus
+from barflow.sources.readers import load, read_checked, stored_types
 from barflow.sources.schemas import LABELED_BARS, TRADES
 
 
@@ -24,9 +25,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each numeric column over all symbols."""
-    path = LABELED_BARS.path(data_dir)
-    labeled = read_table(spark, path, LABELED_BARS)
-    return quality.dataset_profile(labeled, stored_types=stored_types(spark, path))
+    census = FileCensus(spark, LABELED_BARS.path(data_dir))
+    labeled = read_checked(census, LABELED_BARS)
+    return quality.dataset_profile(labeled, stored_types=stored_types(census))
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

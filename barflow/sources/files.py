@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that paths may be on any store that Spark can read."""
 
+import json
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,6 +40,34 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and folder that Spark would assume, as Hadoop spells it."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free, creating the folders above it."""
+    (store, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    store.mkdirs(target.getParent())
+    if store.exists(target) or not store.rename(location, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a short JSON file; ``None`` if it is absent or its writing was cut off."""
+    store, location = _locate(spark, path)
+    if not store.exists(location):
+        return None
+    stream = store.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except ValueError:
+        return None
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as a config, as one UTF-8 file."""
     store, location = _locate(spark, path)

@@ -1,38 +1,31 @@
 """Batch and stream readers. All of them declare their types and turn NaN and infinity into null."""
 
+import dataclasses
+import datetime as dt
 import re
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from barflow.columns import OHLCV
 from barflow.functions.numeric import all_of, holds
-from barflow.operators.conform import nullify_non_finite, require_columns, standard_name
+from barflow.operators.conform import nullify_non_finite
 from barflow.operators.downloads import line_order
+from barflow.operators.joins import lookup_join
 from barflow.sources import files
+from barflow.sources.buckets import read_bucketed
+from barflow.sources.census import FileCensus, Layout, StoredColumn
+from barflow.sources.conversions import converted, stored_within
+from barflow.sources.formats import reader_for
 from barflow.sources.schemas import Table
 from barflow.sources.workspace import small_frame
 
-# "csv_lines" is CSV without line breaks inside fields, so that several tasks can share a file.
-FORMATS = ("parquet", "csv", "csv_lines")
-
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "mode": "FAILFAST",
-    # Check every file's header, instead of assuming that all have the columns in the same order.
-    "enforceSchema": False,
-    # Without this, a row with too few or too many fields passes when few columns are read.
-    "columnPruning": False,
-    # A code point that Unicode bars from text. With it, a bare empty field is null while a
-    # quoted empty string stays an empty string.
-    "nullValue": chr(0xFFFF),
-    "nanValue": "nan",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-}
-_NO_VALUE = r"(?i)\A([+-]?(inf|infinity|nan))?\z"
+# The first day and the day after the last.
+Dates = tuple[dt.date, dt.date]
+
 _SCHEME = r"^[^/]*/+"
 
 
@@ -50,12 +43,15 @@ def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Files with exactly this schema. A malformed CSV row fails the job that reads it."""
+    if file_format == "parquet":
+        return nullify_non_finite(spark.read.schema(schema).parquet(path))
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    stored = schema if file_format == "parquet" else as_text
-    rows = _reader(spark, file_format).schema(stored).load(path)
-    if stored != schema:
-        rows = rows.select(*(_converted(stored[f.name], f.dataType).alias(f.name) for f in schema))
-    return nullify_non_finite(rows)
+    rows = reader_for(spark, file_format).schema(as_text).load(path)
+    typed = {
+        f.name: converted(F.col(f"`{f.name}`"), "string", f.dataType.simpleString(), f.name)
+        for f in schema
+    }
+    return nullify_non_finite(rows.withColumns(typed))
 
 
 def read_table(
@@ -64,40 +60,64 @@ def read_table(
     table: Table,
     file_format: str = "parquet",
     symbol: str | None = None,
+    dates: Dates | None = None,
 ) -> DataFrame:
-    """A table from another producer, with its columns standardized and checked.
-
-    Names may vary in case and spacing, extra columns are dropped, and an absent required column
-    raises ``ValueError``. A column stored in another type is converted, and a value that does not
-    fit fails the job. A second header line of tickers is skipped. ``symbol`` names the series of a
-    file that has no such column.
+    """A table from another producer, with the columns of every file standardized and checked.
 
-    Without a ``seq`` column, rows arrived in the order of their ``file_id`` and ``line_no``. If
-    they lack those too, it is the order of their files' paths, in which 9 comes before 10, and
-    then of their place in the file.
+    A file that lacks a required column raises ``ValueError``, which names it. See
+    :func:`read_usable` for the rest.
     """
-    rows = _reader(spark, file_format).load(path)
-    found = {standard_name(field.name): field for field in reversed(rows.schema.fields)}
-    declared = {field.name: field.dataType for field in table.schema}
-    columns = {name: _converted(found[name], declared[name]) for name in found if name in declared}
-    if symbol is not None:
-        columns.setdefault("symbol", F.lit(symbol))
-    if "seq" in declared and "seq" not in found:
-        if "file_id" in found and "line_no" in found:
-            columns["seq"] = line_order(_raw(found["file_id"]), _raw(found["line_no"]))
-        else:
-            rows, columns["seq"] = _numbered(rows, file_format), F.col("seq")
-    if file_format != "parquet" and found.keys() >= {"date", *OHLCV}:
-        rows = rows.where(~_names_ticker(*(_raw(found[name]) for name in ("date", *OHLCV))))
-    rows = rows.select(*(columns[name].alias(name) for name in declared if name in columns))
-    return nullify_non_finite(require_columns(rows, table.required))
+    return read_checked(FileCensus(spark, path, file_format), table, symbol, dates)
+
+
+def read_checked(
+    census: FileCensus, table: Table, symbol: str | None = None, dates: Dates | None = None
+) -> DataFrame:
+    """:func:`read_table` for files whose census is at hand."""
+    census.require(expecting(table, symbol))
+    return read_usable(census, table, symbol, dates)
+
+
+def read_usable(
+    census: FileCensus, table: Table, symbol: str | None = None, dates: Dates | None = None
+) -> DataFrame:
+    """The rows of the files that fit ``table``, as if one file held them all in its types.
 
+    Names may vary in case and spacing, and extra columns are dropped. An optional column is there
+    if any file has it, and null for the others. A column stored in another type is converted, and
+    a value that does not fit fails the job. A second header line of tickers is skipped. ``symbol``
+    names the series of a file that has no such column. With ``dates``, only those are read.
 
-def stored_types(
-    spark: SparkSession, path: str, file_format: str = "parquet"
-) -> list[tuple[str, str]]:
-    """Each column's name and type as a Parquet footer states them, or as all CSV rows suggest."""
-    return _reader(spark, file_format).option("inferSchema", True).load(path).dtypes
+    In a file without a ``seq`` column, rows arrived in the order of their ``file_id`` and
+    ``line_no``. If they lack those too, it is the order of their files' paths, in which 9 comes
+    before 10, and then of their place in the file.
+    """
+    scans: dict[object, list[Layout]] = {}
+    for layout in census.layouts:
+        if not layout.defect(expecting(table, symbol)):
+            # Parquet files that differ only in order or in extra columns can share a scan.
+            needed = tuple(_needed(layout, table).values())
+            kind = needed if census.file_format == "parquet" else layout
+            scans.setdefault(kind, []).append(layout)
+    if not scans:
+        return small_frame(census.spark, [], table.schema)
+    parts = (_conformed(census, layouts, table, symbol, dates) for layouts in scans.values())
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if "_file" in rows.columns:
+        rows = _ranked_by_file(rows, census)
+    return nullify_non_finite(rows.select(*(name for name in table.types if name in rows.columns)))
+
+
+def expecting(table: Table, symbol: str | None) -> Table:
+    """``table``, whose files need no symbol column if a ``symbol`` is given for them."""
+    if symbol is None:
+        return table
+    return dataclasses.replace(table, optional=(*table.optional, "symbol"))
+
+
+def stored_types(census: FileCensus) -> list[tuple[str, str]]:
+    """Every name and type that a Parquet footer states, or that the rows of CSV files suggest."""
+    return list(dict.fromkeys(c for layout in census.typed_layouts for c in layout.columns))
 
 
 def read_stream(
@@ -114,38 +134,52 @@ def read_stream(
     return nullify_non_finite(reader.parquet(path))
 
 
-def check_format(file_format: str) -> str:
-    """``file_format``, if it is supported."""
-    if file_format not in FORMATS:
-        raise ValueError(f"format must be one of {', '.join(FORMATS)}, not {file_format!r}")
-    return file_format
-
-
-def _reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    if check_format(file_format) == "parquet":
-        return spark.read.format("parquet")
-    return spark.read.format("csv").options(**_CSV_OPTIONS, multiLine=file_format == "csv")
+def _needed(layout: Layout, table: Table) -> dict[str, StoredColumn]:
+    return layout.named([*table.types, "file_id", "line_no"])
 
 
-def _raw(field: StructField) -> Column:
-    return F.col(f"`{field.name}`")
+def _conformed(
+    census: FileCensus,
+    layouts: list[Layout],
+    table: Table,
+    symbol: str | None,
+    dates: Dates | None,
+) -> DataFrame:
+    """One scan in the declared types. With ``_file``, its ``seq`` counts within that file only."""
+    found = _needed(layouts[0], table)
+    raw = {name: F.col(f"_{place}") for place, name in enumerate(found)}
+    bucketed = _bucketed_scan(census, found)
+    rows = census.scan(layouts, list(found.values())) if bucketed is None else bucketed
+    if census.file_format != "parquet" and found.keys() >= {"date", *OHLCV}:
+        rows = rows.where(~_names_ticker(*(raw[name] for name in ("date", *OHLCV))))
+    if dates is not None:
+        rows = rows.where(stored_within(raw["date"], found["date"].data_type, *dates))
+
+    columns = {
+        name: converted(raw[name], found[name].data_type, wanted, name)
+        for name, wanted in table.types.items()
+        if name in found
+    }
+    if symbol is not None:
+        columns.setdefault("symbol", F.lit(symbol))
+    if "seq" in table.types and "seq" not in found:
+        if found.keys() >= {"file_id", "line_no"}:
+            columns["seq"] = line_order(raw["file_id"], raw["line_no"])
+        else:
+            columns["seq"] = _place_in_file(census.file_format)
+            # A bucketed table holds each series in one file, whose rank would add nothing.
+            if bucketed is None and sum(layout.file_count for layout in census.layouts) > 1:
+                columns["_file"] = F.regexp_replace("_metadata.file_path", _SCHEME, "")
+    return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _converted(field: StructField, wanted: DataType) -> Column:
-    """A stored column in its declared type: ``100.0`` is whole, and an offset moves no date."""
-    value = _raw(field)
-    if field.dataType == wanted:
-        return value
-    text = value.cast("string")
-    if isinstance(wanted, IntegralType):
-        plain = F.when(~text.contains("."), text.try_cast("bigint"))
-        number = text.try_cast("decimal(38,18)")
-        value = F.coalesce(plain, F.when(number == F.floor(number), number.try_cast("bigint")))
-    elif standard_name(field.name) == "date":
-        value = text.try_cast("date")
-    complaint = F.concat(F.lit(f"malformed {field.name}: "), text)
-    malformed = F.when(~text.rlike(_NO_VALUE), F.raise_error(complaint))
-    return F.coalesce(value.try_cast(wanted), malformed)
+def _bucketed_scan(census: FileCensus, found: Mapping[str, StoredColumn]) -> DataFrame | None:
+    if census.file_format != "parquet" or len(census.layouts) > 1:
+        return None
+    declared = ", ".join(f"`{name}` {kind}" for name, kind in census.layouts[0].columns)
+    rows = read_bucketed(census.spark, census.path, declared)
+    places = (F.col(f"`{c.stored_name}`").alias(f"_{n}") for n, c in enumerate(found.values()))
+    return None if rows is None else rows.select(*places)
 
 
 def _names_ticker(date: Column, first: Column, *others: Column) -> Column:
@@ -154,24 +188,23 @@ def _names_ticker(date: Column, first: Column, *others: Column) -> Column:
     return holds((F.coalesce(date, F.lit("")) == "") & repeats & first.try_cast("double").isNull())
 
 
-def _numbered(rows: DataFrame, file_format: str) -> DataFrame:
-    """Add ``seq``: the file's rank in the high bits, and a rising position in it below them."""
+def _place_in_file(file_format: str) -> Column:
+    if file_format == "parquet":
+        return F.col("_metadata.row_index")
+    # A split has more bytes than rows, and only a file's last split shares its task.
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
+
+
+def _ranked_by_file(rows: DataFrame, census: FileCensus) -> DataFrame:
+    """Put the rank of each row's ``_file``, from 1, into the high bits of its ``seq``."""
 
     def by_number(path: str) -> list[str | int]:
         return [int(part) if n % 2 else part for n, part in enumerate(re.split(r"(\d+)", path))]
 
-    if file_format == "parquet":
-        position = F.col("_metadata.row_index")
-    else:
-        # A split has more bytes than rows, and only a file's last split shares its task.
-        position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
-    paths = sorted(sorted(re.sub(_SCHEME, "", path) for path in rows.inputFiles()), key=by_number)
-    if len(paths) < 2:
-        return rows.withColumn("seq", position)
-    # This is no larger than the listing that Spark already holds to plan the scan.
-    listing = small_frame(rows.sparkSession, enumerate(paths), "_rank long, _file string")
-    ranks = F.broadcast(listing)
-    file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
-    ranked = rows.withColumns({"seq": position, "_file": file}).join(ranks, "_file", "left")
-    rank = F.coalesce("_rank", F.raise_error(F.concat(F.lit("unlisted file "), "_file")))
+    paths = sorted(re.sub(_SCHEME, "", path) for path in census.listing.inputFiles())
+    ranks = enumerate(sorted(paths, key=by_number), start=1)
+    listing = small_frame(rows.sparkSession, ranks, "_rank long, _file string")
+    ranked = lookup_join(rows, listing, "_file", "left", spread_by=["seq"])
+    unlisted = F.raise_error(F.concat(F.lit("unlisted file "), "_file"))
+    rank = F.coalesce("_rank", F.when(F.isnull("_file"), 0), unlisted)
     return ranked.withColumn("seq", rank * (1 << 40) + F.col("seq"))

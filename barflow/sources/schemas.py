@@ -33,6 +33,11 @@ class Table:
         """The columns without which the table is unusable."""
         return [name for name in self.schema.names if name not in self.optional]
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each column, as SQL names it."""
+        return {field.name: field.dataType.simpleString() for field in self.schema}
+
     def path(self, data_dir: str) -> str:
         """Where a data folder keeps this table, as one Parquet file or a folder of them."""
         return f"{data_dir}/{self.name}.parquet"
@@ -70,6 +75,12 @@ PROVIDER_BARS = Table(
     optional=("seq", "adj_close", "fetched_at"),
 )
 
+ARCHIVED_BARS = Table(
+    "archived_bars",
+    _struct(seq=LongType(), symbol=StringType(), date=DateType(), **_OHLCV, adj_close=DoubleType()),
+    optional=("seq", "symbol", "adj_close"),
+)
+
 PROVIDER_FILES = Table(
     "provider_files",
     _struct(

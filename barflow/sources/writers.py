@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from barflow.columns import SYMBOL
-from barflow.sources.readers import check_format, read_files
+from barflow.sources.buckets import save_bucketed
+from barflow.sources.formats import check_format
+from barflow.sources.readers import read_files
 
 _CSV_OPTIONS = {
     "header": True,
@@ -21,22 +23,31 @@ def write_table(
     """Overwrite the table at ``path`` with ``rows``."""
     writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.partitionBy(*partition_by)
-    if check_format(file_format) != "parquet":
+    if check_format(file_format) == "parquet":
+        writer.parquet(path)
+    else:
         writer.options(**_CSV_OPTIONS).csv(path)
-        return read_files(rows.sparkSession, path, rows.schema, file_format).select(*rows.columns)
-    writer.parquet(path)
-    return read_like(rows, path)
+    return read_like(rows, path, file_format)
 
 
 def write_series(
-    bars: DataFrame, path: str, file_format: str = "parquet", keys: Sequence[str] = SYMBOL
+    bars: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    keys: Sequence[str] = SYMBOL,
+    buckets: int = 0,
 ) -> DataFrame:
     """Overwrite a bar table, with every series in date order.
 
     Rows that come out of a per-series window are already partitioned and sorted this way, so
-    each series lands in one file at no extra cost.
+    each series lands in one file at no extra cost. A Parquet table written in ``buckets`` also
+    spares :func:`~barflow.sources.readers.read_table`'s users their shuffle by series.
     """
-    return write_table(bars.sortWithinPartitions(*keys, "date"), path, file_format)
+    if not buckets or file_format != "parquet":
+        return write_table(bars.sortWithinPartitions(*keys, "date"), path, file_format)
+    writer = writer_for(bars.repartition(buckets, *keys))
+    save_bucketed(bars.sparkSession, writer, path, keys, buckets)
+    return read_like(bars, path)
 
 
 def writer_for(rows: DataFrame) -> DataFrameWriter:
@@ -45,6 +56,8 @@ def writer_for(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
 
 
-def read_like(rows: DataFrame, path: str) -> DataFrame:
-    """The Parquet table at ``path``, with the columns and types of ``rows``."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def read_like(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """The table at ``path``, with the columns and types of ``rows``."""
+    if file_format == "parquet":
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_files(rows.sparkSession, path, rows.schema, file_format).select(*rows.columns)

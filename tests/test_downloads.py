@@ -66,7 +66,7 @@ def test_reports_show_the_columns_as_stored(spark, tmp_path, out):
     labeled.withColumns(odd).write.parquet(source)
 
     validate_labeled(spark, source, AS_OF, output_dir=out)
-    types = dict(spark.read.parquet(f"{out}/{COLUMNS_TABLE}").collect())
+    types = dict(row[:2] for row in spark.read.parquet(f"{out}/{COLUMNS_TABLE}").collect())
     assert [types.get(name) for name in (*odd, "seq")] == ["double", "double", "string", None]
     profile = dataset_profile(spark, str(tmp_path)).where("column_name = 'volume'").first()
     assert (profile.data_type, profile.max_value) == ("double", 122)

@@ -8,6 +8,8 @@ from barflow.operators import quality
 from barflow.operators.feature_audit import add_row_index, leakage_verdicts, warmup_audit
 from barflow.operators.features import add_features
 from barflow.operators.labels import label_bars
+from barflow.operators.schema_census import schema_report
+from barflow.sources.census import FileCensus
 from barflow.sources.workspace import small_frame
 from tests.frames import BARS, bars_of, column, deliveries_of, jan, zigzag
 
@@ -66,12 +68,14 @@ def test_date_order_is_skipped_without_a_stored_order(spark):
     assert report.return_std is None
 
 
-def test_ends_sorting_and_schema(spark):
+def test_ends_sorting_and_schema(spark, out):
     bars = bars_of(spark, zigzag(5)).repartition(3)
     assert column(quality.first_bars(bars, 2), "date", "place") == [jan(2), jan(3)]
     assert column(quality.last_bars(bars, 2), "date", "place") == [jan(8), jan(5)]
     assert [row.close for row in quality.sort_bars(bars).collect()] == zigzag(5)
-    assert quality.schema_report(spark, bars.dtypes).collect()[-1] == ("volume", "bigint")
+    bars.write.parquet(out)
+    report = schema_report(FileCensus(spark, out))
+    assert sorted(row[:2] for row in report.collect()) == sorted(bars.dtypes)
 
 
 def test_a_spot_check_says_how_many_rows_it_saw(spark):
