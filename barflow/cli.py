@@ -10,14 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.jobs.archive import inspect_archive, load_archive
 from barflow.jobs.daily import run_daily
-from barflow.jobs.features import refresh_features
+from barflow.jobs.features import audit_features, refresh_features
 from barflow.jobs.refresh import refresh_bars
+from barflow.jobs.release import publish_release, release_changes, release_log
 from barflow.jobs.validation import validate_labeled
 from barflow.operators.conform import tracked_symbols
 from barflow.plans.catalog import named_queries
 from barflow.session import build_session
-from barflow.sources.readers import FORMATS, read_table
+from barflow.sources.formats import FORMATS
+from barflow.sources.readers import read_table
 from barflow.sources.schemas import INSTRUMENTS
 from barflow.spec import FeatureSpec
 
@@ -26,6 +29,12 @@ _JOBS = {
     "validate": validate_labeled,
     "features": refresh_features,
     "daily": run_daily,
+    "audit": audit_features,
+    "release": publish_release,
+    "releases": release_log,
+    "release-changes": release_changes,
+    "load-archive": load_archive,
+    "inspect-archive": inspect_archive,
 }
 
 
@@ -51,10 +60,13 @@ _OPTIONS = {
     "symbol": {"help": "the name of the series, for a file without a symbol column"},
     "spec": {"type": _read_spec, "metavar": "FILE", "help": "a feature config in JSON"},
     "run_id": {"help": "repeat it on a restart to skip the stages that had finished"},
+    "strict": {"action": "store_true", "help": "fail on an unusable file instead of listing it"},
+    "buckets": {"type": int, "help": "the files to deal the symbols over; 0 for a plain table"},
     "every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "the most files in one batch; by default all"},
     "year": {"type": int, "help": "the year whose quarters are the folds"},
     "as_of": _day("the day to treat as today"),
+    "since": _day("the day of the earlier release"),
     "start": _day("the first day"),
     "end": _day("the day after the last"),
     "split": _day("the first day after the training period"),

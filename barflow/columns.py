@@ -7,5 +7,6 @@ PREDICTION_KEY = ("model_id", "symbol", "date")
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
 BAR_VALUES = (*OHLCV, "adj_close")
-LABELS = ("daily_return", "next_day_return", "target")
+LOOKAHEAD = ("next_day_return", "target")
+LABELS = ("daily_return", *LOOKAHEAD)
 LABELED_VALUES = (*OHLCV, *LABELS)

@@ -31,6 +31,18 @@ def is_close(value: Column, expected: Column, rtol: float, atol: float) -> Colum
     return holds(F.abs(value - expected) <= atol + rtol * F.abs(expected))
 
 
+def departs(value: Column, standard: Column, data_type: str, tolerance: float = 1e-9) -> Column:
+    """Whether just one of two values is missing, or they differ by more than rounding explains.
+
+    The ``tolerance`` is for floating point only, and is relative to a ``standard`` beyond 1.
+    """
+    if data_type not in ("float", "double"):
+        return ~value.eqNullSafe(standard)
+    value, standard = finite(value), finite(standard)
+    apart = F.abs(value - standard) > tolerance * F.greatest(F.abs(standard), F.lit(1.0))
+    return F.coalesce(apart, value.isNull() != standard.isNull())
+
+
 def exceeds(numerator: Column, denominator: Column, limit: Fraction) -> Column:
     """Whether a fraction of whole numbers lies above ``limit``, free of floating-point error."""
     return numerator * limit.denominator > denominator * limit.numerator

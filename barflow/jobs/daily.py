@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from barflow.jobs.validation import REPORT_TABLE, validate_labeled
 from barflow.operators.conform import Symbols
 from barflow.operators.downloads import line_order, parse_downloads, rejected_downloads
 from barflow.sources import files
-from barflow.sources.writers import write_table
+from barflow.sources.staging import staged
+from barflow.sources.writers import read_like, write_table
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 log = logging.getLogger(__name__)
@@ -30,15 +32,16 @@ def run_daily(
     source_format: str = "parquet",
     output_format: str = "parquet",
     run_id: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Go from delivered bars to the feature matrix, and return the matrix as stored.
 
-    Each stage overwrites its tables from the stored result of the one before, so a stopped run
-    is simply started again. Give both attempts the same ``run_id`` to skip the stages that had
-    finished. An empty input raises ``ValueError`` and leaves the earlier tables as they were.
+    Each stage works from the stored result of the one before, and the outputs of all three replace
+    the earlier ones together at the end. So a stopped run has changed nothing and is simply
+    started again. Give both attempts the same ``run_id`` to skip the stages that had finished. An
+    empty input raises ``ValueError``. For ``buckets`` see :func:`~barflow.jobs.refresh.store_bars`.
     """
     as_of = as_of or dt.date.today()
-    labeled, report = f"{output_dir}/{LABELED_TABLE}", f"{output_dir}/{REPORT_TABLE}"
 
     def stage(table: str, run: Callable[[], DataFrame], may_skip: bool) -> bool:
         # The mark lies inside the table, so it goes away whenever the table is overwritten.
@@ -51,17 +54,15 @@ def run_daily(
             files.write_text(spark, mark, "")
         return False
 
-    def refresh() -> DataFrame:
-        return refresh_bars(spark, source, output_dir, symbols, as_of, source_format, output_format)
-
-    def validate() -> DataFrame:
-        return validate_labeled(spark, labeled, as_of, output_format, output_dir)
-
-    skipped = stage(labeled, refresh, may_skip=run_id is not None)
-    stage(report, validate, may_skip=skipped)
-    matrix = refresh_features(spark, labeled, output_dir, spec, output_format, output_format)
+    with staged(spark, output_dir, run_id) as folder:
+        labeled, formats = f"{folder}/{LABELED_TABLE}", (source_format, output_format)
+        refresh = partial(refresh_bars, spark, source, folder, symbols, as_of, *formats, buckets)
+        validate = partial(validate_labeled, spark, labeled, as_of, output_format, folder)
+        skipped = stage(labeled, refresh, may_skip=run_id is not None)
+        stage(f"{folder}/{REPORT_TABLE}", validate, may_skip=skipped)
+        matrix = refresh_features(spark, labeled, folder, spec, output_format, output_format)
     log.info("the feature matrix for %s is in %s/%s", as_of, output_dir, MATRIX_TABLE)
-    return matrix
+    return read_like(matrix, f"{output_dir}/{MATRIX_TABLE}", output_format)
 
 
 def run_on_downloads(
@@ -78,8 +79,10 @@ def run_on_downloads(
     """
     order = line_order(F.col("file_id"), F.col("line_no"))
     lines = parse_downloads(downloads).withColumn("seq", order)
-    labeled = store_bars(lines, output_dir, carry=["file_id"])
-    write_table(rejected_downloads(downloads), f"{output_dir}/{QUARANTINE_TABLE}")
-    source = f"{output_dir}/{LABELED_TABLE}"
-    validate_labeled(downloads.sparkSession, source, as_of, output_dir=output_dir)
-    return write_features(labeled, output_dir, spec, carry=["file_id"])
+    with staged(downloads.sparkSession, output_dir) as folder:
+        labeled = store_bars(lines, folder, carry=["file_id"])
+        write_table(rejected_downloads(downloads), f"{folder}/{QUARANTINE_TABLE}")
+        source = f"{folder}/{LABELED_TABLE}"
+        validate_labeled(downloads.sparkSession, source, as_of, output_dir=folder)
+        matrix = write_features(labeled, folder, spec, carry=["file_id"])
+    return read_like(matrix, f"{output_dir}/{MATRIX_TABLE}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY, LABELED_VALUES
-from barflow.operators import feature_configs
+from barflow.operators import causality, feature_configs
 from barflow.operators.cleaning import clean_bars, dedupe_dates
 from barflow.operators.drift import drift_baseline
 from barflow.operators.feature_audit import add_row_index, first_value_indexes, is_complete
@@ -29,8 +29,9 @@ from barflow.sources import files
 from barflow.sources.monthly import replace_dates, write_by_month
 from barflow.sources.readers import read_table
 from barflow.sources.schemas import LABELED_BARS, TRADES
+from barflow.sources.staging import staged
 from barflow.sources.workspace import pinned
-from barflow.sources.writers import write_series, write_table
+from barflow.sources.writers import read_like, write_series, write_table
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
 MATRIX_TABLE, BASELINE_TABLE = "feature_matrix", "drift_baseline"
@@ -38,6 +39,7 @@ NAMES_FILE, CONFIG_FILE = "feature_names.txt", "feature_config.json"
 MANIFEST_FILE = "feature_manifest.jsonl"
 INPUTS_TABLE, LATEST_TABLE = "model_inputs", "latest_features"
 MANIFEST_TABLE, REJECTED_CONFIGS_TABLE = "feature_manifest", "rejected_configs"
+CAUSALITY_TABLE = "causality_audit"
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +76,7 @@ def write_features(
     output_format: str = "parquet",
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Overwrite the matrix of complete rows, its ordered feature names and the config behind it.
+    """Replace the matrix of complete rows, its ordered feature names and its config together.
 
     The warm-up audit and the row counts are observed during the write, at no further pass.
     ``carry`` names further columns of ``labeled`` to keep.
@@ -87,10 +89,11 @@ def write_features(
         *first_value_indexes(spec),
     )
     matrix = drop_incomplete(featured.select(*BAR_KEY, *carry, *LABELED_VALUES, *spec.names))
-    stored = write_series(matrix, f"{output_dir}/{MATRIX_TABLE}", output_format)
-    _describe_features(labeled.sparkSession, output_dir, spec)
+    with staged(labeled.sparkSession, output_dir) as folder:
+        write_series(matrix, f"{folder}/{MATRIX_TABLE}", output_format)
+        _describe_features(labeled.sparkSession, folder, spec)
     _log_audit(audit, spec)
-    return stored
+    return read_like(matrix, f"{output_dir}/{MATRIX_TABLE}", output_format)
 
 
 def write_model_inputs(
@@ -136,6 +139,37 @@ def publish_drift_baseline(
     return write_table(baseline, f"{output_dir}/{BASELINE_TABLE}")
 
 
+def audit_features(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    source_format: str = "parquet",
+    symbol: str | None = None,
+) -> DataFrame:
+    """Test that no feature of a config uses later rows, next to three controls that do."""
+
+    def with_controls(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return causality.add_leaky_controls(add_features(bars, spec, keys), keys)
+
+    labeled = read_table(spark, source, LABELED_BARS, source_format, symbol)
+    return publish_causality_audit(labeled, output_dir, with_controls)
+
+
+def publish_causality_audit(
+    labeled: DataFrame,
+    output_dir: str,
+    compute: causality.Computation = add_features,
+    cuts: causality.Cuts = causality.period_ends(),
+) -> DataFrame:
+    """Store the audit of any feature computation. Leaks are logged, and stop nothing."""
+    report = causality.causality_audit(labeled, compute, cuts)
+    stored = write_table(report, f"{output_dir}/{CAUSALITY_TABLE}")
+    for feature, series in stored.where("verdict = 'leaks'").groupBy("feature").count().collect():
+        log.warning("%s uses later rows in %d series", feature, series)
+    return stored
+
+
 def publish_manifest(configs: DataFrame, output_dir: str) -> DataFrame:
     """Set the invalid saved configs aside with a reason, and store the manifest of the others."""
     write_table(feature_configs.rejected_configs(configs), f"{output_dir}/{REJECTED_CONFIGS_TABLE}")

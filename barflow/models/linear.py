@@ -87,25 +87,47 @@ def fit_logistic_grid(
     Each minimizes the mean log loss plus ``penalty / 2`` times the sum of squared weights, on
     features standardized within its subset. ``rows`` is read several times; store it first.
     """
-    names = list(subsets)
+    places = {"all": {name: place for place, name in enumerate(features)}}
+    models = fit_logistic_sets(rows, F.array(*features), places, label, subsets, penalties)
+    return {(subset, penalty): model for (_, subset, penalty), model in models.items()}
+
+
+def fit_logistic_sets(
+    rows: DataFrame,
+    values: Column,
+    feature_sets: Mapping[Hashable, Mapping[str, int]],
+    label: Column,
+    subsets: Mapping[Hashable, Column],
+    penalties: Sequence[float],
+) -> dict[tuple[Hashable, Hashable, float], LinearModel]:
+    """:func:`fit_logistic_grid` for several feature sets, keyed by set, subset and penalty.
+
+    A set gives the place of each of its features in the list ``values``.
+    """
+    set_names, subset_names = list(feature_sets), list(subsets)
     table = rows.select(
-        F.array(*features).alias("values"),
+        values.alias("values"),
         label.cast("double").alias("label"),
         F.array(*subsets.values()).alias("member"),
     )
-    moments = _moments(table)
-    scaling = {index: (means, scales) for index, (_, means, scales) in moments.items()}
-    ridges = {
-        (index, penalty): count * penalty * np.array([0.0] + [1.0] * len(features))
-        for index, (count, _, _) in moments.items()
-        for penalty in penalties
-    }
-    solved = minimize(lambda trials: _summed_terms(table, scaling, trials), ridges)
+    moments, designs, ridges = _moments(table), {}, {}
+    for number, features in enumerate(feature_sets.values()):
+        places = list(features.values())
+        penalized = np.array([0.0] + [1.0] * len(places))
+        for subset, (count, means, scales) in moments.items():
+            designs[number, subset] = places, means[places], scales[places]
+            for penalty in penalties:
+                ridges[number, subset, penalty] = count * penalty * penalized
+    solved = minimize(lambda trials: _summed_terms(table, designs, trials), ridges)
     return {
-        (names[index], penalty): LinearModel(
-            features, *scaling[index], fitted[1:], float(fitted[0]), moments[index][0]
+        (set_names[number], subset_names[subset], penalty): LinearModel(
+            list(feature_sets[set_names[number]]),
+            *designs[number, subset][1:],
+            weights=fitted[1:],
+            intercept=float(fitted[0]),
+            train_rows=moments[subset][0],
         )
-        for (index, penalty), fitted in sorted(solved.items())
+        for (number, subset, penalty), fitted in sorted(solved.items())
     }
 
 
@@ -132,9 +154,12 @@ def _moments(table: DataFrame) -> dict[int, tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _summed_terms(
-    table: DataFrame, scaling: Mapping[int, tuple[np.ndarray, np.ndarray]], trials: Coefficients
+    table: DataFrame, designs: Mapping[tuple[int, int], tuple], trials: Coefficients
 ) -> Coefficients:
-    """One pass: every task sums the terms of all models, and Spark adds up the tasks."""
+    """One pass: every task sums the terms of all models, and Spark adds up the tasks.
+
+    ``designs`` has the places, means and scales of the features, by feature set and subset.
+    """
     models = list(trials)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,11 +169,12 @@ def _summed_terms(
                 batch[name].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
                 for name in ("values", "member")
             )
-            for subset in {subset for subset, _ in models}:
-                design = design_matrix(values[member[:, subset]], *scaling[subset])
-                labels = batch["label"].to_numpy()[member[:, subset]]
+            for key in {model[:2] for model in models}:
+                (places, means, scales), own = designs[key], member[:, key[1]]
+                design = design_matrix(values[own][:, places], means, scales)
+                labels = batch["label"].to_numpy()[own]
                 for number, model in enumerate(models):
-                    if model[0] == subset:
+                    if model[:2] == key:
                         terms = loss_terms(design, labels, trials[model])
                         totals[number] = totals.get(number, 0) + terms
         if totals:

@@ -51,21 +51,27 @@ def planned_features(manifest: DataFrame) -> dict[int, list[Feature]]:
     return planned
 
 
+def add_feature_values(labeled: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Add ``values``, a list of the features. Chunks keep the plan small if they are many."""
+    rows = labeled.withColumn("values", F.array().cast("array<double>"))
+    for chunk in batched(enumerate(features), _FEATURES_PER_CHUNK):
+        columns = {f"_feature_{slot}": feature for slot, feature in chunk}
+        rows = compute_features(rows, columns, by_date(rows))
+        rows = rows.withColumn("values", F.concat("values", F.array(*columns))).drop(*columns)
+    return rows
+
+
 def features_by_config(labeled: DataFrame, planned: Mapping[int, Sequence[Feature]]) -> DataFrame:
     """Every config's feature values in long form, on the rows that are complete for that config.
 
     All configs share one shuffle and one sort of the bars, and a feature that several ask for is
-    computed once. Features are computed in chunks, so there may be any number of them.
+    computed once.
     """
     askers: dict[tuple[Feature, ...], list[int]] = {}
     for config_id, features in planned.items():
         askers.setdefault(tuple(features), []).append(config_id)
     slot_of = {feature: slot for slot, feature in enumerate(dict.fromkeys(chain(*askers)))}
-    rows = labeled.withColumn("values", F.array().cast("array<double>"))
-    for chunk in batched(slot_of, _FEATURES_PER_CHUNK):
-        columns = {f"_feature_{slot_of[feature]}": feature for feature in chunk}
-        rows = compute_features(rows, columns, by_date(rows))
-        rows = rows.withColumn("values", F.concat("values", F.array(*columns))).drop(*columns)
+    rows = add_feature_values(labeled, list(slot_of))
 
     wishes = constant(
         [{"ids": ids, "slots": [slot_of[f] for f in features]} for features, ids in askers.items()],

@@ -1,7 +1,7 @@
 """Backward-looking model inputs on bars that have a ``daily_return``.
 
 A row's features depend only on that row and earlier ones of its series. Any set of features is
-computed in one window pass: one shuffle and one sort.
+computed with one shuffle, and with one sort unless it has long windows.
 """
 
 import datetime as dt
@@ -22,7 +22,8 @@ from barflow.functions.rolling import (
     rolling_std,
 )
 from barflow.operators.labels import add_daily_return
-from barflow.operators.long_series import TASK_ROWS, over_long_series
+from barflow.operators.long_series import BLOCK, TASK_ROWS, over_long_series
+from barflow.operators.long_windows import SLIDING_ROWS, Rolling, add_rolling
 from barflow.spec import DEFAULT_SPEC, Feature, FeatureSpec
 
 # The window statistic behind each kind of feature, and how the row's own value is set against it.
@@ -42,21 +43,32 @@ _PER_BAR = {
 
 
 def compute_features(
-    bars: DataFrame, features: Mapping[str, Feature], window: WindowSpec
+    bars: DataFrame,
+    features: Mapping[str, Feature],
+    window: WindowSpec,
+    partition: Sequence[str] = SYMBOL,
 ) -> DataFrame:
-    """Add each feature under its key. Features that share a window statistic compute it once."""
-    statistics: dict[str, Column] = {}
+    """Add each feature under its key. Features that share a window statistic compute it once.
+
+    ``partition`` names the columns that ``window`` is partitioned by.
+    """
+    sliding: dict[str, Column] = {}
+    merged: dict[str, Rolling] = {}
     values: dict[str, Column] = {}
     for name, feature in features.items():
         if feature.kind in _PER_BAR:
             values[name] = _PER_BAR[feature.kind]()
             continue
         statistic, compare = _WINDOWED[feature.kind]
-        shared = f"_{statistic.__name__}_{feature.input_column}_{feature.parameter}"
-        if shared not in statistics:
-            statistics[shared] = statistic(feature.input_column, feature.parameter, window)
-        values[name] = compare(feature.input_column, shared) if compare else F.col(shared)
-    return bars.withColumns(statistics).withColumns(values).drop(*statistics)
+        column, rows = feature.input_column, feature.parameter
+        shared = f"_{statistic.__name__}_{column}_{rows}"
+        if statistic is not lagged and rows > SLIDING_ROWS:
+            merged[shared] = Rolling(column, rows, spread=statistic is rolling_std)
+        elif shared not in sliding:
+            sliding[shared] = statistic(column, rows, window)
+        values[name] = compare(column, shared) if compare else F.col(shared)
+    statistics = add_rolling(bars, merged, window, partition).withColumns(sliding)
+    return statistics.withColumns(values).drop(*sliding, *merged)
 
 
 def add_features(
@@ -77,7 +89,8 @@ def add_features_in_blocks(
     by_name = {feature.name: feature for feature in spec.features}
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return compute_features(rows, by_name, window)
+        partition = [*keys, BLOCK] if BLOCK in rows.columns else keys
+        return compute_features(rows, by_name, window, partition)
 
     return over_long_series(bars, keys, order, compute, spec.warmup, task_rows=task_rows)
 
@@ -199,4 +212,4 @@ def latest_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
 
 def _add(bars: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
     by_name = {feature.name: feature for feature in features}
-    return compute_features(bars, by_name, by_date(bars, keys))
+    return compute_features(bars, by_name, by_date(bars, keys), keys)

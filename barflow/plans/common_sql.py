@@ -39,6 +39,8 @@ FROM (SELECT {finite(*PRICES, "adj_close")} FROM provider_bars)
 
 LABELED = f"SELECT {finite(*PRICES, 'daily_return', 'next_day_return')} FROM labeled_bars"
 
+LATEST_LABELED = f"{LABELED} QUALIFY seq = max(seq) OVER (PARTITION BY symbol, date)"
+
 TRADES = f"SELECT DISTINCT {finite('price')} FROM trades"
 
 IS_TRACKED = "symbol IN (SELECT symbol FROM instruments WHERE tracked)"
@@ -89,16 +91,16 @@ def with_labels(bars: str) -> str:
     """
 
 
-def with_features(bars: str) -> str:
+def with_features(bars: str, series: str = BY_DATE) -> str:
     """``bars`` with the 22 default features."""
     lags = (1, 2, 3, 5, 10)
-    columns = [f"lag(daily_return, {k}) OVER ({BY_DATE}) AS return_lag_{k}" for k in lags]
+    columns = [f"lag(daily_return, {k}) OVER ({series}) AS return_lag_{k}" for k in lags]
     for n in (5, 10, 20):
-        price, volume = full_window("avg", "close", n), full_window("avg", "volume", n)
+        price, volume = (full_window("avg", name, n, series) for name in ("close", "volume"))
         columns += [
             f"{price} AS ma_{n}",
             f"close / nullif({price}, 0) - 1 AS price_to_ma_{n}",
-            f"{full_window('stddev_samp', 'daily_return', n)} AS volatility_{n}",
+            f"{full_window('stddev_samp', 'daily_return', n, series)} AS volatility_{n}",
             f"{volume} AS volume_ma_{n}",
             f"volume / nullif({volume}, 0) AS volume_ratio_{n}",
         ]

@@ -1,16 +1,20 @@
 """Queries that derive, audit and publish model inputs."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.columns import BAR_KEY
+from barflow.columns import BAR_KEY, LABELED_VALUES
 from barflow.functions.bars import dated_within
 from barflow.jobs import features as jobs
 from barflow.jobs.daily import run_daily, run_on_downloads
+from barflow.jobs.release import publish_release, release_changes
 from barflow.operators import feature_audit, features, point_in_time, trades
+from barflow.operators.causality import hashed_days
+from barflow.operators.cleaning import dedupe_dates
 from barflow.operators.conform import tracked_symbols
 from barflow.plans.defaults import AS_OF, BACKFILL_START, FIRST_LOAD_END
 from barflow.sources.readers import load, load_all
@@ -23,6 +27,7 @@ from barflow.sources.schemas import (
     TRADES,
 )
 from barflow.sources.workspace import output_folder
+from barflow.spec import LONG_HORIZON_SPEC
 
 
 def daily_run(
@@ -34,6 +39,21 @@ def daily_run(
     return run_daily(spark, source, output_folder(spark, output_dir), tracked, as_of)
 
 
+def dataset_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: dt.date = AS_OF,
+    since: dt.date = FIRST_LOAD_END,
+) -> DataFrame:
+    """Publish two releases of the daily run, and show what the later does to the training data."""
+    tracked = tracked_symbols(load(spark, data_dir, INSTRUMENTS))
+    output_dir = output_folder(spark, output_dir)
+    for day in (since, as_of):
+        publish_release(spark, PROVIDER_BARS.path(data_dir), output_dir, tracked, day)
+    return release_changes(spark, output_dir, as_of, since)
+
+
 def files_to_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: dt.date = AS_OF
 ) -> DataFrame:
@@ -104,6 +124,30 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _added_by(features.add_price_features, load(spark, data_dir, LABELED_BARS))
 
 
+def long_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar's 50 and 200-bar trend, its volatility over up to a year, and its yearly volume."""
+    add = partial(features.add_features, spec=LONG_HORIZON_SPEC)
+    return _added_by(add, dedupe_dates(load(spark, data_dir, LABELED_BARS)))
+
+
+def causality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether cutting a history at any quarter's end changes a feature, or a leaky control."""
+    return jobs.audit_features(spark, LABELED_BARS.path(data_dir), output_folder(spark, output_dir))
+
+
+def label_leak_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which columns of the feature matrix are known on their own day, tested at three days each."""
+
+    def every_column(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+        stored = {f"stored_{name}": F.col(name) for name in LABELED_VALUES}
+        return features.add_features(bars.withColumns(stored), keys=keys)
+
+    labeled, output_dir = load(spark, data_dir, LABELED_BARS), output_folder(spark, output_dir)
+    return jobs.publish_causality_audit(labeled, output_dir, every_column, hashed_days(3))
+
+
 def warmup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feature of each series stays empty until it has enough history."""
     return feature_audit.warmup_audit(features.add_features(load(spark, data_dir, LABELED_BARS)))

@@ -1,12 +1,14 @@
 """The queries of :mod:`barflow.plans.features` in DuckDB's SQL."""
 
-from barflow.columns import LABELED_VALUES
+from barflow.columns import LABELED_VALUES, LOOKAHEAD
 from barflow.plans.bars_sql import BARS_FROM_TRADES, DAILY_REFRESH, PROVIDER_FILE_INGEST
 from barflow.plans.common_sql import (
     BY_DATE,
     DELIVERIES,
     FEATURE_NAMES,
+    IS_TRACKED,
     LABELED,
+    LATEST_LABELED,
     TODAY,
     TRADES,
     cleaned,
@@ -25,6 +27,34 @@ _WINDOWS = (5, 10, 20)
 
 DAILY_RUN = matrix(DAILY_REFRESH)
 
+
+def _released(day: str) -> str:
+    as_of = f"DATE '{day}'"
+    wanted = f"{IS_TRACKED} AND date >= {as_of} - 730 AND date < {as_of} AND fetched_at < {as_of}"
+    return matrix(with_labels(cleaned(wanted)))
+
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN n.{name} <> o.{name} THEN '{name}' END"
+    if name in ("volume", "target")
+    else f"CASE WHEN abs(n.{name} - o.{name}) > 1e-9 * greatest(1, abs(o.{name})) THEN '{name}' END"
+    for name in (*LABELED_VALUES, *DEFAULT_SPEC.names)
+)
+
+DATASET_RELEASE = f"""
+SELECT symbol, date,
+    CASE WHEN old_target IS NULL THEN 'added' WHEN new_target IS NULL THEN 'removed'
+        WHEN old_target <> new_target THEN 'relabeled' WHEN names <> '' THEN 'revised'
+        ELSE 'unchanged' END AS change,
+    CASE WHEN change NOT IN ('added', 'removed') THEN names END AS changed_columns,
+    old_target, new_target
+FROM (
+    SELECT symbol, date, concat_ws(',', {_DIFFERING}) AS names,
+        o.target AS old_target, n.target AS new_target
+    FROM ({_released("2024-12-01")}) o FULL JOIN ({_released("2025-01-01")}) n USING (symbol, date)
+)
+"""
+
 _LINES = "SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS seq FROM parsed"
 
 FILES_TO_FEATURES = f"""
@@ -69,6 +99,75 @@ SELECT symbol, date, {each("volume_ma_{0}, volume_ratio_{0}", _WINDOWS)} FROM ({
 
 PRICE_FEATURES = f"SELECT symbol, date, high_low_spread, close_position_in_range FROM ({_FEATURED})"
 
+_LONG_MEANS = [f"{full_window('avg', 'close', n)} AS ma_{n}" for n in (50, 200)]
+_LONG_SPREADS = [
+    f"{full_window('stddev_samp', 'daily_return', n)} AS volatility_{n}" for n in (63, 126, 252)
+]
+
+LONG_HORIZON_FEATURES = f"""
+SELECT symbol, date,
+    {each("ma_{0}, close / nullif(ma_{0}, 0) - 1 AS price_to_ma_{0}", (50, 200))},
+    volatility_63, volatility_126, volatility_252,
+    volume_ma_252, volume / nullif(volume_ma_252, 0) AS volume_ratio_252
+FROM (
+    SELECT *, {", ".join(_LONG_MEANS + _LONG_SPREADS)},
+        {full_window("avg", "volume", 252)} AS volume_ma_252
+    FROM ({LATEST_LABELED})
+)
+"""
+
+_BY_HISTORY = "PARTITION BY symbol, cut ORDER BY date"
+
+
+def _audit(cuts: str, further: dict[str, str]) -> str:
+    """Compare the default and ``further`` features on the ``cuts`` of ``bars`` and on all of it."""
+    names = [*DEFAULT_SPEC.names, *further]
+    return f"""
+    WITH bars AS (
+        SELECT *, date = max(date) OVER (PARTITION BY symbol) AS is_last FROM ({LATEST_LABELED})
+    ), histories AS (
+        SELECT * REPLACE ({each("CASE WHEN date < cut THEN {0} END AS {0}", LOOKAHEAD)})
+        FROM bars JOIN ({cuts}) USING (symbol) WHERE date <= cut
+        UNION ALL BY NAME
+        SELECT * FROM bars
+    ), computed AS (
+        SELECT symbol, date, cut, {FEATURE_NAMES},
+            {", ".join(f"CAST({formula} AS DOUBLE) AS {name}" for name, formula in further.items())}
+        FROM ({with_features("FROM histories", _BY_HISTORY)})
+    ), cells AS (
+        FROM computed UNPIVOT INCLUDE NULLS (cell FOR feature IN ({", ".join(names)}))
+    ), pairs AS (
+        SELECT symbol, feature, date, part.cut, part.cut IS NOT NULL AND coalesce(
+            abs(part.cell - whole.cell) > 1e-9 * greatest(1, abs(whole.cell)),
+            (part.cell IS NULL) <> (whole.cell IS NULL)
+        ) AS differs
+        FROM (FROM cells WHERE cut IS NULL) whole
+        LEFT JOIN (FROM cells WHERE cut IS NOT NULL) part USING (symbol, feature, date)
+    )
+    SELECT symbol, feature, count(DISTINCT cut) AS cuts, count(cut) AS compared,
+        count(*) FILTER (differs) AS changed, min(date) FILTER (differs) AS first_changed,
+        CASE WHEN cuts = 0 THEN 'untested' WHEN changed > 0 THEN 'leaks' ELSE 'passes' END
+            AS verdict
+    FROM pairs GROUP BY symbol, feature
+    """
+
+
+CAUSALITY_AUDIT = _audit(
+    """SELECT symbol, max(date) AS cut FROM bars
+    GROUP BY symbol, date_trunc('quarter', date) HAVING NOT bool_or(is_last)""",
+    {
+        "next_return": f"lead(daily_return) OVER ({_BY_HISTORY})",
+        "centered_ma_5": f"lead(ma_5, 2) OVER ({_BY_HISTORY})",
+        "series_max_close": "max(close) OVER (PARTITION BY symbol, cut)",
+    },
+)
+
+LABEL_LEAK_AUDIT = _audit(
+    """SELECT symbol, date AS cut FROM bars WHERE NOT is_last
+    QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY md5(symbol || '/' || date)) <= 3""",
+    {f"stored_{name}": name for name in LABELED_VALUES},
+)
+
 WARMUP_AUDIT = rf"""
 WITH numbered AS (
     SELECT symbol, row_number() OVER ({BY_DATE}) AS place, {FEATURE_NAMES} FROM ({_FEATURED})

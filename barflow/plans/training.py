@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.jobs import training
+from barflow.jobs.experiments import run_experiments
 from barflow.models import direction
 from barflow.models.linear import fit_logistic
 from barflow.operators.folds import assign_folds, quarterly_folds
 from barflow.plans.defaults import MID_YEAR, REVIEW_YEAR
-from barflow.sources.readers import load
-from barflow.sources.schemas import LABELED_BARS
+from barflow.sources.readers import load, load_all
+from barflow.sources.schemas import FEATURE_CONFIGS, LABELED_BARS
 from barflow.sources.workspace import output_folder, pinned
 from barflow.sources.writers import write_table
 from barflow.spec import DEFAULT_SPEC
@@ -64,6 +65,14 @@ def model_tuning(spark: SparkSession, data_dir: str, year: int = REVIEW_YEAR) ->
     return direction.tune_penalty(rows, DEFAULT_SPEC.names, quarterly_folds(year))
 
 
+def feature_set_experiments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REVIEW_YEAR
+) -> DataFrame:
+    """Test every saved feature config walk-forward on the same rows, and keep the best."""
+    tables = load_all(spark, data_dir, LABELED_BARS, FEATURE_CONFIGS)
+    return run_experiments(*tables, output_folder(spark, output_dir), quarterly_folds(year))
+
+
 def feature_importance(spark: SparkSession, data_dir: str, split: dt.date = MID_YEAR) -> DataFrame:
     """Which inputs the linear model relies on when it predicts unseen days."""
     rows = pinned(direction.examples(load(spark, data_dir, LABELED_BARS)))

@@ -158,3 +158,5 @@ def _checked_sizes(group: SizedGroup, sizes: Any) -> tuple[int, ...]:
 
 
 DEFAULT_SPEC = FeatureSpec()
+# A quarter, half a year and a year of trading days, and the two classic trend lines.
+LONG_HORIZON_SPEC = FeatureSpec((), (50, 200), (63, 126, 252), (252,), range_features=False)

@@ -13,6 +13,7 @@ from barflow import FeatureSpec, cli
 from barflow.jobs import daily, features, governance, ingest, refresh, serving
 from barflow.jobs.validation import validate_labeled
 from barflow.operators.conform import tracked_symbols
+from barflow.operators.predictions import scored_predictions
 from barflow.plans import bars_sql, evaluation_sql, features_sql
 from barflow.plans.defaults import AS_OF
 from barflow.sources.readers import load, load_all
@@ -69,10 +70,11 @@ def test_a_stopped_daily_run_resumes_through_csv(spark, market_dir, out, monkeyp
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(daily, "validate_labeled", fail)
         run()
-    labeled_files = files_in(f"{out}/labeled_bars")
+    labeled_files = [path.name for path in files_in(out) if path.parent.name == "labeled_bars"]
+    assert labeled_files and not Path(out, "labeled_bars").exists()
 
     assert_same_rows(run(), run_sql(features_sql.DAILY_RUN, market_dir))
-    assert files_in(f"{out}/labeled_bars") == labeled_files
+    assert [path.name for path in files_in(f"{out}/labeled_bars")] == labeled_files
     assert files_in(f"{out}/validation_report")
 
 
@@ -155,6 +157,28 @@ def test_pending_predictions_settle_on_a_later_run(spark, market_dir, out):
     assert_same_rows(final, run_sql(evaluation_sql.PREDICTION_OUTCOMES, market_dir))
 
 
+def test_a_bar_with_millions_of_predictions_is_scored_by_its_first(spark):
+    bar = F.lit("A").alias("symbol"), F.lit(jan(2)).alias("date")
+    log = spark.range(3_000_000).select(
+        *bar,
+        F.col("id").alias("prediction_id"),
+        F.expr("id % 2 AS model_id"),
+        F.expr("1 / (id + 1) AS probability"),
+        F.lit(None).alias("predicted_at"),
+    )
+    labeled = spark.range(1).select(*bar, F.col("id").alias("seq"), F.lit(1).alias("target"))
+    assert column(scored_predictions(log, labeled), "probability", "model_id") == [1.0, 0.5]
+
+
+def test_a_bar_stored_again_without_its_label_is_pending_in_the_snapshot(spark, market_dir, out):
+    log, labeled = load_all(spark, market_dir, PREDICTIONS, LABELED_BARS)
+    others = load_all(spark, market_dir, MODELS, INSTRUMENTS)
+    withdrawn = labeled.withColumns({"seq": F.col("seq") + 10**9, "target": F.lit(None)})
+    snapshot = serving.publish_snapshot(log, labeled.union(withdrawn), *others, out, AS_OF)
+    recent, pending = snapshot.agg(F.sum("recent_rows"), F.sum("pending")).first()
+    assert recent == 0 < pending
+
+
 def test_scorecard_replaces_only_its_months(spark, market_dir, out):
     predictions, labeled = load_all(spark, market_dir, PREDICTIONS, LABELED_BARS)
     serving.publish_scorecard(predictions.where("date < '2024-06-15'"), labeled, out)

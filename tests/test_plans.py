@@ -29,9 +29,10 @@ SHUFFLES = {
     "filled_cells": 2,
     "label_restatements": 2,
     "scan_bars": 2,
-    "rolling_evaluation": 3,
-    "degradation_alarms": 3,
-    "champion_history": 4,
+    "long_horizon_features": 2,
+    "rolling_evaluation": 4,
+    "degradation_alarms": 4,
+    "champion_history": 5,
 }
 
 
@@ -70,7 +71,7 @@ def test_the_tape_is_shuffled_once_with_a_salt_and_then_only_its_partial_bars(sp
 def test_a_contest_reads_the_log_and_the_labels_once(at_scale, data_dir):
     plan = plan_of(named_queries()["champion_challenger"](at_scale, data_dir))
     assert [plan.count(f"ReadSchema: struct<{key}") for key in ("prediction_id", "seq")] == [1, 1]
-    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("Exchange hashpartitioning") == 4
 
 
 def test_all_features_share_one_window_operator(spark, data_dir):
@@ -92,3 +93,10 @@ def test_sketches_read_only_their_columns(spark, data_dir):
 @pytest.mark.parametrize("name", ["series_preview", "weakest_symbols"])
 def test_top_rows_are_cut_before_the_shuffle(spark, data_dir, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(named_queries()[name](spark, data_dir)))
+
+
+@pytest.mark.parametrize("name", ["rolling_evaluation", "threshold_sweep", "weakest_symbols"])
+def test_predictions_shrink_to_one_for_each_model_and_bar_before_any_shuffle(spark, data_dir, name):
+    plan = plan_of(named_queries()[name](spark, data_dir))
+    assert re.search(r"keys=\[model_id#\d+L, symbol#\d+, date#\d+\], functions=\[partial_min", plan)
+    assert "collect_" not in plan
