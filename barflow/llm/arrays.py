@@ -21,6 +21,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each value, counting distinct ones from 0, and the value of each number."""
+    encoded = pc.dictionary_encode(values)
+    return np.asarray(encoded.indices).astype(np.int64), encoded.dictionary
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -1,11 +1,12 @@
 """Run batch functions over the texts of a DataFrame, and keep results on shared storage."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from barflow.sources.workspace import output_folder
 # Texts reach a batch function in portions of this size, so that its arrays stay in the CPU cache.
 BATCH_BYTES = 1 << 19
 _ROW_BYTES = 64
+_HEATS_PER_TASK = 256
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -38,6 +40,20 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return balanced_slices(byte_lengths(texts) + _ROW_BYTES, limit)
 
 
+def text_portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition, batched anew with about ``limit`` bytes of text each."""
+    waiting, size = [], 0
+    for batch in batches:
+        for rows in text_slices(batch["text"], min(limit, BATCH_BYTES)):
+            waiting.append(batch[rows])
+            size += waiting[-1].nbytes
+            if size >= limit:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def annotate(
     docs: DataFrame,
     function: Callable[..., Sequence],
@@ -110,6 +126,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, spread_by: str
+) -> DataFrame:
+    """The first ``limit`` rows of each key with their ``rank``, however many rows a key has.
+
+    Spark trims groups before a shuffle only for small limits. Here each key's rows compete in heats
+    by the hash of ``spread_by``, and no task ranks the winners of more than a few heats.
+    """
+    heats = shuffle_partitions(rows)
+    while True:
+        heat = Window.partitionBy(*keys, F.pmod(F.xxhash64(spread_by), heats)).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= limit)
+        if heats == 1:
+            return rows
+        heats = math.ceil(heats / _HEATS_PER_TASK)
+
+
 def sum_of_lists(column: str, width: int) -> Column:
     """An aggregate that adds up lists of ``width`` numbers, element by element."""
     return F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(width))})").alias(column)

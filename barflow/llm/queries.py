@@ -14,6 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.llm.collocations import mine_collocations, top_collocations
 from barflow.llm.decontamination import find_leaks
 from barflow.llm.frames import stored
 from barflow.llm.language import fit_language_model, identify_language
@@ -21,6 +22,7 @@ from barflow.llm.mixing import mix_sources, source_rates
 from barflow.llm.near_duplicates import near_duplicate_classes
 from barflow.llm.neighbors import build_index, nearest_neighbors
 from barflow.llm.passages import remove_passages, repeated_passages
+from barflow.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, plan_cascade, screen_documents
 from barflow.llm.secrets import SHAPE_KINDS, find_secrets, span_list
 from barflow.llm.tokens import count_tokens
 from barflow.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -29,6 +31,7 @@ from barflow.sources.workspace import broadcast_if_small, output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -131,5 +134,19 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir, "documents")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's basic counts, and whether it passes the two base rules and all rules."""
+    docs = read_table(spark, data_dir, "documents")
+    screened = screen_documents(docs, plan_cascade(docs, measures=BASE_COUNTS), BASE_COUNTS)
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+    return screened.select("doc_id", *BASE_COUNTS, base_failed.alias("base_failed"), "kept")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold

@@ -17,6 +17,8 @@ QUERIES = [
     corpus_pipeline.run,
     queries.near_duplicates,
     queries.passage_dedup,
+    queries.collocations,
+    queries.quality_verdicts,
     queries.archive_round_trip,
     queries.benchmark_leaks,
     queries.language_predictions,
@@ -41,7 +43,7 @@ def no_rows(data_dir, tmp_path_factory):
 def result(spark, data_dir, no_rows):
     """A query's result. On tables this small most work is planning, so several run at a time."""
     with ThreadPoolExecutor(5) as pool:
-        cases = [(q, data_dir) for q in QUERIES[1:]] + [(q, no_rows) for q in QUERIES]
+        cases = [(q, data_dir) for q in QUERIES] + [(q, no_rows) for q in QUERIES]
         runs = {case: pool.submit(lambda q, at: q(spark, at).toArrow(), *case) for case in cases}
         yield lambda query, folder=data_dir: runs[query, folder].result()
 
@@ -54,11 +56,10 @@ def joined(rows: pa.Table, data_dir, table):
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(result, no_rows, query):
     assert result(query, no_rows).num_rows == 0
-    usual = queries.source_mix if query is corpus_pipeline.run else query
-    assert result(query, no_rows).column_names == result(usual).column_names
+    assert result(query, no_rows).column_names == result(query).column_names
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.archive_round_trip])
+@pytest.mark.parametrize("query", [q for q in QUERIES if hasattr(queries_sql, q.__name__.upper())])
 def test_query_matches_its_statement(result, data_dir, query):
     assert_same_rows(result(query), run_sql(getattr(queries_sql, query.__name__.upper()), data_dir))
 
@@ -76,6 +77,22 @@ def test_toxicity_of_held_out_documents(result, data_dir):
     assert 2 * (rows.toxic & rows.predicted).sum() / (rows.toxic + rows.predicted).sum() > 0.8
 
 
+def test_the_quality_rules_agree_with_the_labels(result, data_dir):
+    rows = joined(result(queries.quality_verdicts), data_dir, "labels")
+    assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99
+    assert rows.kept[rows.quality == 0].mean() < 0.01
+
+
+def test_the_pipeline_mixes_only_documents_that_no_stage_rejects(result):
+    mix = result(corpus_pipeline.run).to_pandas()
+    leaks = result(queries.benchmark_leaks).to_pandas()
+    classes = result(queries.near_duplicates).to_pandas()
+    clean = set(classes.doc_id[classes.kept]) - set(leaks.doc_id[leaks.contaminated])
+    assert set(mix.doc_id) <= clean and len(mix) == pytest.approx(len(clean), rel=0.1)
+    assert list(mix.columns) == result(queries.source_mix).column_names
+    assert not mix.text.str.contains("AKIA[A-Z0-9]{12}").any()
+
+
 def test_leaks_are_the_documents_that_hold_an_item(result, data_dir):
     plain = r"trim(regexp_replace(lower(text), '[^\pL\pN]+', ' ', 'g')) AS plain"
     holders = f"""
