@@ -29,7 +29,7 @@ from barflow.llm.frames import (
     text_portions,
     valid_text,
 )
-from barflow.llm.stripes import REST, Pieces, PrefixFilter, filter_places
+from barflow.llm.stripes import BUNDLE_COLUMNS, REST, Pieces, PrefixFilter, filter_places
 from barflow.operators.joins import salted_join
 
 UNKNOWN_LANGUAGE = "und"
@@ -38,7 +38,6 @@ UNKNOWN_LANGUAGE = "und"
 _PORTION_BYTES = 12 << 20
 _SHARDS_PER_PARTITION = 8
 _FILTER_BYTES_PER_PHRASE = 8
-_STRIPES = "lang string, prefix string, shard int, stripe map<string,int>"
 
 
 @dataclass(frozen=True)
@@ -126,21 +125,25 @@ def phrase_stripes(docs: DataFrame, rule: PhraseRule = PhraseRule()) -> DataFram
 
 def _merged_stripes(texts: DataFrame, prefixes: PrefixFilter, rule: PhraseRule) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(prefixes.bits)
-    outline = replace(prefixes, bits=None)
+    outline, partitions = replace(prefixes, bits=None), shuffle_partitions(texts)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple | None]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         wanted = replace(outline, bits=shared.value)
-        return (Pieces(batch).stripes(wanted) for batch in text_portions(batches, _PORTION_BYTES))
+        for portion in text_portions(batches, _PORTION_BYTES):
+            if stripes := Pieces(portion).stripes(wanted):
+                yield stripes.bundles(partitions)
 
     # Whole stripes are shuffled, and all that follows stays in their partition.
-    key = ["lang", "prefix", "shard"]
-    arrived = map_batches(texts, count, _STRIPES).repartition(*key)
-    entries = arrived.select(*key, F.explode("stripe").alias("word", "count"))
+    key = ["partition", "lang", "prefix"]
+    arrived = map_batches(texts, count, BUNDLE_COLUMNS).repartitionById(partitions, "partition")
+    unpacked = F.inline(F.arrays_zip("places", F.split("words", " "), "counts"))
+    entries = arrived.select("partition", "lang", "prefixes", unpacked.alias("at", "word", "count"))
+    entries = entries.withColumn("prefix", F.col("prefixes")[F.col("at")])
     summed = entries.groupBy(*key, "word").agg(F.sum("count").alias("count"))
     named = F.when(F.col("count") >= rule.min_count, F.col("word")).otherwise(REST)
     folded = summed.groupBy(*key, named.alias("word")).agg(F.sum("count").alias("count"))
     stripe = F.map_from_entries(F.collect_list(F.struct("word", "count")))
-    merged = stored(folded.groupBy(*key).agg(stripe.alias("stripe")).drop("shard"))
+    merged = stored(folded.groupBy(*key).agg(stripe.alias("stripe")).drop("partition"))
     shared.unpersist()
     return merged
 

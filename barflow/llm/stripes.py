@@ -3,17 +3,32 @@
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barflow.llm.arrays import bounds_of, numbered, owners, scramble, spaced_bytes
+from barflow.llm.arrays import (
+    bounds_of,
+    list_array,
+    numbered,
+    owners,
+    ranges,
+    scramble,
+    spaced_bytes,
+)
 from barflow.llm.words import spaced_words
 
 # The entry for all occurrences of a prefix that no frequent phrase can extend.
 REST = ""
+# Each of the ``words``, which are joined by spaces, has the place of its prefix and its count.
+BUNDLE_COLUMNS = (
+    "partition int, lang string, prefixes array<string>, places array<tinyint>, words string, "
+    "counts array<int>"
+)
 
+_STRIPES_PER_BUNDLE = 128
 _BREAKS = b".,;:!?\n\v\f\r"
 _NORMALIZED = bytes.maketrans(
     b"\t" + _BREAKS + string.ascii_uppercase.encode(),
@@ -54,6 +69,41 @@ def filter_places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarra
     return (hashes >> 18 & words - 1).view(np.int64), masks
 
 
+class Stripes(NamedTuple):
+    """Some stripes: a map from next word to count for each ``lang`` and ``prefix``.
+
+    ``route`` is a hash of the prefix, and of the part if its stripe is split.
+    """
+
+    lang: pa.Array
+    prefix: pa.Array
+    route: np.ndarray
+    counters: pa.MapArray
+
+    def bundles(self, partitions: int) -> tuple:
+        """The ``BUNDLE_COLUMNS``: a few stripes of one language and partition in each row.
+
+        Most stripes have only a word or two, and would be mostly overhead as rows of their own.
+        """
+        partition = (self.route % partitions).view(np.int64)
+        groups = partition << 32 | numbered(self.lang)[0]
+        order = np.argsort(groups, kind="stable")
+        places = ranges(0, np.unique(groups, return_counts=True)[1]) % _STRIPES_PER_BUNDLE
+        bounds = np.append(np.flatnonzero(places == 0), len(order))
+        offsets = np.asarray(self.counters.offsets)
+        sizes = np.diff(offsets)[order]
+        entries, entry_bounds = ranges(offsets[order], sizes), bounds_of(sizes)[bounds]
+        words = pa.ListArray.from_arrays(entry_bounds, self.counters.keys.take(entries))
+        return (
+            partition[order[bounds[:-1]]],
+            self.lang.take(order[bounds[:-1]]),
+            pa.ListArray.from_arrays(bounds, self.prefix.take(order)),
+            list_array(np.repeat(places, sizes).astype(np.int8), entry_bounds),
+            pc.binary_join(words, " "),
+            pa.ListArray.from_arrays(entry_bounds, self.counters.items.take(entries)),
+        )
+
+
 class Pieces:
     """The words of a batch with ``text``, ``lang`` and ``lang_hash``, end to end.
 
@@ -99,8 +149,8 @@ class Pieces:
             fits[: len(fits) - offset + 1] &= self._joined[offset:]
         return fits
 
-    def stripes(self, prefixes: PrefixFilter) -> tuple | None:
-        """The ``lang``, ``prefix``, ``shard`` and ``stripe`` of each prefix that is admitted.
+    def stripes(self, prefixes: PrefixFilter) -> Stripes | None:
+        """The stripe of each prefix that is admitted, if any is.
 
         A stripe counts every occurrence of its prefix. A next word is named only if the phrase
         without its first word is admitted too, since the longer one is no more frequent than that.
@@ -126,8 +176,10 @@ class Pieces:
         shards = fractions * prefixes.shards_of(hashes[examples])[nodes] >> 32
         firsts = np.flatnonzero(np.diff(nodes << 32 | shards, prepend=-1))
         offsets = pa.array(np.append(firsts, len(entries)), pa.int32())
-        stripes = pa.MapArray.from_arrays(offsets, self.spellings.take(words), counts)
-        return *self._spelled(examples[nodes[firsts]], size), shards[firsts], stripes
+        counters = pa.MapArray.from_arrays(offsets, self.spellings.take(words), counts)
+        examples = examples[nodes[firsts]]
+        routes = hashes[examples] + shards[firsts].view(np.uint64)
+        return Stripes(*self._spelled(examples, size), routes, counters)
 
     def _spelled(self, places: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
         words = [self.spellings.take(self.ids[places + offset]) for offset in range(size)]

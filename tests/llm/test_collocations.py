@@ -85,8 +85,8 @@ def test_a_stripe_holds_the_extensions_and_the_total_of_its_prefix(spark):
 def test_a_wide_stripe_is_split_evenly_and_alike_in_every_task():
     def shards(words):
         batch = pa.record_batch({"text": [" ".join(words)], "lang": ["en"], "lang_hash": [1]})
-        *_, numbers, stripes = Pieces(batch).stripes(PrefixFilter(least_shards=10))
-        return {word: n for n, stripe in zip(numbers, stripes.to_pylist()) for word, _ in stripe}
+        *_, routes, stripes = Pieces(batch).stripes(PrefixFilter(least_shards=10))
+        return {word: n for n, stripe in zip(routes, stripes.to_pylist()) for word, _ in stripe}
 
     vocabulary = [f"w{n}" for n in range(5000)]
     assert max(Counter(shards(vocabulary).values()).values()) < 600
