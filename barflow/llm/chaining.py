@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,9 @@ import numpy as np
 from barflow.llm.arrays import equal_runs
 from barflow.llm.words import gram_hashes
 
+# The words that may be passed over on each side to reach the next agreement, the cheapest first.
+_SKIPS = sorted(product(range(5), repeat=2), key=lambda skips: (max(skips), -min(skips)))
+
 
 class Match(NamedTuple):
     """``count`` consecutive k-mers that agree, from these positions on."""
@@ -152,6 +155,42 @@ def align(
             parts += (low, worst), (worst, high)
 
 
+def extended(
+    passage: Passage, words: np.ndarray, source: np.ndarray, reach: int, min_identity: float
+) -> Passage:
+    """The passage with up to ``reach`` more words at each end, where edits leave no whole k-mer."""
+    start, end, source_start, source_end, edits, exact = passage
+    before = _continuations(words[:start][::-1][:reach], source[:source_start][::-1][:reach])
+    after = _continuations(words[end : end + reach], source[source_end : source_end + reach])
+    options = (
+        Passage(start - a, end + x, source_start - b, source_end + y, edits + c + z, exact)
+        for (a, b, c), (x, y, z) in product(before, after)
+    )
+    similar = (option for option in options if option.identity >= min_identity)
+    return max(similar, key=lambda option: (option.end - option.start, -option.edits))
+
+
+def _continuations(words: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """How far two sequences go on alike: the words of each, and the edits on the way.
+
+    Each step takes the nearest agreeing words. To count, a continuation needs one of those for
+    every two edits, which chance seldom gives it.
+    """
+    words, source = words.tolist(), source.tolist()
+    taken = source_taken = edits = agreed = 0
+    while True:
+        if 2 * agreed >= edits:
+            yield taken, source_taken, edits
+        for skip, source_skip in _SKIPS:
+            at, source_at = taken + skip, source_taken + source_skip
+            if at < len(words) and source_at < len(source) and words[at] == source[source_at]:
+                break
+        else:
+            return
+        taken, source_taken = at + 1, source_at + 1
+        edits, agreed = edits + max(skip, source_skip), agreed + 1
+
+
 def edit_distance(a: Sequence, b: Sequence) -> int:
     """The fewest insertions, deletions and substitutions that turn one sequence into the other."""
     row = list(range(len(b) + 1))

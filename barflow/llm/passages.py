@@ -1,19 +1,20 @@
 """Find and remove passages that documents repeat from earlier ones, word for word or with edits.
 
-Every k-mer of a text is a seed, since evenly spread edits leave a passage only a few of them. Each
-seed is joined to the first document that holds it, so a passage in a million documents makes a
-million comparisons and not their square. Where two seeds near each other point to the same source,
-an excerpt is chained and aligned against it.
+Every k-mer of a text is a seed, since evenly spread edits leave a passage only a few of them. Seeds
+are joined to their first and their previous holder (:mod:`barflow.llm.seed_join`), so a passage in
+a million documents makes two million comparisons and not their square. Where a few seeds near each
+other point to the same source, an excerpt is chained and aligned against it.
 
 A passage that is pieced together from shorter, older ones points to their holders instead of its
-own. So wherever shared seeds lie densely and no alignment explains them, every run of the minimum
-length is joined as well. With that no exact repeat of that length is missed. For edited repeats,
-those stretches are seeded again among themselves and aligned with the next holders of their seeds,
-until none is left.
+own. But then older text covers nearly all of it, in the source as in the copy. Such stretches are
+joined a second time among themselves, by seeds that span a whole passage and that no holder of a
+mere piece has: all its words, with which no exact repeat is missed, and the two k-mers at its ends,
+which survive edits in between.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import ranges, spaced_bytes
-from barflow.llm.chaining import KmerTable, Passage, align, chains
+from barflow.llm.arrays import ranges, scramble, spaced_bytes
+from barflow.llm.chaining import KmerTable, Passage, align, chains, extended
 from barflow.llm.frames import (
     annotate,
     in_batches,
@@ -34,13 +35,17 @@ from barflow.llm.frames import (
     text_slices,
     valid_text,
 )
+from barflow.llm.seed_join import Hits, Seeds, join_seeds
 from barflow.llm.words import Words, gram_hashes, spaced_words
-from barflow.operators.joins import lookup_join, salted_join
+from barflow.operators.joins import lookup_join
 from barflow.sources.workspace import broadcast_if_small
 
 _EXCERPTS_PER_GROUP = 128
-_PARTNER_GROWTH = 4
-_SEEDS = "doc_id long, seed long, position int"
+# Two of these differ by every number up to six, so the ends of a passage meet despite insertions.
+_END_SHIFTS = (0, 1, 4, 6)
+# A false hit costs nothing unless others of the same source fall next to it.
+_KMER_HASH_BITS = 32
+_STRETCHES = "doc_id long, source_id long, first int, last int"
 _PASSAGES = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int,"
     " exact array<struct<start int, end int>>"
@@ -53,7 +58,7 @@ class PassageRule:
 
     A passage has at least ``min_words``, agrees with its source in the share ``min_identity`` of
     them, and never differs for more than ``max_gap`` words in a row. It is chained from shared
-    k-mers of ``anchor_words``, and begins and ends with one.
+    k-mers of ``anchor_words``, and begins and ends with a word that agrees.
     """
 
     min_words: int = 50
@@ -72,9 +77,9 @@ class PassageRule:
         return self.min_words + self.max_gap
 
     @property
-    def min_source_words(self) -> int:
-        """The length of the shortest source, which a passage lengthens with every edit."""
-        return int(self.min_words * self.min_identity)
+    def lead_words(self) -> int:
+        """How many words of a passage the seeds from one source must cover to be followed."""
+        return min(3 * self.anchor_words, self.min_words)
 
     @property
     def min_seeds(self) -> int:
@@ -92,16 +97,16 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     document, and repeats within a document do not count.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    seeds = _first_holders(map_texts(texts, lambda b: _kmers(b, rule.anchor_words), _SEEDS))
-    seeds = stored(_dense(seeds, rule.min_source_words, rule))
-    ids = stored(seeds.select("doc_id").distinct())
-    texts = stored(texts.join(broadcast_if_small(ids), "doc_id").withColumn("text", valid_text()))
+    stretches = stored(_shared_stretches(texts, rule))
+    aligned = stored(_aligned(stretches.where("source_id IS NOT NULL"), texts, rule))
+    found = aligned.drop("exact")
 
-    hits = seeds.where("doc_id > source_id")
-    leads = stored(_stretches(hits, ["source_id"], 2 * rule.margin).where("last > first"))
-    aligned = stored(_aligned(leads, texts, rule))
-    found = _extended(aligned.drop("exact"), _unexplained(hits, aligned, texts, rule))
-    return _with_later_holders(found, seeds.drop("source_id"), texts, rule)
+    doubtful = _doubtful(stretches.where("source_id IS NULL"), aligned, texts, rule)
+    spans = found.selectExpr("doc_id AS owner", "start AS low", "end AS high")
+    known = F.expr(f"doc_id = owner AND low <= first AND last + {rule.anchor_words} <= high")
+    leads = stored(_long_range_leads(doubtful, rule).join(spans, known, "left_anti"))
+    further = _aligned(leads, doubtful.select("doc_id", "text"), rule).drop("exact")
+    return stored(_outermost(found.union(further)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -143,21 +148,16 @@ def _without_overlaps(passages: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id", "start").agg(F.max("end").alias("end"))
 
 
-def _extended(found: DataFrame, further: DataFrame) -> DataFrame:
-    """The passages ``found``, and those of ``further`` that lie within none of them."""
-    spans = found.selectExpr("doc_id AS owner", "start AS low", "end AS high")
-    within = F.expr("doc_id = owner AND low <= start AND end <= high")
-    return stored(found.unionByName(further.join(spans, within, "left_anti")).distinct())
-
-
-def _kmers(batch: pa.RecordBatch, size: int) -> tuple:
-    words = spaced_words(batch["text"])
-    return _seed_rows(batch, words, gram_hashes(words.hashes, size), words.gram_starts(size))
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal ones, that with the oldest source stays."""
+    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), *passages.columns)
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reach", F.zeroifnull(reach)).where("end > reach").drop("reach")
 
 
-def _seed_rows(batch: pa.RecordBatch, words: Words, kmers: np.ndarray, chosen: np.ndarray) -> tuple:
-    text = words.text_of(chosen)
-    return batch["doc_id"].take(text), kmers[chosen].view(np.int64), chosen - words.bounds[text]
+def _seeds(batch: pa.RecordBatch, words: Words, places: np.ndarray, hashes: np.ndarray) -> Seeds:
+    text = words.text_of(places)
+    return Seeds(np.asarray(batch["doc_id"])[text], places - words.bounds[text], hashes)
 
 
 def _word_ranges(words: Words, lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,98 +170,87 @@ def _word_ranges(words: Words, lists: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return text, start, end
 
 
-def _first_holders(seeds: DataFrame, with_position: bool = False) -> DataFrame:
-    """The seeds that several documents hold, with the smallest id as ``source_id``."""
-    details = [F.min_by("position", "doc_id").alias("source_position")] * with_position
-    ids = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    shared = seeds.groupBy("seed").agg(*ids, F.count("*").alias("holders"), *details)
-    shared = stored(shared.where("source_id < last_id").drop("last_id"))
-    sizes, sources = shared.select("seed", "holders"), shared.drop("holders")
-    return salted_join(seeds, sources, "seed", spread_by=["doc_id", "position"], sizes=sizes)
+def _shared_stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The leads to each source, and with no source the stretches that older text nearly covers.
 
+    The first text with an exact repeat is one or the other: if it is not the first holder of enough
+    seeds to be led to, older texts hold all the rest.
+    """
+    size, nearly_all = rule.anchor_words, rule.min_words - rule.lead_words + 1
 
-def _with_later_holders(
-    found: DataFrame, seeds: DataFrame, texts: DataFrame, rule: PassageRule
+    def kmers(batch: pa.RecordBatch) -> Seeds:
+        words = spaced_words(batch["text"])
+        places = words.gram_starts(size)
+        return _seeds(batch, words, places, gram_hashes(words.hashes, size)[places])
+
+    def summarize(hits: Hits) -> list[pa.Array]:
+        leads = _stretches(hits, rule.lead_words, rule)
+        covered = _stretches(hits._replace(source_ids=hits.doc_ids), nearly_all, rule)
+        doc_ids, source_ids, first, last = map(np.append, leads, covered)
+        return [doc_ids, pa.array(source_ids, mask=source_ids == doc_ids), first, last]
+
+    return join_seeds(texts, kmers, summarize, _STRETCHES, _KMER_HASH_BITS)
+
+
+def _stretches(hits: Hits, least: int, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The ``_STRETCHES`` in which a source's hits cover ``least`` words of a passage's length."""
+    order = np.lexsort((hits.positions, hits.source_ids, hits.doc_ids))
+    doc_ids, positions, source_ids = (column[order] for column in hits)
+    is_new = (doc_ids != np.roll(doc_ids, 1)) | (source_ids != np.roll(source_ids, 1))
+    places, size = (np.cumsum(is_new) << 32) + positions, rule.anchor_words
+    covered = np.cumsum(np.minimum(np.diff(places, prepend=0), size))
+    lasts = np.searchsorted(places, places + rule.min_words - size, "right") - 1
+    firsts = np.flatnonzero(covered[lasts] - covered + size >= least)
+    lasts = lasts[firsts]
+    opens = np.ones(len(firsts), bool)
+    opens[1:] = places[firsts[1:]] - places[lasts[:-1]] > 2 * rule.margin
+    firsts, lasts = firsts[opens], lasts[np.roll(opens, -1)]
+    return doc_ids[firsts], source_ids[firsts], positions[firsts], positions[lasts]
+
+
+def _doubtful(
+    covered: DataFrame, aligned: DataFrame, texts: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """Add the passages that the dense stretches outside ``found`` share with each other.
+    """The texts that have ``covered`` word ranges, with those and the ranges already aligned."""
+    slack = rule.lead_words - 1
+    start, end = F.col("first") - slack, F.col("last") + rule.anchor_words + slack
+    kinds = {
+        "covered": covered.select("doc_id", start.alias("start"), end.alias("end")),
+        "found": aligned.select("doc_id", "start", "end"),
+        "exact": aligned.select("doc_id", F.inline("exact")),
+    }
+    spans = reduce(DataFrame.union, (kinds[k].withColumn("kind", F.lit(k)) for k in kinds))
+    listed = spans.groupBy("doc_id").agg(
+        *(F.collect_list(F.when(spans.kind == k, F.struct("start", "end"))).alias(k) for k in kinds)
+    )
+    listed = broadcast_if_small(listed.where(F.size("covered") > 0), measured_by=spans)
+    return stored(texts.join(listed, "doc_id"))
 
-    Each pass aligns them with the first holders of their seeds, which then give those seeds up. Two
-    stretches that have not met keep all the seeds that they share. Every pass takes more holders
-    than the last, so the passes grow with the logarithm of a seed's holders.
-    """
-    partners, by_age = 1, Window.partitionBy("seed").orderBy("doc_id")
-    while True:
-        seeds = stored(_dense(seeds, rule.min_source_words, rule, found))
-        firsts = seeds.withColumn("rank", F.dense_rank().over(by_age)).where(f"rank <= {partners}")
-        firsts = firsts.groupBy("seed").agg(F.collect_set("doc_id").alias("sources"))
-        hits = salted_join(seeds, firsts, "seed", spread_by=["doc_id", "position"])
-        hits = stored(hits.where("doc_id > array_min(sources)"))
-        leads = _dense(hits, rule.min_words, rule, found)
-        leads = leads.withColumn("source_id", F.explode("sources")).where("doc_id > source_id")
-        leads = stored(_stretches(leads, ["source_id"], 2 * rule.margin))
-        if leads.isEmpty():
-            return found
-        found = _extended(found, _aligned(leads, texts, rule).drop("exact"))
-        seeds = hits.where("doc_id > array_max(sources)").drop("sources")
-        partners *= _PARTNER_GROWTH
-
-
-def _dense(
-    seeds: DataFrame, span: int, rule: PassageRule, found: DataFrame | None = None
-) -> DataFrame:
-    """The seeds that are many and close enough to be chained over ``span`` words.
 
-    Within the passages ``found``, only those stay that are near such a seed outside of them.
-    """
+def _long_range_leads(doubtful: DataFrame, rule: PassageRule) -> DataFrame:
+    size, reach = rule.anchor_words, rule.min_words - rule.anchor_words
+
+    def long_seeds(batch: pa.RecordBatch) -> Seeds:
+        words = spaced_words(batch["text"])
+        wanted = np.zeros(len(words.hashes), bool)
+
+        def mark(kind: str, value: bool) -> np.ndarray:
+            _, start, end = _word_ranges(words, batch[kind])
+            wanted[ranges(start, np.maximum(end - start - rule.min_words + 1, 0))] = value
+            return np.flatnonzero(wanted)
 
-    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_documents(batches):
-            ids, positions, ends = (np.asarray(batch[n]) for n in ("doc_id", "position", "end"))
-            origins = np.cumsum(np.append(False, ids[1:] != ids[:-1])) << 32
-            places, reach = origins + positions, np.maximum.accumulate(origins + ends)
-            rows = np.flatnonzero(ends == 0)
-            rows = rows[_chainable(places[rows], span, rule)]
-            places = places[rows]
-            outside = places[places + rule.anchor_words > reach[rows]]
-            low, high = np.searchsorted(outside, [places - rule.margin, places + rule.margin + 1])
-            yield batch.take(rows[low < high])
-
-    marked = seeds.withColumn("end", F.lit(0))
-    if found is not None:
-        spans = found.selectExpr("doc_id", "start AS position", "end")
-        marked = marked.unionByName(spans, allowMissingColumns=True)
-    ordered = marked.repartition("doc_id").sortWithinPartitions("doc_id", "position", F.desc("end"))
-    return ordered.mapInArrow(select, ordered.schema).drop("end")
-
-
-def _chainable(places: np.ndarray, span: int, rule: PassageRule) -> np.ndarray:
-    step = rule.max_gap + rule.anchor_words
-    firsts = np.flatnonzero(np.diff(places, prepend=-step - 1) > step)
-    counts = np.diff(firsts, append=len(places))
-    lengths = places[firsts + counts - 1] - places[firsts] + rule.anchor_words
-    return np.repeat((lengths >= span) & (counts >= rule.min_seeds), counts)
-
-
-def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in the order of ``doc_id``, batched anew so that no document is split."""
-    waiting = []
-    for batch in filter(len, batches):
-        ids = np.asarray(batch["doc_id"])
-        if last := int(np.searchsorted(ids, ids[-1])):
-            yield pa.concat_batches([*waiting, batch[:last]])
-            waiting = []
-        waiting.append(batch[last:])
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _stretches(hits: DataFrame, keys: list[str], max_step: int) -> DataFrame:
-    """The ``first`` and ``last`` position of each run of hits, within a document and ``keys``."""
-    order = Window.partitionBy("doc_id", *keys).orderBy("position")
-    opens = F.coalesce(F.col("position") - F.lag("position").over(order) > max_step, F.lit(True))
-    first = F.max(F.when(F.col("opens"), F.col("position"))).over(order)
-    runs = hits.withColumn("opens", opens).withColumn("first", first)
-    return runs.groupBy("doc_id", *keys, "first").agg(F.max("position").alias("last"))
+        mark("covered", True)
+        runs, open_runs = mark("exact", False), mark("found", False)
+        starts = np.repeat(open_runs, len(_END_SHIFTS))
+        ends = starts + reach + np.tile(_END_SHIFTS, len(open_runs))
+        fits = ends + size <= words.bounds[words.text_of(starts) + 1]
+        kmers = gram_hashes(words.hashes, size)
+        both_ends = scramble(kmers[starts[fits]]) + kmers[ends[fits]]
+        hashes = np.append(gram_hashes(words.hashes, rule.min_words)[runs], both_ends)
+        return _seeds(batch, words, np.append(runs, starts[fits]), hashes)
+
+    leads = join_seeds(doubtful, long_seeds, lambda hits: _stretches(hits, 1, rule), _STRETCHES)
+    return leads.withColumn("last", F.col("last") + reach)
 
 
 def _aligned(leads: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -279,7 +268,7 @@ def _aligned(leads: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame
     requests = broadcast_if_small(requests, measured_by=leads)
     schema = "source_id long, salt long, doc_id long, offset int, text string"
     excerpts = map_texts(texts.join(requests, "doc_id"), _excerpts, schema)
-    sources = texts.withColumnRenamed("doc_id", "source_id")
+    sources = texts.select(F.col("doc_id").alias("source_id"), valid_text())
     sources = sources.join(broadcast_if_small(groups), "source_id")
     salts = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("salt")
     # A source has no doc_id here, so it sorts before its excerpts.
@@ -303,17 +292,15 @@ def _excerpts(batch: pa.RecordBatch) -> tuple:
 
 
 def _compare(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[tuple]:
-    loaded = anchors = runs = None
+    anchors = runs = None
     for batch in (whole[rows] for whole in batches for rows in text_slices(whole["text"])):
         words = spaced_words(batch["text"])
         sequences = np.split(words.hashes, words.bounds[1:-1])
         keys = rows_of([batch.drop_columns("text")])
         for (source_id, doc_id, offset), sequence in zip(keys, sequences, strict=True):
             if doc_id is None:
-                loaded, anchors = source_id, KmerTable(sequence, rule.anchor_words)
+                anchors = KmerTable(sequence, rule.anchor_words)
                 runs = KmerTable(sequence, rule.min_words)
-            # A source without dense seeds can hold no passage, so its text is not sent.
-            if doc_id is None or source_id != loaded:
                 continue
             for start, end, *rest, exact in _passages(sequence, anchors, runs, rule):
                 exact = [(offset + a, offset + b) for a, b in exact if b - a >= rule.min_words]
@@ -326,12 +313,13 @@ def _passages(
     matches, ambiguous = anchors.matches(words)
     if sum(match.count for match in matches) < rule.min_seeds:
         return []
-    found = [
-        passage
+    whole = (
+        extended(passage, words, anchors.words, rule.max_gap, rule.min_identity)
         for chain in chains(matches, anchors.size, rule.gap_cost)
         for passage in align(chain, words, anchors, rule.max_gap, rule.min_identity)
-        if passage.end - passage.start >= rule.min_words
-    ]
+        if passage.end - passage.start + 2 * rule.max_gap >= rule.min_words
+    )
+    found = [passage for passage in whole if passage.end - passage.start >= rule.min_words]
     # In repetitive text short k-mers can pair up wrongly and hide a long exact run.
     if ambiguous and sum(match.count for match in matches) > rule.min_words - anchors.size:
         for match in runs.matches(words)[0]:

@@ -2,14 +2,21 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.llm import passages as passages_module
 from barflow.llm.chaining import Match, chains, edit_distance
 from barflow.llm.passages import remove_passages, repeated_passages
+from barflow.llm.seed_join import Seeds, earlier_holders, salted
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, edited, words
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 PASSAGE, FUZZY, MOSAIC = words(1, 50), words(2, 120), words(3, 60)
 REWORDED = edited(FUZZY, [10, 45, 46, 110])
 REWORDED[80:82], REWORDED[20:20] = [], ["inserted"]
@@ -123,3 +130,72 @@ def test_an_edited_passage_is_found_behind_older_holders_of_all_its_seeds(spark)
     texts |= {50: framed(50, MOSAIC), 51: framed(51, edited(MOSAIC, [30], "other"))}
     found = repeated_passages(docs_of(spark, texts)).where("doc_id >= 50")
     assert found.collect() == [(51, 50, 9, 69, 9, 69, 1)]
+
+
+def test_an_edited_passage_is_found_with_holders_of_its_pieces_before_and_between(spark):
+    pieces = [MOSAIC[:45], MOSAIC[15:]]
+    texts = {n: framed(n, pieces[n % 2]) for n in range(40)}
+    texts |= {20: framed(20, MOSAIC), 41: framed(41, [*MOSAIC[:30], "put", "in", *MOSAIC[30:]])}
+    assert repeated_passages(docs_of(spark, texts)).collect() == [(41, 20, 9, 71, 9, 69, 2)]
+
+
+def has_a_passage(copy, original):
+    """Whether any 50 words or more, between two that agree, are within 20% edits of the source."""
+    for start, source_start in product(range(len(copy) - 49), range(len(original) - 39)):
+        if copy[start] != original[source_start]:
+            continue
+        own, source = copy[start:], original[source_start:]
+        row = list(range(len(source) + 1))
+        for i, word in enumerate(own, 1):
+            above, row = row, [i]
+            for j, other in enumerate(source, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+                if word == other and i >= 50 and 5 * row[j] <= max(i, j):
+                    return True
+    return False
+
+
+def test_recall_against_exhaustive_alignment_with_edits_anywhere(spark):
+    cases, rng, texts, expected = [(50, 1), (50, 5), (55, 9), (60, 12)], random.Random(0), {}, set()
+    for n in range(400):
+        size, edits = cases[n % 4]
+        original, copy = words(3000 + n, size), words(3000 + n, size)
+        for at in sorted(rng.sample(range(size), edits), reverse=True):
+            copy[at : at + 1] = rng.choice([[f"new{n}"], [f"new{n}"], [], [copy[at], f"new{n}"]])
+        texts[n], texts[1000 + n] = framed(n, original), framed(1000 + n, copy)
+        if has_a_passage(copy, original):
+            expected.add((1000 + n, n))
+    found = {row[:2] for row in repeated_passages(docs_of(spark, texts)).collect()}
+    assert found <= expected
+    for case in range(4):
+        own = {pair for pair in expected if pair[1] % 4 == case}
+        assert len(own) > 40 and len(own & found) >= 0.95 * len(own)
+
+
+def test_comparisons_grow_in_step_with_the_number_of_templated_pages(spark, monkeypatch):
+    def comparisons(pages):
+        leads.clear()
+        texts = (words(1, 20) + words(100 + n, 15) + words(2, 20) for n in range(pages))
+        repeated_passages(docs_of(spark, enumerate(map(" ".join, texts))))
+        return sum(leads)
+
+    def counting(rows, *others, aligned=passages_module._aligned):
+        leads.append(rows.count())
+        return aligned(rows, *others)
+
+    leads = []
+    monkeypatch.setattr(passages_module, "_aligned", counting)
+    assert comparisons(400) <= 2.1 * comparisons(200) <= 2.1 * 4 * 200
+
+
+def test_a_hot_seed_is_spread_and_every_share_knows_the_first_holder():
+    hot, doc_ids = pd.Series([16], np.array([7], np.uint64)), np.arange(-5, 3995)
+    portions = [
+        salted(Seeds(ids, np.zeros(1000, int), np.full(1000, 7, np.uint64)), hot)
+        for ids in np.split(doc_ids, 4)
+    ]
+    seeds = Seeds(*map(np.concatenate, zip(*portions)))
+    assert np.unique(seeds.hashes, return_counts=True)[1].max() < 350
+    hits = earlier_holders(seeds)
+    assert hits.doc_ids[hits.source_ids == -5].tolist() == doc_ids[1:].tolist()
+    assert (hits.source_ids < hits.doc_ids).all() and len(hits.doc_ids) < 2 * len(doc_ids)
