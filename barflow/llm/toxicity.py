@@ -47,17 +47,17 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_labels: int = 40_000, max_terms: int = 100_000
+    docs: DataFrame, labels: DataFrame, *, max_labels: int = 40_000
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    At most ``max_labels`` labels are used, chosen by a hash of the id, and the learned lexicon
-    holds at most ``max_terms`` terms. Null ids and other labels are ignored, and an id labeled both
-    ways is toxic. Copies and near copies count about once. With examples of one class only, every
+    At most ``max_labels`` labels are used, chosen by a hash of the id. The lexicon keeps every term
+    that marks their toxic texts. Null ids and other labels are ignored, and an id labeled both ways
+    is toxic. Copies and near copies count about once. With examples of one class only, every
     score is that class; with none, it is 0.
     """
     examples = stored(_examples(docs, labels, max_labels))
-    *fold_lexicons, lexicon = _lexicons(examples, max_terms)
+    *fold_lexicons, lexicon = _lexicons(examples)
 
     def out_of_fold(texts: pa.Array, folds: pa.Array) -> list[pa.Array]:
         inputs = np.zeros((len(texts), len(FEATURES)))
@@ -111,7 +111,7 @@ def _families(texts: pa.Array) -> list[np.ndarray]:
     return [np.where(words.counts < _FAMILY_WORDS, whole, smallest).view(np.int64)]
 
 
-def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
+def _lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon learned without each fold, and last the one learned from all."""
     base_rate = examples.agg(F.avg("toxic")).first()[0] or 0.0
     counts = map_texts(examples, _term_counts, "term long, uses array<int>", _COUNTING_BYTES)
@@ -130,9 +130,8 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     table = (
         totals.select("term", weights.alias("weights"))
         .where(F.array_max("weights") >= _MIN_TERM_WEIGHT)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     terms = np.asarray(table["term"]).view(np.uint64)
     return [

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.llm.boosting import fit_isotonic, fit_trees
+from barflow.llm.boosting import _RIDGE, fit_isotonic, fit_trees
 from barflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from barflow.llm.toxicity_features import FEATURES, Lexicon, dense_features
 from barflow.sources.workspace import small_frame
@@ -93,3 +93,30 @@ def test_one_class_gives_a_constant_score(spark):
     docs = docs_of(spark, {1: "a b", 2: None})
     constant = fit_toxicity_model(docs, small_frame(spark, [(1, 1)], LABELS))
     assert {row.score for row in by_id(score_toxicity(docs, constant)).values()} == {1}
+
+
+def test_without_any_label_every_score_is_zero(spark):
+    docs = docs_of(spark, {n: text_of(n) for n in range(10)})
+    untrained = fit_toxicity_model(docs, small_frame(spark, [], LABELS))
+    assert {row[2:] for row in score_toxicity(docs, untrained).collect()} == {(0, 0)}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_split_is_the_one_that_exhaustive_search_finds(seed):
+    rng = np.random.default_rng(seed)
+    inputs = rng.integers(0, 12, (400, 4)).astype(float)
+    labels = (inputs @ rng.random(4) + rng.normal(0, 3, 400) > 11).astype(float)
+    model = fit_trees(inputs, labels, trees=1, depth=2, rate=1.0)
+    chance = 1 / (1 + np.exp(-model.prior))
+
+    def leaf(rows):
+        return (labels[rows] - chance).sum() / (rows.sum() * chance * (1 - chance) + _RIDGE)
+
+    def grown(rows, depth):
+        if not depth:
+            return rows * leaf(rows)
+        splits = [(rows & (x <= cut), rows & (x > cut)) for x in inputs.T for cut in range(12)]
+        best = max(splits, key=lambda two: sum(leaf(s) * (labels[s] - chance).sum() for s in two))
+        return sum(grown(side, depth - 1) for side in best)
+
+    assert model.margins(inputs) - model.prior == pytest.approx(grown(labels >= 0, 2))
