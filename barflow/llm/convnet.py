@@ -10,6 +10,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 WIDTHS = (1, 2, 3, 5)
+BATCH_SIZE = 64
 _SPAN = max(WIDTHS)
 _EMBEDDING = 8
 _CHUNK_BYTES = 8192
@@ -72,7 +73,7 @@ def train_convnet(
     *,
     filters_per_width: int,
     steps: int,
-    batch_size: int = 64,
+    batch_size: int = BATCH_SIZE,
     learning_rate: float = 0.02,
 ) -> ByteConvNet:
     """Fit a network with Adam and a learning rate that falls to zero. The seed is fixed."""

@@ -1,5 +1,6 @@
 """Identify languages with a byte-level convolutional network."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,14 +10,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.arrays import bounds_of, list_array, ranges, reduce_rows, spaced_bytes
-from barflow.llm.convnet import ByteConvNet, train_convnet
-from barflow.llm.frames import annotate, map_texts, spare_name, stored
+from barflow.llm.arrays import bounds_of, owners, ranges, reduce_rows, spaced_bytes
+from barflow.llm.convnet import BATCH_SIZE, ByteConvNet, train_convnet
+from barflow.llm.frames import annotate, map_texts, spare_name, stored, valid_text
 from barflow.sources.workspace import broadcast_if_small
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-_WINDOWS_PER_EXAMPLE = 8
+_LETTER = r"\pL"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,8 @@ def fit_language_model(
     """Learn the values of ``lang`` from ``text``.
 
     The network is fitted on a sample of at most ``max_documents``, drawn by a hash of the text and
-    shared evenly among the languages, with up to eight windows from all along each text. Rows
+    shared evenly among the languages. Every training step draws texts from it, and from each of
+    them any of its windows, so all of a text takes part and a long one does not dominate. Rows
     without a language or a letter teach nothing, and copies of a text count once. With no rows
     left, the model calls everything undetermined.
     """
@@ -54,27 +58,23 @@ def fit_language_model(
     # A text's expected place among those of its language, were they shuffled.
     place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53) * F.col("count")
     sample = labeled.join(broadcast_if_small(sizes), "lang").withColumn("place", place)
+    sample = sample.where(F.col("place") < quota).withColumn("key", F.xxhash64("text"))
     examples = (
-        map_texts(
-            sample.where(F.col("place") < quota),
-            _example_windows,
-            "place double, lang string, windows array<tinyint>",
-        )
-        .where(F.size("windows") > 0)
+        sample.where(valid_text().rlike(_LETTER))
+        .select("place", "lang", "key")
         .distinct()
-        .orderBy("place", "lang")
+        .orderBy("place", "lang", "key")
         .limit(max_documents)
-        .select("place", "lang", "windows", F.size("windows").alias("bytes"))
         .toArrow()
-        .sort_by([("place", "ascending"), ("lang", "ascending")])
     )
     if not examples.num_rows:
         return LanguageModel((), None)
     languages, classes = np.unique(np.asarray(examples["lang"]), return_inverse=True)
-    windows = np.asarray(pc.list_flatten(examples["windows"])).view(np.uint8)
+    drawn = np.arange(max(steps * BATCH_SIZE, len(classes))) % len(classes)
+    draws, windows = _drawn_windows(sample, np.asarray(examples["key"])[drawn])
     network = train_convnet(
-        _some_cut_short(windows.reshape(-1, WINDOW_BYTES)),
-        np.repeat(classes, np.asarray(examples["bytes"]) // WINDOW_BYTES),
+        _some_cut_short(windows),
+        classes[drawn[draws]],
         filters_per_width=filters_per_width,
         steps=steps,
     )
@@ -96,7 +96,16 @@ def keep_languages(
     languages: tuple[str, ...] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (by default, any)."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (by default, any).
+
+    A model that has learned nothing keeps every text with a letter. Asking it for particular
+    languages raises ``ValueError``.
+    """
+    if model.network is None:
+        if languages is not None:
+            raise ValueError("the model has learned no language; label some texts in lang")
+        log.warning("no language was learned, so only texts without a letter are dropped")
+        return docs.where(valid_text().rlike(_LETTER))
     language, score = spare_name(), spare_name()
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     judged = annotate(docs, model.predict, f"{language} string, {score} double")
@@ -107,7 +116,7 @@ def keep_languages(
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts with a letter in zero-padded windows, the bytes in each, and the bounds by text."""
     data, byte_bounds = spaced_bytes(pc.utf8_lower(texts))
-    has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+    has_letter = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
     counts = -(-np.diff(byte_bounds) // WINDOW_BYTES) * has_letter
     starts = np.repeat(byte_bounds[:-1], counts) + ranges(0, counts) * WINDOW_BYTES
     filled = np.minimum(np.repeat(byte_bounds[1:], counts) - starts, WINDOW_BYTES)
@@ -116,13 +125,23 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return windows, filled, bounds_of(counts)
 
 
-def _example_windows(batch: pa.RecordBatch) -> tuple:
-    windows, _, bounds = _windows(batch["text"])
-    counts = np.diff(bounds)
-    taken = np.minimum(counts, _WINDOWS_PER_EXAMPLE)
-    spread = ranges(0, taken) * np.repeat(counts, taken) // np.repeat(taken, taken)
-    chosen = windows[np.repeat(bounds[:-1], taken) + spread].view(np.int8)
-    return batch["place"], batch["lang"], list_array(chosen, bounds_of(taken * WINDOW_BYTES))
+def _drawn_windows(sample: DataFrame, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``keys``, each with a random window of that text. The texts stay in Spark."""
+    order = np.argsort(keys, kind="stable")
+    wanted, depths = keys[order], np.random.default_rng(0).random(len(keys))
+
+    def cut_out(batch: pa.RecordBatch) -> tuple:
+        windows, _, bounds = _windows(batch["text"])
+        low, high = (np.searchsorted(wanted, batch["key"], side) for side in ("left", "right"))
+        times = (high - low) * (np.diff(bounds) > 0)
+        draws, texts = order[ranges(low, times)], owners(bounds_of(times))
+        chosen = bounds[texts] + (depths[draws] * np.diff(bounds)[texts]).astype(np.int64)
+        return draws, [window.tobytes() for window in windows[chosen]]
+
+    cuts = map_texts(sample, cut_out, "draw long, window binary").distinct()
+    draws, windows = cuts.toArrow().sort_by("draw").columns
+    codes = np.frombuffer(b"".join(windows.to_pylist()), np.uint8)
+    return np.asarray(draws), codes.reshape(-1, WINDOW_BYTES)
 
 
 def _some_cut_short(windows: np.ndarray) -> np.ndarray:

@@ -1,11 +1,19 @@
 """The network's gradients are right, and it names the language of texts it never saw."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.llm.convnet import train_convnet
-from barflow.llm.language import fit_language_model, identify_language, keep_languages
+from barflow.llm import language as language_module
+from barflow.llm.convnet import WIDTHS, train_convnet
+from barflow.llm.language import (
+    WINDOW_BYTES,
+    LanguageModel,
+    fit_language_model,
+    identify_language,
+    keep_languages,
+)
 from barflow.sources.workspace import small_frame
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, docs_of, prose
 
@@ -73,3 +81,35 @@ def test_the_model_does_not_depend_on_partitioning(labeled, model):
 def test_without_labels_everything_is_undetermined(spark, labeled):
     untrained = fit_language_model(labeled.where("lang IS NULL"))
     assert identify_language(docs_of(spark, {1: "abc"}), untrained).first()[2:] == ("und", 0)
+    docs = docs_of(spark, {1: "abc", 2: "123", 3: None})
+    assert keep_languages(docs, untrained).collect() == [(1, "abc")]
+    with pytest.raises(ValueError, match="no language"):
+        keep_languages(docs, untrained, ("north",))
+
+
+def test_the_forward_pass_equals_plain_loops():
+    random = np.random.default_rng(2)
+    windows = random.integers(1, 256, (5, 12), np.uint8)
+    net = train_convnet(windows, np.arange(5) % 3, filters_per_width=2, steps=3)
+    for window, probabilities in zip(windows, net.probabilities(windows)):
+        embedded, pooled = net.embedding[[*window, 0, 0, 0, 0]], []
+        for width, weights, bias in zip(np.repeat(WIDTHS, 2), net.filters, net.filter_bias):
+            patches = (embedded[at : at + width].ravel() for at in range(len(window)))
+            pooled.append(max(0, bias + max(patch @ weights[: len(patch)] for patch in patches)))
+        odds = np.exp(pooled @ net.output + net.output_bias)
+        assert probabilities == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    blind = model.network._replace(output=0 * model.network.output, output_bias=np.zeros(3))
+    winners, scores = LanguageModel(model.languages, blind).predict(pa.array([prose(1, 9)]))
+    assert (winners[0], scores[0]) == ("east", pytest.approx(1 / 3))
+
+
+def test_every_window_of_a_long_text_can_be_learned_from(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language_module, "train_convnet", lambda rows, *_, **__: seen.extend(rows))
+    marks = [a + b for a in "abcdefghij" for b in "abcdefghij"]
+    text = "".join(mark.ljust(WINDOW_BYTES) for mark in marks)
+    fit_language_model(small_frame(spark, [(text, "north")], "text string, lang string"), steps=50)
+    assert {window[:2].tobytes().decode() for window in seen} >= set(marks)

@@ -46,3 +46,9 @@ def test_stages_remove_what_they_should_and_keep_the_rest(spark, tmp_path):
     mix = kept["source_mix"].collect()
     assert max(row.copy_index for row in mix) > 0
     assert all(row[:7] == scanned[row.doc_id] for row in mix)
+
+
+def test_a_corpus_without_any_language_label_loses_no_text(spark, tmp_path):
+    rows = [(n, prose(n, 20), None, "web", None, 7, 7) for n in range(10)]
+    kept = corpus_pipeline.keep_known_languages(spark, small_frame(spark, rows, SCHEMA), tmp_path)
+    assert sorted(kept.collect()) == rows
