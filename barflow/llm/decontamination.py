@@ -6,9 +6,11 @@ copy depends on that space. A candidate is then checked on the words themselves:
 common subsequence with the item, and by whether it gives the item's answer.
 """
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,23 +27,28 @@ from barflow.llm.words import Words, gram_hashes, words_or_characters
 _LEAKS = "array<struct<overlap double, item_id long, cosine double, answered boolean>>"
 _STATED_ANSWER = r"(?is)\banswer\s*:\s*(.+)$"
 _CLOSING_WORDS = 3
-_LONG_ITEM_WORDS = 4 * PASSAGE_WORDS
+_PASSAGES_AT_RANK = 512
 _SCORES_AT_ONCE = 1 << 20
 _RUN_WORDS = 8
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a benchmark item in a document.
 
-    A window is a candidate if its cosine with a passage of the item, in ``rank`` dimensions,
-    reaches ``min_cosine``, and it carries the share ``min_weight`` of that passage. So is any
-    window that shares eight words in a row with the item, or all of a shorter one. It leaks the
-    item if the share ``min_overlap`` of the item's words occur around it in order. If the answer is
-    there too, ``min_overlap_with_answer`` is enough. So is an excerpt of ``min_excerpt_words`` in a
-    row, however long the item. An item under ``min_item_words`` leaks only whole and word for
-    word. If it is also under ``min_item_bytes`` of letters and digits in UTF-8, it could come from
-    anywhere and is ignored.
+    A window is a candidate if its cosine with a passage of the item reaches ``min_cosine``, it
+    carries the share ``min_weight`` of that passage, and it has enough of the passage's words in
+    order to be part of a leak. So is any window that shares eight words in a row with the item, or
+    all of a shorter one. The space has ``rank`` dimensions, and a third more for every doubling of
+    the benchmark beyond 512 passages, which keeps chance candidates rare.
+
+    A candidate leaks the item if the share ``min_overlap`` of the item's words occur around it in
+    order. If the answer is there too, ``min_overlap_with_answer`` is enough. So is an excerpt of
+    ``min_excerpt_words`` in a row, however long the item. An item under ``min_item_words`` leaks
+    only whole and word for word. If it is also under ``min_item_bytes`` of letters and digits in
+    UTF-8, it could come from anywhere; see :func:`ignored_items`.
     """
 
     rank: int = 96
@@ -70,26 +77,37 @@ class _Item(NamedTuple):
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 1 << 17
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    max_benchmark_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Add ``leaks``: a :class:`Leak` for each item in the text, by falling overlap.
+    """Add ``leaks``: a :class:`Leak` for each item in the text, by falling overlap and then by id.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where there is no answer,
     whatever follows "Answer:" in the text is taken for it, or else the item's last three words.
     Words are runs of letters and digits, in lower case; in scripts without spaces each character is
-    one. The list is empty for a null or empty text and for an empty benchmark. Items without a text
-    are ignored, and repeated items count once.
+    one. The list is empty for a null or empty text and for an empty benchmark. Repeated items count
+    once, and the number of :func:`ignored_items` is logged.
 
-    The benchmark is held in memory in blocks of about ``block_bytes``, each with its own space.
-    A space tells only so many passages apart, so larger blocks need a higher ``rule.rank``.
+    The texts are read three times whatever the size of the benchmark, which every task holds whole.
+    One beyond ``max_benchmark_bytes`` raises ``ValueError``; search for its suites one by one.
     """
-    found, column = spare_name(), spare_name()
-    result = docs.withColumn(found, F.array().cast(_LEAKS))
-    for items, texts in _blocks(benchmark, rule, block_bytes):
-        space = fit_latent_space(docs, words_or_characters(texts), rule.rank)
-        result = annotate(result, _Searcher(items, space, rule).search, f"{column} {_LEAKS}")
-        result = result.withColumn(found, F.concat(found, column)).drop(column)
-    return result.withColumn("leaks", F.sort_array(found, asc=False)).drop(found)
+    items, texts = _items(benchmark, rule, max_benchmark_bytes)
+    if not items:
+        return docs.withColumn("leaks", F.array().cast(_LEAKS))
+    passages = sum(math.ceil(len(item.words) / PASSAGE_WORDS) for item in items)
+    doublings = max(math.log2(passages / _PASSAGES_AT_RANK), 0)
+    rank = round(rule.rank * (1 + doublings / 3))
+    space = fit_latent_space(docs, words_or_characters(texts), rank)
+    return annotate(docs, _Searcher(items, space, rule).search, f"leaks {_LEAKS}")
+
+
+def ignored_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The rows of a benchmark that are not searched for, having no text or too little of it."""
+    telling = spare_name()
+    marked = annotate(benchmark, lambda texts: [_is_telling(texts, rule)], f"{telling} boolean")
+    return marked.where(~F.col(telling)).drop(telling)
 
 
 def drop_contaminated(
@@ -113,31 +131,33 @@ def common_subsequence_length(a: Sequence, b: Sequence) -> int:
     return len(a) - unmatched.bit_count()
 
 
-def _blocks(
-    benchmark: DataFrame, rule: LeakRule, block_bytes: int
-) -> Iterator[tuple[list[_Item], pa.Array]]:
+def _is_telling(texts: pa.Array, rule: LeakRule) -> np.ndarray:
+    words = words_or_characters(texts)
+    letters = reduce_rows(np.add, words.ends - words.starts, words.bounds)
+    return (words.counts >= rule.min_item_words) | (letters >= rule.min_item_bytes)
+
+
+def _items(benchmark: DataFrame, rule: LeakRule, max_bytes: int) -> tuple[list[_Item], pa.Array]:
     answer = F.regexp_extract(valid_text(), _STATED_ANSWER, 1)
     if "answer" in benchmark.columns:
         answer = F.coalesce(F.make_valid_utf8(F.col("answer").cast("string")), answer)
     rows = benchmark.select(F.col("item_id").cast("long"), valid_text(), answer.alias("answer"))
-    rows = rows.where("text is not null")
-    size = rows.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 16)).first()[0]
-    blocks = math.ceil((size or 0) / block_bytes)
-    for block in range(blocks):
-        table = rows.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).distinct().toArrow()
-        table = table.sort_by([(name, "ascending") for name in table.column_names])
-        own = words_or_characters(table["text"].combine_chunks())
-        letters = reduce_rows(np.add, own.ends - own.starts, own.bounds)
-        table = table.filter((own.counts >= rule.min_item_words) | (letters >= rule.min_item_bytes))
-        if table.num_rows:
-            ids, texts, answers = (column.combine_chunks() for column in table.columns)
-            both = map(words_or_characters, (texts, answers))
-            split = (np.split(w.hashes, w.bounds[1:-1]) for w in both)
-            items = [
-                _Item(item_id, words, answer if len(answer) else words[-_CLOSING_WORDS:])
-                for item_id, words, answer in zip(ids.to_pylist(), *split, strict=True)
-            ]
-            yield items, texts
+    rows = rows.distinct()
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")) + 16)).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the benchmark has {size} bytes, and tasks may hold only {max_bytes}")
+    every = rows.toArrow().sort_by([(name, "ascending") for name in rows.columns])
+    table = every.filter(_is_telling(every["text"].combine_chunks(), rule))
+    if len(table) < len(every):
+        log.warning("%d benchmark items are too short to search for", len(every) - len(table))
+    ids, texts, answers = (column.combine_chunks() for column in table.columns)
+    both = map(words_or_characters, (texts, answers))
+    split = ([w.hashes[low:high] for low, high in pairwise(w.bounds)] for w in both)
+    items = [
+        _Item(item_id, words, answer if len(answer) else words[-_CLOSING_WORDS:])
+        for item_id, words, answer in zip(ids.to_pylist(), *split, strict=True)
+    ]
+    return items, texts
 
 
 class _RunIndex:
@@ -204,12 +224,11 @@ class _Searcher:
             text, item = text_of[window], self.item_of[passage]
             sequence = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             start, size = (window - bounds[text]) * PASSAGE_WORDS, len(self.items[item].words)
-            if size > _LONG_ITEM_WORDS:
-                # A long item is costly to compare, and all its passages point to the same copy.
-                copy = text, item, 8 * (start - self.offsets[passage]) // size
-                if copy in checked or not self._holds_passage(sequence, start, passage):
-                    continue
-                checked.add(copy)
+            # All passages of an item point to the same copy, which is compared once.
+            copy = text, item, 8 * (start - self.offsets[passage]) // size
+            if copy in checked or not self._holds_passage(sequence, start, passage):
+                continue
+            checked.add(copy)
             if leak := self._check(sequence, start, passage, cosine):
                 best[text][item] = max(leak, best[text].get(item, leak))
         for text, window, passage in self._sharing_a_run(words):
@@ -218,7 +237,9 @@ class _Searcher:
             sequence = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             if leak := self._check(sequence, window * PASSAGE_WORDS, passage, min(cosine, 1.0)):
                 best[text][item] = max(leak, best[text].get(item, leak))
-        return [[list(leaks.values()) for leaks in best]]
+        # Items are numbered in the order of their ids.
+        ranked = (sorted((-leak.overlap, n, leak) for n, leak in own.items()) for own in best)
+        return [[[leak for *_, leak in leaks] for leaks in ranked]]
 
     def _sharing_a_run(self, words: Words) -> set[tuple[int, int, int]]:
         """Each text, window of it and passage that a shared run of words brings together."""

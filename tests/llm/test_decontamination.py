@@ -14,6 +14,7 @@ from barflow.llm.decontamination import (
     common_subsequence_length,
     drop_contaminated,
     find_leaks,
+    ignored_items,
 )
 from barflow.llm.latent import Vocabulary, leading_eigenvectors
 from barflow.llm.words import plain_words
@@ -97,13 +98,46 @@ def test_a_long_item_leaks_whole_reworded_and_through_any_excerpt(spark):
     assert [found[n].leaks[0].overlap for n in (0, 1)] == pytest.approx([1, 0.8], abs=0.01)
 
 
-def test_a_benchmark_in_several_blocks_loses_no_item(spark):
-    items = {n: " ".join(ITEMS[n]) for n in range(5, 15)}
+def test_a_small_space_loses_no_item_and_equal_overlaps_come_by_id(spark):
+    items = {n: " ".join(ITEMS[n]) for n in range(14, 4, -1)}
     benchmark = small_frame(spark, items.items(), "item_id long, text string")
-    docs = docs_of(spark, {1: " ".join(items.values()), 2: prose(2, 2000)})
-    found = by_id(find_leaks(docs, benchmark, LeakRule(rank=8), block_bytes=1500))
-    assert sorted(leak.item_id for leak in found[1].leaks) == list(items)
-    assert found[2].leaks == []
+    docs = docs_of(spark, [(1, " ".join(items.values()))] * 2 + [(2, prose(2, 2000))])
+    first, twin, clean = sorted(find_leaks(docs, benchmark, LeakRule(rank=8)).collect())
+    assert [leak.item_id for leak in first.leaks] == sorted(items)
+    assert twin == first and clean.leaks == []
+
+
+def test_nothing_is_left_out_in_silence(spark, caplog):
+    rows = [(1, "Why not?"), (2, None), (3, " ".join(ITEMS[3]))]
+    benchmark, docs = small_frame(spark, rows, "item_id long, text string"), docs_of(spark, rows)
+    assert ignored_items(benchmark).collect() == rows[:2]
+    assert find_leaks(docs, benchmark.limit(2)).where("size(leaks) > 0").count() == 0
+    assert "2 benchmark items are too short" in caplog.text
+    with pytest.raises(ValueError, match="only 99"):
+        find_leaks(docs, benchmark, max_benchmark_bytes=99)
+
+
+def test_paraphrases_in_a_large_benchmark_are_those_that_comparing_all_windows_finds(spark):
+    items = {n: words(40_000 + n, 20 + n % 40) for n in range(1500)}
+    rows = [(n, " ".join(item)) for n, item in items.items()]
+    texts = {n: inside(n, edited(items[n], range(n % 3, 60, 4 + n % 3)), 40) for n in range(120)}
+
+    def closest_window(item, text):
+        windows = (text[start : start + len(item) * 3 // 2] for start in range(len(text)))
+        return max(common_subsequence_length(item, window) for window in windows)
+
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in texts.items()
+        for vocabulary in [set(text.split())]
+        for item_id, item in items.items()
+        if sum(word in vocabulary for word in item) >= 0.7 * len(item)
+        and closest_window(item, text.split()) >= 0.7 * len(item)
+    }
+    leaks = find_leaks(docs_of(spark, texts), small_frame(spark, rows, "item_id long, text string"))
+    found = set(leaks.select("doc_id", F.explode("leaks.item_id")).collect())
+    assert len(expected) > 110 and len(found & expected) >= 0.98 * len(expected)
+    assert all(doc_id == item_id for doc_id, item_id in found)
 
 
 def test_no_copy_is_lost_to_a_large_benchmark_a_hot_item_or_loud_neighbors(spark):
