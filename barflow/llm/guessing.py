@@ -4,23 +4,25 @@ The approach is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimatio
 are bits, the binary logarithm of a number of guesses, so the costs of segments add up.
 """
 
+import heapq
 import math
 import re
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise, product
+from operator import attrgetter, countOf, itemgetter
 from typing import NamedTuple
 
-# Placeholders, then words that passwords are often made of; the likeliest come first.
+# Words and names that passwords are often made of; the likeliest come first.
 COMMON_WORDS = """
-    none null true false empty unset todo redacted hidden required optional string example sample
-    placeholder changeme your my the here value password secret token key api pass
-    admin welcome letmein login master hello test guest root user default access love iloveyou
-    dragon monkey shadow sunshine princess football baseball soccer superman batman hunter freedom
-    whatever trust correct horse battery staple summer winter spring autumn flower cookie cheese
-    coffee orange purple silver golden tiger eagle angel lucky happy magic super house money world
-    computer internet server database office company private secure change open new old
+    password admin welcome letmein login master secret pass token key hello test guest root user
+    default access love iloveyou dragon monkey shadow sunshine princess football baseball soccer
+    superman batman hunter freedom whatever trust correct horse battery staple summer winter spring
+    autumn flower cookie cheese coffee orange purple silver golden tiger eagle angel lucky happy
+    magic super house money world computer internet server database office company private secure
+    change open new old michael jordan jennifer jessica daniel thomas robert charlie andrew ashley
+    michelle nicole joshua matthew george david james john maria anna hockey killer pepper ginger
+    ranger buster harley mustang starwars pokemon
 """.split()
 
 # The rows of a US keyboard without and with shift, and how far each is indented in key widths.
@@ -36,6 +38,12 @@ _KEYS = {
     for keys in (plain, shifted)
     for column, key in enumerate(keys)
 }
+# The direction from each key to each of its neighbors.
+_STEPS = {
+    (first, second): (down, right > 0)
+    for (first, (row, column)), (second, (to_row, to_column)) in product(_KEYS.items(), repeat=2)
+    if 0 < max(abs(down := to_row - row), abs(right := to_column - column)) <= 1
+}
 _PLAIN = str.maketrans(string.ascii_uppercase + "013457@$!", string.ascii_lowercase + "oieastasi")
 
 _DAY, _MONTH, _YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
@@ -50,9 +58,9 @@ _DATES = [
         (rf"{_YEAR}[-./_]?{_MONTH}[-./_]?{_DAY}", 366 * 200),
     )
 ]
-_REPEATS = (re.compile(r"(.{1,16}?)\1+"), re.compile(r"(.{2,16})\1+"))
+_REPEATS = (re.compile(r"(.{1,16}?)\1++"), re.compile(r"(.{2,16})\1++"))
 _SHORTEST_WALK = 4
-_PIECE_CHARACTERS = 5040  # a multiple of most periods, so that a long repeat gives equal pieces
+_LOOKUP_CHARACTERS = 5040  # a multiple of most periods, so that a long repeat is looked up once
 _JOINT_BITS = 1.0  # for not knowing which pattern comes next
 
 
@@ -65,62 +73,81 @@ class Segment(NamedTuple):
     bits: float
 
 
+class _Prefix(NamedTuple):
+    """A way to guess a value up to ``end``, where its ``last`` pattern ends."""
+
+    end: int
+    bits: float
+    number: int
+    last: Segment | None
+    before: "_Prefix | None"
+
+
 class Guesser:
-    """An attacker who knows ``words``, in order of likelihood."""
+    """An attacker who knows ``words`` and then the ``vocabulary``, each in order of likelihood."""
 
-    def __init__(self, words: Sequence[str] = COMMON_WORDS):
-        ranked = list(enumerate(words, 1))
+    def __init__(self, words: Sequence[str] = COMMON_WORDS, vocabulary: Sequence[str] = ()):
+        ranked = list(enumerate([*words, *vocabulary], 1))
         self._ranks = {word.translate(_PLAIN): rank for rank, word in reversed(ranked) if word}
         self._prefixes = {word[:n] for word in self._ranks for n in range(1, len(word) + 1)}
+        self._longest = max(map(len, self._ranks), default=0)
 
     def price(self, value: str) -> tuple[float, str]:
-        """The cost of ``value`` and its patterns, joined by "+".
-
-        A value of many thousand characters, such as a hex dump, is segmented piece by piece, so
-        that the table in memory stays small. Equal pieces in a row cost as a repeat does.
-        """
-        starts = range(0, len(value), _PIECE_CHARACTERS)
-        total, patterns = 0.0, []
-        for piece, copies in groupby(value[start : start + _PIECE_CHARACTERS] for start in starts):
-            bits, segments = self.cheapest(piece)
-            total += bits + math.log2(sum(1 for _ in copies))
-            patterns += (segment.pattern for segment in segments)
-        return total, "+".join(patterns)
+        """The cost of ``value`` and its patterns, joined by "+"."""
+        bits, segments = self.cheapest(value)
+        return bits, "+".join(segment.pattern for segment in segments)
 
     def cheapest(self, value: str) -> tuple[float, list[Segment]]:
-        """The lowest cost of ``value`` and the segments that give it, in linear time."""
-        ending_at = defaultdict(list)
-        for match in chain(self._words(value), _dates(value), self._repeats(value), _walks(value)):
-            ending_at[match.end].append(match)
-
-        best: list[tuple[float, Segment | None]] = [(-_JOINT_BITS, None)]
-        brute = Segment("brute", 0, 0, 0.0)
-        for end, character in enumerate(value, 1):
-            if best[-1][0] < best[brute.start][0] + brute.bits:
-                brute = Segment("brute", end - 1, end - 1, 0.0)
-            brute = Segment("brute", brute.start, end, brute.bits + brute_force_bits(character))
-            options = (brute, *ending_at.get(end, ()))
-            best.append(min((best[s.start][0] + _JOINT_BITS + s.bits, s) for s in options))
-
-        segments, end = [], len(value)
-        while end:
-            segments.append(best[end][1])
-            end = segments[-1].start
-        return max(best[-1][0], 0.0), segments[::-1]
+        """The lowest cost of ``value`` and the segments that give it, exactly at any length.
+
+        Matches arrive by their start, and only the table entries that a later one can still build
+        on are kept: the best prefix that ends just there, and the best that brute force extends.
+        """
+        finders = self._words(value), self._repeats(value), _dates(value), _walks(value)
+        end_mark = [Segment("end", len(value), len(value), -_JOINT_BITS)]
+        pending, place = [_Prefix(0, -_JOINT_BITS, 0, None, None)], 0
+        forced = adjoining = math.inf, None
+        for number, match in enumerate(_by_start(*finders, end_mark), 1):
+            while place < match.start or (pending and pending[0].end == place):
+                stop = min(match.start, pending[0].end) if pending else match.start
+                if stop > place:
+                    forced = forced[0] + _forced(value, place, stop).bits, forced[1]
+                    adjoining, place = forced, stop
+                    continue
+                prefix = heapq.heappop(pending)
+                adjoining = min(adjoining, (prefix.bits, prefix), key=itemgetter(0))
+                forced = min(forced, (prefix.bits + _JOINT_BITS, prefix), key=itemgetter(0))
+            bits = adjoining[0] + _JOINT_BITS + match.bits
+            whole = _Prefix(match.end, bits, number, match, adjoining[1])
+            heapq.heappush(pending, whole)
+
+        segments, prefix = [], whole
+        while prefix.before:
+            segments += prefix.last, _forced(value, prefix.before.end, prefix.last.start)
+            prefix = prefix.before
+        return max(whole.bits, 0.0), [s for s in reversed(segments) if s.start < s.end]
 
     def _words(self, value: str) -> Iterator[Segment]:
-        plain = value.translate(_PLAIN)
-        for start in range(len(value)):
+        looked_up, found = None, []
+        for offset in range(0, len(value), _LOOKUP_CHARACTERS):
+            piece = value[offset : offset + _LOOKUP_CHARACTERS + self._longest]
+            if piece != looked_up:
+                looked_up, found = piece, list(self._words_starting_in(piece))
+            yield from (Segment("word", offset + a, offset + b, bits) for a, b, bits in found)
+
+    def _words_starting_in(self, piece: str) -> Iterator[tuple[int, int, float]]:
+        plain = piece.translate(_PLAIN)
+        for start in range(min(len(piece), _LOOKUP_CHARACTERS)):
             end = start + 1
-            while end <= len(value) and (word := plain[start:end]) in self._prefixes:
+            while end <= len(piece) and (word := plain[start:end]) in self._prefixes:
                 if word in self._ranks:
-                    bits = math.log2(self._ranks[word]) + _respelling_bits(value[start:end], word)
-                    yield Segment("word", start, end, bits)
+                    respelling = _respelling_bits(piece[start:end], word)
+                    yield start, end, math.log2(self._ranks[word]) + respelling
                 end += 1
 
     def _repeats(self, value: str) -> Iterator[Segment]:
-        for match in chain.from_iterable(form.finditer(value) for form in _REPEATS):
-            times = len(match[0]) // len(match[1])
+        for match in heapq.merge(*(form.finditer(value) for form in _REPEATS), key=re.Match.start):
+            times = (match.end() - match.start()) // len(match[1])
             yield Segment("repeat", *match.span(), self.cheapest(match[1])[0] + math.log2(times))
 
 
@@ -137,27 +164,32 @@ def _respelling_bits(written: str, word: str) -> int:
     return sum(a != b for a, b in zip(written, word, strict=True))
 
 
+def _by_start(*matches: Iterable[Segment]) -> Iterator[Segment]:
+    return heapq.merge(*matches, key=attrgetter("start"))
+
+
+def _forced(value: str, start: int, end: int) -> Segment:
+    pieces = (value[at : min(at + 65_536, end)] for at in range(start, end, 65_536))
+    bits = sum(piece.count(c) * brute_force_bits(c) for piece in pieces for c in sorted(set(piece)))
+    return Segment("brute", start, end, bits)
+
+
 def _dates(value: str) -> Iterator[Segment]:
-    for form, count in _DATES:
+    def written_as(form: re.Pattern, count: int) -> Iterator[Segment]:
         for match in form.finditer(value):
             yield Segment("date", *match.span(1), math.log2(count) + 2 * (not match[1].isdigit()))
 
+    return _by_start(*(written_as(*form) for form in _DATES))
+
 
 def _walks(value: str) -> Iterator[Segment]:
     """Runs of adjacent keys, which cost a first key, a length and a direction at every turn."""
-    steps = [_step(*keys) for keys in pairwise(value)]
     start = 0
-    for end, step in enumerate([*steps, None], 1):
-        if step is None:
-            if end - start >= _SHORTEST_WALK:
-                turns = 1 + sum(a != b for a, b in pairwise(steps[start : end - 1]))
-                bits = math.log2(len(_KEYS) * (end - start)) + turns * math.log2(6)
-                yield Segment("keyboard", start, end, bits)
-            start = end
-
-
-def _step(first: str, second: str) -> tuple[int, bool] | None:
-    if first not in _KEYS or second not in _KEYS or _KEYS[first] == _KEYS[second]:
-        return None
-    down, right = (b - a for a, b in zip(_KEYS[first], _KEYS[second], strict=True))
-    return (down, right > 0) if abs(down) <= 1 and abs(right) <= 1 else None
+    for is_walk, steps in groupby(map(_STEPS.get, pairwise(value)), key=bool):
+        turns = length = 0
+        for step, straight in groupby(steps):
+            turns, length = turns + 1, length + countOf(straight, step)
+        if is_walk and length + 1 >= _SHORTEST_WALK:
+            bits = math.log2(len(_KEYS) * (length + 1)) + turns * math.log2(6)
+            yield Segment("keyboard", start, start + length + 1, bits)
+        start += length

@@ -23,7 +23,7 @@ from barflow.llm.near_duplicates import near_duplicate_classes
 from barflow.llm.neighbors import build_index, nearest_neighbors
 from barflow.llm.passages import remove_passages, repeated_passages
 from barflow.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, plan_cascade, screen_documents
-from barflow.llm.secrets import SHAPE_KINDS, find_secrets, span_list
+from barflow.llm.secrets import SHAPE_KINDS, corpus_scanner, find_secrets, span_list
 from barflow.llm.tokens import count_tokens
 from barflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from barflow.llm.warc import read_archive, write_archive
@@ -97,7 +97,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return find_secrets(docs, corpus_scanner(docs)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPE_KINDS),
         F.sha2(span_list(of_kind(*SHAPE_KINDS)), 256).alias("base_sha256"),

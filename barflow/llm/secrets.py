@@ -1,8 +1,8 @@
-"""Find and redact secrets: known shapes, and credential values that are not trivial to guess."""
+"""Find and redact secrets: known shapes, and credential values, priced in guesses."""
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import annotate, spare_name
+from barflow.llm.frames import annotate, map_batches, spare_name, text_portions, valid_text
 from barflow.llm.guessing import Guesser
 
 # Secrets that their shape gives away: the kind, the pattern and the least length of its value.
@@ -43,10 +43,20 @@ _PROSE = (
 # Every text with a match of the patterns above has one of these; RE2 rules out the rest.
 _CLUE = rf"(?i:{_PASSWORD}|{_KEY}|bearer|authorization)|AKIA|[0-9a-f]{{32}}|://[^ /]*@"
 _TEMPLATE = re.compile(r"\$[{(].*|\$[A-Z_]+|\{.*|<.*>|\[.*\]|%.*[%s]|[\w.]+[(\[]")
+# What stands in documentation and sample configs where a secret would.
+_PLACEHOLDER = re.compile(
+    r"(?i)none|null|nil|true|false|empty|unset|todo|redacted|hidden|required|optional|str(ing)?"
+    r"|example|sample|placeholder|change[_-]?me|value|your[a-z_-]*|[a-z_-]*[_-]here|[x*#._•-]+"
+)
 # The letters of an ordinary word that a pattern may cover: propERTY, coMMiTTEE, inCORRECT.
 _BY_CHANCE = {"keyboard": 5, "repeat": 6, "word": 8}
-_LONGEST_WORD = 64
+# A walk that costs more per key turns too often to be meant: anSWERED.
+_WALK_BITS_PER_KEY = 2.7
+# What twenty random letters cost. Nothing that is dearer to guess reads as a word.
+_WORD_BITS = 94.0
+_PLAIN_GUESSER = Guesser()
 
+_COUNTING_BYTES = 32 << 20
 _FINDINGS = (
     "array<struct<kind string, start long, end long, value_start long, bits double,"
     " patterns string>>"
@@ -71,12 +81,12 @@ class Secret(NamedTuple):
 class Scanner:
     """Which credential values count as secrets.
 
-    One that ``guesser`` reaches in under ``min_bits`` is a placeholder such as "xxxx" or "none".
-    One under ``strong_bits`` is of kind "weak", and the others are "strong".
+    Every value but a placeholder does, however cheap. One that ``guesser`` reaches in under
+    ``strong_bits`` is of kind "weak", and the others are "strong". Where prose could follow as
+    well, a plain word counts only if its cheapest segmentation shows the patterns of a password.
     """
 
     guesser: Guesser = field(default_factory=Guesser)
-    min_bits: float = 8.0
     strong_bits: float = 40.0
 
     def scan(self, text: str) -> list[Secret]:
@@ -88,20 +98,40 @@ class Scanner:
             if len(match[1]) >= shortest
         ]
         known_end = dict(sorted((secret.value_start, secret.end) for secret in found))
-        spans = _credential_values(text, self.guesser)
+        spans = _credential_values(text)
         values = {span for span in spans if span[1] > known_end.get(span[0], 0)}
         for span in sorted(values):
             secret = self._priced("weak", text, span)
-            if secret.bits >= self.strong_bits:
-                found.append(secret._replace(kind="strong"))
-            elif secret.bits >= self.min_bits:
-                found.append(secret)
+            is_strong = secret.bits >= self.strong_bits
+            found.append(secret._replace(kind="strong") if is_strong else secret)
         return sorted(found, key=lambda secret: secret.start)
 
     def _priced(self, kind: str, text: str, span: tuple[int, int]) -> Secret:
         return Secret(kind, *span, span[0], *self.guesser.price(text[slice(*span)]))
 
 
+def corpus_scanner(docs: DataFrame, vocabulary_size: int = 20_000) -> Scanner:
+    """A scanner whose attacker also knows the commonest words of all of ``docs``, by their counts.
+
+    That lowers the price of a password made of names or words, and changes no span. Words are
+    runs of 3 to 30 letters in lower case, and equally frequent ones are ranked by spelling.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for portion in text_portions(batches, _COUNTING_BYTES):
+            tokens = pc.ascii_split_whitespace(portion["text"]).flatten().value_counts()
+            parts = pc.split_pattern_regex(pc.utf8_lower(tokens.field("values")), r"\PL+")
+            uses = tokens.field("counts").take(pc.list_parent_indices(parts))
+            words = pa.table({"word": parts.flatten(), "n": uses})
+            words = words.filter(pc.is_in(pc.utf8_length(words["word"]), pa.array(range(3, 31))))
+            summed = words.group_by("word", use_threads=False).aggregate([("n", "sum")])
+            yield summed["word"].combine_chunks(), summed["n_sum"].combine_chunks()
+
+    counts = map_batches(docs.select(valid_text()), count, "word string, n long")
+    ranked = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
+    return Scanner(Guesser(vocabulary=[row.word for row in ranked.take(vocabulary_size)]))
+
+
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     """Add ``secrets``, the list of every :class:`Secret` in the text; empty without a text.
 
@@ -142,24 +172,27 @@ def _suspects(texts: pa.Array) -> list[str | None]:
     return [texts[row].as_py() if has_clue else None for row, has_clue in enumerate(clues)]
 
 
-def _credential_values(text: str, guesser: Guesser) -> Iterator[tuple[int, int]]:
+def _credential_values(text: str) -> Iterator[tuple[int, int]]:
     for pattern in _STATED + _PROSE:
         for match in re.finditer(pattern, text, re.ASCII):
             start, end = match.span(match.lastindex)
             value = text[start:end]
+            stands_in = _TEMPLATE.fullmatch(value) or _PLACEHOLDER.fullmatch(value)
             may_be_prose = pattern in _PROSE or text.endswith(": ", 0, start)
-            if not _TEMPLATE.fullmatch(value) and not (may_be_prose and _is_word(value, guesser)):
+            if not stands_in and not (may_be_prose and _is_word(value)):
                 yield start, end
 
 
-def _is_word(value: str, guesser: Guesser) -> bool:
+def _is_word(value: str) -> bool:
     """Whether a value is spelled like a word and shows no more password patterns than words do."""
-    if not (value.isalpha() and (value.islower() or value.istitle())) or len(value) > _LONGEST_WORD:
+    if not (value.isalpha() and (value.islower() or value.istitle())):
         return False
-    covered = Counter()
-    for segment in guesser.cheapest(value)[1]:
-        covered[segment.pattern] += segment.end - segment.start
-    return covered["brute"] > 0 and all(covered[name] <= most for name, most in _BY_CHANCE.items())
+    (total, segments), covered = _PLAIN_GUESSER.cheapest(value), Counter()
+    for pattern, start, end, bits in segments:
+        is_winding = pattern == "keyboard" and bits > _WALK_BITS_PER_KEY * (end - start)
+        covered["brute" if is_winding and len(segments) > 1 else pattern] += end - start
+    by_chance = all(covered[name] <= most for name, most in _BY_CHANCE.items())
+    return total <= _WORD_BITS and covered["brute"] > 0 and by_chance
 
 
 def _masked(text: str, secrets: list[Secret], mask: str) -> str:

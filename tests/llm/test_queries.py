@@ -1,6 +1,7 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import shutil
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -77,6 +78,26 @@ def test_toxicity_of_held_out_documents(result, data_dir):
     assert 2 * (rows.toxic & rows.predicted).sum() / (rows.toxic + rows.predicted).sum() > 0.8
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "column", "false_value"),
+    [
+        (queries.language_predictions, "documents", "lang", "xx"),
+        (queries.toxicity_scores, "labels", "toxic", 1),
+    ],
+    ids=["language", "toxicity"],
+)
+def test_held_out_labels_change_nothing(
+    spark, result, data_dir, tmp_path, query, table, column, false_value
+):
+    expected = result(query)
+    held_out = expected["doc_id"].filter(expected["held_out"]).to_pylist()
+    shutil.copyfile(f"{data_dir}/documents.parquet", tmp_path / "documents.parquet")
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pandas()
+    rows.loc[rows.doc_id.isin(held_out), column] = false_value
+    rows.to_parquet(tmp_path / f"{table}.parquet")
+    assert_same_rows(query(spark, str(tmp_path)), expected)
+
+
 def test_the_quality_rules_agree_with_the_labels(result, data_dir):
     rows = joined(result(queries.quality_verdicts), data_dir, "labels")
     assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99

@@ -1,5 +1,6 @@
 """Secret scans. Every credential here is made up for the tests."""
 
+import math
 import random
 import re
 import tracemalloc
@@ -14,7 +15,7 @@ from barflow.llm import guessing
 from barflow.llm.frames import BATCH_BYTES
 from barflow.llm.guessing import Guesser
 from barflow.llm.queries import read_table
-from barflow.llm.secrets import SHAPE_KINDS, Scanner, find_secrets, redact_secrets
+from barflow.llm.secrets import SHAPE_KINDS, Scanner, corpus_scanner, find_secrets, redact_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, docs_of, prose
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -88,6 +89,10 @@ def test_a_huge_value_is_priced_whole_in_little_memory():
         ("pwd: zokzokzok", [("weak", "zokzokzok")]),
         ("pwd: dragonzincmonkey", [("weak", "dragonzincmonkey")]),
         ("The token is missing. The secret is property. The password is required.", []),
+        ("pwd=admin pwd=letmein", [("weak", "admin"), ("weak", "letmein")]),
+        ("password=welcome db://root:password@h/x", [("weak", "welcome"), ("weak", "password")]),
+        ("The secret is answered. pwd=your_password pwd=xxxxxx pwd=put-it-here", []),
+        ("The token is qzjxkvbwpmfhgtdlrncysu", [("strong", "qzjxkvbwpmfhgtdlrncysu")]),
         ("pwd=none pwd=**** pwd=${DB_PASS} pwd=<yours> pwd=changeme", []),
     ],
 )
@@ -126,3 +131,20 @@ def test_only_the_value_of_an_assignment_is_priced():
     (secret,) = Scanner().scan('é Secret: "Dr4gon1987"')
     assert (secret.start, secret.value_start, secret.end) == (2, 11, 21)
     assert (secret.bits, secret.patterns) == (Guesser().cheapest("Dr4gon1987")[0], "word+date")
+
+
+def test_patterns_are_priced_whole_wherever_they_lie_in_a_long_value():
+    guesser = Guesser()
+    assert guesser.price("xk7Q#9z!mp2" * 2000)[0] < guesser.price("xk7Q#9z!mp2")[0] + 11
+    for filler in range(5033, 5042):
+        expected = math.log2(26 * filler) + 1 + guesser.price("dragon1987")[0]
+        bits, patterns = guesser.price("z" * filler + "dragon1987")
+        assert (bits, patterns) == (pytest.approx(expected), "repeat+word+date")
+
+
+def test_words_of_the_corpus_make_a_password_weak_in_every_repeat_of_its_row(spark):
+    rows = [(1, "pwd=zoltanquimby")] * 2 + [(2, "Zoltan Quimby, Zoltan."), *enumerate(ODD_TEXTS, 3)]
+    docs = docs_of(spark, rows)
+    assert [secret.kind for secret in Scanner().scan(rows[0][1])] == ["strong"]
+    found = find_secrets(docs, corpus_scanner(docs, 3)).select(F.inline("secrets")).collect()
+    assert [(secret.kind, secret.start, secret.end) for secret in found] == [("weak", 4, 16)] * 2
