@@ -12,7 +12,8 @@ from barflow.operators.downloads import parse_accepted, rejected_downloads
 from barflow.sources.keyed_table import VERSION, KeyedTable
 from barflow.sources.lookup import LookupOnward
 from barflow.sources.schemas import BAR_COLUMNS
-from barflow.sources.writers import write_table
+from barflow.sources.staging import staged
+from barflow.sources.writers import read_like, write_table
 
 PARSED_TABLE, QUARANTINE_TABLE = "downloaded_bars", "quarantined_downloads"
 MERGED_TABLE, CALENDARS_TABLE = "merged_bars", "merged_bar_calendars"
@@ -20,9 +21,11 @@ MERGED_TABLE, CALENDARS_TABLE = "merged_bars", "merged_bar_calendars"
 
 def ingest_downloads(downloads: DataFrame, output_dir: str) -> DataFrame:
     """Overwrite the table of typed bars from downloaded text, and quarantine unusable files."""
-    rejected = write_table(rejected_downloads(downloads), f"{output_dir}/{QUARANTINE_TABLE}")
-    accepted = downloads.join(rejected.select("file_id"), "file_id", "left_anti")
-    return write_table(parse_accepted(accepted), f"{output_dir}/{PARSED_TABLE}")
+    with staged(downloads.sparkSession, output_dir) as folder:
+        rejected = write_table(rejected_downloads(downloads), f"{folder}/{QUARANTINE_TABLE}")
+        accepted = downloads.join(rejected.select("file_id"), "file_id", "left_anti")
+        bars = write_table(parse_accepted(accepted), f"{folder}/{PARSED_TABLE}")
+    return read_like(bars, f"{output_dir}/{PARSED_TABLE}")
 
 
 class MergedBars:

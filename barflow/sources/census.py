@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators.conform import standard_name
 from barflow.sources.conversions import is_convertible, scanned_type
+from barflow.sources.files import first_scanned
 from barflow.sources.footers import FILE_COLUMNS, Stores, describe_files
 from barflow.sources.formats import check_format, reader_for
 from barflow.sources.schemas import Table
@@ -100,7 +101,13 @@ class FileCensus:
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark, self.path, self.file_format = spark, path, check_format(file_format)
         self.listing = spark.read.format("binaryFile").load(path)
-        self._partitions = [StoredColumn(*c) for c in self.listing.dtypes if c[0] not in _LISTED]
+        self._first_paths = first_scanned(self.listing, FEW_FILES + 1)
+        # Spark would take a folder "symbol=0700" for a number.
+        self._partitions = [
+            StoredColumn(name, "string" if standard_name(name) == "symbol" else data_type)
+            for name, data_type in self.listing.dtypes
+            if name not in _LISTED
+        ]
 
     @cached_property
     def files(self) -> DataFrame:
@@ -223,10 +230,6 @@ class FileCensus:
         (described,) = describe_files([listed], self.file_format)
         return [tuple(row.values()) for row in described.to_pylist()]
 
-    @cached_property
-    def _first_paths(self) -> list[str]:
-        return [row.path for row in self.listing.select("path").coalesce(1).take(FEW_FILES + 1)]
-
     @cached_property
     def _is_open_to_arrow(self) -> bool:
         return all(map(Stores().can_open, self._first_paths[:1]))

@@ -1,10 +1,12 @@
 """Small file operations through Hadoop, so that paths may be on any store that Spark can read."""
 
 import json
+from itertools import islice
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -46,6 +48,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def first_scanned(rows: DataFrame, count: int) -> list[str]:
+    """The paths of up to ``count`` of the files behind a DataFrame. Starts no job."""
+    return [unquote(uri) for uri in islice(rows._jdf.inputFiles(), count)]
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that is still free, creating the folders above it."""
     (store, location), (_, target) = _locate(spark, path), _locate(spark, new_path)

@@ -49,7 +49,7 @@ def replace_dates(rows: DataFrame, path: str, start: dt.date, end: dt.date) -> D
     refilled = {month for (month,) in merged.select(MONTH).distinct().collect()}
     for month in stored_months(rows.sparkSession, path):
         if start.replace(day=1) <= month < end and month not in refilled:
-            write_table(rows.where("false"), f"{path}/{MONTH}={month}")
+            rows.where("false").write.parquet(f"{path}/{MONTH}={month}", "overwrite")
     return read_like(fresh, path).drop(MONTH)
 
 

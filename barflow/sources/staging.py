@@ -45,12 +45,24 @@ def staged(spark: SparkSession, output_dir: str, run_id: str | None = None) -> I
     finish_publishing(spark, output_dir)
 
 
+@contextmanager
+def replacement_for(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write one table, so that an earlier one at ``path`` outlives a failed write."""
+    if not files.exists(spark, path):
+        yield path
+        return
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    with staged(spark, parent) as folder:
+        yield f"{folder}/{name}"
+
+
 def finish_publishing(spark: SparkSession, output_dir: str) -> None:
     """Put in place whatever a finished job has left staged. Safe to repeat at any point."""
     note = files.read_json(spark, f"{output_dir}/{NOTE_FILE}")
     if note is None:
         return
-    for name in files.child_names(spark, f"{output_dir}/{note['from']}"):
+    names = files.child_names(spark, f"{output_dir}/{note['from']}")
+    for name in (n for n in names if n not in (STAGED_FOLDER, REPLACED_FOLDER, NOTE_FILE)):
         target = f"{output_dir}/{name}"
         if files.exists(spark, target):
             files.rename(spark, target, f"{output_dir}/{note['aside']}/{name}")

@@ -8,6 +8,7 @@ from barflow.columns import SYMBOL
 from barflow.sources.buckets import save_bucketed
 from barflow.sources.formats import check_format
 from barflow.sources.readers import read_files
+from barflow.sources.staging import replacement_for
 
 _CSV_OPTIONS = {
     "header": True,
@@ -20,13 +21,14 @@ _CSV_OPTIONS = {
 def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Overwrite the table at ``path`` with ``rows``."""
+    """Replace the table at ``path`` with ``rows``. If the write fails, the earlier table stays."""
     writer = writer_for(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer = writer.partitionBy(*partition_by)
-    if check_format(file_format) == "parquet":
-        writer.parquet(path)
-    else:
-        writer.options(**_CSV_OPTIONS).csv(path)
+    with replacement_for(rows.sparkSession, path) as target:
+        if check_format(file_format) == "parquet":
+            writer.parquet(target)
+        else:
+            writer.options(**_CSV_OPTIONS).csv(target)
     return read_like(rows, path, file_format)
 
 
@@ -37,7 +39,7 @@ def write_series(
     keys: Sequence[str] = SYMBOL,
     buckets: int = 0,
 ) -> DataFrame:
-    """Overwrite a bar table, with every series in date order.
+    """Replace a bar table, with every series in date order.
 
     Rows that come out of a per-series window are already partitioned and sorted this way, so
     each series lands in one file at no extra cost. A Parquet table written in ``buckets`` also
@@ -46,7 +48,8 @@ def write_series(
     if not buckets or file_format != "parquet":
         return write_table(bars.sortWithinPartitions(*keys, "date"), path, file_format)
     writer = writer_for(bars.repartition(buckets, *keys))
-    save_bucketed(bars.sparkSession, writer, path, keys, buckets)
+    with replacement_for(bars.sparkSession, path) as target:
+        save_bucketed(bars.sparkSession, writer, target, keys, buckets)
     return read_like(bars, path)
 
 

@@ -104,15 +104,15 @@ def test_the_range_of_dates_reaches_the_scan(spark, tmp_path, kind):
 
 def test_folders_of_other_dates_are_not_opened(spark, tmp_path):
     tables = {
-        f"symbol=A/date={jan(day)}/part": download([day], symbol=None, date=None, volume=[volume])
+        f"symbol=07/date={jan(day)}/part": download([day], symbol=None, date=None, volume=[volume])
         for day, volume in {2: 20, 3: 30.0, 4: 40, 5: 50.0}.items()
     }
     source = folder_of(tmp_path, tables)
     bars = read_table(spark, source, PROVIDER_BARS, dates=(jan(3), jan(5)))
     for day in (2, 5):
-        Path(source, f"symbol=A/date={jan(day)}/part").write_bytes(b"would fail if it were read")
+        Path(source, f"symbol=07/date={jan(day)}/part").write_bytes(b"would fail if it were read")
     assert len(re.findall(r"PartitionFilters: \[isnotnull\(date#\d+\), \(date", plan_of(bars))) == 2
-    assert [(bar.symbol, bar.volume) for bar in sorted(bars.collect())] == [("A", 30), ("A", 40)]
+    assert [(bar.symbol, bar.volume) for bar in sorted(bars.collect())] == [("07", 30), ("07", 40)]
 
 
 def test_executors_read_the_footers_of_a_large_folder(spark, tmp_path):

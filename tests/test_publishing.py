@@ -20,6 +20,7 @@ from barflow.sources.readers import read_table
 from barflow.sources.schemas import LABELED_BARS, PROVIDER_BARS
 from barflow.sources.staging import REPLACED_FOLDER, finish_publishing, staged
 from barflow.sources.workspace import small_frame
+from barflow.sources.writers import write_series
 from tests.compare import assert_same_rows
 from tests.frames import bars_of, deliveries_of, jan, plan_of, zigzag
 from tests.market import evening, weekdays
@@ -65,6 +66,15 @@ def test_a_write_that_fails_midway_leaves_matrix_names_and_config(spark, out):
     assert contents(earlier) == before
 
 
+@pytest.mark.parametrize("options", [{}, {"file_format": "csv"}, {"buckets": 2}], ids=str)
+def test_a_single_table_outlives_a_failed_write_and_may_be_its_own_source(spark, out, options):
+    stored = write_series(bars_of(spark, zigzag(5)), f"{out}/bars", **options)
+    failing = stored.withColumn("open", F.raise_error("bad disk").cast("double"))
+    with pytest.raises(Exception, match="bad disk"):
+        write_series(failing, f"{out}/bars", **options)
+    assert write_series(stored.where(F.col("date") > jan(3)), f"{out}/bars", **options).count() == 3
+
+
 def test_a_daily_run_that_fails_at_its_end_changes_nothing(spark, tmp_path, out, monkeypatch):
     source = source_with_a_correction(spark, tmp_path)
     daily.run_daily(spark, source, out, as_of=jan(15), spec=SPEC)
