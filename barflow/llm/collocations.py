@@ -35,7 +35,7 @@ from barflow.operators.joins import salted_join
 UNKNOWN_LANGUAGE = "und"
 
 # A task adds up this much text before it emits stripes.
-_PORTION_BYTES = 12 << 20
+_PORTION_BYTES = 7 << 20
 _SHARDS_PER_PARTITION = 8
 _FILTER_BYTES_PER_PHRASE = 8
 
