@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.frames import annotate, map_batches, spare_name, text_portions, valid_text
+from barflow.llm.frames import (
+    annotate,
+    first_rows,
+    map_batches,
+    spare_name,
+    text_portions,
+    valid_text,
+)
 from barflow.llm.guessing import Guesser
 
 # Secrets that their shape gives away: the kind, the pattern and the least length of its value.
@@ -128,8 +135,9 @@ def corpus_scanner(docs: DataFrame, vocabulary_size: int = 20_000) -> Scanner:
             yield summed["word"].combine_chunks(), summed["n_sum"].combine_chunks()
 
     counts = map_batches(docs.select(valid_text()), count, "word string, n long")
-    ranked = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-    return Scanner(Guesser(vocabulary=[row.word for row in ranked.take(vocabulary_size)]))
+    totals, order = counts.groupBy("word").agg(F.sum("n").alias("n")), [F.desc("n"), F.asc("word")]
+    ranked = first_rows(totals, [], order, vocabulary_size, spread_by="word").toArrow()
+    return Scanner(Guesser(vocabulary=ranked.sort_by("rank")["word"].to_pylist()))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:
