@@ -48,23 +48,21 @@ class MergedBars:
         self, deliveries: DataFrame, version: int | None = None, symbols: Symbols = None
     ) -> int:
         """Make the table equal all deliveries so far cleaned together; returns the version."""
-        self._update_calendars()
         incoming = keep_symbols(delivered_days(deliveries), symbols)
-        version = self.table.upsert(merge_days(self.reached_by(incoming, 1), incoming), version)
-        self._update_calendars()
-        return version
+        return self._merge(incoming, self._lookup(incoming, 1), version)
+
+    def take_in(
+        self, deliveries: DataFrame, version: int, lookback: int, lookahead: int
+    ) -> DataFrame:
+        """:meth:`merge` a batch and return its :meth:`changed_series`, with one lookup for both."""
+        incoming = delivered_days(deliveries)
+        lookup = self._lookup(incoming, max(lookback + lookahead, 1))
+        self._merge(incoming, lookup, version)
+        return self._marked_stale(lookup, version, lookback, lookahead)
 
     def reached_by(self, days: DataFrame, lookback: int, before: int | None = None) -> DataFrame:
         """The stored bars that ``days`` can change, and ``lookback`` ``final`` ones before."""
-        if self.table.latest_version(before) is None:
-            return self.table.read_versioned(before).withColumn("final", F.lit(False))
-        firsts = days.groupBy("symbol").agg(F.min("date").alias("first_date"))
-        starts = firsts.join(self.calendars.read(), "symbol", "left").select(
-            *firsts.columns, bars_before(F.col("first_date"), lookback).alias("since")
-        )
-        lookup = LookupOnward(starts)
-        bars = lookup.within(self.table.read_versioned(before, lookup.span))
-        return bars.withColumn("final", F.col("date") < F.col("first_date")).drop("first_date")
+        return self._stored(self._lookup(days, lookback), before)
 
     def compared_with(self, version: int) -> DataFrame:
         """All bars, with their ``change`` since a merge: inserted, updated or unchanged."""
@@ -81,10 +79,37 @@ class MergedBars:
         if one of those changed. Only stale rows need to be written again, and only they are sure
         to have all their neighbors here.
         """
-        bars = self.table.written_by(version).where("changed")
+        lookup = self._lookup(self.table.written_by(version).where("changed"), lookback + lookahead)
+        return self._marked_stale(lookup, version, lookback, lookahead)
+
+    def _lookup(self, days: DataFrame, lookback: int) -> LookupOnward | None:
+        """Where to start reading each symbol of ``days``, unless nothing is stored yet."""
+        if self.table.latest_version() is None:
+            return None
+        self._update_calendars()
+        firsts = days.groupBy("symbol").agg(F.min("date").alias("first_date"))
+        since = bars_before(F.col("first_date"), lookback).alias("since")
+        starts = firsts.join(self.calendars.read(), "symbol", "left")
+        return LookupOnward(starts.select(*firsts.columns, since))
+
+    def _stored(self, lookup: LookupOnward | None, before: int | None = None) -> DataFrame:
+        if lookup is None:
+            return self.table.read_versioned(before).withColumn("final", F.lit(False))
+        bars = lookup.within(self.table.read_versioned(before, lookup.span))
+        return bars.withColumn("final", F.col("date") < F.col("first_date")).drop("first_date")
+
+    def _merge(self, incoming: DataFrame, lookup: LookupOnward | None, version: int | None) -> int:
+        version = self.table.upsert(merge_days(self._stored(lookup), incoming), version)
+        self._update_calendars()
+        return version
+
+    def _marked_stale(
+        self, lookup: LookupOnward | None, version: int, lookback: int, lookahead: int
+    ) -> DataFrame:
         if self.table.latest_version(before=version) is None:
+            bars = self.table.written_by(version).where("changed")
             return bars.select(*BAR_KEY, *BAR_VALUES, F.lit(True).alias("stale"))
-        bars = self.reached_by(bars, lookback + lookahead, before=version + 1)
+        bars = self._stored(lookup, before=version + 1)
         changed = (F.col(VERSION) == version) & F.col("changed")
         stale = F.bool_or(changed).over(by_date(bars).rowsBetween(-lookback, lookahead))
         return bars.select(*BAR_KEY, *BAR_VALUES, stale.alias("stale"))

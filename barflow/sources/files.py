@@ -26,7 +26,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    entries = store.listStatus(location)
+    # Joined in the JVM, the names cost a few calls in all instead of several each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
 def stamp(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,6 @@
 """Upserts by key on plain Parquet, which has no MERGE of its own."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from barflow.functions.bars import month_start
 from barflow.functions.numeric import all_of
 from barflow.sources import files
 from barflow.sources.lookup import ALL_DATES, Lookup, Span
-from barflow.sources.monthly import MONTH, stored_months
+from barflow.sources.monthly import MONTH, stored_months, within_span
 from barflow.sources.workspace import small_frame
 from barflow.sources.writers import writer_for
 
@@ -28,8 +29,8 @@ class KeyedTable:
     Every ``snapshot_every`` upserts the changes are folded into a new snapshot to keep reads short.
     Nothing is removed; :meth:`superseded_folders` lists what may be.
 
-    A table with ``date`` among its keys is partitioned by month. A read opens only the months of
-    its span, and a snapshot holds only the months that changed.
+    A table with ``date`` among its keys is partitioned by month, so Spark prunes a read to the
+    months of its span, and a snapshot holds only the months that changed.
 
     Keys must not be null, and one job at a time may write.
     """
@@ -47,11 +48,12 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._partitions = [MONTH] if "date" in self.keys else []
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The version of the last finished upsert, or of the last one ``before`` a version."""
-        folders = self._live_folders(before)
-        return _version_of(folders[-1]) if folders else None
+        finished = filter(self._is_finished, reversed(self._folders(before)))
+        return next(map(_version_of, finished), None)
 
     def next_version(self) -> int:
         """The version that follows the last finished one."""
@@ -64,14 +66,15 @@ class KeyedTable:
 
     def read_versioned(self, before: int | None = None, span: Span = ALL_DATES) -> DataFrame:
         """Like :meth:`read`, with the version that last wrote each row in ``table_version``."""
-        rows = self._newest(*self._live_parts(before, span))
-        rows = rows.where(~F.col(_REMOVED)).drop(_REMOVED)
-        return rows if span == ALL_DATES else rows.where(F.col("date").between(*map(str, span)))
+        rows = self._newest(*self._live(before))
+        if span != ALL_DATES:
+            rows = rows.where(within_span(span))
+        return rows.where(~F.col(_REMOVED)).drop(_REMOVED, *self._partitions)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one finished upsert inserted or replaced."""
         rows = self._scan([_folder_name(version, _CHANGES)])
-        return rows.where(~F.col(_REMOVED)).drop(VERSION, _REMOVED)
+        return rows.where(~F.col(_REMOVED)).drop(VERSION, _REMOVED, *self._partitions)
 
     def displaced_by(self, version: int) -> DataFrame:
         """The rows that one finished upsert replaced or removed, as they were."""
@@ -106,10 +109,7 @@ class KeyedTable:
             stamp = F.lit(version).cast("bigint").alias(VERSION)
             stamped = rows.select(*self.schema.names, stamp, removed.alias(_REMOVED))
             self._write(stamped, _folder_name(version, _CHANGES))
-            if len(self._live_folders()) > self.snapshot_every:
-                base, changes = self._live_parts()
-                base = [part for part in base if _month_of(part) in set(map(_month_of, changes))]
-                self._write(self._newest(base, changes), _folder_name(version, _SNAPSHOT))
+            self._snapshot_if_due(version)
         return version
 
     def replace(self, rows: DataFrame, where: Column | str = "true") -> int:
@@ -120,74 +120,76 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a read nor a replay of the last upsert needs any more."""
-        latest = self.latest_version()
-        needed, (base, _) = self._live_folders(latest), self._live_parts(latest)
-        older = [name for name in self._folders() if needed and name < needed[0]]
-        parts = [part for name in older for part in self._parts(name) if part not in base]
-        return [f"{self.path}/{part}" for part in parts]
+        before = self.latest_version()
+        base, changes = self._live(before)
+        older = [name for name in self._folders(before) if name not in changes]
+        parts = (part for name in older for part in self._parts(name).values())
+        return [f"{self.path}/{part}" for part in parts if part not in base]
+
+    def _snapshot_if_due(self, version: int) -> None:
+        if len(self._folders()) <= self.snapshot_every:
+            return
+        base, changes = self._live()
+        if len(changes) >= self.snapshot_every:
+            rows = self._newest(base, changes)
+            if self._partitions:
+                months = self._scan(changes).select(MONTH).distinct().collect()
+                rows = rows.where(F.col(MONTH).isin([month for (month,) in months])).drop(MONTH)
+            self._write(rows, _folder_name(version, _SNAPSHOT))
 
     def _newest(self, base: Sequence[str], changes: Sequence[str]) -> DataFrame:
         """The last row written for each key. Removals stay, so that an emptied month does too."""
         rows = self._scan(base)
         if not changes:
             return rows
-        latest = self._scan(changes)
-        untouched = rows.join(latest, self.keys, "left_anti").select(*rows.columns)
-        if len(set(map(_month_of, changes))) < len(changes):
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(VERSION))
+        # With the month among the keys, a filter on it reaches both scans.
+        latest, keys = self._scan(changes), self.keys + self._partitions
+        untouched = rows.join(latest, keys, "left_anti").select(*rows.columns)
+        if len(changes) > 1:
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
             latest = latest.withColumn("_age", F.row_number().over(newest_first))
             latest = latest.where("_age = 1").drop("_age")
         return untouched.unionByName(latest)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        partitions = [MONTH] if "date" in self.keys else []
-        if partitions:
+        if self._partitions:
             # Parquet statistics then let a read of a few symbols skip the others.
             rows = rows.select("*", month_start()).hint("rebalance", MONTH)
             rows = rows.sortWithinPartitions(MONTH, "symbol", "date")
         writer = writer_for(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partitions)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*self._partitions)
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(VERSION, "long").add(_REMOVED, "boolean")
+        if self._partitions:
+            schema.add(MONTH, "date")
         if not parts:
             return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
-
-    def _live_parts(
-        self, before: int | None = None, span: Span = ALL_DATES
-    ) -> tuple[list[str], list[str]]:
-        """Where each month was last written whole, and where it has been changed since."""
-        live = self._live_folders(before)
-        if not live:
+        # The second option lets one scan take the months from below several versions.
+        reader = self.spark.read.options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def _live(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        """Where each month was last written whole, and the folders of the changes since."""
+        folders = self._folders(before)
+        first = next(filter(self._is_finished, folders), None)
+        if first is None:
             return [], []
-        folders = self._folders()
-        snapshots = [name for name in folders if name.endswith(_SNAPSHOT) and name <= live[0]]
-        whole = [next(filter(self._is_finished, folders)), *filter(self._is_finished, snapshots)]
-        base = {_month_of(part): part for name in whole for part in self._parts(name, span)}
-        return list(base.values()), [part for name in live[1:] for part in self._parts(name, span)]
-
-    def _parts(self, folder: str, span: Span = ALL_DATES) -> list[str]:
-        if "date" not in self.keys:
-            return [folder]
+        whole = [first, *(n for n in folders if n.endswith(_SNAPSHOT) and self._is_finished(n))]
+        base = {month: part for name in whole for month, part in self._parts(name).items()}
+        return list(base.values()), [n for n in folders if n > whole[-1] and self._is_finished(n)]
+
+    def _parts(self, folder: str) -> dict[dt.date | None, str]:
+        if not self._partitions:
+            return {None: folder}
         months = stored_months(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{MONTH}={m}" for m in months if span[0].replace(day=1) <= m <= span[1]]
-
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The finished folders from the newest snapshot on, oldest first."""
-        live = []
-        for name in reversed(self._folders()):
-            if (before is None or _version_of(name) < before) and self._is_finished(name):
-                live.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return live[::-1]
-
-    def _folders(self) -> list[str]:
+        return {month: f"{folder}/{MONTH}={month}" for month in months}
+
+    def _folders(self, before: int | None = None) -> list[str]:
         names = files.child_names(self.spark, self.path)
-        return [name for name in names if name.endswith((_CHANGES, _SNAPSHOT))]
+        own = (name for name in names if name.endswith((_CHANGES, _SNAPSHOT)))
+        return [name for name in own if before is None or _version_of(name) < before]
 
     def _is_finished(self, folder: str) -> bool:
         return files.exists(self.spark, f"{self.path}/{folder}/_SUCCESS")
@@ -199,7 +201,3 @@ def _folder_name(version: int, kind: str) -> str:
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
-
-
-def _month_of(part: str) -> str:
-    return part.partition("/")[2]

@@ -10,7 +10,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from barflow.sources.workspace import small_frame
+
 MAX_LISTED_SYMBOLS = 100
+# The dates of up to this many symbols are kept from the first pass, which spares the batch another.
+MAX_KEPT_SYMBOLS = 20_000
 
 Span = tuple[dt.date, dt.date]
 ALL_DATES: Span = (dt.date.min, dt.date.max)
@@ -42,31 +46,41 @@ class Lookup:
         The symbols that reach back furthest are listed by name, so that a few late corrections do
         not make the scan read that far back for all the others.
         """
-        listed = self._earliest[:MAX_LISTED_SYMBOLS]
-        condition = F.lit(False)
+        listed, condition = self._earliest[:MAX_LISTED_SYMBOLS], F.lit(False)
+        if len(self._earliest) > len(listed):
+            common = self._earliest[len(listed)].since
+            listed, condition = [row for row in listed if row.since != common], self._from(common)
         if listed:
             symbols = F.col("symbol").isin([row.symbol for row in listed])
-            condition = symbols & self._from(listed[0].since)
-        for first_unlisted in self._earliest[MAX_LISTED_SYMBOLS:]:
-            condition |= self._from(first_unlisted.since)
+            condition |= symbols & self._from(listed[0].since)
         return stored.where(condition)
 
     def _from(self, since: dt.date) -> Column:
         return F.col("date") >= since if self._is_dated else F.lit(True)
 
+    def _by_symbol(self) -> DataFrame:
+        date = F.col("date") if self._is_dated else F.lit(None)
+        bounds = F.min(date).alias("since"), F.max(date).alias("until")
+        return self.wanted.groupBy("symbol").agg(*bounds)
+
     @cached_property
     def _earliest(self) -> list[Row]:
-        date = F.col("date") if self._is_dated else F.lit(None)
-        firsts = self.wanted.groupBy("symbol").agg(F.min(date).alias("since"))
-        return firsts.orderBy("since").take(MAX_LISTED_SYMBOLS + 1)
+        count = max(MAX_LISTED_SYMBOLS, MAX_KEPT_SYMBOLS) + 1
+        return self._by_symbol().orderBy("since").take(count)
+
+    @property
+    def _knows_every_symbol(self) -> bool:
+        return len(self._earliest) <= MAX_KEPT_SYMBOLS
 
     @cached_property
     def _last_date(self) -> dt.date:
+        if self._knows_every_symbol:
+            return max(row.until for row in self._earliest)
         return self.wanted.agg(F.max("date")).first()[0]
 
 
 class LookupOnward(Lookup):
-    """Each symbol's rows from its own ``since`` on. Other columns of ``starts`` are added."""
+    """Each symbol's rows from its own ``since`` on, with the rest of its row in ``starts``."""
 
     _last_date = dt.date.max
 
@@ -76,5 +90,11 @@ class LookupOnward(Lookup):
 
     def within(self, stored: DataFrame) -> DataFrame:
         """The rows of ``stored`` that are dated late enough."""
-        bounded = self.candidates(stored).join(self.starts, "symbol")
+        starts = self.starts
+        if self._knows_every_symbol:
+            starts = F.broadcast(small_frame(starts.sparkSession, self._earliest, starts.schema))
+        bounded = self.candidates(stored).join(starts, "symbol")
         return bounded.where("date >= since").drop("since")
+
+    def _by_symbol(self) -> DataFrame:
+        return self.starts

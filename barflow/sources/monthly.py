@@ -4,13 +4,13 @@ import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.columns import BAR_KEY
 from barflow.functions.bars import dated_within, month_start
 from barflow.sources import files
-from barflow.sources.lookup import Lookup
+from barflow.sources.lookup import Lookup, Span
 from barflow.sources.workspace import pinned
 from barflow.sources.writers import read_like, write_table, writer_for
 
@@ -58,9 +58,15 @@ def read_days(path: str, wanted: DataFrame) -> DataFrame:
     if not stored_months(wanted.sparkSession, path):
         return wanted.where("false")
     days = Lookup(wanted, *BAR_KEY)
-    first, last = days.span
-    in_span = F.col(MONTH).between(str(first.replace(day=1)), str(last))
-    return days.within(read_like(_with_month(wanted), path).where(in_span)).drop(MONTH)
+    stored = read_like(_with_month(wanted), path)
+    return days.within(stored.where(within_span(days.span))).drop(MONTH)
+
+
+def within_span(span: Span) -> Column:
+    """Whether a row is dated within ``span``, put so that Spark prunes the other months."""
+    first, last = span
+    in_months = F.col(MONTH).between(str(first.replace(day=1)), str(last))
+    return in_months & F.col("date").between(str(first), str(last))
 
 
 def stored_months(spark: SparkSession, path: str) -> list[dt.date]:

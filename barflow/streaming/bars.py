@@ -83,8 +83,7 @@ def maintain_labeled_bars(
     labeled = KeyedTable(spark, f"{output_dir}/live_labeled_bars", schema, BAR_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bars.merge(batch, batch_id)
-        series = bars.changed_series(batch_id, lookback=1, lookahead=1)
+        series = bars.take_in(batch, batch_id, lookback=1, lookahead=1)
         labeled.upsert(label_bars(series).where("stale"), batch_id)
 
     run_stream(deliveries, apply, output_dir, every)
@@ -194,7 +193,6 @@ class _LiveFeatures:
         self.table = KeyedTable(spark, path, feature_columns(spec), BAR_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.merge(batch, batch_id)
-        series = self.bars.changed_series(batch_id, lookback=self.spec.warmup, lookahead=0)
+        series = self.bars.take_in(batch, batch_id, lookback=self.spec.warmup, lookahead=0)
         revised = add_features(add_daily_return(series), self.spec).where("stale")
         self.table.upsert(revised, batch_id, remove_if=~all_present(self.spec.names))

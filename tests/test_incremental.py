@@ -50,9 +50,28 @@ def test_a_new_day_costs_the_same_when_the_history_doubles(spark, tmp_path):
     assert 0 < rows_read_by(spark, long) <= 1.05 * rows_read_by(spark, short) < 120 * 160
 
 
-@pytest.mark.parametrize("listed", [1, 100])
-def test_old_corrections_and_long_gaps_equal_a_rebuild(spark, tmp_path, out, monkeypatch, listed):
+def test_one_lookup_marks_the_same_bars_as_two(spark, tmp_path):
+    history = [(symbol, day, 1.0, 1) for day in DAYS[:60] for symbol in "AB"]
+    # B's old day is delivered again unchanged, which takes the shared lookup further back.
+    news = [("A", DAYS[30], 2.0, 1), ("B", DAYS[5], 1.0, 1), ("B", DAYS[60], 3.0, 1)]
+    deliveries = deliveries_of(spark, history + news).orderBy("seq")
+    together, apart = (MergedBars(spark, str(tmp_path / name)) for name in ("together", "apart"))
+    for bars in (together, apart):
+        bars.merge(deliveries.limit(len(history)))
+    batch = deliveries.offset(len(history))
+
+    found = together.take_in(batch, 1, lookback=3, lookahead=1).where("stale").collect()
+    expected = apart.changed_series(apart.merge(batch), lookback=3, lookahead=1).where("stale")
+    assert sorted(found) == sorted(expected.collect())
+    assert sorted(row.date for row in found) == [*DAYS[29:34], *DAYS[59:61]]
+
+
+@pytest.mark.parametrize(("listed", "kept"), [(1, 1), (1, 100), (100, 100)])
+def test_old_corrections_and_long_gaps_equal_a_rebuild(
+    spark, tmp_path, out, monkeypatch, listed, kept
+):
     monkeypatch.setattr(lookup, "MAX_LISTED_SYMBOLS", listed)
+    monkeypatch.setattr(lookup, "MAX_KEPT_SYMBOLS", kept)
     history = [(s, day, close) for s in "AB" for day, close in zip(DAYS[:-1], zigzag(330))]
     # B has no prices for months, and C has no bars for a year.
     history = [(s, d, None if s == "B" and d > DAYS[40] else close) for s, d, close in history]

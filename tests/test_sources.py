@@ -94,7 +94,6 @@ def test_a_snapshot_rewrites_only_the_months_that_changed(spark, out):
         table.upsert(small_frame(spark, rows, schema), remove_if=F.isnull("value"))
     snapshots = sorted(Path(out).glob("*-snapshot"))
     assert [len(list(folder.glob("month_start=*"))) for folder in snapshots] == [2, 1]
-    assert len(table.read(span=(months[0], months[0])).inputFiles()) == 1
 
     for folder in table.superseded_folders():
         shutil.rmtree(folder)
@@ -102,6 +101,34 @@ def test_a_snapshot_rewrites_only_the_months_that_changed(spark, out):
     assert column(table.read(before=5), "value") == [1, 4]
 
 
+def test_a_read_opens_no_file_of_another_month(spark, out):
+    schema, months = "symbol string, date date, value int", [dt.date(2024, n, 5) for n in (1, 2, 3)]
+    table = KeyedTable(spark, out, schema, ["symbol", "date"], snapshot_every=3)
+    for value, changed in enumerate((months, *[months[1:]] * 3, months[:2], months[::2])):
+        table.upsert(small_frame(spark, [("A", day, value) for day in changed], schema))
+    assert column(table.read(), "value") == [5, 4, 5]
+
+    # These files are corrupted on purpose, so that opening one fails the read.
+    for file in Path(out).glob("*/month_start=2024-0[13]-01/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    february = table.read(span=(months[1], months[1]))
+    assert column(february, "value") == [4]
+    assert "PartitionFilters: []" not in plan_of(february)
+    assert "PartitionFilters: [isnotnull(month_start" in plan_of(february)
+
+
+def test_an_unfinished_snapshot_is_passed_over_and_made_up_for(spark, out):
+    table = KeyedTable(spark, out, PAIRS, ["key"], snapshot_every=2)
+    for key in range(3):
+        table.upsert(small_frame(spark, [(key, "a")], PAIRS))
+    for file in Path(out).glob("*-snapshot/*"):
+        file.unlink()
+    assert table.read().count() == 3
+    table.upsert(small_frame(spark, [(0, "b")], PAIRS))
+    assert sorted(table.read().collect()) == [(0, "b"), (1, "a"), (2, "a")]
+    assert all("3-snapshot" in name for name in table.read().inputFiles())
+
+
 def test_upserts_replace_remove_and_survive_snapshots(spark, out):
     table = KeyedTable(spark, out, PAIRS, ["key"], snapshot_every=3)
     expected, history = {}, []
