@@ -2,19 +2,19 @@
 
 An archive is a folder with ``records``, the WARC files, and ``index``. Each record is its own gzip
 member. A payload is stored once; its other captures are revisit records, whose index entries also
-say where the payload lies.
+say where the payload lies. Responses are written first, so that a revisit can name one by its id.
 """
 
 import base64
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.capture_index import look_up, write_index
@@ -26,9 +26,15 @@ from barflow.sources.files import exists, full_uri
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
-_CAPTURES = f"page_id long, url string, digest string, is_revisit boolean, record {PLACE_TYPE}"
-_ENTRY = f"page_id long, url string, record {PLACE_TYPE}, original {PLACE_TYPE}"
+_CAPTURES = (
+    "page_id long, url string, digest string, size long, refers_to long, record_id string,"
+    f" record {PLACE_TYPE}"
+)
+_ENTRY = f"page_id long, url string, original {PLACE_TYPE}, record {PLACE_TYPE}"
 _RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string,"
     " payload binary"
@@ -48,8 +54,9 @@ def write_archive(
 
     Each row becomes a record whose payload is the html in UTF-8, empty if that is null. Among equal
     payloads of at least ``min_revisit_bytes`` the largest ``page_id`` is the response, and the
-    others revisit it; a null id counts as the smallest, and repeated rows are each written. A page
-    without a URL is archived as ``about:blank`` and found under null. Other columns are ignored.
+    others revisit it; a null id counts as the smallest. Repeated rows are each written, under a
+    record id of their own. A page without a URL is archived as ``about:blank`` and found under
+    null. Other columns are ignored.
 
     A task that fails may leave a file behind, which the index never names.
     """
@@ -58,23 +65,28 @@ def write_archive(
         raise FileExistsError(f"{folder} already holds an archive")
     uri = full_uri(spark, f"{folder}/records")
     date = (captured_at or dt.datetime.now()).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archive_id = uuid.uuid4()
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = rows_of(batches)
-        for first in rows:
-            with new_member_file(uri, ".warc.gz") as file:
-                file.add(_info_record(file.file, date))
-                for digest, page_id, url, payload, refers_to in chain([first], rows):
-                    record = _page_record(archive_id, date, page_id, url, payload, refers_to)
-                    place = file.add(record)
-                    yield page_id, url, digest, refers_to is not None, place
-                    if place.offset + place.length >= file_bytes:
-                        break
+    def written(rows: DataFrame, make_record: Callable[..., tuple], schema: str) -> DataFrame:
+        """Write each row's record, if it makes one, and list its other results with the place."""
+
+        def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            made = (make_record(date, *row) for row in rows_of(batches))
+            for first in made:
+                with new_member_file(uri, ".warc.gz") as file:
+                    file.add(_info_record(file.file, date))
+                    for record, *details in chain([first], made):
+                        place = file.add(record) if record else None
+                        yield *details, place
+                        if place and place.offset + place.length >= file_bytes:
+                            break
 
-    marked = _with_originals(pages, min_revisit_bytes)
-    captures = stored(map_batches(marked, lambda b: in_batches(write_files(b)), _CAPTURES))
-    write_index(_index_entries(captures), f"{folder}/index", **index_options)
+        return stored(map_batches(rows, lambda batches: in_batches(write_files(batches)), schema))
+
+    captures = written(_with_originals(pages, min_revisit_bytes), _response, _CAPTURES)
+    responses = captures.where(F.isnull("refers_to"))
+    revisits = written(_due_revisits(captures), _revisit, _ENTRY)
+    entries = _entries(responses, "record").unionAll(_entries(revisits, "record", "original"))
+    write_index(entries, f"{folder}/index", **index_options)
 
 
 def read_archive(urls: DataFrame, folder: str, *, prefix: bool = False) -> DataFrame:
@@ -130,20 +142,23 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     return marked.withColumn("refers_to", F.nullif("refers_to", "page_id"))
 
 
-def _index_entries(captures: DataFrame) -> DataFrame:
-    def entry(*fields: str) -> Column:
-        return F.to_json(F.struct("page_id", "url", *fields)).alias("entry")
-
-    responses, revisits = captures.where("not is_revisit"), captures.where("is_revisit")
+def _due_revisits(captures: DataFrame) -> DataFrame:
+    """The captures that have no record yet, with the id and place of their payload's response."""
+    responses = captures.where(F.isnull("refers_to"))
+    revisits = captures.where(F.isnotnull("refers_to")).drop("record_id", "record")
     originals = stored(
         responses.groupBy("digest")
-        .agg(F.min("record").alias("original"))
+        .agg(F.min(F.struct("record", "record_id")).alias("original"))
         .join(revisits.select("digest").distinct(), "digest")
     )
-    resolved = lookup_join(revisits, originals, "digest", spread_by=["record"])
-    return responses.select("url", entry("record")).unionAll(
-        resolved.select("url", entry("record", "original"))
-    )
+    # Repeated rows differ in nothing but their place in the stored table.
+    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
+    resolved = lookup_join(revisits.select("*", place), originals, "digest", spread_by=["place"])
+    return resolved.select(*revisits.columns, "original.*")
+
+
+def _entries(captures: DataFrame, *places: str) -> DataFrame:
+    return captures.select("url", F.to_json(F.struct("page_id", "url", *places)).alias("entry"))
 
 
 def _digest(payload: bytes) -> str:
@@ -161,41 +176,57 @@ def _info_record(file: str, date: str) -> bytes:
     return _record(headers, b"software: barflow\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _page_record(
-    archive_id: uuid.UUID,
+def _response(
     date: str,
+    digest: str,
     page_id: int | None,
     url: str | None,
     payload: bytes,
     refers_to: int | None,
-) -> bytes:
-    digest = _digest(payload)
+) -> tuple:
+    """A page's record, unless it is to be a revisit, and its columns of ``_CAPTURES``."""
+    page = page_id, url, digest, len(payload)
+    if refers_to is not None:
+        return None, *page, refers_to, None
+    headers, http = _page_headers(date, *page)
+    return _record(headers, http + payload), *page, None, headers["WARC-Record-ID"]
+
+
+def _revisit(
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    digest: str,
+    size: int,
+    refers_to: int,
+    original: dict,
+    original_id: str,
+) -> tuple:
+    """The record of a page whose payload lies at ``original``, and its columns of ``_ENTRY``."""
+    headers, http = _page_headers(date, page_id, url, digest, size)
+    headers |= {
+        "WARC-Type": "revisit",
+        "WARC-Profile": _REVISIT_PROFILE,
+        "WARC-Refers-To": original_id,
+        "Refers-To-Page-ID": refers_to,
+    }
+    return _record(headers, http), page_id, url, original
 
-    def record_id(page: int | None) -> str:
-        name = uuid.uuid4() if page is None else uuid.uuid5(archive_id, f"{page} {digest}")
-        return f"<{name.urn}>"
 
+def _page_headers(
+    date: str, page_id: int | None, url: str | None, digest: str, size: int
+) -> tuple[dict, bytes]:
+    """The WARC and HTTP headers of a new response whose payload has this size and hex SHA-1."""
     headers = {
         "WARC-Type": "response",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(url or "about:blank", _URI_SIGNS),
-        "WARC-Payload-Digest": f"sha1:{digest}",
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page_id,
     }
-    http = (
-        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    ) % len(payload)
-    if refers_to is None:
-        return _record(headers, http + payload)
-    revisit = {
-        "WARC-Type": "revisit",
-        "WARC-Profile": _REVISIT_PROFILE,
-        "WARC-Refers-To": record_id(refers_to),
-        "Refers-To-Page-ID": refers_to,
-    }
-    return _record(headers | revisit, http)
+    return headers, _HTTP_HEAD % size
 
 
 def _record(headers: dict, block: bytes) -> bytes:

@@ -25,6 +25,7 @@ ROWS = [
     (203, "not a url", "x" * 2_000_000),
     (None, "http://example.net/no-id", "<p>page 3</p>"),
     *[(204, "http://example.net/twice", "<p>twice</p>")] * 2,
+    *[(199, "http://example.net/twice-before", "<p>twice</p>")] * 2,
 ]
 
 
@@ -55,7 +56,7 @@ def test_every_page_comes_back(spark, archive):
     expected = Counter((page_id, url, (html or "").encode()) for page_id, url, html in ROWS)
     assert Counter((row.page_id, row.url, bytes(row.payload)) for row in rows) == expected
     revisits = {row.page_id: row.refers_to for row in rows if row.record_type == "revisit"}
-    assert revisits == dict.fromkeys(range(100, 159), 159) | {200: 201, None: 3}
+    assert revisits == dict.fromkeys(range(100, 159), 159) | {199: 204, 200: 201, None: 3}
 
 
 def test_a_plain_sequential_reader_accepts_the_files(archive):
@@ -69,9 +70,14 @@ def test_a_plain_sequential_reader_accepts_the_files(archive):
                 assert stream.read(int(records[-1]["Content-Length"]) + 4).endswith(b"\r\n\r\n")
     kinds = Counter(record["WARC-Type"] for record in records)
     assert len(files) > 3
-    assert kinds == {"warcinfo": len(files), "revisit": 61, "response": len(ROWS) - 61}
-    responses = {r["WARC-Record-ID"] for r in records if r["WARC-Type"] == "response"}
-    assert {r["WARC-Refers-To"] for r in records if r["WARC-Type"] == "revisit"} <= responses
+    assert kinds == {"warcinfo": len(files), "revisit": 63, "response": len(ROWS) - 63}
+    by_id = {record["WARC-Record-ID"]: record for record in records}
+    assert len(by_id) == len(records)
+    for revisit in (record for record in records if record["WARC-Type"] == "revisit"):
+        original = by_id[revisit["WARC-Refers-To"]]
+        assert original["WARC-Type"] == "response"
+        assert original["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
+        assert original["Page-ID"] == revisit["Refers-To-Page-ID"]
 
 
 def test_a_prefix_finds_a_whole_site(spark, archive):
