@@ -22,6 +22,7 @@ from barflow.sources.schemas import (
 )
 from barflow.sources.workspace import output_folder
 from barflow.streaming import bars, predictions
+from barflow.streaming.landing import Landing
 
 
 def stream_daily_bars(
@@ -56,7 +57,7 @@ def stream_labeled_bars(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cleaned and labeled bars kept current from the deliveries."""
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    deliveries = _landing(spark, data_dir, files_per_batch)
     return bars.maintain_labeled_bars(deliveries, output_folder(spark, output_dir), every)
 
 
@@ -68,7 +69,7 @@ def stream_features(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Model inputs kept current from the deliveries."""
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    deliveries = _landing(spark, data_dir, files_per_batch)
     return bars.maintain_features(deliveries, output_folder(spark, output_dir), every)
 
 
@@ -83,7 +84,7 @@ def stream_feature_drift(
     """Each model input's weekly drift from the stored baseline, kept current from deliveries."""
     output_dir = output_folder(spark, output_dir)
     baseline = publish_drift_baseline(load(spark, data_dir, LABELED_BARS), output_dir, baseline_end)
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    deliveries = _landing(spark, data_dir, files_per_batch)
     return bars.monitor_feature_drift(deliveries, baseline, output_dir, every)
 
 
@@ -127,3 +128,7 @@ def stream_model_health(
 
 def _stream(spark: SparkSession, data_dir: str, table: Table, files: int | None) -> DataFrame:
     return read_stream(spark, table.path(data_dir), table, files)
+
+
+def _landing(spark: SparkSession, data_dir: str, files: int | None) -> Landing:
+    return Landing(spark, PROVIDER_BARS.path(data_dir), PROVIDER_BARS, files)

@@ -17,10 +17,11 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barflow.operators.conform import standard_name
 from barflow.sources.conversions import is_convertible, scanned_type
-from barflow.sources.files import first_scanned
+from barflow.sources.files import first_scanned, is_folder
 from barflow.sources.footers import FILE_COLUMNS, Stores, describe_files
 from barflow.sources.formats import check_format, reader_for
 from barflow.sources.schemas import Table
@@ -96,11 +97,20 @@ class FileCensus:
 
     Footers are fetched through Arrow. From a store that only Spark can open, the executors have to
     read each file whole to get at its footer, which limits files there to 2 GB.
+
+    ``only`` narrows the census to some of the files at the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        only: Sequence[str] | None = None,
+    ) -> None:
         self.spark, self.path, self.file_format = spark, path, check_format(file_format)
-        self.listing = spark.read.format("binaryFile").load(path)
+        self._only = only
+        self.listing = self._load_files(spark.read.format("binaryFile"), only)
         self._first_paths = first_scanned(self.listing, FEW_FILES + 1)
         # Spark would take a folder "symbol=0700" for a number.
         self._partitions = [
@@ -114,7 +124,7 @@ class FileCensus:
         """One row per ``file``, with the key of its ``layout`` and its ``row_count``."""
         if self._few_files is not None:
             return small_frame(self.spark, self._few_files, FILE_COLUMNS)
-        wanted = ["path"] if self._is_open_to_arrow else ["path", "content"]
+        wanted = ["path"] if self.is_open_to_arrow else ["path", "content"]
         describe = partial(describe_files, file_format=self.file_format)
         return pinned(self.listing.select(*wanted).mapInArrow(describe, FILE_COLUMNS))
 
@@ -190,16 +200,24 @@ class FileCensus:
         rows = self._load(self._reader().schema(", ".join(fields)), layouts)
         return rows.select(*(F.col(declared[c]).alias(f"_{n}") for n, c in enumerate(columns)))
 
+    def scan_all(self, schema: StructType) -> DataFrame:
+        """Columns that every Parquet file stores under these names and in these types."""
+        return self._load(self._reader().schema(schema), self.layouts)
+
     def _reader(self) -> DataFrameReader:
         # Header lines have been compared already, and may name a column twice or not at all.
         return reader_for(self.spark, self.file_format).option("enforceSchema", True)
 
     def _load(self, reader: DataFrameReader, layouts: Sequence[Layout]) -> DataFrame:
         if len(layouts) == len(self.layouts):
+            return self._load_files(reader, self._only)
+        return self._load_files(reader, [p for layout in layouts for p in self._paths[layout.key]])
+
+    def _load_files(self, reader: DataFrameReader, paths: Sequence[str] | None) -> DataFrame:
+        if paths is None:
             return reader.load(self.path)
-        if self._partitions:
+        if is_folder(self.spark, self.path):
             reader = reader.option("basePath", self.path)
-        paths = (path for layout in layouts for path in self._paths[layout.key])
         return reader.load([re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths])
 
     @cached_property
@@ -224,14 +242,15 @@ class FileCensus:
     @cached_property
     def _few_files(self) -> list[tuple] | None:
         """The rows of :attr:`files`, if there are too few to start a job for."""
-        if len(self._first_paths) > FEW_FILES or not self._is_open_to_arrow:
+        if len(self._first_paths) > FEW_FILES or not self.is_open_to_arrow:
             return None
         listed = pa.record_batch({"path": pa.array(self._first_paths, pa.string())})
         (described,) = describe_files([listed], self.file_format)
         return [tuple(row.values()) for row in described.to_pylist()]
 
     @cached_property
-    def _is_open_to_arrow(self) -> bool:
+    def is_open_to_arrow(self) -> bool:
+        """Whether a footer can be fetched without the rest of its file."""
         return all(map(Stores().can_open, self._first_paths[:1]))
 
     def _by_file(self, layout_rows: Iterable[tuple], schema: str) -> DataFrame:

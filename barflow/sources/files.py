@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(location) and store.getFileStatus(location).isFile()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, rather than a file or a pattern."""
+    store, location = _locate(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     store, location = _locate(spark, folder)
@@ -33,13 +39,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
-def stamp(spark: SparkSession, path: str) -> str:
-    """A text that changes whenever the file is written again."""
-    store, location = _locate(spark, path)
-    status = store.getFileStatus(location)
-    return f"{status.getModificationTime()}-{status.getLen()}"
-
-
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and folder that Spark would assume, for use outside the JVM."""
     store, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+import logging
 import re
 from collections.abc import Mapping
 from functools import reduce
@@ -28,10 +29,20 @@ Dates = tuple[dt.date, dt.date]
 
 _SCHEME = r"^[^/]*/+"
 
+log = logging.getLogger(__name__)
+
 
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder that is known to have the declared columns. Starts no job."""
-    return read_files(spark, table.path(data_dir), table.schema)
+    """A table of a data folder, with every file checked as :func:`read_declared` does.
+
+    On a store that only Spark can open, the check would read all columns of all rows for a query
+    that may need few. There the files are taken to be as declared, with a warning.
+    """
+    census = FileCensus(spark, table.path(data_dir))
+    if census.is_open_to_arrow:
+        return read_declared(census, table)
+    log.warning("the columns of %s are not checked, since Arrow cannot open it", census.path)
+    return read_files(spark, census.path, table.schema)
 
 
 def load_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -78,6 +89,18 @@ def read_checked(
     return read_usable(census, table, symbol, dates)
 
 
+def read_declared(census: FileCensus, table: Table) -> DataFrame:
+    """:func:`read_checked` with all declared columns; optional ones that no file has are null."""
+    declared = [StoredColumn(*column) for column in table.types.items()]
+    census.require(table)
+    as_declared = all(set(declared) <= set(layout.columns) for layout in census.layouts)
+    if as_declared and census.file_format == "parquet":
+        return nullify_non_finite(census.scan_all(table.schema))
+    rows = read_usable(census, table)
+    absent = {name: F.lit(None).cast(kind) for name, kind in declared if name not in rows.columns}
+    return rows.withColumns(absent).select(*table.types)
+
+
 def read_usable(
     census: FileCensus, table: Table, symbol: str | None = None, dates: Dates | None = None
 ) -> DataFrame:
@@ -123,15 +146,26 @@ def stored_types(census: FileCensus) -> list[tuple[str, str]]:
 def read_stream(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land at ``path`` as a stream. A batch defaults to all new ones."""
+    """The rows of the Parquet files that land at ``path``, which must be as declared."""
+    return nullify_non_finite(stream_files(spark, path, "parquet", table.schema, files_per_batch))
+
+
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    source: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """What a file ``source`` makes of the files that land at ``path``, by default all at once."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so one file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream.format(source).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nullify_non_finite(reader.parquet(path))
+    return reader.load(path)
 
 
 def _needed(layout: Layout, table: Table) -> dict[str, StoredColumn]:

@@ -5,6 +5,7 @@ per bar or prediction is therefore kept in tables, of which a batch reads only t
 touches. Each table is upserted under the batch id, so a replayed batch changes nothing.
 
 A job takes a streaming DataFrame, for instance from :func:`barflow.sources.readers.read_stream`.
-By default it works off what has arrived, stops and returns its table. With ``every``, such as
+Those that clean bars also take a :class:`~barflow.streaming.landing.Landing` of checked files.
+By default a job works off what has arrived, stops and returns its table. With ``every``, such as
 ``"1 minute"``, it keeps running.
 """

@@ -19,6 +19,7 @@ from barflow.sources.monthly import append_by_month, read_days
 from barflow.sources.schemas import BAR_COLUMNS, LABEL_COLUMNS, feature_columns
 from barflow.sources.workspace import cached
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
+from barflow.streaming.landing import Feed
 from barflow.streaming.runner import run_stream
 
 _BIN_KEY, _DRIFT_KEY = ("feature", "period", "bin"), ("feature", "week_start")
@@ -73,9 +74,7 @@ def maintain_downloaded_bars(
     return bars.read()
 
 
-def maintain_labeled_bars(
-    deliveries: DataFrame, output_dir: str, every: str | None = None
-) -> DataFrame:
+def maintain_labeled_bars(deliveries: Feed, output_dir: str, every: str | None = None) -> DataFrame:
     """Cleaned bars, labeled once the next close is known and revised after corrections."""
     spark = deliveries.sparkSession
     bars = MergedBars(spark, output_dir)
@@ -91,7 +90,7 @@ def maintain_labeled_bars(
 
 
 def maintain_features(
-    deliveries: DataFrame,
+    deliveries: Feed,
     output_dir: str,
     every: str | None = None,
     spec: FeatureSpec = DEFAULT_SPEC,
@@ -103,7 +102,7 @@ def maintain_features(
 
 
 def monitor_feature_drift(
-    deliveries: DataFrame,
+    deliveries: Feed,
     baseline: DataFrame,
     output_dir: str,
     every: str | None = None,

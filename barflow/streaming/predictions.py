@@ -1,7 +1,6 @@
 """Keep prediction outcomes and model health current as predictions and labels arrive."""
 
 import datetime as dt
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +9,13 @@ from barflow.columns import BAR_KEY, PREDICTION_KEY
 from barflow.functions.scores import is_hit
 from barflow.operators.evaluation import HEALTH_WINDOW_WEEKS, sliding_health
 from barflow.operators.predictions import known_labels, standing_predictions
-from barflow.sources import files
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.lookup import Lookup
 from barflow.sources.readers import read_files
 from barflow.sources.schemas import LABELED_BARS, PREDICTION_KEY_COLUMNS, PREDICTIONS
-from barflow.sources.workspace import small_frame
 from barflow.streaming.runner import run_stream
 
+_MODIFIED = "_metadata.file_modification_time"
 _LABEL_COLUMNS = "symbol string, date date, target int, seq bigint, stored_at timestamp_ntz"
 _OUTCOME_COLUMNS = (
     f"{PREDICTION_KEY_COLUMNS}, prediction_id bigint, probability double, target int, "
@@ -91,15 +89,20 @@ def maintain_model_health(
             health.replace(windows.where(affected), affected)
 
     def take_in_labels() -> None:
-        stamps = {file: files.stamp(spark, file) for file in map(unquote, labeled().inputFiles())}
-        known = dict(seen.read().collect())
-        if stamps == known:
-            return
-        if known.items() - stamps.items():
+        listed = _stamped_files(spark, labeled_path)
+        known = seen.read().withColumn("known", F.lit(True))
+        both = listed.join(known, ["file", "stamp"], "full")
+        oldest_new = F.min(F.when(F.isnull("known"), F.col("millis")))
+        gone, since = both.agg(F.count_if(F.isnull("millis")), oldest_new).first()
+        if gone:
             recompute(standing.read())
+        elif since is None:
+            return
         elif standing.latest_version() is not None:
-            recompute(spark.read.schema(LABELED_BARS.schema).parquet(*stamps.keys() - known.keys()))
-        seen.replace(small_frame(spark, stamps.items(), seen.schema))
+            # Spark applies this filter to its listing, and opens no older file.
+            is_recent = F.col(_MODIFIED) >= F.timestamp_millis(F.lit(since))
+            recompute(spark.read.schema(LABELED_BARS.schema).parquet(labeled_path).where(is_recent))
+        seen.replace(listed)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         logged = _with_stored(batch, standing, Lookup(batch, *PREDICTION_KEY))
@@ -111,6 +114,14 @@ def maintain_model_health(
     return health.read()
 
 
+def _stamped_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file``, when it was written, and a ``stamp`` that changes if it is written again."""
+    millis = F.unix_millis(_MODIFIED)
+    stamp = F.concat_ws("-", millis, "_metadata.file_size")
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select("_metadata.file_path", millis, stamp).toDF("file", "millis", "stamp")
+
+
 def _standing_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     path = f"{output_dir}/standing_predictions"
     return KeyedTable(spark, path, PREDICTIONS.schema, PREDICTION_KEY)

@@ -5,12 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from barflow.streaming.landing import Feed, Landing
+
 PROGRESS_FOLDER = "stream_progress"
 _UPKEEP_SECONDS = 60
 
 
 def run_stream(
-    rows: DataFrame,
+    rows: Feed,
     apply_batch: Callable[[DataFrame, int], None],
     output_dir: str,
     every: str | None = None,
@@ -24,14 +26,15 @@ def run_stream(
     once a minute, and when the stream ends.
     """
     turn = threading.Lock()
+    stream = rows.arrivals if isinstance(rows, Landing) else rows
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with turn:
-            apply_batch(batch, batch_id)
+            apply_batch(batch if stream is rows else rows.rows_of(batch), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(apply)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/{PROGRESS_FOLDER}")
         .trigger(**trigger)
