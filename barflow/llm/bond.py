@@ -1,4 +1,4 @@
-"""Exact search for the best inner products within score windows, one dimension at a time.
+"""Exact search for the best inner products within score windows, a few dimensions at a time.
 
 This is branch and bound on vertically decomposed data (BOND; de Vries et al., 2002). The columns
 that matter most to the anchor are read first. What the unread ones can still add lies between two
@@ -6,7 +6,7 @@ bounds that follow from each column's minimum and maximum, and every row whose s
 longer be among the best of any window is struck off before the next columns are read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -14,7 +14,10 @@ import numpy as np
 ScoreWindow = tuple[int, int]
 
 _COLUMNS_PER_STEP = 8
-_EXACT_IN_DOUBLES = 2.0**52
+# Whole numbers below these add up exactly, with a bit to spare for the distance between two.
+_EXACT_IN_SINGLES, _EXACT_IN_DOUBLES = 2.0**23, 2.0**52
+# Picking a candidate's cell out of a column costs as much as streaming through this many cells.
+_PICKING_COST = 4
 
 
 class ColumnBlock:
@@ -23,6 +26,8 @@ class ColumnBlock:
     def __init__(self, vectors: np.ndarray) -> None:
         self.columns = np.ascontiguousarray(vectors.T, np.float64)
         self.extremes = np.stack((self.columns.min(axis=1), self.columns.max(axis=1)))
+        if np.abs(self.extremes).max() < _EXACT_IN_SINGLES:
+            self.columns = self.columns.astype(np.float32)
         self.cells_read = 0
 
     def best_within(
@@ -40,30 +45,48 @@ class ColumnBlock:
         contributions = np.sort(weights * exact(self.extremes[:, order]), axis=0)
         unread = contributions.sum(axis=1, keepdims=True) - contributions.cumsum(axis=1)
 
+        is_small = np.abs(anchor).max(initial=largest) < _EXACT_IN_SINGLES
+        factors = weights.astype(np.float32) if is_small else weights
         rows = np.flatnonzero(candidates)
         scores = exact(np.zeros(len(rows)))
-        for place, (dimension, weight) in enumerate(zip(order.tolist(), weights, strict=True), 1):
-            scores += weight * exact(self.columns[dimension].take(rows))
-            self.cells_read += len(rows)
-            if place % _COLUMNS_PER_STEP == 0:
-                least, most = unread[:, place - 1]
-                alive = _contenders(scores + least, scores + most, windows, count)
-                rows, scores = rows[alive], scores[alive]
+        for start in range(0, len(order), _COLUMNS_PER_STEP):
+            step = slice(start, start + _COLUMNS_PER_STEP)
+            scores += self._products(order[step], factors[step], rows, exact)
+            least, most = unread[:, step][:, -1]
+            alive = _contenders(scores, least, most, windows, count)
+            if not alive.all():
+                places = np.flatnonzero(alive)
+                rows, scores = rows.take(places), scores.take(places)
 
         ranking = np.argsort(-scores, kind="stable")
         rows, scores = rows[ranking], scores[ranking]
         best = (np.flatnonzero((scores >= low) & (scores <= high))[:count] for low, high in windows)
         return [[(int(rows[at]), int(scores[at])) for at in places] for places in best]
 
+    def _products(
+        self, dimensions: np.ndarray, weights: np.ndarray, rows: np.ndarray, exact: Callable
+    ) -> np.ndarray:
+        """What some dimensions add to the scores of ``rows``."""
+        length = self.columns.shape[1]
+        if _PICKING_COST * len(rows) > length:
+            self.cells_read += len(dimensions) * length
+            return (weights @ exact(self.columns[dimensions])).take(rows)
+        self.cells_read += len(dimensions) * len(rows)
+        return weights @ exact(self.columns.take(dimensions[:, None] * length + rows))
+
 
 def _contenders(
-    lower: np.ndarray, upper: np.ndarray, windows: Sequence[ScoreWindow], count: int
+    scores: np.ndarray, least: float, most: float, windows: Sequence[ScoreWindow], count: int
 ) -> np.ndarray:
-    """The bitmap of the rows that may yet be among the best of some window."""
-    alive = np.zeros(len(lower), bool)
+    """The bitmap of the rows that, gaining ``least`` to ``most``, may be among a window's best."""
+    alive = np.zeros(len(scores), bool)
     for low, high in windows:
-        # Once enough rows are sure to end up inside, the worst of them is the new floor.
-        sure = lower[(lower >= low) & (upper <= high)]
-        floor = np.partition(sure, -count)[-count] if len(sure) >= count else low
-        alive |= (upper >= floor) & (lower <= high)
+        floor = low
+        if low - least <= high - most:
+            # Once enough rows are sure to end up inside, the worst of them is the new floor.
+            sure = scores[(scores >= low - least) & (scores <= high - most)]
+            floor = np.partition(sure, -count)[-count] + least if len(sure) >= count else low
+        alive |= (scores >= floor - most) & (scores <= high - least)
+        if alive.all():
+            break
     return alive

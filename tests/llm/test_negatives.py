@@ -79,6 +79,19 @@ def test_pruning_loses_no_row_of_any_window(seed):
     assert ColumnBlock(vectors).best_within(vectors[0] * 1.0, candidates, windows, 5) == expected
 
 
+@pytest.mark.parametrize("anchor_bits", [1, 8, 12, 24, 40, 200])
+@pytest.mark.parametrize("row_bits", [0, 9, 12, 22, 25, 50])
+def test_scores_are_exact_at_every_magnitude(anchor_bits, row_bits):
+    rng = np.random.default_rng(row_bits)
+    vectors = np.trunc(rng.uniform(-1, 1, (200, 19)) * 2.0**row_bits)
+    anchor = np.trunc(rng.uniform(-1, 1, 19) * 2.0**anchor_bits)
+    scores = [sum(map(mul, map(int, row), map(int, anchor))) for row in vectors]
+    ranked = sorted(enumerate(scores), key=lambda row: -row[1])
+    windows = [(ranked[90][1], ranked[40][1]), (ranked[3][1] + 1, ranked[0][1] - 1)]
+    expected = [[(n, s) for n, s in ranked if low <= s <= high][:5] for low, high in windows]
+    assert ColumnBlock(vectors).best_within(anchor, np.ones(200, bool), windows, 5) == expected
+
+
 def test_most_cells_stay_unread_when_a_few_dimensions_dominate():
     rng = np.random.default_rng(1)
     vectors = np.floor(256 * rng.normal(size=(5000, 64)) * rng.permutation(0.93 ** np.arange(64)))
