@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.jobs.archive import inspect_archive, load_archive
+from barflow.jobs.archive import inspect_archive, load_archive, rejected_values
 from barflow.jobs.daily import run_daily
 from barflow.jobs.features import audit_features, refresh_features
 from barflow.jobs.refresh import refresh_bars
@@ -34,6 +34,7 @@ _JOBS = {
     "releases": release_log,
     "release-changes": release_changes,
     "load-archive": load_archive,
+    "rejected-values": rejected_values,
     "inspect-archive": inspect_archive,
 }
 

@@ -4,18 +4,19 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from barflow.columns import BAR_VALUES
 from barflow.operators.conform import REQUIRED_COLUMNS, history_range
 from barflow.operators.schema_census import schema_census
 from barflow.sources.census import FileCensus
-from barflow.sources.readers import read_usable
+from barflow.sources.readers import read_salvaged
 from barflow.sources.schemas import ARCHIVED_BARS
 from barflow.sources.staging import staged
 from barflow.sources.writers import read_like, write_table
 
 ARCHIVE_TABLE, REJECTED_TABLE = ARCHIVED_BARS.name, "rejected_files"
 CENSUS_TABLE, FILE_COLUMNS_TABLE = "schema_census", "file_columns"
+REJECTED_VALUES_TABLE = "rejected_values"
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +35,11 @@ def load_archive(
 
     The range defaults to the two years before today. Every file is checked on its own before any
     bar is written. One that lacks a date, a price or the volume, names one twice, holds it in an
-    unusable type or cannot be read is left out whole, and listed in ``rejected_files``. If the job
-    is ``strict``, it raises ``ValueError`` instead. Nothing is filled, and repeated days stay.
-    ``symbol`` names the series of files that have no such column.
+    unusable type or cannot be read is left out whole, and listed in ``rejected_files``. A malformed
+    value, such as a close of ``n/a`` or half a share, costs only its row; see
+    :func:`rejected_values`. If the job is ``strict``, either fault raises ``ValueError`` instead.
+    Nothing is filled, and repeated days stay. ``symbol`` names the series of files that have no
+    such column.
     """
     census = FileCensus(spark, source, source_format)
     if strict:
@@ -46,16 +49,27 @@ def load_archive(
             log.warning("%s in %d files such as %s", defect, layout.file_count, layout.first_file)
 
     default_start, end = history_range(end or dt.date.today())
-    bars = read_usable(census, ARCHIVED_BARS, symbol, (start or default_start, end))
-    types = ARCHIVED_BARS.types
-    lacking = {name: F.lit(None).cast(types[name]) for name in types.keys() - bars.columns}
-    bars = bars.withColumns(lacking).select(*types)
+    bars, malformed = read_salvaged(census, ARCHIVED_BARS, symbol, (start or default_start, end))
+    if strict and (first := malformed.first()):
+        raise ValueError(f"malformed {first.column_name}: {first.value} in {first.file}")
     with staged(spark, output_dir) as folder:
         write_table(census.rejected_files(ARCHIVED_BARS), f"{folder}/{REJECTED_TABLE}")
+        listed = write_table(malformed.drop(*BAR_VALUES), f"{folder}/{REJECTED_VALUES_TABLE}")
+        if count := listed.count():
+            log.warning("left out the rows of %d malformed values", count)
         write_table(bars, f"{folder}/{ARCHIVE_TABLE}")
     return read_like(bars, f"{output_dir}/{ARCHIVE_TABLE}")
 
 
+def rejected_values(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The malformed values whose rows the last archive load left out.
+
+    Each comes with its row's ``seq``, ``symbol`` and ``date`` as far as those are sound, and with
+    its ``column_name``, stored ``data_type``, text ``value`` and ``file``.
+    """
+    return spark.read.parquet(f"{output_dir}/{REJECTED_VALUES_TABLE}")
+
+
 def inspect_archive(spark: SparkSession, source: str, output_dir: str) -> DataFrame:
     """Report every column and type in a folder of Parquet bar files, and where the files disagree.
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from barflow.operators.conform import standard_name
 from barflow.sources.conversions import is_convertible, scanned_type
-from barflow.sources.files import first_scanned, is_folder
+from barflow.sources.files import count_listed, is_folder, listed_paths
 from barflow.sources.footers import FILE_COLUMNS, Stores, describe_files
 from barflow.sources.formats import check_format, reader_for
 from barflow.sources.schemas import Table
@@ -111,7 +111,7 @@ class FileCensus:
         self.spark, self.path, self.file_format = spark, path, check_format(file_format)
         self._only = only
         self.listing = self._load_files(spark.read.format("binaryFile"), only)
-        self._first_paths = first_scanned(self.listing, FEW_FILES + 1)
+        self._first_paths = listed_paths(self.listing, FEW_FILES + 1)
         # Spark would take a folder "symbol=0700" for a number.
         self._partitions = [
             StoredColumn(name, "string" if standard_name(name) == "symbol" else data_type)
@@ -126,7 +126,14 @@ class FileCensus:
             return small_frame(self.spark, self._few_files, FILE_COLUMNS)
         wanted = ["path"] if self.is_open_to_arrow else ["path", "content"]
         describe = partial(describe_files, file_format=self.file_format)
-        return pinned(self.listing.select(*wanted).mapInArrow(describe, FILE_COLUMNS))
+        described = pinned(self.listing.select(*wanted).mapInArrow(describe, FILE_COLUMNS))
+        if described.count() == count_listed(self.listing):
+            return described
+        # Spark lists a file of no bytes, but leaves it out of every scan.
+        listed = small_frame(self.spark, zip(listed_paths(self.listing)), "file string")
+        skipped = listed.join(described, "file", "left_anti")
+        empty = skipped.select(F.col("file").alias("path"), F.lit(b"").alias("content"))
+        return described.union(pinned(empty.mapInArrow(describe, FILE_COLUMNS)))
 
     @cached_property
     def layouts(self) -> list[Layout]:

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barflow.functions.numeric import holds
 from barflow.sources.footers import NANOS, NANOS_NTZ
 
 FLOATS = ("float", "double")
@@ -29,22 +31,41 @@ def is_convertible(stored: str, wanted: str) -> bool:
     return stored in ("string", "void") or _family(stored) == _family(wanted)
 
 
-def converted(value: Column, stored: str, wanted: str, name: str) -> Column:
-    """A stored column in its declared type. A value that does not fit fails the job.
+class Conversion(NamedTuple):
+    """A stored column in its declared type.
+
+    Attributes:
+        value: The converted value, which is null where the stored one is missing or malformed.
+        text: The stored value as text.
+        is_lost: Whether a null ``value`` stands for a malformed one; None if none can be.
+    """
+
+    value: Column
+    text: Column
+    is_lost: Column | None = None
+
+    @property
+    def is_malformed(self) -> Column:
+        """Whether the stored value does not fit. Never null."""
+        return F.lit(False) if self.is_lost is None else holds(self.value.isNull() & self.is_lost)
+
+
+def conversion(value: Column, stored: str, wanted: str, name: str) -> Conversion:
+    """Convert a stored column without failing.
 
     ``100.0`` is whole and ``100.5`` is not. A stored number too large for the type is missing,
     like infinity. An offset in the text of the column ``date`` does not move it to another day.
     """
     if stored in (NANOS, NANOS_NTZ):
         value, stored = _from_nanos(value, stored)
+    text = value.cast("string")
     if stored == wanted:
-        return value
+        return Conversion(value, text)
     if stored == "void":
-        return F.lit(None).cast(wanted)
-    text = value.cast("string")
-    complaint = F.raise_error(F.concat(F.lit(f"malformed {name}: "), text))
+        return Conversion(F.lit(None).cast(wanted), text)
     if wanted in _INTEGERS and stored != "string":
-        return _whole(value, stored, complaint).try_cast(wanted)
+        whole, is_broken = _whole(value, stored)
+        return Conversion(whole.try_cast(wanted), text, is_broken)
     if wanted in _INTEGERS:
         plain = F.when(~text.contains("."), text.try_cast("bigint"))
         number = text.try_cast("decimal(38,18)")
@@ -54,17 +75,34 @@ def converted(value: Column, stored: str, wanted: str, name: str) -> Column:
     elif stored == "float":
         # By way of its shortest text, a price of 0.1 does not become 0.10000000149.
         value = text
-    return F.coalesce(value.try_cast(wanted), F.when(~text.rlike(_NO_VALUE), complaint))
+    is_lost = ~text.rlike(_NO_VALUE) if stored == "string" else None
+    return Conversion(value.try_cast(wanted), text, is_lost)
+
+
+def converted(value: Column, stored: str, wanted: str, name: str) -> Column:
+    """A scanned column in its declared type. A malformed value fails the job and names its file."""
+    value, text, is_lost = conversion(value, stored, wanted, name)
+    if is_lost is None:
+        return value
+    complaint = F.concat(F.lit(f"malformed {name}: "), text, F.lit(" in "), scanned_file())
+    return F.coalesce(value, F.when(is_lost, F.raise_error(complaint)))
+
+
+def scanned_file() -> Column:
+    """The path of the file that a row comes from, as Hadoop spells it."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
 def stored_within(value: Column, stored: str, start: dt.date, end: dt.date) -> Column:
-    """Whether a stored ``date`` column lies in ``[start, end)``.
+    """Whether a stored ``date`` column lies in ``[start, end)``, as a malformed one may.
 
     Dates and timestamps are compared as they are stored, with the bounds converted instead. Only
     such a filter reaches the scan, where it skips the row groups and folders of other days.
     """
-    day = value if stored in _TIMES else converted(value, stored, "date", "date")
-    return (day >= start) & (day < end)
+    if stored in _TIMES:
+        return (value >= start) & (value < end)
+    day = conversion(value, stored, "date", "date")
+    return (day.value >= start) & (day.value < end) | day.is_malformed
 
 
 def _family(data_type: str) -> str:
@@ -72,14 +110,15 @@ def _family(data_type: str) -> str:
     return _FAMILIES.get(name, name)
 
 
-def _whole(value: Column, stored: str, complaint: Column) -> Column:
+def _whole(value: Column, stored: str) -> tuple[Column, Column | None]:
+    """A stored number if it is whole, and whether it has a fraction if its type can have one."""
     if stored in FLOATS:
         # A cast would take 2**63 for the largest whole number, which is one less.
         fits = (value >= -(2.0**63)) & (value < 2.0**63)
-        return F.when(fits, F.when(value == F.rint(value), value).otherwise(complaint))
+        return F.when(fits & (value == F.rint(value)), value), value != F.rint(value)
     if stored.startswith("decimal"):
-        return F.when(value != F.floor(value), complaint).otherwise(value)
-    return value
+        return F.when(value == F.floor(value), value), value != F.floor(value)
+    return value, None
 
 
 def _from_nanos(nanos: Column, stored: str) -> tuple[Column, str]:

@@ -1,7 +1,6 @@
 """Small file operations through Hadoop, so that paths may be on any store that Spark can read."""
 
 import json
-from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
@@ -33,10 +32,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not store.exists(location):
         return []
     entries = store.listStatus(location)
-    # Joined in the JVM, the names cost a few calls in all instead of several each.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
+    return sorted(path.rpartition("/")[2] for path in _strings(spark, paths))
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -51,9 +48,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
-def first_scanned(rows: DataFrame, count: int) -> list[str]:
-    """The paths of up to ``count`` of the files behind a DataFrame. Starts no job."""
-    return [unquote(uri) for uri in islice(rows._jdf.inputFiles(), count)]
+def count_listed(rows: DataFrame) -> int:
+    """The number of files behind a DataFrame. Starts no job."""
+    return len(rows._jdf.inputFiles())
+
+
+def listed_paths(rows: DataFrame, count: int | None = None) -> list[str]:
+    """Up to ``count`` of the files behind a DataFrame, as Hadoop spells them. Starts no job."""
+    uris = _strings(rows.sparkSession, rows._jdf.inputFiles(), count)
+    return [unquote(uri.replace(":///", ":/", 1)) for uri in uris]
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -88,6 +91,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _strings(spark: SparkSession, array: JavaObject, count: int | None = None) -> list[str]:
+    """Up to ``count`` entries. Joined in the JVM, they cost a few calls in all, not one each."""
+    entries = getattr(spark._jvm, "scala.Predef").genericWrapArray(array)
+    joined = (entries if count is None else entries.take(count)).mkString("\0")
+    return [entry for entry in joined.split("\0") if entry]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -26,6 +26,9 @@ _FILE_FIELDS = pa.schema({"file": pa.string(), "layout": pa.string(), "row_count
 _UNSIGNED = {"uint8": "smallint", "uint16": "int", "uint32": "bigint", "uint64": "decimal(20,0)"}
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+# The start of a file must hold a whole bzip2 block. The end is a first guess at the footer's size.
+_START_BYTES, _END_BYTES = 1 << 20, 1 << 16
+_PARQUET_MARK = b"PAR1"
 
 
 class Stores:
@@ -56,22 +59,43 @@ def describe_files(listing: Iterable[pa.RecordBatch], file_format: str) -> Itera
     """The ``FILE_COLUMNS`` of each ``path``, taken from its ``content`` if that comes with it.
 
     ``layout`` is a JSON list of name and type pairs, and ``null`` for a file that is not in this
-    format. CSV has neither types nor a row count.
+    format or is damaged. CSV has neither types nor a row count.
+
+    Arrow reports damage and a failing store alike. So the bytes are fetched first, where an error
+    fails the task and is retried, and only an error in parsing them counts against the file.
     """
-    stores, describe = Stores(), _footer if file_format == "parquet" else _header
+    fetch, describe = (_end_of, _footer) if file_format == "parquet" else (_start_of, _header)
+    stores = Stores()
     for batch in listing:
         described = []
         for entry in batch.to_pylist():
             path, content = entry["path"], entry.get("content")
             with stores.open(path) if content is None else pa.BufferReader(content) as file:
-                try:
-                    columns, rows = describe(file, path)
-                except (pa.ArrowInvalid, csv.Error):
-                    columns = rows = None
+                excerpt = pa.BufferReader(fetch(file))
+            try:
+                columns, rows = describe(excerpt, path)
+            except (OSError, ValueError, csv.Error):
+                columns = rows = None
             described.append({"file": path, "layout": json.dumps(columns), "row_count": rows})
         yield pa.RecordBatch.from_pylist(described, _FILE_FIELDS)
 
 
+def _start_of(file: pa.NativeFile) -> bytes:
+    return file.read(_START_BYTES)
+
+
+def _end_of(file: pa.NativeFile) -> bytes:
+    """The last bytes of a file, with the whole footer if they announce one."""
+
+    def last(count: int) -> bytes:
+        return file.read_at(min(count, file.size()), max(file.size() - count, 0))
+
+    end = last(_END_BYTES)
+    announced = int.from_bytes(end[-8:-4], "little") + 8
+    is_longer = end.endswith(_PARQUET_MARK) and len(end) < announced <= file.size()
+    return last(announced) if is_longer else end
+
+
 def _footer(file: pa.NativeFile, _: str) -> tuple[list[tuple[str, str]], int]:
     footer = pq.read_metadata(file)
     leaves = {leaf.path: leaf for leaf in footer.schema}

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barflow.columns import OHLCV
-from barflow.functions.numeric import all_of, holds
+from barflow.functions.numeric import all_of, any_of, holds
 from barflow.operators.conform import nullify_non_finite
 from barflow.operators.downloads import line_order
 from barflow.operators.joins import lookup_join
 from barflow.sources import files
 from barflow.sources.buckets import read_bucketed
 from barflow.sources.census import FileCensus, Layout, StoredColumn
-from barflow.sources.conversions import converted, stored_within
+from barflow.sources.conversions import conversion, converted, scanned_file, stored_within
 from barflow.sources.formats import reader_for
 from barflow.sources.schemas import Table
 from barflow.sources.workspace import small_frame
@@ -28,6 +28,9 @@ from barflow.sources.workspace import small_frame
 Dates = tuple[dt.date, dt.date]
 
 _SCHEME = r"^[^/]*/+"
+_FAULTS = "_faults"
+_FAULT_COLUMNS = "column_name string, data_type string, value string, file string"
+_FAULTS_TYPE = f"array<struct<{_FAULT_COLUMNS}>>"
 
 log = logging.getLogger(__name__)
 
@@ -96,9 +99,7 @@ def read_declared(census: FileCensus, table: Table) -> DataFrame:
     as_declared = all(set(declared) <= set(layout.columns) for layout in census.layouts)
     if as_declared and census.file_format == "parquet":
         return nullify_non_finite(census.scan_all(table.schema))
-    rows = read_usable(census, table)
-    absent = {name: F.lit(None).cast(kind) for name, kind in declared if name not in rows.columns}
-    return rows.withColumns(absent).select(*table.types)
+    return _completed(read_usable(census, table), table).select(*table.types)
 
 
 def read_usable(
@@ -108,27 +109,31 @@ def read_usable(
 
     Names may vary in case and spacing, and extra columns are dropped. An optional column is there
     if any file has it, and null for the others. A column stored in another type is converted, and
-    a value that does not fit fails the job. A second header line of tickers is skipped. ``symbol``
-    names the series of a file that has no such column. With ``dates``, only those are read.
+    a value that does not fit fails the job with the name of its file. A second header line of
+    tickers is skipped. ``symbol`` names the series of a file that has no such column. With
+    ``dates``, only those are read.
 
     In a file without a ``seq`` column, rows arrived in the order of their ``file_id`` and
     ``line_no``. If they lack those too, it is the order of their files' paths, in which 9 comes
     before 10, and then of their place in the file.
     """
-    scans: dict[object, list[Layout]] = {}
-    for layout in census.layouts:
-        if not layout.defect(expecting(table, symbol)):
-            # Parquet files that differ only in order or in extra columns can share a scan.
-            needed = tuple(_needed(layout, table).values())
-            kind = needed if census.file_format == "parquet" else layout
-            scans.setdefault(kind, []).append(layout)
-    if not scans:
-        return small_frame(census.spark, [], table.schema)
-    parts = (_conformed(census, layouts, table, symbol, dates) for layouts in scans.values())
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if "_file" in rows.columns:
-        rows = _ranked_by_file(rows, census)
-    return nullify_non_finite(rows.select(*(name for name in table.types if name in rows.columns)))
+    return _united(census, table, symbol, dates, lenient=False)
+
+
+def read_salvaged(
+    census: FileCensus, table: Table, symbol: str | None = None, dates: Dates | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_usable` without failing: the sound rows, and the malformed values of the others.
+
+    Both have all declared columns. The second has a row for each value that does not fit, with its
+    ``column_name``, stored ``data_type``, text ``value`` and ``file``. It scans only the files that
+    hold a wanted column as text, or a whole number in a type with fractions. A row with a malformed
+    date is listed whatever ``dates`` are asked for.
+    """
+    rows = _completed(_united(census, table, symbol, dates, lenient=True), table)
+    faulty = rows.where(F.isnotnull(_FAULTS))
+    malformed = faulty.select(*table.types, F.inline(F.array_compact(_FAULTS)))
+    return rows.where(F.isnull(_FAULTS)).select(*table.types), malformed
 
 
 def expecting(table: Table, symbol: str | None) -> Table:
@@ -172,12 +177,41 @@ def _needed(layout: Layout, table: Table) -> dict[str, StoredColumn]:
     return layout.named([*table.types, "file_id", "line_no"])
 
 
+def _completed(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` with nulls for the declared columns that they lack."""
+    absent = (name for name in table.types if name not in rows.columns)
+    return rows.withColumns({name: F.lit(None).cast(table.types[name]) for name in absent})
+
+
+def _united(
+    census: FileCensus, table: Table, symbol: str | None, dates: Dates | None, lenient: bool
+) -> DataFrame:
+    """The scans of all usable layouts as one table. If ``lenient``, rows list their faults."""
+    scans: dict[object, list[Layout]] = {}
+    for layout in census.layouts:
+        if not layout.defect(expecting(table, symbol)):
+            # Parquet files that differ only in order or in extra columns can share a scan.
+            needed = tuple(_needed(layout, table).values())
+            kind = needed if census.file_format == "parquet" else layout
+            scans.setdefault(kind, []).append(layout)
+    if not scans:
+        empty = small_frame(census.spark, [], table.schema)
+        return empty.withColumn(_FAULTS, F.lit(None).cast(_FAULTS_TYPE)) if lenient else empty
+    parts = (_conformed(census, group, table, symbol, dates, lenient) for group in scans.values())
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if "_file" in rows.columns:
+        rows = _ranked_by_file(rows, census)
+    present = (name for name in (*table.types, _FAULTS) if name in rows.columns)
+    return nullify_non_finite(rows.select(*present))
+
+
 def _conformed(
     census: FileCensus,
     layouts: list[Layout],
     table: Table,
     symbol: str | None,
     dates: Dates | None,
+    lenient: bool,
 ) -> DataFrame:
     """One scan in the declared types. With ``_file``, its ``seq`` counts within that file only."""
     found = _needed(layouts[0], table)
@@ -189,11 +223,12 @@ def _conformed(
     if dates is not None:
         rows = rows.where(stored_within(raw["date"], found["date"].data_type, *dates))
 
-    columns = {
-        name: converted(raw[name], found[name].data_type, wanted, name)
+    cells = {
+        name: (raw[name], found[name].data_type, wanted)
         for name, wanted in table.types.items()
         if name in found
     }
+    columns = _with_faults(cells) if lenient else {n: converted(*cells[n], n) for n in cells}
     if symbol is not None:
         columns.setdefault("symbol", F.lit(symbol))
     if "seq" in table.types and "seq" not in found:
@@ -207,6 +242,18 @@ def _conformed(
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def _with_faults(cells: Mapping[str, tuple[Column, str, str]]) -> dict[str, Column]:
+    """Each value converted from its stored to its wanted type, and a list of faults or null."""
+    columns, flags, faults = {}, [], []
+    for name, (value, stored, wanted) in cells.items():
+        result = conversion(value, stored, wanted, name)
+        columns[name] = result.value
+        flags.append(result.is_malformed)
+        fault = F.struct(F.lit(name), F.lit(stored), result.text, scanned_file())
+        faults.append(F.when(flags[-1], fault.cast(f"struct<{_FAULT_COLUMNS}>")))
+    return columns | {_FAULTS: F.when(any_of(flags), F.array(*faults))}
+
+
 def _bucketed_scan(census: FileCensus, found: Mapping[str, StoredColumn]) -> DataFrame | None:
     if census.file_format != "parquet" or len(census.layouts) > 1:
         return None

@@ -2,22 +2,33 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barflow.plans import bars, streams
+from barflow.plans import bars, streams, streams_sql
 from barflow.sources.census import FEW_FILES
 from barflow.sources.readers import load
-from barflow.sources.schemas import PROVIDER_BARS
+from barflow.sources.schemas import LABELED_BARS, PREDICTIONS, PROVIDER_BARS, PROVIDER_FILES, TRADES
+from tests.compare import assert_same_rows, run_sql
 from tests.frames import column, jan, plan_of
 from tests.test_archives import download, late_evenings
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+# For each stream, its tables and a column of each that it cannot do without.
+NEEDED_COLUMNS = {
+    "stream_daily_bars": [(TRADES, "shares")],
+    "stream_file_ingest": [(PROVIDER_FILES, "file_id")],
+    "stream_quality_monitor": [(PROVIDER_BARS, "fetched_at")],
+    "stream_prediction_outcomes": [(PREDICTIONS, "model_id"), (LABELED_BARS, "target")],
+    "stream_model_health": [(PREDICTIONS, "probability"), (LABELED_BARS, "date")],
+}
 
-def land(data_dir, name, table):
-    path = Path(PROVIDER_BARS.path(str(data_dir)), name)
+
+def land(data_dir, name, table, kind=PROVIDER_BARS):
+    path = Path(kind.path(str(data_dir)), name)
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, path)
     return path
@@ -56,6 +67,39 @@ def test_a_stream_converts_each_file_of_a_partitioned_folder(spark, tmp_path, ou
     ]
 
 
+@pytest.mark.parametrize("name", NEEDED_COLUMNS)
+def test_a_change_of_format_changes_no_result(spark, market_dir, tmp_path, out, name):
+    for kind, needed in NEEDED_COLUMNS[name]:
+        rows = pq.read_table(kind.path(market_dir))
+        later = rows[1::2].drop_columns(needed)
+        later = later.append_column(needed.upper(), rows[1::2][needed].cast(pa.string()))
+        land(tmp_path, "1.parquet", rows[::2], kind)
+        land(tmp_path, "2.parquet", later, kind)
+    result = getattr(streams, name)(spark, str(tmp_path), out)
+    assert_same_rows(result, run_sql(getattr(streams_sql, name.upper()), market_dir))
+
+
+@pytest.mark.parametrize(
+    "name, lacking", [(name, n) for name, needs in NEEDED_COLUMNS.items() for _, n in needs]
+)
+def test_no_stream_reads_a_lacking_column_as_null(spark, market_dir, tmp_path, out, name, lacking):
+    for kind, needed in NEEDED_COLUMNS[name]:
+        rows = pq.read_table(kind.path(market_dir))
+        land(tmp_path, "1.parquet", rows.drop_columns(needed) if needed == lacking else rows, kind)
+    stopped = ValueError, StreamingQueryException
+    with pytest.raises(stopped, match=rf"1\.parquet: missing columns {lacking}"):
+        getattr(streams, name)(spark, str(tmp_path), out)
+    assert not list(Path(out).rglob("*.parquet"))
+
+
+def test_the_monitor_counts_a_lacking_price_as_a_fault_and_goes_on(spark, tmp_path, out):
+    fetched = late_evenings([5, 5], "timestamp[ns]")
+    land(tmp_path, "1.parquet", download([2, 3], volume=[0.0, 1.0], fetched_at=fetched))
+    land(tmp_path, "2.parquet", download([4, 5], close=None, seq=None, fetched_at=fetched))
+    (day,) = streams.stream_quality_monitor(spark, str(tmp_path), out, files_per_batch=1).collect()
+    assert (day.row_count, day.incomplete_rows, day.zero_volume_rows) == (4, 2, 1)
+
+
 @pytest.mark.parametrize("query", [bars.clean_bars, bars.filled_cells, bars.bars_upsert])
 def test_no_query_fills_a_column_that_a_file_lacks(spark, tmp_path, query):
     land(tmp_path, "1.parquet", download([2, 3]))
