@@ -2,7 +2,8 @@
 
 Run again with the same ``output_dir``, they take in only the files that have landed since.
 ``files_per_batch`` works a backlog off in several batches. With ``every``, such as ``"1 minute"``,
-a query keeps running and looks for new files that often.
+a query keeps running and looks for new files that often. Every file is checked against its table's
+declared schema, and converted to it, as it lands.
 """
 
 import datetime as dt
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.jobs.features import publish_drift_baseline
 from barflow.plans.defaults import YEAR_START
-from barflow.sources.readers import load, read_stream
+from barflow.sources.readers import load
 from barflow.sources.schemas import (
     LABELED_BARS,
+    MONITORED_BARS,
     PREDICTIONS,
     PROVIDER_BARS,
     PROVIDER_FILES,
@@ -33,7 +35,7 @@ def stream_daily_bars(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Daily bars kept current from the trade feed."""
-    trades = _stream(spark, data_dir, TRADES, files_per_batch)
+    trades = _landing(spark, data_dir, TRADES, files_per_batch)
     return bars.maintain_daily_bars(trades, output_folder(spark, output_dir), every)
 
 
@@ -45,7 +47,7 @@ def stream_file_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The newest downloaded line of every symbol and day."""
-    downloads = _stream(spark, data_dir, PROVIDER_FILES, files_per_batch)
+    downloads = _landing(spark, data_dir, PROVIDER_FILES, files_per_batch)
     return bars.maintain_downloaded_bars(downloads, output_folder(spark, output_dir), every)
 
 
@@ -57,7 +59,7 @@ def stream_labeled_bars(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cleaned and labeled bars kept current from the deliveries."""
-    deliveries = _landing(spark, data_dir, files_per_batch)
+    deliveries = _landing(spark, data_dir, PROVIDER_BARS, files_per_batch)
     return bars.maintain_labeled_bars(deliveries, output_folder(spark, output_dir), every)
 
 
@@ -69,7 +71,7 @@ def stream_features(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Model inputs kept current from the deliveries."""
-    deliveries = _landing(spark, data_dir, files_per_batch)
+    deliveries = _landing(spark, data_dir, PROVIDER_BARS, files_per_batch)
     return bars.maintain_features(deliveries, output_folder(spark, output_dir), every)
 
 
@@ -84,7 +86,7 @@ def stream_feature_drift(
     """Each model input's weekly drift from the stored baseline, kept current from deliveries."""
     output_dir = output_folder(spark, output_dir)
     baseline = publish_drift_baseline(load(spark, data_dir, LABELED_BARS), output_dir, baseline_end)
-    deliveries = _landing(spark, data_dir, files_per_batch)
+    deliveries = _landing(spark, data_dir, PROVIDER_BARS, files_per_batch)
     return bars.monitor_feature_drift(deliveries, baseline, output_dir, every)
 
 
@@ -96,7 +98,7 @@ def stream_quality_monitor(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Running fault counts of the bar feed for each day of download."""
-    deliveries = _stream(spark, data_dir, PROVIDER_BARS, files_per_batch)
+    deliveries = _landing(spark, data_dir, MONITORED_BARS, files_per_batch)
     return bars.monitor_feed(deliveries, output_folder(spark, output_dir), every)
 
 
@@ -108,8 +110,8 @@ def stream_prediction_outcomes(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Predictions matched with their labels as both arrive."""
-    logged = _stream(spark, data_dir, PREDICTIONS, files_per_batch)
-    labeled = _stream(spark, data_dir, LABELED_BARS, files_per_batch)
+    logged = _landing(spark, data_dir, PREDICTIONS, files_per_batch)
+    labeled = _landing(spark, data_dir, LABELED_BARS, files_per_batch)
     return predictions.maintain_outcomes(logged, labeled, output_folder(spark, output_dir), every)
 
 
@@ -121,14 +123,10 @@ def stream_model_health(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Each model's sliding four-week accuracy, kept current from the prediction log."""
-    logged = _stream(spark, data_dir, PREDICTIONS, files_per_batch)
+    logged = _landing(spark, data_dir, PREDICTIONS, files_per_batch)
     labeled, output_dir = LABELED_BARS.path(data_dir), output_folder(spark, output_dir)
     return predictions.maintain_model_health(logged, labeled, output_dir, every)
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table, files: int | None) -> DataFrame:
-    return read_stream(spark, table.path(data_dir), table, files)
-
-
-def _landing(spark: SparkSession, data_dir: str, files: int | None) -> Landing:
-    return Landing(spark, PROVIDER_BARS.path(data_dir), PROVIDER_BARS, files)
+def _landing(spark: SparkSession, data_dir: str, table: Table, files: int | None) -> Landing:
+    return Landing(spark, table.path(data_dir), table, files)

@@ -7,6 +7,7 @@ and gets a scan of its own.
 
 from __future__ import annotations
 
+import copy
 import dataclasses
 import json
 import re
@@ -109,7 +110,7 @@ class FileCensus:
         only: Sequence[str] | None = None,
     ) -> None:
         self.spark, self.path, self.file_format = spark, path, check_format(file_format)
-        self._only = only
+        self._only, self._since = only, None
         self.listing = self._load_files(spark.read.format("binaryFile"), only)
         self._first_paths = listed_paths(self.listing, FEW_FILES + 1)
         # Spark would take a folder "symbol=0700" for a number.
@@ -209,7 +210,13 @@ class FileCensus:
 
     def scan_all(self, schema: StructType) -> DataFrame:
         """Columns that every Parquet file stores under these names and in these types."""
-        return self._load(self._reader().schema(schema), self.layouts)
+        return self._load_files(self._reader().schema(schema), self._only)
+
+    def modified_since(self, millis: int) -> FileCensus:
+        """The same census, whose scans open no file that was last written before a Unix time."""
+        recent = copy.copy(self)
+        recent._since = F.timestamp_millis(F.lit(millis))
+        return recent
 
     def _reader(self) -> DataFrameReader:
         # Header lines have been compared already, and may name a column twice or not at all.
@@ -222,10 +229,14 @@ class FileCensus:
 
     def _load_files(self, reader: DataFrameReader, paths: Sequence[str] | None) -> DataFrame:
         if paths is None:
-            return reader.load(self.path)
-        if is_folder(self.spark, self.path):
-            reader = reader.option("basePath", self.path)
-        return reader.load([re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths])
+            rows = reader.load(self.path)
+        else:
+            if is_folder(self.spark, self.path):
+                reader = reader.option("basePath", self.path)
+            rows = reader.load([re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths])
+        if self._since is None:
+            return rows
+        return rows.where(F.col("_metadata.file_modification_time") >= self._since)
 
     @cached_property
     def _paths(self) -> dict[str, list[str]]:

@@ -36,16 +36,20 @@ log = logging.getLogger(__name__)
 
 
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder, with every file checked as :func:`read_declared` does.
+    """A table of a data folder; see :func:`load_files`."""
+    return load_files(FileCensus(spark, table.path(data_dir)), table)
+
+
+def load_files(census: FileCensus, table: Table) -> DataFrame:
+    """Parquet files as ``table``, with every file checked as :func:`read_declared` does.
 
     On a store that only Spark can open, the check would read all columns of all rows for a query
     that may need few. There the files are taken to be as declared, with a warning.
     """
-    census = FileCensus(spark, table.path(data_dir))
     if census.is_open_to_arrow:
         return read_declared(census, table)
     log.warning("the columns of %s are not checked, since Arrow cannot open it", census.path)
-    return read_files(spark, census.path, table.schema)
+    return nullify_non_finite(census.scan_all(table.schema))
 
 
 def load_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

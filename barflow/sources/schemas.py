@@ -75,6 +75,13 @@ PROVIDER_BARS = Table(
     optional=("seq", "adj_close", "fetched_at"),
 )
 
+# What the feed monitor reads of the deliveries. To it, a lacking value is a fault to count.
+MONITORED_BARS = Table(
+    PROVIDER_BARS.name,
+    _struct(date=TimestampNTZType(), **_OHLCV, fetched_at=TimestampNTZType()),
+    optional=("date", *_OHLCV),
+)
+
 ARCHIVED_BARS = Table(
     "archived_bars",
     _struct(seq=LongType(), symbol=StringType(), date=DateType(), **_OHLCV, adj_close=DoubleType()),

@@ -19,7 +19,7 @@ from barflow.sources.monthly import append_by_month, read_days
 from barflow.sources.schemas import BAR_COLUMNS, LABEL_COLUMNS, feature_columns
 from barflow.sources.workspace import cached
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
-from barflow.streaming.landing import Feed
+from barflow.streaming.landing import Feed, no_rows
 from barflow.streaming.runner import run_stream
 
 _BIN_KEY, _DRIFT_KEY = ("feature", "period", "bin"), ("feature", "week_start")
@@ -27,17 +27,18 @@ _BIN_COLUMNS = "feature int, period date, bin int, count bigint"
 _DRIFT_COLUMNS = "feature string, week_start date, row_count bigint, psi double, drifted boolean"
 
 
-def maintain_daily_bars(trades: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
+def maintain_daily_bars(trades: Feed, output_dir: str, every: str | None = None) -> DataFrame:
     """Daily bars from a trade feed with repeated and late trades.
 
     A repeat can only be told from a new trade by the ids seen before, so those are kept in a
     journal. A batch rolls up just its new trades, and merges them into the stored bars.
     """
     journal, path = f"{output_dir}/trade_journal", f"{output_dir}/daily_bars"
-    priced = priced_trades(trades).withColumn("date", F.to_date("traded_at"))
-    bars = KeyedTable(trades.sparkSession, path, partial_bars(priced, "date").schema, BAR_KEY)
+    schema = partial_bars(_dated_trades(no_rows(trades)), "date").schema
+    bars = KeyedTable(trades.sparkSession, path, schema, BAR_KEY)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(reported: DataFrame, batch_id: int) -> None:
+        batch = _dated_trades(reported)
         entries = batch.select("trade_id", *BAR_KEY, F.lit(batch_id).cast("bigint").alias("batch"))
         # Ids tend to rise, so their range lets the scan skip most of the journal.
         lowest, highest = batch.agg(F.min("trade_id"), F.max("trade_id")).first()
@@ -49,20 +50,19 @@ def maintain_daily_bars(trades: DataFrame, output_dir: str, every: str | None =
         # A replayed batch journals its ids twice, which is harmless.
         append_by_month(entries, journal)
 
-    run_stream(priced, apply, output_dir, every)
+    run_stream(trades, apply, output_dir, every)
     return finished_bars(bars.read())
 
 
 def maintain_downloaded_bars(
-    downloads: DataFrame, output_dir: str, every: str | None = None
+    downloads: Feed, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """The newest downloaded line of each symbol and day. Unusable files go to a quarantine."""
     spark = downloads.sparkSession
     schema = f"{BAR_COLUMNS}, file_id bigint, line_no int"
     bars = KeyedTable(spark, f"{output_dir}/newest_bars", schema, BAR_KEY)
-    quarantine = KeyedTable(
-        spark, f"{output_dir}/{QUARANTINE_TABLE}", rejected_downloads(downloads).schema, ["file_id"]
-    )
+    reasons = rejected_downloads(no_rows(downloads)).schema
+    quarantine = KeyedTable(spark, f"{output_dir}/{QUARANTINE_TABLE}", reasons, ["file_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         quarantine.upsert(rejected_downloads(batch), batch_id)
@@ -151,18 +151,17 @@ def monitor_feature_drift(
     return drift.read()
 
 
-def monitor_feed(deliveries: DataFrame, output_dir: str, every: str | None = None) -> DataFrame:
-    """Fault counts for each day of download. One row a day is small enough for Spark's state."""
-    counts = feed_faults(deliveries)
-    path = f"{output_dir}/feed_faults"
-    table = KeyedTable(deliveries.sparkSession, path, counts.schema, ["fetch_day"])
+def monitor_feed(deliveries: Feed, output_dir: str, every: str | None = None) -> DataFrame:
+    """Fault counts for each day of download. A batch adds its own to the stored ones, just once."""
+    path, schema = f"{output_dir}/feed_faults", feed_faults(no_rows(deliveries)).schema
+    table = KeyedTable(deliveries.sparkSession, path, schema, ["fetch_day"])
+    totals = [F.sum(name).alias(name) for name in schema.names if name not in table.keys]
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only if the batch is consumed, so a replay is written as well.
-        # It holds totals rather than increments, and so changes nothing.
-        table.upsert(changed, max(batch_id, table.next_version()))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = feed_faults(batch).unionByName(table.read()).groupBy(*table.keys)
+        table.upsert(table.differing(days.agg(*totals)), batch_id)
 
-    run_stream(counts, apply, output_dir, every, output_mode="update")
+    run_stream(deliveries, apply, output_dir, every)
     return table.read()
 
 
@@ -183,6 +182,10 @@ def feed_faults(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _dated_trades(trades: DataFrame) -> DataFrame:
+    return priced_trades(trades).withColumn("date", F.to_date("traded_at"))
+
+
 class _LiveFeatures:
     """Merged bars and the table of model inputs that follows them."""
 

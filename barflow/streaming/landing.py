@@ -1,4 +1,4 @@
-"""Stream a folder of downloads, checking and converting every file by its own footer.
+"""Stream a folder of Parquet files, checking and converting every file by its own footer.
 
 A stream of rows takes one schema for granted. It reads a column that a file lacks as null, which
 cleaning then fills with the prices of an earlier day. So only the paths are streamed here, and each
@@ -22,14 +22,14 @@ class Landing:
 
     Files may differ in the spelling, order and types of their columns. One that is unreadable or
     lacks a required column stops the stream by name before its batch writes anything; mend or
-    remove it and start again. ``seq`` is required too, since nothing else orders rows across
-    batches.
+    remove it and start again. A table's ``seq`` is required too, since nothing else orders its rows
+    across batches.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
     ) -> None:
-        self.sparkSession, self.path = spark, path
+        self.sparkSession, self.path, self.schema = spark, path, table.schema
         optional = tuple(name for name in table.optional if name != "seq")
         self.table = dataclasses.replace(table, optional=optional)
         self.arrivals = stream_files(spark, path, "binaryFile", _LISTING, files_per_batch)[["path"]]
@@ -39,8 +39,13 @@ class Landing:
         # The file source has planned the batch from this very list.
         paths = [path for (path,) in arrivals.collect()]
         if not paths:
-            return small_frame(self.sparkSession, [], self.table.schema)
+            return no_rows(self)
         return read_declared(FileCensus(self.sparkSession, self.path, only=paths), self.table)
 
 
 Feed = DataFrame | Landing
+
+
+def no_rows(feed: Feed) -> DataFrame:
+    """An empty batch of a feed."""
+    return small_frame(feed.sparkSession, [], feed.schema)

@@ -9,13 +9,14 @@ from barflow.columns import BAR_KEY, PREDICTION_KEY
 from barflow.functions.scores import is_hit
 from barflow.operators.evaluation import HEALTH_WINDOW_WEEKS, sliding_health
 from barflow.operators.predictions import known_labels, standing_predictions
+from barflow.sources.census import FileCensus
 from barflow.sources.keyed_table import KeyedTable
 from barflow.sources.lookup import Lookup
-from barflow.sources.readers import read_files
+from barflow.sources.readers import load_files
 from barflow.sources.schemas import LABELED_BARS, PREDICTION_KEY_COLUMNS, PREDICTIONS
+from barflow.streaming.landing import Feed
 from barflow.streaming.runner import run_stream
 
-_MODIFIED = "_metadata.file_modification_time"
 _LABEL_COLUMNS = "symbol string, date date, target int, seq bigint, stored_at timestamp_ntz"
 _OUTCOME_COLUMNS = (
     f"{PREDICTION_KEY_COLUMNS}, prediction_id bigint, probability double, target int, "
@@ -28,7 +29,7 @@ _HEALTH_COLUMNS = (
 
 
 def maintain_outcomes(
-    predictions: DataFrame, labeled: DataFrame, output_dir: str, every: str | None = None
+    predictions: Feed, labeled: Feed, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Match a stream of predictions with a stream of labels. Either may come first, by any delay.
 
@@ -40,29 +41,26 @@ def maintain_outcomes(
     labels = KeyedTable(spark, f"{output_dir}/labels", _LABEL_COLUMNS, BAR_KEY)
     outcomes = KeyedTable(spark, f"{output_dir}/live_outcomes", _OUTCOME_COLUMNS, PREDICTION_KEY)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(new_predictions: DataFrame, new_labels: DataFrame, batch_id: int) -> None:
         # Both sides of every touched bar are written again, so this batch's writes are all that
         # the join has to read.
-        touched = Lookup(batch, *BAR_KEY)
-        logged = _with_stored(batch.where("NOT is_label"), standing, touched)
+        bars = new_predictions.select(*BAR_KEY).union(new_labels.select(*BAR_KEY))
+        touched = Lookup(bars, *BAR_KEY)
+        logged = _with_stored(new_predictions, standing, touched)
         standing.upsert(standing_predictions(logged), batch_id)
-        stored = _with_stored(batch.where("is_label"), labels, touched)
+        stored = _with_stored(new_labels, labels, touched)
         labels.upsert(known_labels(stored, "seq", "stored_at"), batch_id)
 
         matched = standing.written_by(batch_id).join(labels.written_by(batch_id), list(BAR_KEY))
         verdicts = {"hit": is_hit(), "in_time": F.col("predicted_at") < F.col("stored_at")}
         outcomes.upsert(matched.withColumns(verdicts), batch_id)
 
-    both = predictions.withColumn("is_label", F.lit(False)).unionByName(
-        labeled.select(*labels.schema.names, F.lit(True).alias("is_label")),
-        allowMissingColumns=True,
-    )
-    run_stream(both, apply, output_dir, every)
+    run_stream((predictions, labeled), apply, output_dir, every)
     return outcomes.read()
 
 
 def maintain_model_health(
-    predictions: DataFrame, labeled_path: str, output_dir: str, every: str | None = None
+    predictions: Feed, labeled_path: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
     """Each model's sliding four-week metrics, from a prediction stream and a table of labels.
 
@@ -77,15 +75,12 @@ def maintain_model_health(
     seen = KeyedTable(spark, f"{output_dir}/label_files", "file string, stamp string", ["file"])
     reach = dt.timedelta(weeks=HEALTH_WINDOW_WEEKS, days=-1)
 
-    def labeled() -> DataFrame:
-        return read_files(spark, labeled_path, LABELED_BARS.schema)
-
-    def recompute(touched: DataFrame) -> None:
+    def recompute(touched: DataFrame, labeled: DataFrame) -> None:
         first, last = touched.agg(F.min("date"), F.max("date")).first()
         if first is not None:
             nearby = standing.read(span=(first - reach, last + reach))
             affected = F.col("window_start").between(first - reach, last)
-            windows = sliding_health(nearby.join(known_labels(labeled()), list(BAR_KEY)))
+            windows = sliding_health(nearby.join(known_labels(labeled), list(BAR_KEY)))
             health.replace(windows.where(affected), affected)
 
     def take_in_labels() -> None:
@@ -94,20 +89,21 @@ def maintain_model_health(
         both = listed.join(known, ["file", "stamp"], "full")
         oldest_new = F.min(F.when(F.isnull("known"), F.col("millis")))
         gone, since = both.agg(F.count_if(F.isnull("millis")), oldest_new).first()
-        if gone:
-            recompute(standing.read())
-        elif since is None:
+        if not gone and since is None:
             return
+        census = FileCensus(spark, labeled_path)
+        labeled = load_files(census, LABELED_BARS)
+        if gone:
+            recompute(standing.read(), labeled)
         elif standing.latest_version() is not None:
-            # Spark applies this filter to its listing, and opens no older file.
-            is_recent = F.col(_MODIFIED) >= F.timestamp_millis(F.lit(since))
-            recompute(spark.read.schema(LABELED_BARS.schema).parquet(labeled_path).where(is_recent))
+            recompute(load_files(census.modified_since(since), LABELED_BARS), labeled)
         seen.replace(listed)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        labeled = load_files(FileCensus(spark, labeled_path), LABELED_BARS)
         logged = _with_stored(batch, standing, Lookup(batch, *PREDICTION_KEY))
         standing.upsert(standing_predictions(logged), batch_id)
-        recompute(standing.written_by(batch_id))
+        recompute(standing.written_by(batch_id), labeled)
 
     take_in_labels()
     run_stream(predictions, apply, output_dir, every, upkeep=take_in_labels)
@@ -116,7 +112,7 @@ def maintain_model_health(
 
 def _stamped_files(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file``, when it was written, and a ``stamp`` that changes if it is written again."""
-    millis = F.unix_millis(_MODIFIED)
+    millis = F.unix_millis("_metadata.file_modification_time")
     stamp = F.concat_ws("-", millis, "_metadata.file_size")
     listing = spark.read.format("binaryFile").load(path)
     return listing.select("_metadata.file_path", millis, stamp).toDF("file", "millis", "stamp")

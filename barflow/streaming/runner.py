@@ -2,8 +2,10 @@
 
 import threading
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.streaming.landing import Feed, Landing
 
@@ -12,30 +14,31 @@ _UPKEEP_SECONDS = 60
 
 
 def run_stream(
-    rows: Feed,
-    apply_batch: Callable[[DataFrame, int], None],
+    rows: Feed | tuple[Feed, ...],
+    apply_batch: Callable[..., None],
     output_dir: str,
     every: str | None = None,
-    output_mode: str = "append",
     upkeep: Callable[[], None] = lambda: None,
 ) -> None:
     """Feed each batch of ``rows`` to ``apply_batch``, resuming where the last run stopped.
 
+    ``apply_batch`` gets the new rows of each feed, and then the batch's id.
     Batch ids double as table versions, so every stream needs an output folder of its own.
     ``upkeep`` is for work that no batch may come to trigger. It is called between batches, about
     once a minute, and when the stream ends.
     """
     turn = threading.Lock()
-    stream = rows.arrivals if isinstance(rows, Landing) else rows
+    feeds = {f"_{n}": feed for n, feed in enumerate(rows if isinstance(rows, tuple) else [rows])}
+    tagged = (_tagged(feed, tag) for tag, feed in feeds.items())
+    stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with turn:
-            apply_batch(batch if stream is rows else rows.rows_of(batch), batch_id)
+            apply_batch(*(_share_of(batch, feed, tag) for tag, feed in feeds.items()), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/{PROGRESS_FOLDER}")
         .trigger(**trigger)
         .start()
@@ -48,3 +51,14 @@ def run_stream(
                 upkeep()
     finally:
         query.stop()
+
+
+def _tagged(feed: Feed, tag: str) -> DataFrame:
+    """What a feed streams, in one column, so that feeds of any schema can share a stream."""
+    stream = feed.arrivals if isinstance(feed, Landing) else feed
+    return stream.select(F.struct("*").alias(tag))
+
+
+def _share_of(batch: DataFrame, feed: Feed, tag: str) -> DataFrame:
+    share = batch.where(F.isnotnull(tag)).select(f"{tag}.*")
+    return feed.rows_of(share) if isinstance(feed, Landing) else share

@@ -89,7 +89,9 @@ def test_no_stream_reads_a_lacking_column_as_null(spark, market_dir, tmp_path, o
     stopped = ValueError, StreamingQueryException
     with pytest.raises(stopped, match=rf"1\.parquet: missing columns {lacking}"):
         getattr(streams, name)(spark, str(tmp_path), out)
-    assert not list(Path(out).rglob("*.parquet"))
+    written = {path.relative_to(out).parts[0] for path in Path(out).rglob("*.parquet")}
+    # The health stream notes its sound label files before it looks at any prediction.
+    assert written == ({"label_files"} if lacking == "probability" else set())
 
 
 def test_the_monitor_counts_a_lacking_price_as_a_fault_and_goes_on(spark, tmp_path, out):
