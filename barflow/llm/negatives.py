@@ -5,10 +5,13 @@ cut into tiles of one block of rows and one group of anchors, both of bounded si
 id, so a frequent label or a much-copied vector makes no tile larger. A tile is searched column by
 column with :mod:`barflow.llm.bond`, and returns only its few best for each window. One round of
 tiles finds the positives, and a second the negatives in the windows that those define.
+
+A row is shuffled once for each group, and an anchor once for each block. So a group may be as large
+as a block, counting the matches that its anchors can bring back.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +24,13 @@ from barflow.llm.arrays import bounds_of, owners, ranges
 from barflow.llm.bond import ColumnBlock, ScoreWindow
 from barflow.llm.frames import shuffle_partitions, stored
 
-MAX_BLOCK_CELLS, MAX_GROUP_CELLS = 1 << 22, 1 << 18
+MAX_BLOCK_CELLS = MAX_GROUP_CELLS = 1 << 22
 # In a smaller block the bounds prune too late to pay for a task.
 MIN_BLOCK_ROWS = 2048
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _MATCH = ("anchor_id", "window", "vec_id", "score")
+_ANCHORS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -110,11 +114,16 @@ class _Tiles:
             side.agg(*shape).first() for side in (rows, anchors)
         )
         width = max(min(row_width, anchor_width), 1)
-        groups = max(math.ceil(anchor_count * width / MAX_GROUP_CELLS), 1)
+        anchor_cells = width + len(_MATCH) * rule.positives * rule.negatives
+        groups = max(min(math.ceil(anchor_count * anchor_cells / MAX_GROUP_CELLS), anchor_count), 1)
         busy = min(math.ceil(shuffle_partitions(rows) / groups), row_count // MIN_BLOCK_ROWS)
         blocks = max(math.ceil(row_count * width / MAX_BLOCK_CELLS), busy, 1)
         return cls(rows, blocks, groups, width, rule.scale)
 
+    @property
+    def tasks(self) -> int:
+        return min(self.blocks * self.groups, max(shuffle_partitions(self.rows), self.blocks))
+
     def search(self, anchors: DataFrame, request: Callable[..., tuple], count: int) -> DataFrame:
         """The ``count`` best rows for each anchor and window, with their ``rank``.
 
@@ -122,16 +131,18 @@ class _Tiles:
         """
         width, scale = self.width, self.scale
 
-        def search_tile(rows: pa.Table, asking: pa.Table) -> pa.Table:
-            matches = []
-            if len(rows) and len(asking):
-                ids, labels, block = _column_block(rows, width, scale)
-                details = asking.drop_columns("embedding").to_pylist()
-                for anchor, vector in zip(details, _quantized(asking, width, scale), strict=True):
+        def matches_in(rows: pa.Table, asking: pa.Table) -> Iterator[tuple]:
+            ids, labels, block = _column_block(rows, width, scale)
+            for some in asking.to_batches(_ANCHORS_AT_ONCE):
+                details = some.drop_columns("embedding").to_pylist()
+                for anchor, vector in zip(details, _quantized(some, width, scale), strict=True):
                     found = block.best_within(vector, *request(labels, ids, anchor), count)
                     for window, best in enumerate(found):
-                        matches += [(anchor["vec_id"], window, ids[at], s) for at, s in best]
-            return pa.table(list(np.array(matches, np.int64).reshape(-1, len(_MATCH)).T), _MATCH)
+                        yield from ((anchor["vec_id"], window, ids[at], s) for at, s in best)
+
+        def search_tile(rows: pa.Table, asking: pa.Table) -> pa.Table:
+            matches = matches_in(rows, asking) if len(rows) and len(asking) else ()
+            return pa.table(list(np.fromiter(matches, (np.int64, len(_MATCH))).T), _MATCH)
 
         def one_of(parts: int) -> Column:
             return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
@@ -142,9 +153,11 @@ class _Tiles:
         def dealt(side: DataFrame, block: Column, group: Column) -> GroupedData:
             side = side.withColumn("embedding", F.slice("embedding", 1, width))
             side = side.select("*", block.alias("block"), group.alias("group"))
-            # A tile is far more work than its bytes suggest, so its partitions must not be merged.
-            side = side.repartition(max(shuffle_partitions(side), self.blocks), "block", "group")
-            return side.groupBy("block", "group")
+            # A tile is far more work than its bytes suggest, so tiles are dealt out in turn. A hash
+            # would give some tasks several and others none.
+            task = (F.col("block").cast("long") * self.groups + F.col("group")) % self.tasks
+            side = side.withColumn("task", task.cast("int")).repartitionById(self.tasks, "task")
+            return side.groupBy("task", "block", "group")
 
         rows = dealt(self.rows, one_of(self.blocks), each_of(self.groups))
         tiles = rows.cogroup(dealt(anchors, each_of(self.blocks), one_of(self.groups)))
@@ -158,7 +171,7 @@ def _usable(rows: DataFrame, rule: MiningRule) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), "label", "embedding").dropna().where(is_finite)
 
 
-def _quantized(rows: pa.Table, width: int, scale: int) -> np.ndarray:
+def _quantized(rows: pa.Table | pa.RecordBatch, width: int, scale: int) -> np.ndarray:
     lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     vectors = np.zeros((len(rows), width))
     vectors[owners(bounds_of(lengths)), ranges(0, lengths)] = pc.list_flatten(rows["embedding"])

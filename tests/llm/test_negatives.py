@@ -5,6 +5,7 @@ from operator import mul
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from barflow.llm import negatives
@@ -63,6 +64,25 @@ def test_many_small_tiles_give_the_same_triplets(spark, monkeypatch):
     assert sorted(mined(spark, rows, rule).collect()) == sorted(by_hand(rows, rule))
 
 
+def test_anchors_are_searched_a_few_at_a_time_with_the_same_triplets(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "_ANCHORS_AT_ONCE", 7)
+    rows = awkward_rows()
+    assert sorted(mined(spark, rows).collect()) == sorted(by_hand(rows, MiningRule()))
+
+
+def test_every_task_gets_the_same_number_of_tiles(spark, tmp_path):
+    def note_task(labels, ids, anchor):
+        task = TaskContext.get().partitionId()
+        (tmp_path / f"{task} {anchor['block']} {anchor['group']}").touch()
+        return labels == anchor["label"], []
+
+    rows = small_frame(spark, [(n, [1.0], 0) for n in range(400)], SCHEMA).repartition(3)
+    tiles = negatives._Tiles(rows, blocks=16, groups=3, width=1, scale=1)
+    tiles.search(rows.where("vec_id < 30"), note_task, 1).collect()
+    tasks = sorted(int(path.name.split()[0]) for path in tmp_path.iterdir())
+    assert tasks == sorted([*range(16)] * 3)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0], 1)], [(1, [1.0], 1), (2, [1.0], 2)]])
 def test_no_triplets_without_an_anchor_that_has_a_positive(spark, rows):
     result = mined(spark, rows)
