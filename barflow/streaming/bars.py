@@ -153,16 +153,21 @@ def monitor_feature_drift(
 
 def monitor_feed(deliveries: Feed, output_dir: str, every: str | None = None) -> DataFrame:
     """Fault counts for each day of download. A batch adds its own to the stored ones, just once."""
-    path, schema = f"{output_dir}/feed_faults", feed_faults(no_rows(deliveries)).schema
-    table = KeyedTable(deliveries.sparkSession, path, schema, ["fetch_day"])
-    totals = [F.sum(name).alias(name) for name in schema.names if name not in table.keys]
+
+    def counted(batch: DataFrame) -> DataFrame:
+        # Rows without a time of download count under a null day, which cannot be a key.
+        return feed_faults(batch).withColumn("day_key", F.concat_ws("", "fetch_day"))
+
+    schema, day = counted(no_rows(deliveries)).schema, ("day_key", "fetch_day")
+    table = KeyedTable(deliveries.sparkSession, f"{output_dir}/feed_faults", schema, ["day_key"])
+    totals = [F.sum(name).alias(name) for name in schema.names if name not in day]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = feed_faults(batch).unionByName(table.read()).groupBy(*table.keys)
+        days = counted(batch).unionByName(table.read()).groupBy(*day)
         table.upsert(table.differing(days.agg(*totals)), batch_id)
 
     run_stream(deliveries, apply, output_dir, every)
-    return table.read()
+    return table.read().drop("day_key")
 
 
 def feed_faults(deliveries: DataFrame) -> DataFrame:

@@ -102,6 +102,13 @@ def test_the_monitor_counts_a_lacking_price_as_a_fault_and_goes_on(spark, tmp_pa
     assert (day.row_count, day.incomplete_rows, day.zero_volume_rows) == (4, 2, 1)
 
 
+def test_the_monitor_counts_rows_without_a_time_of_download_once(spark, tmp_path, out):
+    for day in (2, 3, 4):
+        land(tmp_path, f"{day}.parquet", download([day], fetched_at=pa.nulls(1)))
+    counts = streams.stream_quality_monitor(spark, str(tmp_path), out, files_per_batch=1)
+    assert counts.select("fetch_day", "row_count").collect() == [(None, 3)]
+
+
 @pytest.mark.parametrize("query", [bars.clean_bars, bars.filled_cells, bars.bars_upsert])
 def test_no_query_fills_a_column_that_a_file_lacks(spark, tmp_path, query):
     land(tmp_path, "1.parquet", download([2, 3]))
