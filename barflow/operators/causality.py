@@ -6,7 +6,8 @@ one plan, and the values are compared. Nothing is known about the features but t
 
 The copies of a series stay in its partition, so the audit shuffles each bar once however many cuts
 there are. Its work is the sum of the cut histories: the square of a history's length for calendar
-periods, and a fixed multiple of it for :func:`hashed_days`.
+periods, and a fixed multiple of it for :func:`hashed_days`. Those rows are counted first, and the
+series are spread over as many partitions as their copies need.
 """
 
 import datetime as dt
@@ -19,6 +20,7 @@ from barflow.columns import LOOKAHEAD, SYMBOL
 from barflow.functions.numeric import departs, named
 from barflow.functions.rolling import by_date, rolling_mean
 from barflow.operators.cleaning import dedupe_dates
+from barflow.operators.partitions import spread
 
 # Adds columns to bars and drops none of their rows. It is called as ``compute(bars, keys=...)``.
 Computation = Callable[..., DataFrame]
@@ -99,11 +101,8 @@ def cut_histories(
     its last row. They are null there, which exposes a feature that merely copies a label.
     """
     days = dedupe_dates(bars, keys) if "seq" in bars.columns else bars
-    marked = days.withColumn("next_date", F.lead("date").over(by_date(days, keys)))
-    marked = marked.withColumn(_CUT, F.when(cuts(keys) & F.isnotnull("next_date"), F.col("date")))
-    marked = marked.withColumn(_CUT, F.collect_list(_CUT).over(Window.partitionBy(*keys)))
-    ends = F.array_append(F.filter(_CUT, lambda end: end >= F.col("date")), F.lit(_UNCUT))
-    histories = marked.select(*days.columns, F.explode(ends).alias(_CUT))
+    copied_rows = _copies(days, cuts, keys).count()
+    histories = _copies(spread(days, keys, copied_rows), cuts, keys)
     is_settled = F.col("date") < F.col(_CUT)
     stored = (name for name in lookahead if name in bars.columns)
     return histories.withColumns({name: F.when(is_settled, F.col(name)) for name in stored})
@@ -122,3 +121,12 @@ def add_leaky_controls(bars: DataFrame, keys: Sequence[str] = SYMBOL) -> DataFra
     }
     trailing = bars.withColumn("_trailing", rolling_mean("close", 5, window))
     return trailing.withColumns(controls).drop("_trailing")
+
+
+def _copies(days: DataFrame, cuts: Cuts, keys: Sequence[str]) -> DataFrame:
+    """Each row once for the whole series, and once for every cut on or after its day."""
+    marked = days.withColumn("next_date", F.lead("date").over(by_date(days, keys)))
+    marked = marked.withColumn(_CUT, F.when(cuts(keys) & F.isnotnull("next_date"), F.col("date")))
+    marked = marked.withColumn(_CUT, F.collect_list(_CUT).over(Window.partitionBy(*keys)))
+    ends = F.array_append(F.filter(_CUT, lambda end: end >= F.col("date")), F.lit(_UNCUT))
+    return marked.select(*days.columns, F.explode(ends).alias(_CUT))
