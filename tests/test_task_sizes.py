@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barflow.operators.causality import causality_audit, cut_histories, hashed_days
+from barflow.operators.causality import causality_audit, cut_histories, hashed_days, period_ends
 from barflow.operators.features import add_features
 from tests.frames import plan_of
 
@@ -45,3 +45,9 @@ def test_histories_cut_at_hashed_days_are_spread_and_their_copies_never_shuffled
     plan = plan_of(causality_audit(bars, add_features, hashed_days(3)))
     assert plan.count("Exchange ") == 2
     assert "Exchange" not in plan[: plan.rindex("Generate explode")]
+
+
+def test_few_bars_with_many_quarters_are_spread_by_the_number_of_their_copies(cramped):
+    histories = cut_histories(labeled_bars(cramped, 60, 1461), period_ends())
+    most, cuts = largest_task(histories, "int(date = history_end)")
+    assert most < 180_000 and cuts == 15 * 60
