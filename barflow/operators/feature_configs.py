@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barflow.columns import BAR_KEY, LABELED_VALUES, PRICES
 from barflow.functions.numeric import all_present, constant, holds
 from barflow.functions.rolling import by_date
-from barflow.operators.features import compute_features
+from barflow.operators.features import compute_features, spread_for_long_windows
 from barflow.spec import RANGE_GROUP, RANGE_KINDS, SIZED_GROUPS, Feature, SizedGroup
 
 _FEATURES_PER_CHUNK = 80
@@ -53,7 +53,8 @@ def planned_features(manifest: DataFrame) -> dict[int, list[Feature]]:
 
 def add_feature_values(labeled: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Add ``values``, a list of the features. Chunks keep the plan small if they are many."""
-    rows = labeled.withColumn("values", F.array().cast("array<double>"))
+    bars = spread_for_long_windows(labeled, features)
+    rows = bars.withColumn("values", F.array().cast("array<double>"))
     for chunk in batched(enumerate(features), _FEATURES_PER_CHUNK):
         columns = {f"_feature_{slot}": feature for slot, feature in chunk}
         rows = compute_features(rows, columns, by_date(rows))

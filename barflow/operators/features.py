@@ -24,6 +24,7 @@ from barflow.functions.rolling import (
 from barflow.operators.labels import add_daily_return
 from barflow.operators.long_series import BLOCK, TASK_ROWS, over_long_series
 from barflow.operators.long_windows import SLIDING_ROWS, Rolling, add_rolling
+from barflow.operators.partitions import spread
 from barflow.spec import DEFAULT_SPEC, Feature, FeatureSpec
 
 # The window statistic behind each kind of feature, and how the row's own value is set against it.
@@ -62,7 +63,7 @@ def compute_features(
         statistic, compare = _WINDOWED[feature.kind]
         column, rows = feature.input_column, feature.parameter
         shared = f"_{statistic.__name__}_{column}_{rows}"
-        if statistic is not lagged and rows > SLIDING_ROWS:
+        if _has_long_window(feature):
             merged[shared] = Rolling(column, rows, spread=statistic is rolling_std)
         elif shared not in sliding:
             sliding[shared] = statistic(column, rows, window)
@@ -78,6 +79,20 @@ def add_features(
     return _add(bars, spec.features, keys)
 
 
+def spread_for_long_windows(
+    bars: DataFrame,
+    features: Sequence[Feature],
+    count: int | None = None,
+    keys: Sequence[str] = SYMBOL,
+) -> DataFrame:
+    """``bars`` in partitions of bounded size if one of ``features`` has a long window.
+
+    A task holds its rows twice more for each length of such a window. ``count`` is an upper bound
+    on the number of bars, if one is cheaper to get than counting them.
+    """
+    return spread(bars, keys, count) if any(map(_has_long_window, features)) else bars
+
+
 def add_features_in_blocks(
     bars: DataFrame,
     order: Sequence[str],
@@ -210,6 +225,13 @@ def latest_features(bars: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
     return select_features(newest, spec).withColumn("ready", all_present(spec.names))
 
 
+def _has_long_window(feature: Feature) -> bool:
+    if feature.kind in _PER_BAR:
+        return False
+    statistic, _ = _WINDOWED[feature.kind]
+    return statistic is not lagged and feature.parameter > SLIDING_ROWS
+
+
 def _add(bars: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
     by_name = {feature.name: feature for feature in features}
     return compute_features(bars, by_name, by_date(bars, keys), keys)

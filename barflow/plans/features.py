@@ -127,7 +127,9 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def long_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's 50 and 200-bar trend, its volatility over up to a year, and its yearly volume."""
     add = partial(features.add_features, spec=LONG_HORIZON_SPEC)
-    return _added_by(add, dedupe_dates(load(spark, data_dir, LABELED_BARS)))
+    labeled, wanted = load(spark, data_dir, LABELED_BARS), LONG_HORIZON_SPEC.features
+    days = features.spread_for_long_windows(dedupe_dates(labeled), wanted, labeled.count())
+    return _added_by(add, days)
 
 
 def causality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

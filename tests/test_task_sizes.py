@@ -4,7 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.causality import causality_audit, cut_histories, hashed_days, period_ends
+from barflow.operators.feature_configs import add_feature_values
 from barflow.operators.features import add_features
+from barflow.plans.features import long_horizon_features
+from barflow.sources.schemas import LABELED_BARS
+from barflow.spec import FeatureSpec
 from tests.frames import plan_of
 
 
@@ -51,3 +55,18 @@ def test_few_bars_with_many_quarters_are_spread_by_the_number_of_their_copies(cr
     histories = cut_histories(labeled_bars(cramped, 60, 1461), period_ends())
     most, cuts = largest_task(histories, "int(date = history_end)")
     assert most < 180_000 and cuts == 15 * 60
+
+
+def test_long_horizon_features_run_in_tasks_of_bounded_size(cramped, tmp_path):
+    labeled_bars(cramped, 800, 201).write.parquet(LABELED_BARS.path(str(tmp_path)))
+    featured = long_horizon_features(cramped, str(tmp_path))
+    assert plan_of(featured).count("Exchange ") == 2
+    most, means = largest_task(featured, "ma_200")
+    assert most < 125_000 and means == 800 * (100.5 + 101.5)
+
+
+def test_a_config_with_a_long_window_runs_in_tasks_of_bounded_size(cramped):
+    mean = FeatureSpec([], [200], [], [], range_features=False).features[0]
+    featured = add_feature_values(labeled_bars(cramped, 800, 201), [mean])
+    most, means = largest_task(featured, "`values`[0]")
+    assert most < 125_000 and means == 800 * (100.5 + 101.5)
