@@ -7,12 +7,15 @@ from barflow.columns import SYMBOL
 from barflow.functions.numeric import ratio, relative_change
 from barflow.functions.rolling import carry_forward, rolling_mean, rolling_std
 from barflow.operators.long_series import TASK_ROWS, over_long_series
+from barflow.operators.partitions import spread
 
 TRADE_COLUMNS = ("trade_id", "symbol", "traded_at", "price", "shares")
 _TAPE_ORDER = ("traded_at", "trade_id")
 _OPENING, _CLOSING = ("opened_at", "opened_by"), ("closed_at", "closed_by")
 # Neighboring ids share a salt, so that a bar with few trades stays in few parts.
 _SALTS, _IDS_PER_SALT_BITS = 64, 14
+# Trades are narrow, so a task takes more of them than of rows with features.
+_PARTITION_TRADES = 250_000
 
 
 def priced_trades(trades: DataFrame) -> DataFrame:
@@ -21,15 +24,17 @@ def priced_trades(trades: DataFrame) -> DataFrame:
     return trades.select(*TRADE_COLUMNS).where(usable)
 
 
-def partial_bars(trades: DataFrame, period: str) -> DataFrame:
+def partial_bars(trades: DataFrame, period: str, count: int | None = None) -> DataFrame:
     """Bars over parts of the :func:`priced_trades` of each symbol and value of a ``period`` column.
 
     The tape is shuffled once, by bar and a salt from the trade's id. So a busy bar spreads over
-    many tasks, while the reports of one trade still meet and count once.
+    many tasks, while the reports of one trade still meet and count once. The number of tasks
+    follows that of the trades; ``count``, an upper bound on it, spares counting them.
     """
     salt = F.pmod(F.shiftright("trade_id", _IDS_PER_SALT_BITS), F.lit(_SALTS))
     part = Window.partitionBy("symbol", period, "_salt").orderBy(*_TAPE_ORDER)
-    ordered = trades.withColumn("_salt", salt).withColumns(
+    salted = trades.withColumn("_salt", salt)
+    ordered = spread(salted, ["symbol", period, "_salt"], count, _PARTITION_TRADES).withColumns(
         {"_place": F.row_number().over(part), "_previous": F.lag("trade_id").over(part)}
     )
     once = ordered.where("_place = 1 OR NOT trade_id <=> _previous")
@@ -68,7 +73,10 @@ def finished_bars(merged: DataFrame) -> DataFrame:
 def roll_up(trades: DataFrame, name: str, period: Column) -> DataFrame:
     """One bar per symbol and value of ``period``. A trade reported twice counts once."""
     placed = priced_trades(trades).withColumn(name, period)
-    return finished_bars(merge_bars(partial_bars(placed, name), name))
+    count = trades.count()
+    # Short periods leave nearly as many partial bars as there are trades.
+    parts = spread(partial_bars(placed, name, count), ["symbol", name], count, _PARTITION_TRADES)
+    return finished_bars(merge_bars(parts, name))
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:

@@ -41,10 +41,11 @@ def maintain_daily_bars(trades: Feed, output_dir: str, every: str | None = None)
         batch = _dated_trades(reported)
         entries = batch.select("trade_id", *BAR_KEY, F.lit(batch_id).cast("bigint").alias("batch"))
         # Ids tend to rise, so their range lets the scan skip most of the journal.
-        lowest, highest = batch.agg(F.min("trade_id"), F.max("trade_id")).first()
+        ids = batch.agg(F.min("trade_id"), F.max("trade_id"), F.count("*"))
+        lowest, highest, count = ids.first()
         earlier = (F.col("batch") < batch_id) & F.col("trade_id").between(lowest, highest)
         new = batch.join(read_days(journal, entries).where(earlier), "trade_id", "left_anti")
-        with cached(partial_bars(new, "date")) as parts:
+        with cached(partial_bars(new, "date", count)) as parts:
             stored = bars.matching(Lookup(parts, *BAR_KEY))
             bars.upsert(merge_bars(parts.unionByName(stored), "date"), batch_id)
         # A replayed batch journals its ids twice, which is harmless.

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators import trades
 from barflow.operators.causality import causality_audit, cut_histories, hashed_days, period_ends
 from barflow.operators.feature_configs import add_feature_values
 from barflow.operators.features import add_features
+from barflow.operators.long_series import over_long_series
 from barflow.plans.features import long_horizon_features
 from barflow.sources.schemas import LABELED_BARS
 from barflow.spec import FeatureSpec
@@ -70,3 +72,37 @@ def test_a_config_with_a_long_window_runs_in_tasks_of_bounded_size(cramped):
     featured = add_feature_values(labeled_bars(cramped, 800, 201), [mean])
     most, means = largest_task(featured, "`values`[0]")
     assert most < 125_000 and means == 800 * (100.5 + 101.5)
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda tape: trades.partial_bars(tape.withColumn("day", F.to_date("traded_at")), "day"),
+        trades.daily_bars,
+        lambda tape: trades.intraday_features(tape, bars=1).withColumn("close", F.col("ma_1")),
+    ],
+    ids=["partial bars", "merged bars", "rolling features"],
+)
+def test_a_tape_with_one_trade_a_bar_is_rolled_up_in_tasks_of_bounded_size(cramped, step):
+    # Made-up trades, one for each symbol and day. A thousand of them are reported twice.
+    reports = cramped.range(300_000).union(cramped.range(1000))
+    tape = reports.selectExpr(
+        "id AS trade_id",
+        "concat('S', id % 1000) AS symbol",
+        "TIMESTAMP_NTZ '2024-01-01 10:00:00' + make_dt_interval(int(id DIV 1000)) AS traded_at",
+        "2D AS price",
+        "5L AS shares",
+    )
+    most, turnover = largest_task(step(tape), "close * volume")
+    assert most < 250_000 and turnover == 10 * 300_000
+
+
+def test_blocks_and_short_series_share_tasks_of_bounded_size(cramped):
+    rows = cramped.range(300_000).selectExpr("if(id < 100000, -1, id DIV 100) AS key", "id")
+
+    def add_step(part, window):
+        return part.withColumn("step", F.col("id") - F.lag("id").over(window))
+
+    stepped = over_long_series(rows, ["key"], ["id"], add_step, 1, task_rows=50_000)
+    most, steps = largest_task(stepped, "step")
+    assert most < 250_000 and steps == 300_000 - 2001
