@@ -11,13 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.columns import BAR_KEY
+from barflow.columns import BAR_KEY, SYMBOL
 from barflow.functions.bars import dated_within
 from barflow.functions.scores import log_loss, sigmoid
 from barflow.models.linear import DEFAULT_PENALTY, LinearModel, fit_logistic, fit_logistic_grid
 from barflow.operators.evaluation import ranking_quality
 from barflow.operators.features import feature_matrix, select_features
 from barflow.operators.folds import Fold, add_next_date, known_before, settled_before
+from barflow.operators.partitions import spread
 from barflow.sources.workspace import pinned, small_frame
 from barflow.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -30,8 +31,11 @@ _FOLD_MODEL_COLUMNS = (
 
 
 def examples(labeled: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """The rows to learn from: complete features, a 0 or 1 target, and the next such row's date."""
-    usable = feature_matrix(labeled, spec).where("target IN (0, 1)")
+    """The rows to learn from: complete features, a 0 or 1 target, and the next such row's date.
+
+    Every pass of a training run reads them in the partitions made here, so those are kept small.
+    """
+    usable = feature_matrix(spread(labeled, SYMBOL), spec).where("target IN (0, 1)")
     return add_next_date(select_features(usable, spec, "target"))
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.models.direction import examples
 from barflow.operators import trades
 from barflow.operators.causality import causality_audit, cut_histories, hashed_days, period_ends
 from barflow.operators.feature_configs import add_feature_values
@@ -106,3 +107,9 @@ def test_blocks_and_short_series_share_tasks_of_bounded_size(cramped):
     stepped = over_long_series(rows, ["key"], ["id"], add_step, 1, task_rows=50_000)
     most, steps = largest_task(stepped, "step")
     assert most < 250_000 and steps == 300_000 - 2001
+
+
+def test_training_examples_come_in_partitions_of_bounded_size(cramped):
+    rows = examples(labeled_bars(cramped, 1000, 180))
+    most, followed = largest_task(rows, "int(next_date IS NOT NULL)")
+    assert most < 125_000 and followed == 1000 * (180 - 20)
