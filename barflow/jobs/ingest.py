@@ -95,7 +95,7 @@ class MergedBars:
     def _stored(self, lookup: LookupOnward | None, before: int | None = None) -> DataFrame:
         if lookup is None:
             return self.table.read_versioned(before).withColumn("final", F.lit(False))
-        bars = lookup.within(self.table.read_versioned(before, lookup.span))
+        bars = lookup.within(self.table.read_versioned(before, lookup.span, lookup.pick))
         return bars.withColumn("final", F.col("date") < F.col("first_date")).drop("first_date")
 
     def _merge(self, incoming: DataFrame, lookup: LookupOnward | None, version: int | None) -> int:

@@ -146,6 +146,9 @@ class Lifecycle:
         champion, serving = reigning_champion(registry), usable_models(registry, self.spec)
 
         arrived = add_known_day(deliveries, first if previous else None, last + _DAY)
+        if previous:
+            # A step reads its deliveries six times, and later steps take a small part of them.
+            arrived = pinned(arrived)
         self.bars.merge(arrived, version)
         with cached(self._revised_inputs(arrived, version)) as revised:
             self.inputs.upsert(revised, version, remove_if=~all_present(self.spec.names))
@@ -265,7 +268,7 @@ class Lifecycle:
     def _retrain(self, day: dt.date, registry: DataFrame) -> Row | None:
         """A new challenger that serves from the next day on."""
         inputs = self.inputs.read(span=_last_days(day, self.policy.training_days))
-        labeled = pinned(inputs.where("target IS NOT NULL").hint("rebalance"))
+        labeled = pinned(inputs.where("target IS NOT NULL").select(*self.spec.names, "target"))
         model = fit_logistic(labeled, self.spec.names, F.col("target"))
         if model is None:
             return None

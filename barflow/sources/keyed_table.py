@@ -1,7 +1,7 @@
 """Upserts by key on plain Parquet, which has no MERGE of its own."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ VERSION = "table_version"
 _REMOVED = "removed"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
+# Chooses among stored rows by their keys alone.
+Pick = Callable[[DataFrame], DataFrame]
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the changes made since.
@@ -64,9 +67,14 @@ class KeyedTable:
         """The rows dated within ``span``: now, or as they stood before version ``before``."""
         return self.read_versioned(before, span).drop(VERSION)
 
-    def read_versioned(self, before: int | None = None, span: Span = ALL_DATES) -> DataFrame:
-        """Like :meth:`read`, with the version that last wrote each row in ``table_version``."""
-        rows = self._newest(*self._live(before))
+    def read_versioned(
+        self, before: int | None = None, span: Span = ALL_DATES, pick: Pick | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, with the version that last wrote each row in ``table_version``.
+
+        ``pick`` applies before the snapshot meets its changes, so only its rows are shuffled.
+        """
+        rows = self._newest(*self._live(before), pick)
         if span != ALL_DATES:
             rows = rows.where(within_span(span))
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED, *self._partitions)
@@ -137,13 +145,16 @@ class KeyedTable:
                 rows = rows.where(F.col(MONTH).isin([month for (month,) in months])).drop(MONTH)
             self._write(rows, _folder_name(version, _SNAPSHOT))
 
-    def _newest(self, base: Sequence[str], changes: Sequence[str]) -> DataFrame:
+    def _newest(
+        self, base: Sequence[str], changes: Sequence[str], pick: Pick | None = None
+    ) -> DataFrame:
         """The last row written for each key. Removals stay, so that an emptied month does too."""
-        rows = self._scan(base)
+        pick = pick or (lambda stored: stored)
+        rows = pick(self._scan(base))
         if not changes:
             return rows
         # With the month among the keys, a filter on it reaches both scans.
-        latest, keys = self._scan(changes), self.keys + self._partitions
+        latest, keys = pick(self._scan(changes)), self.keys + self._partitions
         untouched = rows.join(latest, keys, "left_anti").select(*rows.columns)
         if len(changes) > 1:
             newest_first = Window.partitionBy(*keys).orderBy(F.desc(VERSION))

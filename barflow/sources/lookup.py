@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from barflow.sources.workspace import small_frame
+from barflow.sources.workspace import broadcast_if_small, small_frame
 
 MAX_LISTED_SYMBOLS = 100
 # The dates of up to this many symbols are kept from the first pass, which spares the batch another.
@@ -90,11 +90,24 @@ class LookupOnward(Lookup):
 
     def within(self, stored: DataFrame) -> DataFrame:
         """The rows of ``stored`` that are dated late enough."""
+        bounded = self.candidates(stored).join(self._joined_starts, "symbol")
+        return bounded.where("date >= since").drop("since")
+
+    def pick(self, stored: DataFrame) -> DataFrame:
+        """The rows of :meth:`within`, with no column added.
+
+        Spark moves a later anti join ahead of an inner join, but not ahead of this semi join.
+        """
+        starts = self._joined_starts.select(F.col("symbol").alias("_wanted"), "since")
+        is_wanted = F.expr("symbol = _wanted AND date >= since")
+        return self.candidates(stored).join(starts, is_wanted, "left_semi")
+
+    @cached_property
+    def _joined_starts(self) -> DataFrame:
         starts = self.starts
         if self._knows_every_symbol:
-            starts = F.broadcast(small_frame(starts.sparkSession, self._earliest, starts.schema))
-        bounded = self.candidates(stored).join(starts, "symbol")
-        return bounded.where("date >= since").drop("since")
+            return F.broadcast(small_frame(starts.sparkSession, self._earliest, starts.schema))
+        return broadcast_if_small(starts)
 
     def _by_symbol(self) -> DataFrame:
         return self.starts

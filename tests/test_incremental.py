@@ -19,8 +19,8 @@ from tests.market import evening, weekdays, write_rows
 DAYS = weekdays(dt.date(2023, 1, 2), 330)
 
 
-def rows_read_by(spark, work):
-    """The input rows of all the jobs that ``work`` starts."""
+def rows_read_by(spark, work, metric="inputRecords"):
+    """The input rows, or those of another ``metric``, of all the jobs that ``work`` starts."""
     context, group = spark.sparkContext, str(id(work))
     context.setJobGroup(group, "measured")
     work()
@@ -29,7 +29,7 @@ def rows_read_by(spark, work):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
 
 
 def test_a_new_day_costs_the_same_when_the_history_doubles(spark, tmp_path):
@@ -50,6 +50,24 @@ def test_a_new_day_costs_the_same_when_the_history_doubles(spark, tmp_path):
     assert 0 < rows_read_by(spark, long) <= 1.05 * rows_read_by(spark, short) < 120 * 160
 
 
+@pytest.mark.parametrize("kept", [1, 1000])
+def test_old_corrections_do_not_shuffle_the_history_of_other_symbols(spark, out, monkeypatch, kept):
+    monkeypatch.setattr(lookup, "MAX_LISTED_SYMBOLS", 1)
+    monkeypatch.setattr(lookup, "MAX_KEPT_SYMBOLS", kept)
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    bars = MergedBars(at_scale, out)
+    rows = [(f"S{n}", day, 1.0, 1) for day in DAYS[:302] for n in range(100)]
+    deliveries = deliveries_of(at_scale, rows + [(f"S{n}", DAYS[0], 2.0, 1) for n in range(2)])
+    bars.merge(deliveries.where("seq < 30000"))
+    bars.merge(deliveries.where("seq BETWEEN 30000 AND 30099"))
+
+    batch = deliveries.where("seq >= 30100")
+    shuffled = rows_read_by(at_scale, lambda: bars.merge(batch), "shuffleWriteRecords")
+    assert 0 < shuffled < 6000
+    assert bars.table.read().agg(F.count("*"), F.sum("close")).first() == (30_200, 30_202)
+
+
 def test_one_lookup_marks_the_same_bars_as_two(spark, tmp_path):
     history = [(symbol, day, 1.0, 1) for day in DAYS[:60] for symbol in "AB"]
     # B's old day is delivered again unchanged, which takes the shared lookup further back.
