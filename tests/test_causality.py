@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from barflow import DEFAULT_SPEC, FeatureSpec
 from barflow.functions.rolling import by_date
 from barflow.jobs.features import audit_features
-from barflow.operators.causality import causality_audit, hashed_days, period_ends
+from barflow.operators.causality import (
+    add_leaky_controls,
+    causality_audit,
+    hashed_days,
+    period_ends,
+)
 from barflow.operators.features import add_features
 from barflow.operators.labels import label_bars
 from barflow.sources.readers import load
@@ -74,6 +79,29 @@ def test_the_copies_of_a_history_are_never_shuffled(spark, data_dir):
     assert "Exchange" not in plan[: plan.rindex("Generate explode")]
 
 
+@pytest.mark.parametrize("cuts", [period_ends("week"), hashed_days(5)], ids=["weeks", "hashed"])
+def test_cuts_in_batches_give_the_same_report(spark, cuts):
+    def compute(bars, keys):
+        added = {"lag": F.lag("close").over(by_date(bars, keys)), "label": F.col("target")}
+        return add_leaky_controls(bars.withColumns(added), keys)
+
+    # Made-up bars: every day comes twice, one series has no symbol, and one a single day.
+    # The first ends on the last day of the calendar.
+    bars = spark.range(162).selectExpr(
+        "id AS seq",
+        "CASE id % 81 DIV 40 WHEN 0 THEN 'A' WHEN 2 THEN 'NEW' END AS symbol",
+        "if(id % 81 = 39, DATE '9999-12-31', DATE '2024-01-01' + int(id % 81 % 40)) AS date",
+        "nullif(double(id % 13), 5) AS close",
+        "id % 7 / 100 AS daily_return",
+        "int(id % 2) AS target",
+    )
+    together = causality_audit(bars, compute, cuts).collect()
+    assert {row.verdict for row in together} == {"passes", "leaks", "untested"}
+    for task_rows in (30, 100):
+        batched = causality_audit(bars, compute, cuts, task_rows=task_rows).collect()
+        assert sorted(batched, key=str) == sorted(together, key=str)
+
+
 def test_a_computation_that_adds_nothing_is_refused(spark):
     with pytest.raises(ValueError, match="no column"):
         causality_audit(bars_of(spark, [1.0]), lambda bars, keys: bars)

@@ -60,6 +60,24 @@ def test_few_bars_with_many_quarters_are_spread_by_the_number_of_their_copies(cr
     assert most < 180_000 and cuts == 15 * 60
 
 
+def test_repeated_days_are_dropped_and_copies_counted_in_tasks_of_bounded_size(cramped):
+    def quarter_ends_in_small_tasks(keys):
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        return F.assert_true(place_in_task < 125_000).isNull() & period_ends()(keys)
+
+    bars = labeled_bars(cramped, 3000, 100)
+    histories = cut_histories(bars.union(bars.where("seq < 1000")), quarter_ends_in_small_tasks)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(histories)
+    most, copies = largest_task(histories, "1")
+    assert most < 125_000 and copies == 3000 * (100 + 90)
+
+
+def test_the_copies_of_one_long_history_are_shared_among_tasks(cramped):
+    histories = cut_histories(labeled_bars(cramped, 1, 14_610), period_ends())
+    most, cuts = largest_task(histories, "int(date = history_end)")
+    assert most < 400_000 and cuts == 40 * 4 - 1
+
+
 def test_long_horizon_features_run_in_tasks_of_bounded_size(cramped, tmp_path):
     labeled_bars(cramped, 800, 201).write.parquet(LABELED_BARS.path(str(tmp_path)))
     featured = long_horizon_features(cramped, str(tmp_path))
